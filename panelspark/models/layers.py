@@ -1,0 +1,90 @@
+"""The network's arithmetic on one batch of rows.
+
+The first layer is an LSTM cell over a single time step. With no earlier state to carry or forget,
+only its input gate, candidate and output gate act. Dropout, a ReLU layer and a softmax follow.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _row_by_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """A matrix product that, unlike BLAS, gives equal rows equal results to the last bit."""
+    return np.einsum("ij,jk->ik", rows, matrix)
+
+
+@dataclass(frozen=True)
+class Layers:
+    """The network's sizes. Its weights are one flat vector, so they are easy to average."""
+
+    inputs: int = 8
+    cells: int = 64
+    dense: int = 32
+    classes: int = 3
+    dropout: float = 0.3
+
+    def _shapes(self) -> list[tuple[int, int]]:
+        return [(self.inputs, 3 * self.cells), (self.cells, self.dense), (self.dense, self.classes)]
+
+    def initial_weights(self, random: np.random.Generator) -> np.ndarray:
+        """Glorot-uniform matrices, each followed by zero biases."""
+        parts = []
+        for fan_in, fan_out in self._shapes():
+            limit = np.sqrt(6 / (fan_in + fan_out))
+            parts += [random.uniform(-limit, limit, fan_in * fan_out), np.zeros(fan_out)]
+        return np.concatenate(parts)
+
+    def _unpack(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Each layer's matrix, with its biases as the last row."""
+        matrices, start = [], 0
+        for fan_in, fan_out in self._shapes():
+            stop = start + (fan_in + 1) * fan_out
+            matrices.append(weights[start:stop].reshape(fan_in + 1, fan_out))
+            start = stop
+        return matrices
+
+    def _forward(self, matrices: list[np.ndarray], x: np.ndarray, kept, product: Callable):
+        first, second, third = matrices
+        gates = (product(x, first[:-1]) + first[-1]).reshape(len(x), 3, self.cells)
+        admit, candidate, emit = _sigmoid(gates[:, 0]), np.tanh(gates[:, 1]), _sigmoid(gates[:, 2])
+        cell = np.tanh(admit * candidate)
+        hidden = emit * cell * kept
+        dense = np.maximum(product(hidden, second[:-1]) + second[-1], 0)
+        logits = product(dense, third[:-1]) + third[-1]
+        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True), (admit, candidate, emit, cell, hidden, dense)
+
+    def probabilities(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+        """The class probabilities of each row of ``x``."""
+        return self._forward(self._unpack(weights), x, 1.0, _row_by_row)[0]
+
+    def gradient(
+        self, weights: np.ndarray, x: np.ndarray, one_hot: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """The gradient of the batch's mean cross-entropy, under a fresh dropout mask."""
+        kept = (random.random((len(x), self.cells)) >= self.dropout) / (1 - self.dropout)
+        matrices = self._unpack(weights)
+        predicted, activations = self._forward(matrices, x, kept, np.matmul)
+        admit, candidate, emit, cell, hidden, dense = activations
+
+        d_logits = (predicted - one_hot) / len(x)
+        d_dense = d_logits @ matrices[2][:-1].T * (dense > 0)
+        d_hidden = d_dense @ matrices[1][:-1].T * kept
+        d_cell = d_hidden * emit * (1 - cell**2)
+        d_gates = np.hstack(
+            [
+                d_cell * candidate * admit * (1 - admit),
+                d_cell * admit * (1 - candidate**2),
+                d_hidden * cell * emit * (1 - emit),
+            ]
+        )
+        parts = []
+        for given, error in ((x, d_gates), (hidden, d_dense), (dense, d_logits)):
+            parts += [(given.T @ error).ravel(), error.sum(axis=0)]
+        return np.concatenate(parts)
