@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelspark.models.layers import Layers
 from panelspark.operators.evaluation import holdout_loss, with_prediction
+from panelspark.operators.sorted_groups import with_fields
 from panelspark.workspace import materialize
 
 # Adam's usual step size, decay rates and guard against division by zero.
@@ -155,8 +155,8 @@ def _with_scores(network: Network, rows: DataFrame, epochs: Sequence[int]) -> Da
                 dated = others.append_column("epoch", pa.array(np.full(len(x), epoch, np.int32)))
                 yield dated.append_column("scores", _lists(layers.probabilities(weights[epoch], x)))
 
-    added = T.StructType.fromDDL("epoch int, scores array<double>")
-    return rows.mapInArrow(score, T.StructType([*rows.drop("sequence").schema, *added]))
+    schema = with_fields(rows.drop("sequence"), "epoch int, scores array<double>")
+    return rows.mapInArrow(score, schema)
 
 
 def score_with_network(network: Network | None, rows: DataFrame) -> DataFrame:

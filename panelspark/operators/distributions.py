@@ -12,7 +12,7 @@ from panelspark.operators.selection import complete_rows, observed_values
 from panelspark.operators.skew import Lookup, attach
 from panelspark.operators.variable_profiles import kind_name
 from panelspark.study import MOOD
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize_and_measure
 
 CONTINUOUS_BINS = 20
 MOOD_BINS = 10
@@ -136,8 +136,9 @@ def density_curves(observations: DataFrame, summary: DataFrame, points: int = 20
 
 def _fenced_tallies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's distinct values with their ``count``, its quartiles and ``is_outlier``."""
-    tallies = materialize(complete_rows(rows, [*keys, "value"]).groupBy(*keys, "value").count())
-    boxes = group_quartiles(tallies, keys, weight="count")
+    counted = complete_rows(rows, [*keys, "value"]).groupBy(*keys, "value").count()
+    tallies, measured = materialize_and_measure(counted)
+    boxes = group_quartiles(tallies, keys, weight="count", longest=measured.rows)
     beyond = "value < q1 - 1.5D * (q3 - q1) OR value > q3 + 1.5D * (q3 - q1)"
     return attach(tallies, boxes, keys, "inner").withColumn("is_outlier", F.expr(beyond))
 

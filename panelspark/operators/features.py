@@ -10,8 +10,9 @@ from panelspark.functions.calendar import rhythm_fields
 from panelspark.functions.columns import as_column, quoted
 from panelspark.functions.labels import mood_class, one_hot_label
 from panelspark.functions.values import TOLERANCE
-from panelspark.operators.series_windows import FIVE_DAYS, with_shifted_values, with_trailing_stats
 from panelspark.operators.selection import complete_rows
+from panelspark.operators.series_windows import FIVE_DAYS, with_shifted_values, with_trailing_stats
+from panelspark.workspace import materialize_and_measure
 
 FRAME_FEATURES = ("mood_5day_mean", "mood_5day_std")
 LAG_FEATURES = {"mood_lag_1": 1, "mood_lag_2": 2, "mood_lag_3": 3}
@@ -28,9 +29,10 @@ def mood_history(ratings: DataFrame, span: timedelta = FIVE_DAYS) -> DataFrame:
     not days, so the target may be minutes or weeks away. What a rating lacks is null.
     """
     order = ("datetime", "seq")
-    narrow = ratings.select("seq", "id", "datetime", "value")
-    framed = with_trailing_stats(narrow, span, ["id"], order)
-    shifted = with_shifted_values(framed, {**LAG_FEATURES, "target_mood": -1}, ["id"], order)
+    shifts = {**LAG_FEATURES, "target_mood": -1}
+    narrow, measured = materialize_and_measure(ratings.select("seq", "id", "datetime", "value"))
+    framed = with_trailing_stats(narrow, span, ["id"], order, longest=measured.rows)
+    shifted = with_shifted_values(framed, shifts, ["id"], order, longest=measured.rows)
     return (
         shifted.withColumnsRenamed(dict(zip(("mean", "std"), FRAME_FEATURES)))
         .withColumns(rhythm_fields("datetime"))

@@ -10,17 +10,18 @@ distance. Nothing is capped or sampled, so both ways give the same neighbours.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelspark import settings
 from panelspark.functions.calendar import clock_fields
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.skew import Lookup, attach
+from panelspark.operators.sorted_groups import map_sorted_groups, with_fields
 from panelspark.study import SERIES
 from panelspark.workspace import materialize
 
@@ -63,70 +64,78 @@ def nearest_readings(readings: DataFrame, is_target: Column, k: int) -> DataFram
     asked = loads.join(points, "inner")
 
     columns = [*map(quoted, readings.columns), "neighbours"]
-    plain = asked.where("NOT _crowded")
-    targets = plain.where("_is_target").withColumn("_radius", F.lit(_UNBOUNDED))
-    found = _search(targets, plain.where("value IS NOT NULL"), SERIES, k).select(columns)
+    plain = asked.where("NOT _crowded").drop("_crowded").withColumn("_radius", F.lit(_UNBOUNDED))
+    found = _search(plain, SERIES, k).select(columns)
     if not loads.measured.any_crowded:
         return found
     return found.union(_search_by_tile(asked.where("_crowded"), k).select(columns))
 
 
-def _search(targets: DataFrame, donors: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def _search(points: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
     """Give each target the ``k`` nearest donors with its ``keys`` that lie within its ``_radius``.
 
     A group's targets are dealt to ``_shards`` tasks, each of which gets all of the group's donors.
     """
 
-    def search(asking: pa.Table, giving: pa.Table) -> pa.Table:
-        return asking.append_column("neighbours", _nearest(asking, giving.sort_by("seq"), k))
+    def search(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        return _with_neighbours(table, bounds, k)
 
-    row_hash = F.xxhash64(*map(quoted, targets.columns))
-    dealt = targets.withColumn("_shard", F.pmod(row_hash, F.col("_shards")))
-    # Fresh aliases tell the two sides apart when both come from the same table.
-    given = {name: quoted(name) for name in (*keys, *_AXES, "seq", "value")}
-    copied = donors.select(*named(**given, _shard="explode(sequence(0L, _shards - 1))"))
-    schema = T.StructType([*dealt.schema, *T.StructType.fromDDL(f"neighbours {_NEIGHBOURS}")])
-    group = [*keys, "_shard"]
-    return dealt.groupBy(group).cogroup(copied.groupBy(group)).applyInArrow(search, schema)
+    own_shard = f"pmod(xxhash64(seq, {', '.join(_AXES)}), _shards)"
+    shards = f"explode(if(value IS NULL, array({own_shard}), sequence(0L, _shards - 1)))"
+    dealt = (
+        points.withColumn("_shard", F.expr(shards))
+        .withColumn("_is_target", F.expr(f"_is_target AND _shard = {own_shard}"))
+        .drop("_shards")
+    )
+    schema = with_fields(dealt, f"neighbours {_NEIGHBOURS}")
+    return map_sorted_groups(dealt, [*keys, "_shard"], ["seq"], search, schema)
 
 
 def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names])
 
 
-def _nearest(targets: pa.Table, donors: pa.Table, k: int) -> pa.ListArray:
-    """The neighbour list of every target among donors that are sorted by ``seq``."""
+def _with_neighbours(table: pa.Table, bounds: np.ndarray, k: int) -> pa.Table:
+    """The targets of some whole groups, each sorted by ``seq``, with their neighbour lists."""
+    position = _matrix(table, _AXES).astype(float)
+    targets = np.flatnonzero(table["_is_target"].to_numpy())
+    donors = np.flatnonzero(table["value"].is_valid().to_numpy())
+    chosen = np.zeros((len(targets), k), dtype=np.int64)
+    distance = np.full((len(targets), k), _UNBOUNDED + 1, dtype=np.int32)
+    groups = zip(pairwise(targets.searchsorted(bounds)), pairwise(donors.searchsorted(bounds)))
+    for (start, stop), (first_donor, donor_stop) in groups:
+        giving = donors[first_donor:donor_stop]
+        if start < stop and len(giving):
+            squares, index = _nearest(position[targets[start:stop]], position[giving], k)
+            distance[start:stop, : len(giving)] = squares
+            chosen[start:stop, : len(giving)] = giving[index]
+
+    asking = table.take(targets)
+    within = distance <= asking["_radius"].to_numpy()[:, None]
+    given = [table[name].combine_chunks().take(chosen[within]) for name in ("seq", "value")]
+    entries = pa.StructArray.from_arrays([distance[within], *given], ["distance", "seq", "value"])
+    offsets = np.concatenate([[0], np.cumsum(within.sum(axis=1))]).astype(np.int32)
+    return asking.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
+
+
+def _nearest(targets: np.ndarray, donors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances and indices of each target's nearest donors; the earlier wins a tie.
+
+    A donor's rank is ``squared distance * donors + index``, a whole number that is exact in a
+    double. Expanding the square turns all ranks into one matrix product.
+    """
     count = len(donors)
     k = min(k, count)
-    asking, giving = _matrix(targets, _AXES).astype(float), _matrix(donors, _AXES).astype(float)
-
-    # A donor's rank is ``squared distance * count + index``: a whole number, exact in a double,
-    # that orders by distance and then seq. Expanding the square makes it one matrix product.
-    ranks = np.zeros((len(targets), k), dtype=np.int64)
-    if k:
-        left = np.column_stack([asking, np.square(asking).sum(axis=1), np.ones(len(targets))])
-        own_term = np.square(giving).sum(axis=1) * count + np.arange(count)
-        right = np.vstack([giving.T * (-2 * count), np.full(count, count), own_term])
-        slab = max(1, _DISTANCES_PER_SLAB // count)
-        for start in range(0, len(targets), slab):
-            candidates = left[start : start + slab] @ right
-            candidates.partition(k - 1, axis=1)
-            ranks[start : start + slab] = candidates[:, :k]
-        ranks.sort(axis=1)
-
-    distance, index = np.divmod(ranks, max(count, 1))
-    within = distance <= targets["_radius"].to_numpy()[:, None]
-    chosen = index[within]
-    entries = pa.StructArray.from_arrays(
-        [
-            distance[within].astype(np.int32),
-            donors["seq"].to_numpy()[chosen],
-            donors["value"].to_numpy()[chosen],
-        ],
-        names=["distance", "seq", "value"],
-    )
-    offsets = np.concatenate([[0], np.cumsum(within.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, entries)
+    left = np.column_stack([targets, np.square(targets).sum(axis=1), np.ones(len(targets))])
+    own_term = np.square(donors).sum(axis=1) * count + np.arange(count)
+    right = np.vstack([donors.T * (-2 * count), np.full(count, count), own_term])
+    ranks = np.empty((len(targets), k), dtype=np.int64)
+    slab = max(1, _DISTANCES_PER_SLAB // count)
+    for start in range(0, len(targets), slab):
+        candidates = left[start : start + slab] @ right
+        candidates.partition(k - 1, axis=1)
+        ranks[start : start + slab] = candidates[:, :k]
+    return np.divmod(np.sort(ranks, axis=1), count)
 
 
 def _search_by_tile(points: DataFrame, k: int) -> DataFrame:
@@ -150,8 +159,10 @@ def _search_by_tile(points: DataFrame, k: int) -> DataFrame:
     def search(targets: DataFrame) -> DataFrame:
         limit = settings.group_rows(points.sparkSession)
         targets = materialize(targets)
-        loads = Lookup(targets.groupBy(tile).agg(*named(_shards=f"ceil(count(*) / {limit})")), tile)
-        return _search(loads.join(targets, "inner"), loads.join(donors, "inner"), tile, k)
+        loads = targets.groupBy(tile).agg(*named(_shards=f"ceil(count(*) / {limit})"))
+        both = targets.unionByName(donors, allowMissingColumns=True)
+        both = attach(both, loads, tile, "inner").withColumn("_is_target", F.isnull("value"))
+        return _search(both, tile, k).select(*point, "_tile", "neighbours")
 
     asking = tiled.where("_is_target").select(*point, "_tile").distinct()
     at_home = materialize(search(asking.withColumn("_radius", F.lit(_UNBOUNDED))))
@@ -196,7 +207,7 @@ def _tiles(blocked: DataFrame, k: int) -> DataFrame:
         return blocks.drop_columns("_donors").append_column("_tile", pa.array(tile))
 
     histogram = blocked.groupBy(*SERIES, *_BLOCK).agg(*named(_donors="count(value)"))
-    schema = T.StructType([*histogram.schema[:-1], T.StructField("_tile", T.IntegerType())])
+    schema = with_fields(histogram.drop("_donors"), "_tile int")
     return histogram.groupBy(*SERIES).applyInArrow(assign, schema)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelspark import settings
 from panelspark.functions.columns import ColumnOrName, named, quoted
 from panelspark.operators.skew import attach, split_by_size
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _PARTITION_STRIDE = 2**33
@@ -26,9 +26,12 @@ def with_place(
     The table is range-sorted and pinned. A row's place is its number in its partition plus the
     sizes of the partitions before, so only one count per partition is collected.
     """
-    pinned = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     partition = f"int(_slot div {_PARTITION_STRIDE})"
-    sizes = dict(pinned.groupBy(F.expr(partition)).count().collect())
+    slotted = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
+    pinned, measured = materialize_and_measure(slotted, last_partition=f"max({partition})")
+    sizes = {0: measured.rows}
+    if measured.last_partition:
+        sizes = dict(pinned.groupBy(F.expr(partition)).count().collect())
     in_order = (sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))
     offsets = [f"{offset}L" for offset in accumulate(in_order, initial=0)]
     columns = {name: f"array({', '.join(offsets)})[{partition}] + _slot % {_PARTITION_STRIDE} + 1"}
@@ -71,7 +74,12 @@ def with_piece(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], amount: str, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    amount: str,
+    name: str,
+    longest: int | None = None,
 ) -> DataFrame:
     """Add the sum of ``amount`` over the group's rows up to and including each row."""
 
@@ -79,7 +87,7 @@ def with_running_total(
         window = Window.partitionBy(*partition).orderBy(*order)
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    short, long = split_by_size(rows, keys)
+    short, long = split_by_size(rows, keys, longest)
     totalled = short.withColumn(name, so_far(*keys))
     if long is None:
         return totalled

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, as_column, named, quoted
 from panelspark.functions.values import TOLERANCE, is_outside
-from panelspark.operators.quartiles import group_quartiles
+from panelspark.operators.quartiles import with_group_quartiles
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
-from panelspark.operators.skew import Lookup, attach
+from panelspark.operators.skew import Lookup
 from panelspark.session import side_by_side
 from panelspark.study import SERIES
-from panelspark.workspace import materialize
 
 
 def is_discrete(
@@ -24,9 +23,9 @@ def is_discrete(
 
 
 def discrete_variables(readings: DataFrame) -> DataFrame:
-    """``is_discrete`` for every variable, judged across all participants."""
-    verdict = is_discrete(F.count_distinct("value"), F.count("*"))
-    return readings.groupBy("variable").agg(verdict.alias("is_discrete"))
+    """Every variable's ``row_count`` and ``is_discrete``, judged across all participants."""
+    verdict = is_discrete(F.count_distinct("value"), F.count("*")).alias("is_discrete")
+    return readings.groupBy("variable").agg(F.count("*").alias("row_count"), verdict)
 
 
 def replace_beyond_fences(fenced: DataFrame) -> DataFrame:
@@ -40,47 +39,53 @@ def replace_beyond_fences(fenced: DataFrame) -> DataFrame:
     return flagged.withColumn("value", F.expr("if(repaired, median, original)"))
 
 
-def repair_against_series(readings: DataFrame, factor: float = 2.5) -> DataFrame:
+def repair_against_series(
+    readings: DataFrame, factor: float = 2.5, longest: int | None = None
+) -> DataFrame:
     """Repair slips in discrete values, such as ratings, against their whole series.
 
     The fences lie ``factor`` interquartile ranges outside the quartiles, or 1 if that range is 0.
-    Discrete values tally to very few rows, so the readings themselves need not be shuffled.
     """
-    tallies = materialize(readings.groupBy(*SERIES, "value").count())
     margin = f"if(q3 - q1 < {TOLERANCE}, 1D, {factor}D * (q3 - q1))"
-    fences = group_quartiles(tallies, SERIES, weight="count").select(
-        *SERIES, "median", *named(fence_low=f"q1 - {margin}", fence_high=f"q3 + {margin}")
-    )
-    return replace_beyond_fences(attach(readings, fences, SERIES))
+    fences = named(fence_low=f"q1 - {margin}", fence_high=f"q3 + {margin}")
+    boxed = with_group_quartiles(readings, SERIES, longest)
+    return replace_beyond_fences(boxed.select("*", *fences))
 
 
-def repair_against_recent(readings: DataFrame, factor: float = 1.5) -> DataFrame:
+def repair_against_recent(
+    readings: DataFrame, factor: float = 1.5, longest: int | None = None
+) -> DataFrame:
     """Repair spikes in continuous values against the trailing tenth of their series.
 
     The fences lie ``factor`` interquartile ranges either side of the frame's median.
     """
     margin = f"{factor}D * (q3 - q1)"
     fences = named(fence_low=f"median - {margin}", fence_high=f"median + {margin}")
-    return replace_beyond_fences(with_rolling_quartiles(readings).select("*", *fences))
+    framed = with_rolling_quartiles(readings, longest=longest)
+    return replace_beyond_fences(framed.select("*", *fences))
 
 
 def repair_outliers(readings: DataFrame) -> DataFrame:
     """Repair each variable by the rule that suits it. Adds ``is_discrete`` and ``repaired``."""
-    kinds = Lookup(discrete_variables(readings), ["variable"], seen="collect_set(is_discrete)")
-    seen = kinds.measured.seen or [True]
+    kinds = Lookup(
+        discrete_variables(readings),
+        ["variable"],
+        discrete="count_if(is_discrete)",
+        longest="max(row_count)",
+    )
+    mixed = 0 < kinds.measured.discrete < kinds.measured.rows
     columns = list(map(quoted, readings.columns))
 
     def repair(discrete: bool) -> DataFrame:
         chosen = readings
-        if len(seen) > 1:
-            chosen = kinds.join(readings, "inner").where(f"is_discrete = {discrete}")
+        if mixed:
+            chosen = kinds.join(readings, "inner").where(f"is_discrete = {discrete}").select(columns)
         rule = repair_against_series if discrete else repair_against_recent
-        return rule(chosen.select(columns)).select(
-            *columns, *named(is_discrete=str(discrete)), "repaired"
-        )
+        repaired = rule(chosen, longest=kinds.measured.longest)
+        return repaired.select(*columns, *named(is_discrete=str(discrete)), "repaired")
 
-    if len(seen) == 1:
-        return repair(*seen)
+    if not mixed:
+        return repair(kinds.measured.discrete > 0)
     spark = readings.sparkSession
     discrete, continuous = side_by_side(spark, partial(repair, True), partial(repair, False))
     return continuous.union(discrete)

@@ -1,7 +1,8 @@
 """Quartiles of whole groups.
 
 Exact quantile ``q`` lies at zero-based position ``q * (n - 1)`` of the sorted values and is
-interpolated linearly. Unlike Spark's ``percentile``, nothing here holds a group's values in memory.
+interpolated linearly. Spark's ``percentile`` holds a group's values in memory, so it is used only
+on groups that are known to be short.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_running_total
 from panelspark.operators.skew import attach, split_by_size
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize_and_measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -22,20 +23,44 @@ _BUCKET = "if(_value = 0, 0, int(signum(_value) * floor(128 * (log2(abs(_value))
 
 
 def group_quartiles(
-    rows: DataFrame, keys: Sequence[str], value: str = "value", weight: str | None = None
+    rows: DataFrame, keys: Sequence[str], weight: str | None = None, longest: int | None = None
 ) -> DataFrame:
-    """``n``, ``q1``, ``median`` and ``q3`` of every group that has a value.
+    """``n``, ``q1``, ``median`` and ``q3`` of the ``value`` of every group that has one.
 
     ``weight`` names a column of repeat counts, for input that is already tallied.
     """
-    points = rows.where(f"{quoted(value)} IS NOT NULL").select(
-        *keys, *named(_value=quoted(value), _weight=quoted(weight) if weight else "1L")
-    )
-    short, long = split_by_size(points, keys)
+    short, long = split_by_size(_points(rows, keys, weight), keys, longest)
     ranked = _with_totals(short, keys, "_value")
     if long is not None:
         ranked = ranked.unionByName(_values_near_quartiles(long, keys))
+    return _interpolate(ranked, keys)
+
+
+def with_group_quartiles(
+    rows: DataFrame, keys: Sequence[str], longest: int | None = None
+) -> DataFrame:
+    """Add its group's ``q1``, ``median`` and ``q3`` to every row.
+
+    Short groups take one shuffle. The rows of long groups stay where they are, and their
+    quartiles are joined to them.
+    """
+    short, long = split_by_size(rows, keys, longest)
+    all_three = F.percentile("value", list(QUARTILES.values())).over(Window.partitionBy(*keys))
+    picked = named(**{name: f"_quartiles[{index}]" for index, name in enumerate(QUARTILES)})
+    result = short.withColumn("_quartiles", all_three).select(*map(quoted, rows.columns), *picked)
+    if long is None:
+        return result
+    quartiles = _interpolate(_values_near_quartiles(_points(long, keys), keys), keys)
+    return result.unionByName(attach(long, quartiles.drop("n"), keys))
+
+
+def _points(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    counted = named(_value="value", _weight=quoted(weight) if weight else "1L")
+    return rows.where("value IS NOT NULL").select(*keys, *counted)
+
 
+def _interpolate(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's quartiles, from rows that include the values either side of each position."""
     quartiles = {}
     for name, q in QUARTILES.items():
         at = _position(q)
@@ -80,12 +105,12 @@ def _values_near_quartiles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(holds_quartile)
         .select(*bucket, "_total", *named(_below="_through - _weight"))
     )
-    tallies = (
+    tallies, measured = materialize_and_measure(
         attach(bucketed, wanted, bucket, "inner")
         .groupBy(*bucket, "_total", "_below", "_value")
         .agg(F.sum("_weight").alias("_weight"))
     )
-    ranked = with_running_total(materialize(tallies), bucket, ["_value"], "_weight", "_within")
+    ranked = with_running_total(tallies, bucket, ["_value"], "_weight", "_within", measured.rows)
     return ranked.select(*keys, "_value", "_weight", "_total", *named(_through="_below + _within"))
 
 

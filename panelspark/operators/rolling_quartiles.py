@@ -4,7 +4,7 @@ The frame is a tenth of the series. Spark's window frames cannot vary in length
 each one afresh, so Spark lays the rows out and NumPy selects from all frames of a task at once.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,77 +18,51 @@ from panelspark.operators.ordering import with_place, with_position_across_tasks
 from panelspark.operators.quartiles import QUARTILES
 from panelspark.operators.range_selection import RANGE_QUARTILES_SCHEMA, range_quartiles
 from panelspark.operators.skew import attach, split_by_size
+from panelspark.operators.sorted_groups import map_sorted_groups, with_fields
 from panelspark.study import SERIES, TIME_ORDER
 from panelspark.workspace import materialize
 
+# A frame is this fraction of its series, but no shorter than the minimum.
+FRAMES_PER_SERIES = 10
+SHORTEST_FRAME = 5
 
-def frame_length(size: str, minimum: int = 5, divisor: int = 10) -> str:
+
+def frame_length(size: str) -> str:
     """SQL for the number of rows in the trailing frames of a series with ``size`` rows."""
-    return f"greatest({minimum}L, {size} div {divisor})"
+    return f"greatest({SHORTEST_FRAME}L, {size} div {FRAMES_PER_SERIES})"
 
 
 def with_rolling_quartiles(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
     order: Sequence[str] = TIME_ORDER,
-    minimum: int = 5,
-    divisor: int = 10,
+    longest: int | None = None,
 ) -> DataFrame:
     """Add ``frame_rows``, and ``n``, ``q1``, ``median`` and ``q3`` of each row's frame.
 
-    The frame is the last ``max(minimum, series rows // divisor)`` rows through the row itself,
-    fewer at the start. Rows without a ``value`` count towards both sizes but not towards ``n``.
+    The frame is the last ``frame_rows`` rows through the row itself, fewer at the start. Rows
+    without a ``value`` count towards the lengths of series and frame, but not towards ``n``.
     """
-    added = T.StructType.fromDDL(f"frame_rows bigint, {RANGE_QUARTILES_SCHEMA}")
-    schema = T.StructType([*rows.schema, *added])
-    frame_rows = frame_length("_size", minimum, divisor)
-    short, long = split_by_size(rows, keys)
-    result = _within_tasks(short, keys, order, frame_rows, schema)
+    schema = with_fields(rows, f"frame_rows bigint, {RANGE_QUARTILES_SCHEMA}")
+    short, long = split_by_size(rows, keys, longest)
+    result = map_sorted_groups(short, keys, order, _frames_of_whole_series, schema)
     if long is None:
         return result
-    return result.unionByName(_across_tasks(long, keys, order, frame_rows, schema))
-
-
-def _within_tasks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], frame_rows: str, schema: T.StructType
-) -> DataFrame:
-    """Series that fit into a task take one shuffle, and are handled many to a batch."""
-    kept = [*rows.columns, "frame_rows"]
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_series(batches):
-            stops = np.arange(1, len(table) + 1)
-            spans = np.minimum(table["_position"].to_numpy(), table["frame_rows"].to_numpy())
-            found = range_quartiles(table["value"].to_numpy(), stops - spans, stops)
-            yield from pa.table({**{name: table[name] for name in kept}, **found}).to_batches()
-
-    series = Window.partitionBy(*keys).orderBy(*order)
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    extent = {"_position": F.row_number().over(series), "_size": F.count("*").over(whole)}
-    return (
-        rows.withColumns(extent)
-        .select(*map(quoted, rows.columns), "_position", *named(frame_rows=frame_rows))
-        .sortWithinPartitions(*keys, *order)
-        .mapInArrow(answer, schema)
-    )
+    return result.unionByName(_across_tasks(long, keys, order, schema))
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Re-cut sorted batches so that no series straddles two of them."""
-    held = []
-    for batch in batches:
-        beginnings = np.flatnonzero(batch["_position"].to_numpy() == 1)
-        if len(beginnings) and (held or beginnings[-1]):
-            yield pa.Table.from_batches([*held, batch.slice(0, beginnings[-1])])
-            held = [batch.slice(beginnings[-1])]
-        else:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
+def _frames_of_whole_series(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+    sizes = np.diff(bounds)
+    frame_rows = np.repeat(np.maximum(SHORTEST_FRAME, sizes // FRAMES_PER_SERIES), sizes)
+    stops = np.arange(1, len(table) + 1)
+    starts = np.maximum(np.repeat(bounds[:-1], sizes), stops - frame_rows)
+    found = range_quartiles(table["value"].to_numpy(), starts, stops)
+    given = dict(zip(table.column_names, table.columns))
+    return pa.table({**given, "frame_rows": frame_rows, **found})
 
 
 def _across_tasks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], frame_rows: str, schema: T.StructType
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], schema: T.StructType
 ) -> DataFrame:
     """Series so long that even one frame may not fit into a task.
 
@@ -116,7 +90,7 @@ def _across_tasks(
     by_value = with_place(rows, [*keys, "value", *order], "_value_place")
     grid = (
         with_position_across_tasks(by_value, keys, order, "_position", "_size")
-        .withColumn("frame_rows", F.expr(frame_rows))
+        .withColumn("frame_rows", F.expr(frame_length("_size")))
         .withColumn("_step", F.expr(f"frame_rows div ceil(frame_rows / {target})"))
         .select(
             "*",

@@ -7,14 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from panelspark import settings
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_position_across_tasks
 from panelspark.operators.quartiles import QUARTILES
 from panelspark.operators.range_selection import range_quartiles
 from panelspark.operators.rolling_quartiles import frame_length, with_rolling_quartiles
 from panelspark.operators.skew import Lookup, split_by_size
+from panelspark.operators.sorted_groups import with_fields
 from panelspark.study import SERIES, TIME_ORDER
 
 # The error budget, as shares of a frame's values: half a sketch step (0.78%), the sketch's own
@@ -36,9 +37,11 @@ def with_estimated_rolling_quartiles(
     that blocks cannot keep the bound.
     """
     columns = [*map(quoted, rows.columns), "frame_rows", *QUARTILES]
+    limit = settings.group_rows(rows.sparkSession)
     short, long = split_by_size(rows, keys)
+    result = with_rolling_quartiles(short, keys, order, longest=limit).select(columns)
     if long is None:
-        return with_rolling_quartiles(short, keys, order).select(columns)
+        return result
 
     # Blocks are a power of two long and grow with the frame while it is still filling up.
     widest = f"greatest(1, least(_position - 1, frame_rows) div {_BLOCKS_PER_FRAME})"
@@ -53,9 +56,9 @@ def with_estimated_rolling_quartiles(
     )
     estimated = estimates.join(blocked, "inner")
     if not estimates.measured.all_trusted:
-        short = short.union(estimated.where("NOT _trusted").select(*map(quoted, short.columns)))
-    exact = with_rolling_quartiles(short, keys, order)
-    return exact.select(columns).union(estimated.where("_trusted").select(columns))
+        gappy = estimated.where("NOT _trusted").select(*map(quoted, rows.columns))
+        result = result.union(with_rolling_quartiles(gappy, keys, order).select(columns))
+    return result.union(estimated.where("_trusted").select(columns))
 
 
 def _block_estimates(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +94,7 @@ def _block_estimates(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     shares = ", ".join(f"{(point + 0.5) / _SKETCH_POINTS}D" for point in range(_SKETCH_POINTS))
     sketch = f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY})"
-    added = T.StructType.fromDDL("q1 double, median double, q3 double, _trusted boolean")
+    added = "q1 double, median double, q3 double, _trusted boolean"
     return (
         blocked.groupBy(*block, "frame_rows")
         .agg(
@@ -102,5 +105,5 @@ def _block_estimates(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         )
         .groupBy(*keys)
-        .applyInArrow(estimate, T.StructType([*blocked.select(block).schema, *added]))
+        .applyInArrow(estimate, with_fields(blocked.select(block), added))
     )

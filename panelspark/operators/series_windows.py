@@ -21,6 +21,7 @@ def with_shifted_values(
     keys: Sequence[str] = SERIES,
     order: Sequence[str] = TIME_ORDER,
     value: str = "value",
+    longest: int | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``shifts``: the value that many rows earlier (later if negative).
 
@@ -32,7 +33,7 @@ def with_shifted_values(
         window = Window.partitionBy(*partition).orderBy(*order)
         return {name: F.lag(value, shift).over(window) for name, shift in shifts.items()}
 
-    short, long = split_by_size(rows, keys)
+    short, long = split_by_size(rows, keys, longest)
     result = short.withColumns(shifted(*keys))
     if long is None:
         return result
@@ -55,6 +56,7 @@ def with_trailing_stats(
     keys: Sequence[str] = SERIES,
     order: Sequence[str] = TIME_ORDER,
     value: str = "value",
+    longest: int | None = None,
 ) -> DataFrame:
     """Add ``n``, ``mean`` and the sample ``std`` of the values in each row's trailing frame.
 
@@ -90,7 +92,7 @@ def with_trailing_stats(
         )
 
     kept = list(map(quoted, rows.columns))
-    short, long = split_by_size(events, block)
+    short, long = split_by_size(events, block, longest)
     result = with_frame_parts(short, block).select(*kept, *_pooled("_unexpired", "_entered"))
     if long is None:
         return result

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from panelspark import settings
 from panelspark.functions.columns import named, quoted
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_and_measure
 
 # Once this many of the fullest keys are salted, no other key holds over 0.01% of the rows.
 _SALTED_KEYS = 10_000
@@ -38,10 +38,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: str):
-        self.table = materialize(table)
-        self.keys = list(keys)
         size = f"coalesce(sum({_bytes_per_row(table.schema)}), 0)"
-        [self.measured] = self.table.agg(*named(rows="count(*)", bytes=size, **measures)).collect()
+        self.table, self.measured = materialize_and_measure(table, bytes=size, **measures)
+        self.keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -79,12 +78,20 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit into one task, and those of longer groups if there are any."""
+def split_by_size(
+    rows: DataFrame, keys: Sequence[str], longest: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that fit into one task, and those of longer groups if there are any.
+
+    ``longest`` is a bound on the rows of any group, if the caller has measured one. A bound within
+    the limit spares the pass that counts the groups.
+    """
     limit = settings.group_rows(rows.sparkSession)
-    long_keys = materialize(rows.groupBy(*keys).count().where(f"count > {limit}").drop("count"))
-    if long_keys.isEmpty():
+    if longest is not None and longest <= limit:
+        return rows, None
+    long_groups = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys)
+    if long_groups.measured.rows == 0:
         return rows, None
-    long_groups, columns = Lookup(long_keys, keys), list(map(quoted, rows.columns))
-    short, long = (long_groups.join(rows, how).select(columns) for how in ("left_anti", "left_semi"))
-    return short, long
+    columns = list(map(quoted, rows.columns))
+    short, long = long_groups.join(rows, "left_anti"), long_groups.join(rows, "left_semi")
+    return short.select(columns), long.select(columns)

@@ -35,7 +35,7 @@ def repair(filled: DataFrame) -> DataFrame:
 
 
 def clean_variables(observations: DataFrame, *variables: str) -> DataFrame:
-    """The coded, filled and repaired readings of some variables, stored for reuse.
+    """The coded, filled and repaired readings of some variables.
 
     Cleaning never mixes variables, so this equals their rows in the whole job at a fraction of the
     work. Only the codes take all variables into account.
@@ -46,7 +46,7 @@ def clean_variables(observations: DataFrame, *variables: str) -> DataFrame:
         lambda: code_lookup(observations),
         lambda: repair(fill_gaps(readings)),
     )
-    return materialize(with_coded_ids(cleaned, codes))
+    return with_coded_ids(cleaned, codes)
 
 
 def indicator_table(cleaned: DataFrame) -> DataFrame:
@@ -54,9 +54,12 @@ def indicator_table(cleaned: DataFrame) -> DataFrame:
     return with_indicators(with_calendar_columns(cleaned), STUDY_VARIABLES)
 
 
-def write_indicator_stage(cleaned: DataFrame, folder: str) -> None:
-    """Write the :func:`indicator_table`, ordered by id, variable and seq."""
-    INDICATOR_STAGE.write(indicator_table(cleaned.orderBy("id", "variable", "seq")), folder)
+def write_indicator_stage(cleaned: DataFrame, folder: str) -> DataFrame:
+    """Write the :func:`indicator_table` ordered by id, variable and seq, and return it."""
+    # Sorting samples its input first, which would otherwise run the repair twice.
+    stored = materialize(cleaned)
+    INDICATOR_STAGE.write(indicator_table(stored.orderBy("id", "variable", "seq")), folder)
+    return indicator_table(stored)
 
 
 def calendar_correlations(coded: DataFrame) -> DataFrame:
@@ -74,15 +77,9 @@ def run_cleaning(observations: DataFrame, folder: str) -> DataFrame:
     readings = placed_readings(observations)
     codes, filled = side_by_side(spark, lambda: code_lookup(observations), lambda: fill_gaps(readings))
     calendar = with_calendar_columns(with_coded_ids(readings, codes))
-
-    def finish_cleaning() -> DataFrame:
-        cleaned = materialize(with_coded_ids(repair(filled), codes))
-        write_indicator_stage(cleaned, folder)
-        return indicator_table(cleaned)
-
     indicators, *_ = side_by_side(
         spark,
-        finish_cleaning,
+        lambda: write_indicator_stage(with_coded_ids(repair(filled), codes), folder),
         lambda: CALENDAR_STAGE.write(calendar, folder),
         lambda: quarantine(incomplete_rows(observations, CELL), folder, "readings"),
         lambda: publish_reports(

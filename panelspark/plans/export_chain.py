@@ -55,7 +55,7 @@ def run_export_chain(lines: DataFrame, folder: str) -> DataFrame:
 
     def write_indicators() -> None:
         coded = materialize(as_observations(CALENDAR_STAGE.read(spark, folder), time="datetime"))
-        write_indicator_stage(materialize(repair(fill_gaps(coded))), folder)
+        write_indicator_stage(repair(fill_gaps(coded)), folder)
 
     def write_features() -> None:
         FEATURE_STAGE.write(features_from_stage(spark, folder), folder)

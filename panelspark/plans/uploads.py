@@ -24,7 +24,6 @@ from panelspark.sources.stages import LABELLED_STAGE, fingerprint, quarantine
 from panelspark.sources.tables import OBSERVATION_TYPES, OBSERVATIONS, schema_text
 from panelspark.sources.versioned_table import VersionedTable
 from panelspark.study import MOOD
-from panelspark.workspace import materialize
 
 _STORED_READINGS = f"{OBSERVATIONS}, upload_id bigint, received_at timestamp_ntz, origin string"
 # The stored features keep the raw id beside the code, because uploads can change the codes.
@@ -112,8 +111,7 @@ def _refresh_labelled(labelled: VersionedTable, ratings: VersionedTable, codes:
 
     def label(filled: DataFrame) -> DataFrame:
         repaired = (repair_against_series if discrete else repair_against_recent)(filled)
-        cleaned = materialize(repaired.selectExpr("seq", "id", "time AS datetime", "value"))
-        return with_mood_class(mood_features(cleaned))
+        return with_mood_class(mood_features(repaired.withColumnRenamed("time", "datetime")))
 
     if labelled.version.notes.get("discrete") != discrete:
         labelled.overwrite(codes.join(label(ratings.read()), "inner"), **notes)

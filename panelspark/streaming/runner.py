@@ -10,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from panelspark.sources.stages import write_once
 from panelspark.sources.tables import SCHEMAS, read_table, table_path, with_finite_values
 
+_FILES_PER_BATCH = 4
+
 # State that is never dropped belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,12 +42,12 @@ def replay_table(
         path = f"{folder}/deliveries"
 
         def copy() -> None:
-            rows_per_file = max(1, math.ceil(stored.count() / batches))
+            rows_per_file = max(1, math.ceil(stored.count() / (batches * _FILES_PER_BATCH)))
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
 
         write_once(spark, path, name, copy)
     file_count = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
-    return read_deliveries(spark, path, name, max(1, round(file_count / batches)))
+    return read_deliveries(spark, path, name, max(1, math.ceil(file_count / batches)))
 
 
 @contextmanager

@@ -1,10 +1,14 @@
 """The shared folder that holds checkpoints and, by default, job output."""
 
+import json
 import tempfile
 import uuid
+from types import SimpleNamespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.functions.columns import named
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -35,3 +39,12 @@ def materialize(table: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         shared_folder(spark)
     return table.checkpoint()
+
+
+def materialize_and_measure(table: DataFrame, **measures: str) -> tuple[DataFrame, SimpleNamespace]:
+    """:func:`materialize` a table, taking its number of ``rows`` and SQL aggregates on the way."""
+    observed = table.observe("measures", *named(rows="count(*)", **measures))
+    stored = materialize(observed)
+    # An ``Observation`` would wait for a listener event, which a busy application may drop.
+    row = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return stored, SimpleNamespace(**json.loads(row.json()))
