@@ -10,9 +10,13 @@ from panelspark.operators.neighbours import nearest_readings
 from panelspark.workspace import materialize
 
 
-def _mean(values: str) -> str:
-    """SQL for the plain mean of an array, null if it is empty."""
-    return f"try_divide(aggregate({values}, 0D, (total, one) -> total + one), array_size({values}))"
+def _mean_of_first(values: str, k: int) -> str:
+    """SQL for the plain mean of an array's first ``k`` entries, null if it is empty.
+
+    The sum is spelled out because Spark generates code for it, but interprets ``aggregate``.
+    """
+    total = " + ".join(f"coalesce(get({values}, {index}), 0)" for index in range(k))
+    return f"try_divide({total}, least({k}, array_size({values})))"
 
 
 def impute_from_neighbours(readings: DataFrame, k: int = 10) -> DataFrame:
@@ -23,9 +27,10 @@ def impute_from_neighbours(readings: DataFrame, k: int = 10) -> DataFrame:
     filled rows are stored: observed rows flow on from the input as they are.
     """
     gaps = nearest_readings(readings, F.expr("value IS NULL"), k)
+    total = "aggregate(neighbours.value, 0D, (total, one) -> total + one)"
     filled = gaps.withColumns(
         {
-            "value": F.expr(_mean("neighbours.value")),
+            "value": F.expr(f"try_divide({total}, array_size(neighbours))"),
             "was_missing": F.lit(True),
             "donors": F.expr("array_size(neighbours)"),
         }
@@ -45,13 +50,17 @@ def neighbour_count_errors(
     ``k`` serves all. ``is_best`` marks the lowest ``rmse``, the smaller ``k`` on a tie.
     """
     observed = readings.where("value IS NOT NULL")
-    others = "filter(neighbours, neighbour -> neighbour.seq != seq).value"
+    searched = max(counts) + 1
+    # A row is missing from its own list only if enough earlier rows lie at the very same point.
+    own = f"coalesce(nullif(int(array_position(neighbours.seq, seq)), 0), {searched})"
+    others = f"concat(slice(found, 1, own - 1), slice(found, own + 1, {searched}))"
+    errors = ", ".join(f"{k}, {_mean_of_first('others', k)} - value" for k in counts)
     best_first = Window.partitionBy("variable").orderBy(F.round("rmse", 9), "k")
     return (
-        nearest_readings(observed, F.lit(True), max(counts) + 1)
+        nearest_readings(observed, F.lit(True), searched)
+        .select("variable", "value", *named(found="neighbours.value", own=own))
         .select("variable", "value", *named(others=others))
-        .withColumn("k", F.explode(F.lit(list(counts))))
-        .withColumn("error", F.expr(f"{_mean('slice(others, 1, k)')} - value"))
+        .selectExpr("variable", f"explode(map({errors})) AS (k, error)")
         .groupBy("variable", "k")
         .agg(*named(n="count(error)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))"))
         .where("n > 0")

@@ -4,40 +4,41 @@ Distance is Euclidean over the unscaled clock fields of ``time``: month, day, ho
 second. At equal distance the smaller ``seq`` is nearer. Rows that ask for neighbours are targets;
 rows with a value are donors.
 
-Most series are searched whole by one task. A crowded one is cut into tiles: each target searches
-its own tile first, which bounds how far its neighbours can be, and then only the tiles within that
-distance. Nothing is capped or sampled, so both ways give the same neighbours.
+Nearly every series fits into a task. If only its targets or only its donors are too many, they
+are dealt to several tasks, each with a copy of the other side. A series beyond that is crowded,
+and is cut into tiles: a target searches its own tile, which bounds how far its neighbours can be,
+and then only the tiles within that distance. Nothing is capped or sampled, so all three ways find
+the same neighbours.
 """
 
 from collections.abc import Sequence
-from itertools import pairwise
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark import settings
 from panelspark.functions.calendar import clock_fields
 from panelspark.functions.columns import named, quoted
+from panelspark.operators.neighbour_search import (
+    AXES,
+    BLOCK,
+    BLOCK_SIDES,
+    NEIGHBOURS_FIELD,
+    UNBOUNDED,
+    with_neighbours,
+    with_tiles,
+)
 from panelspark.operators.skew import Lookup, attach
 from panelspark.operators.sorted_groups import map_sorted_groups, with_fields
 from panelspark.study import SERIES
 from panelspark.workspace import materialize
 
-# Tiles are unions of blocks with these sides. The clock has room for 6,400 blocks of at most 6,912
-# points, which bounds both the tiles of a series and the distinct points of a block.
-_BLOCK_SIDES = {"_month": 4, "_day": 8, "_hour": 6, "_minute": 6, "_second": 6}
-_AXES = tuple(_BLOCK_SIDES)
-_BLOCK = tuple(f"{axis}_block" for axis in _AXES)
+# Every donor shard proposes neighbours for every target; beyond this many, tiling is cheaper.
+_MOST_DONOR_SHARDS = 32
 
-_TILE_DONORS = 4096
-_DISTANCES_PER_SERIES = 2**26
-_DISTANCES_PER_SLAB = 2**18
-# Larger than any squared distance on the clock.
-_UNBOUNDED = 2**20
-
-_NEIGHBOURS = "array<struct<distance: int, seq: bigint, value: double>>"
+_POINT = [*SERIES, *AXES]
+_TILE = [*SERIES, "_tile"]
 
 
 def nearest_readings(readings: DataFrame, is_target: Column, k: int) -> DataFrame:
@@ -48,94 +49,63 @@ def nearest_readings(readings: DataFrame, is_target: Column, k: int) -> DataFram
     """
     limit = settings.group_rows(readings.sparkSession)
     position = {f"_{name}": field.cast("tinyint") for name, field in clock_fields("time").items()}
-    points = readings.withColumns({**position, "_is_target": is_target})
-    crowded = (
-        f"_donors > {limit}"
-        f" OR (_donors > {_TILE_DONORS} AND _targets > {_DISTANCES_PER_SERIES} / _donors)"
-    )
+    points = readings.withColumns({**position, "_is_target": is_target, "_radius": F.lit(UNBOUNDED)})
+    crowded = f"_donor_shards > if(_target_shards > 1, 1, {_MOST_DONOR_SHARDS})"
     loads = Lookup(
         points.groupBy(*SERIES)
-        .agg(*named(_targets="count_if(_is_target)", _donors="count(value)"))
-        .where("_targets > 0")
-        .select(*SERIES, *named(_crowded=crowded, _shards=f"ceil(_targets / {limit})")),
+        .agg(
+            *named(
+                _target_shards=f"ceil(count_if(_is_target) / {limit})",
+                _donor_shards=f"greatest(1, ceil(count(value) / {limit}))",
+            )
+        )
+        .where("_target_shards > 0")
+        .withColumn("_crowded", F.expr(crowded)),
         SERIES,
         any_crowded="bool_or(_crowded)",
+        any_donors_dealt="bool_or(_donor_shards > 1 AND NOT _crowded)",
     )
     asked = loads.join(points, "inner")
 
-    columns = [*map(quoted, readings.columns), "neighbours"]
-    plain = asked.where("NOT _crowded").drop("_crowded").withColumn("_radius", F.lit(_UNBOUNDED))
-    found = _search(plain, SERIES, k).select(columns)
-    if not loads.measured.any_crowded:
-        return found
-    return found.union(_search_by_tile(asked.where("_crowded"), k).select(columns))
+    columns = list(map(quoted, readings.columns))
+    found = _search(asked.where("NOT _crowded"), SERIES, k).select(*columns, "neighbours")
+    if loads.measured.any_donors_dealt:
+        found = _merge(found, columns, k)
+    if loads.measured.any_crowded:
+        by_tile = _search_by_tile(asked.where("_crowded"), k)
+        found = found.union(by_tile.select(*columns, "neighbours"))
+    return found
 
 
 def _search(points: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """Give each target the ``k`` nearest donors with its ``keys`` that lie within its ``_radius``.
-
-    A group's targets are dealt to ``_shards`` tasks, each of which gets all of the group's donors.
-    """
-
-    def search(table: pa.Table, bounds: np.ndarray) -> pa.Table:
-        return _with_neighbours(table, bounds, k)
-
-    own_shard = f"pmod(xxhash64(seq, {', '.join(_AXES)}), _shards)"
-    shards = f"explode(if(value IS NULL, array({own_shard}), sequence(0L, _shards - 1)))"
+    """Each target once per donor shard, with that shard's nearest donors within its ``_radius``."""
+
+    def shards_to_join(side: str, on_other_side: str) -> tuple[str, Column]:
+        own = f"pmod(xxhash64('{side}', seq, {', '.join(AXES)}), _{side}_shards)"
+        every = f"sequence(0L, _{side}_shards - 1)"
+        return own, F.expr(f"explode(if({on_other_side}, {every}, array({own})))")
+
+    own_target_shard, target_shards = shards_to_join("target", "value IS NOT NULL")
+    own_donor_shard, donor_shards = shards_to_join("donor", "_is_target")
+    roles = {
+        "_is_target": F.expr(f"_is_target AND _target_shard = {own_target_shard}"),
+        "_is_donor": F.expr(f"value IS NOT NULL AND _donor_shard = {own_donor_shard}"),
+    }
     dealt = (
-        points.withColumn("_shard", F.expr(shards))
-        .withColumn("_is_target", F.expr(f"_is_target AND _shard = {own_shard}"))
-        .drop("_shards")
+        points.withColumn("_target_shard", target_shards)
+        .withColumn("_donor_shard", donor_shards)
+        .withColumns(roles)
+        .drop("_target_shards", "_donor_shards", "_crowded")
     )
-    schema = with_fields(dealt, f"neighbours {_NEIGHBOURS}")
-    return map_sorted_groups(dealt, [*keys, "_shard"], ["seq"], search, schema)
-
-
-def _matrix(table: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names])
-
-
-def _with_neighbours(table: pa.Table, bounds: np.ndarray, k: int) -> pa.Table:
-    """The targets of some whole groups, each sorted by ``seq``, with their neighbour lists."""
-    position = _matrix(table, _AXES).astype(float)
-    targets = np.flatnonzero(table["_is_target"].to_numpy())
-    donors = np.flatnonzero(table["value"].is_valid().to_numpy())
-    chosen = np.zeros((len(targets), k), dtype=np.int64)
-    distance = np.full((len(targets), k), _UNBOUNDED + 1, dtype=np.int32)
-    groups = zip(pairwise(targets.searchsorted(bounds)), pairwise(donors.searchsorted(bounds)))
-    for (start, stop), (first_donor, donor_stop) in groups:
-        giving = donors[first_donor:donor_stop]
-        if start < stop and len(giving):
-            squares, index = _nearest(position[targets[start:stop]], position[giving], k)
-            distance[start:stop, : len(giving)] = squares
-            chosen[start:stop, : len(giving)] = giving[index]
-
-    asking = table.take(targets)
-    within = distance <= asking["_radius"].to_numpy()[:, None]
-    given = [table[name].combine_chunks().take(chosen[within]) for name in ("seq", "value")]
-    entries = pa.StructArray.from_arrays([distance[within], *given], ["distance", "seq", "value"])
-    offsets = np.concatenate([[0], np.cumsum(within.sum(axis=1))]).astype(np.int32)
-    return asking.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
-
-
-def _nearest(targets: np.ndarray, donors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Squared distances and indices of each target's nearest donors; the earlier wins a tie.
-
-    A donor's rank is ``squared distance * donors + index``, a whole number that is exact in a
-    double. Expanding the square turns all ranks into one matrix product.
-    """
-    count = len(donors)
-    k = min(k, count)
-    left = np.column_stack([targets, np.square(targets).sum(axis=1), np.ones(len(targets))])
-    own_term = np.square(donors).sum(axis=1) * count + np.arange(count)
-    right = np.vstack([donors.T * (-2 * count), np.full(count, count), own_term])
-    ranks = np.empty((len(targets), k), dtype=np.int64)
-    slab = max(1, _DISTANCES_PER_SLAB // count)
-    for start in range(0, len(targets), slab):
-        candidates = left[start : start + slab] @ right
-        candidates.partition(k - 1, axis=1)
-        ranks[start : start + slab] = candidates[:, :k]
-    return np.divmod(np.sort(ranks, axis=1), count)
+    group = [*keys, "_target_shard", "_donor_shard"]
+    schema = with_fields(dealt, NEIGHBOURS_FIELD)
+    return map_sorted_groups(dealt, group, ["seq"], partial(with_neighbours, k=k), schema)
+
+
+def _merge(found: DataFrame, target: Sequence[str], k: int) -> DataFrame:
+    """The ``k`` nearest of the neighbours that several searches found for each target."""
+    nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
+    return found.groupBy(*target).agg(*named(neighbours=nearest))
 
 
 def _search_by_tile(points: DataFrame, k: int) -> DataFrame:
@@ -144,80 +114,67 @@ def _search_by_tile(points: DataFrame, k: int) -> DataFrame:
     Rows at the same point are interchangeable, so one target per point searches, and only the
     first ``k`` donors of a point can be chosen. That bounds the work by the size of the clock.
     """
-    point, tile = [*SERIES, *_AXES], [*SERIES, "_tile"]
-    blocked = points.withColumns(
-        {f"{axis}_block": F.expr(f"{axis} div {side}") for axis, side in _BLOCK_SIDES.items()}
-    )
-    tiled = attach(blocked, _tiles(blocked, k), [*SERIES, *_BLOCK], "inner")
+    limit = settings.group_rows(points.sparkSession)
+    tiled = _with_tile(points, k)
     donors = materialize(
         tiled.where("value IS NOT NULL")
-        .withColumn("_copy", F.row_number().over(Window.partitionBy(point).orderBy("seq")))
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(_POINT).orderBy("seq")))
         .where(f"_copy <= {k}")
-        .select(*point, "_tile", "seq", "value")
+        .select(*_POINT, "_tile", "seq", "value")
     )
 
     def search(targets: DataFrame) -> DataFrame:
-        limit = settings.group_rows(points.sparkSession)
         targets = materialize(targets)
-        loads = targets.groupBy(tile).agg(*named(_shards=f"ceil(count(*) / {limit})"))
+        shards = named(_target_shards=f"ceil(count(*) / {limit})", _donor_shards="1L")
         both = targets.unionByName(donors, allowMissingColumns=True)
-        both = attach(both, loads, tile, "inner").withColumn("_is_target", F.isnull("value"))
-        return _search(both, tile, k).select(*point, "_tile", "neighbours")
-
-    asking = tiled.where("_is_target").select(*point, "_tile").distinct()
-    at_home = materialize(search(asking.withColumn("_radius", F.lit(_UNBOUNDED))))
+        visited = attach(both, targets.groupBy(_TILE).agg(*shards), _TILE, "inner")
+        found = _search(visited.withColumn("_is_target", F.isnull("value")), _TILE, k)
+        return found.select(*_POINT, "_tile", "neighbours")
+
+    asking = tiled.where("_is_target").select(*_POINT, "_tile", "_radius").distinct()
+    at_home = materialize(search(asking))
+    radius = named(_radius=f"coalesce(get(neighbours, {k - 1}).distance, {UNBOUNDED})")
+    away = search(_visits(at_home.select(*_POINT, "_tile", *radius), donors))
+    merged = _merge(at_home.union(away.where("array_size(neighbours) > 0")), _POINT, k)
+    return attach(points.where("_is_target"), merged, _POINT, "inner")
+
+
+def _with_tile(points: DataFrame, k: int) -> DataFrame:
+    """Add ``_tile``, drawn for each series from its number of donors per block of the clock."""
+    capacity = settings.group_rows(points.sparkSession) // 2
+    corner = {name: f"{axis} div {BLOCK_SIDES[axis]}" for name, axis in zip(BLOCK, AXES)}
+    blocked = points.select("*", *named(**corner))
+    histogram = blocked.groupBy(*SERIES, *BLOCK).agg(*named(_donors="count(value)"))
+    assign = partial(with_tiles, capacity=capacity, k=k)
+    tiles = map_sorted_groups(histogram, SERIES, BLOCK, assign, with_fields(histogram, "_tile int"))
+    return attach(blocked, tiles.drop("_donors"), [*SERIES, *BLOCK], "inner")
+
+
+def _visits(targets: DataFrame, donors: DataFrame) -> DataFrame:
+    """Each target once for every other ``_tile`` that has donors within its ``_radius``.
+
+    Tiles are matched by their bounding boxes first, so a target is held only against the few
+    tiles that some target of its own tile can reach.
+    """
 
-    boxes = donors.groupBy(*SERIES, F.col("_tile").alias("_other")).agg(
-        *named(**{f"{axis}_low": f"min({axis})" for axis in _AXES}),
-        *named(**{f"{axis}_high": f"max({axis})" for axis in _AXES}),
-    )
-    gaps = [f"greatest(0, {axis}_low - {axis}, {axis} - {axis}_high)" for axis in _AXES]
-    radius = f"coalesce(get(neighbours, {k - 1}).distance, {_UNBOUNDED})"
-    visits = (
-        attach(at_home.select(*point, "_tile", *named(_radius=radius)), boxes, SERIES, "inner")
-        .where(f"_other != _tile AND {' + '.join(f'{gap} * {gap}' for gap in gaps)} <= _radius")
-        .select(*point, *named(_tile="_other"), "_radius")
+    def box(side: str) -> list[Column]:
+        ends = {f"{axis}_{side}_{end}": f"{end}({axis})" for axis in AXES for end in ("min", "max")}
+        return named(**ends)
+
+    def distance_to_donors(low: str, high: str) -> str:
+        gaps = (
+            f"greatest(0, {axis}_donor_min - {axis}{high}, {axis}{low} - {axis}_donor_max)"
+            for axis in AXES
+        )
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    reaches = targets.groupBy(_TILE).agg(*box("target"), *named(_reach="max(_radius)"))
+    supplies = donors.groupBy(*SERIES, *named(_other="_tile")).agg(*box("donor"))
+    nearby = attach(reaches, supplies, SERIES, "inner").where(
+        f"_other != _tile AND {distance_to_donors('_target_min', '_target_max')} <= _reach"
     )
-    nearest = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {k})"
-    merged = (
-        at_home.unionByName(search(visits).where("array_size(neighbours) > 0"))
-        .groupBy(point)
-        .agg(*named(neighbours=nearest))
+    return (
+        attach(targets, nearby.select("_tile", *supplies.columns), _TILE, "inner")
+        .where(f"{distance_to_donors('', '')} <= _radius")
+        .select(*_POINT, *named(_tile="_other"), "_radius")
     )
-    return attach(points.where("_is_target"), merged, point, "inner")
-
-
-def _tiles(blocked: DataFrame, k: int) -> DataFrame:
-    """The ``_tile`` of every block in use, from halving each series' donors until they are few."""
-    capacity = min(_TILE_DONORS, settings.group_rows(blocked.sparkSession))
-
-    def assign(blocks: pa.Table) -> pa.Table:
-        corners, donors = _matrix(blocks, _BLOCK), blocks["_donors"].to_numpy()
-        tile = np.zeros(len(blocks), dtype=np.int32)
-        pending, finished = [np.arange(len(blocks))], 0
-        while pending:
-            members = pending.pop()
-            crowded = donors[members].sum() > capacity
-            lower = _lower_half(corners[members], donors[members], k) if crowded else None
-            if lower is None:
-                tile[members] = finished
-                finished += 1
-            else:
-                pending += [members[lower], members[~lower]]
-        return blocks.drop_columns("_donors").append_column("_tile", pa.array(tile))
-
-    histogram = blocked.groupBy(*SERIES, *_BLOCK).agg(*named(_donors="count(value)"))
-    schema = with_fields(histogram.drop("_donors"), "_tile int")
-    return histogram.groupBy(*SERIES).applyInArrow(assign, schema)
-
-
-def _lower_half(corners: np.ndarray, donors: np.ndarray, k: int) -> np.ndarray | None:
-    """The blocks below the median of the widest axis on which both sides keep ``k`` donors."""
-    total = donors.sum()
-    widths = np.ptp(corners[donors > 0], axis=0) * list(_BLOCK_SIDES.values())
-    for axis in np.argsort(-widths):
-        through = np.cumsum(np.bincount(corners[:, axis], weights=donors))
-        cut = np.argmin(np.abs(through - total / 2))
-        if min(through[cut], total - through[cut]) >= k:
-            return corners[:, axis] <= cut
-    return None

@@ -1,4 +1,4 @@
-"""Holding a Spark result against DuckDB's, whatever the order of the rows."""
+"""Holding a result against an expected one, whatever the order of the rows."""
 
 import math
 from pathlib import Path
@@ -21,11 +21,6 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [(cell is None, cell) for cell in row if not isinstance(cell, float | None)]
-    return repr(exact), [(cell is None, round(cell or 0, 6)) for cell in row if isinstance(cell, float | None)]
-
-
 def _same(found, expected) -> bool:
     if isinstance(found, float) and isinstance(expected, float):
         return math.isclose(found, expected, rel_tol=1e-9, abs_tol=1e-11)
@@ -34,8 +29,15 @@ def _same(found, expected) -> bool:
     return found == expected
 
 
-def _rows(table: pa.Table) -> list[tuple]:
-    return sorted(zip(*table.to_pydict().values()), key=_sort_key)
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    """The rows by their exact cells first, so that floating-point noise cannot reorder them."""
+    inexact = [pa.types.is_floating(field.type) for field in table.schema]
+    columns = sorted(range(len(inexact)), key=inexact.__getitem__)
+
+    def key(row: tuple) -> list:
+        return [(True, 0) if row[at] is None else (False, row[at]) for at in columns]
+
+    return sorted(zip(*table.to_pydict().values()), key=key)
 
 
 def _layout(table: pa.Table) -> list[tuple]:
@@ -47,5 +49,14 @@ def assert_same_rows(found: DataFrame | pa.Table, expected: DataFrame | pa.Table
     found, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (found, expected))
     assert _layout(found) == _layout(expected), f"{_layout(found)} != {_layout(expected)}"
     assert len(found) == len(expected), f"{len(found)} rows, expected {len(expected)}"
-    differing = [pair for pair in zip(_rows(found), _rows(expected)) if not _same(*pair)]
+    pairs = zip(_sorted_rows(found), _sorted_rows(expected))
+    differing = [pair for pair in pairs if not _same(*pair)]
     assert not differing, f"{len(differing)} rows differ, such as {differing[0]}"
+
+
+def assert_same_entries(found: dict, expected: dict) -> None:
+    """Both have the same keys and values, up to floating-point noise."""
+    assert found.keys() == expected.keys(), "the keys differ"
+    differing = [(key, found[key], value) for key, value in expected.items()]
+    differing = [entry for entry in differing if not _same(*entry[1:])]
+    assert not differing, f"{len(differing)} entries differ, such as {differing[0]}"
