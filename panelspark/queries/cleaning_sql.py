@@ -196,9 +196,17 @@ wide AS (SELECT seq, value, code AS id, {_CALENDAR_COLUMNS} FROM filled JOIN cod
 cells AS (
     SELECT * FROM (SELECT seq, COLUMNS(* EXCLUDE (seq, datetime))::DOUBLE FROM wide)
     UNPIVOT INCLUDE NULLS (number FOR name IN (COLUMNS(* EXCLUDE (seq))))
-)
-SELECT a.name AS column_a, b.name AS column_b, count(a.number + b.number) AS n,
-       CASE WHEN isfinite(corr(a.number, b.number)) THEN corr(a.number, b.number) END AS r
-FROM cells AS a JOIN cells AS b USING (seq)
-GROUP BY a.name, b.name
+),
+met AS (
+    SELECT a.name AS column_a, b.name AS column_b, count(a.number + b.number) AS n,
+           corr(a.number, b.number) AS r
+    FROM cells AS a JOIN cells AS b USING (seq) GROUP BY a.name, b.name
+),
+names AS (
+    SELECT unnest(['value', 'id', 'month', 'day', 'hour', 'minute', 'second', 'day_of_week',
+                   'time_of_day', 'is_weekend']) AS name
+),
+pairs AS (SELECT a.name AS column_a, b.name AS column_b FROM names AS a, names AS b)
+SELECT column_a, column_b, coalesce(n, 0) AS n, CASE WHEN isfinite(r) THEN r END AS r
+FROM pairs LEFT JOIN met USING (column_a, column_b)
 """

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.columns import without_dots
-from panelspark.operators import regression, reshape, rollups
+from panelspark.operators import compliance, regression, reshape, rollups
 from panelspark.operators.correlation import usage_correlations
 from panelspark.operators.distributions import MOOD_BINS, box_statistics, histogram
 from panelspark.operators.hexagons import circumplex_hexagons
-from panelspark.operators.selection import of_variables
+from panelspark.operators.selection import of_variables, placed_readings
 from panelspark.plans.exploration_report import run_exploration_report
 from panelspark.plans.wide_table import run_wide_table
 from panelspark.sources.tables import read_observations
@@ -69,6 +69,18 @@ def mood_box_by_participant(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_statistics(of_variables(read_observations(spark, data_dir), MOOD), ["id"])
 
 
+def mood_rating_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many mood prompts each participant answered, on how many days, and the longest silence."""
+    mood = of_variables(placed_readings(read_observations(spark, data_dir)), MOOD)
+    return compliance.rating_compliance(mood)
+
+
+def mood_change_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far away the next mood rating lies, and how much it differs at each distance."""
+    mood = of_variables(placed_readings(read_observations(spark, data_dir)), MOOD)
+    return compliance.change_by_horizon(mood)
+
+
 def daily_usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time spent in each app category per day, beside the day's mean mood."""
     return reshape.daily_usage_matrix(read_observations(spark, data_dir))

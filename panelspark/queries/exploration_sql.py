@@ -1,6 +1,6 @@
 """The exact results of :mod:`panelspark.queries.exploration` as DuckDB SQL."""
 
-from panelspark.queries.common_sql import PLACED, STORED, boxes_by
+from panelspark.queries.common_sql import PLACED, STORED, boxes_by, class_of
 from panelspark.study import APP_CATEGORIES, SENSOR_VARIABLES
 
 _TIMED = f"{STORED}, timed AS (SELECT * FROM raw WHERE time IS NOT NULL AND variable IS NOT NULL)"
@@ -122,6 +122,34 @@ rated AS (
 SELECT * FROM boxes
 """
 
+MOOD_RATING_COMPLIANCE = f"""
+WITH {STORED}, {PLACED},
+moods AS (SELECT id, time::DATE AS day, value FROM placed WHERE variable = 'mood'),
+prompted AS (SELECT id, count(*) AS prompts, count(value) AS answers FROM moods GROUP BY id),
+days AS (
+    SELECT id, day, day - lag(day) OVER (PARTITION BY id ORDER BY day) - 1 AS silence
+    FROM moods WHERE value IS NOT NULL GROUP BY id, day
+)
+SELECT id, prompts, answers, min(day) AS first_answer, max(day) AS last_answer,
+       count(day) AS days_answered, count(day) / (max(day) - min(day) + 1) AS day_coverage,
+       max(silence)::INT AS longest_silence_days
+FROM prompted LEFT JOIN days USING (id) GROUP BY id, prompts, answers
+"""
+
+MOOD_CHANGE_BY_HORIZON = f"""
+WITH {STORED}, {PLACED},
+steps AS (
+    SELECT value, lead(value) OVER series AS following,
+           (epoch_us(lead(time) OVER series) - epoch_us(time)) // 3600000000 AS hours
+    FROM placed WHERE variable = 'mood' AND value IS NOT NULL
+    WINDOW series AS (PARTITION BY id ORDER BY time, seq)
+)
+SELECT list_max([edge FOR edge IN [0, 1, 3, 6, 12, 24, 120] IF edge <= hours]) AS from_hours,
+       count(*) AS n, avg(abs(following - value)) AS mean_abs_change,
+       avg(({class_of("value")} = {class_of("following")})::INT) AS same_class_share
+FROM steps WHERE following IS NOT NULL GROUP BY from_hours
+"""
+
 _CATEGORY_TOTALS = ", ".join(
     f"coalesce(sum(value) FILTER (variable = 'appCat.{name}'), 0) AS {name}"
     for name in APP_CATEGORIES

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.operators import audits, distributions, profiling, variable_profiles
+from panelspark.operators.ordering import first_rows
 from panelspark.operators.quartiles import approximate_quartiles
 from panelspark.operators.selection import observed_values, of_variables
-from panelspark.operators.variable_profiles import variable_summary
+from panelspark.operators.variable_profiles import kind_name, variable_summary
 from panelspark.plans.profile_report import (
     correlate_continuous,
     publish_overview,
@@ -33,6 +34,11 @@ def dataset_overview_report(
     return publish_overview(observations, output_dir or new_folder(spark, "overview"))
 
 
+def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five readings in file order."""
+    return first_rows(read_observations(spark, data_dir), ["seq"])
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type and its filled and missing cells."""
     return profiling.column_completeness(read_observations(spark, data_dir))
@@ -75,6 +81,17 @@ def variable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return variable_profiles.variable_inventory(read_observations(spark, data_dir))
 
 
+def variable_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variable's kind, mean, spread and skewness, from one pass."""
+    summary = variable_summary(read_observations(spark, data_dir))
+    return summary.select("variable", kind_name(), "n", "mean", "std_dev", "skewness")
+
+
+def variable_outlying_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points beyond the whiskers of each variable's box plot."""
+    return distributions.outlying_values(read_observations(spark, data_dir), ["variable"])
+
+
 def variable_robust_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variable's exact median and interquartile range, and whether it counts as discrete."""
     return variable_profiles.robust_statistics(read_observations(spark, data_dir))

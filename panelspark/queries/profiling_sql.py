@@ -1,6 +1,6 @@
 """The exact results of :mod:`panelspark.queries.profiling` as DuckDB SQL."""
 
-from panelspark.queries.common_sql import PLACED, STORED, boxes_by, quartiles_of
+from panelspark.queries.common_sql import PLACED, STORED, boxes_by, quartiles_of, std_of
 
 
 def _text(number: str, decimals: int) -> str:
@@ -57,6 +57,10 @@ SELECT unnest(['Total Records', 'Unique Patients', 'Time Range Start', 'Time Ran
 FROM figures
 """
 
+HEAD_ROWS = f"""
+WITH {STORED} SELECT row_number() OVER (ORDER BY seq)::INT AS place, * FROM raw QUALIFY place <= 5
+"""
+
 COLUMN_COMPLETENESS = f"""
 WITH {STORED},
 counted AS (
@@ -136,6 +140,22 @@ SELECT variable, min(seq) AS first_seq, row_number() OVER (ORDER BY min(seq))::I
 FROM raw WHERE variable IS NOT NULL GROUP BY variable
 """
 
+VARIABLE_MOMENTS = f"""
+WITH {STORED}
+SELECT variable, if(count(DISTINCT value) > 10, 'Continuous', 'Categorical') AS kind,
+       count(value) AS n, avg(value) AS mean, {std_of("value")} AS std_dev,
+       CASE WHEN n < 3 THEN NULL WHEN std_dev = 0 THEN 0 ELSE skewness(value) END AS skewness
+FROM raw WHERE variable IS NOT NULL GROUP BY variable
+"""
+
+VARIABLE_OUTLYING_VALUES = f"""
+WITH {STORED},
+rated AS (SELECT variable, value FROM raw WHERE variable IS NOT NULL AND value IS NOT NULL),
+{boxes_by("variable")}
+SELECT variable, value, if(value < whisker_low, 'low', 'high') AS side, count(*) AS n
+FROM whiskered WHERE beyond GROUP BY ALL
+"""
+
 VARIABLE_ROBUST_STATS = f"""
 WITH {STORED},
 figures AS (

@@ -95,6 +95,9 @@ def unpack_export_files(lines: DataFrame, folder: str) -> DataFrame:
 
     A large file comes out in several parts, as a record never spans lines.
     """
-    text = lines.select("file_name", "line").write.partitionBy("file_name")
-    text.mode("overwrite").text(folder, lineSep="\n")
-    return lines.sparkSession.read.schema("line string, file_name string").text(folder, lineSep="\n")
+    spark = lines.sparkSession
+    if lines.isEmpty():
+        return lines.select("line", "file_name")
+    text = lines.sortWithinPartitions("file_name", "line_id").select("line", "file_name")
+    text.write.partitionBy("file_name").mode("overwrite").text(folder, lineSep="\n")
+    return spark.read.schema(text.schema).text(folder, lineSep="\n")

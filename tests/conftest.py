@@ -18,7 +18,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Europe/Amsterdam",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

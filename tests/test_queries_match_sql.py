@@ -1,38 +1,16 @@
 """Every query with one exact result returns what its DuckDB statement does."""
 
+from importlib import import_module
+
 import pytest
 
-from panelspark.queries import (
-    cleaning,
-    cleaning_sql,
-    exploration,
-    exploration_sql,
-    features,
-    features_sql,
-    ingestion,
-    ingestion_sql,
-    modelling,
-    modelling_sql,
-    profiling,
-    profiling_sql,
-    streams,
-    streams_sql,
-)
+from panelspark.queries.catalogue import all_queries
 from tests.comparison import assert_same_rows, run_sql
 
 STATED = [
-    pytest.param(query, getattr(statements, name.upper()), id=name)
-    for queries, statements in (
-        (profiling, profiling_sql),
-        (exploration, exploration_sql),
-        (cleaning, cleaning_sql),
-        (features, features_sql),
-        (modelling, modelling_sql),
-        (ingestion, ingestion_sql),
-        (streams, streams_sql),
-    )
-    for name, query in vars(queries).items()
-    if not name.startswith("_") and callable(query) and hasattr(statements, name.upper())
+    pytest.param(query, sql, id=name)
+    for name, query in all_queries().items()
+    if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 ]
 
 
