@@ -88,7 +88,7 @@ def density_curves(observations: DataFrame, summary: DataFrame, points: int = 20
     bins = F.when(F.col("variable") == MOOD, MOOD_BINS).otherwise(CONTINUOUS_BINS)
     curves = Lookup(
         summary.where(F.col("is_continuous") | (F.col("variable") == MOOD))
-        .where("min_value < max_value")
+        .where("std_dev > 0")
         .select(
             "variable",
             "n",

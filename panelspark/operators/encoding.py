@@ -6,35 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import clock_fields, rhythm_fields
-from panelspark.functions.columns import as_column, named
+from panelspark.functions.columns import as_column, named, quoted
 from panelspark.operators.ordering import with_place
 from panelspark.operators.skew import Lookup
 
 
-def first_appearances(observations: DataFrame, column: str, name: str = "place") -> DataFrame:
-    """The distinct non-null entries of ``column`` with ``first_seq``, numbered in that order."""
-    first = (
-        observations.where(as_column(column).isNotNull())
-        .groupBy(column)
-        .agg(*named(first_seq="min(seq)"))
-    )
-    return with_place(first, ["first_seq"], name)
-
-
 def participant_codes(observations: DataFrame) -> DataFrame:
-    """A dense ``code`` for every id, in order of first appearance. Later rows change no code."""
-    return first_appearances(observations, "id", "code")
+    """Each id's ``first_seq`` and ``row_count``, and its dense ``code`` in order of appearance.
+
+    Rows added later change no code.
+    """
+    participants = (
+        observations.where("id IS NOT NULL")
+        .groupBy("id")
+        .agg(*named(first_seq="min(seq)", row_count="count(*)"))
+    )
+    return with_place(participants, ["first_seq"], "code")
 
 
 def code_lookup(observations: DataFrame) -> Lookup:
     """The participant codes, ready for :func:`with_coded_ids`."""
-    return Lookup(participant_codes(observations), ["id"])
+    return Lookup(participant_codes(observations), ["id"], load="row_count")
 
 
 def with_coded_ids(readings: DataFrame, codes: Lookup) -> DataFrame:
     """Replace each raw ``id`` by its code."""
-    coded = codes.join(readings, "inner").drop("id").withColumnRenamed("code", "id")
-    return coded.select(*map(as_column, readings.columns))
+    columns = ("code AS id" if name == "id" else quoted(name) for name in readings.columns)
+    return codes.join(readings, "inner").selectExpr(*columns)
 
 
 def with_calendar_columns(readings: DataFrame) -> DataFrame:

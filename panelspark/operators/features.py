@@ -6,12 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark import settings
 from panelspark.functions.calendar import rhythm_fields
 from panelspark.functions.columns import as_column, quoted
 from panelspark.functions.labels import mood_class, one_hot_label
 from panelspark.functions.values import TOLERANCE
 from panelspark.operators.selection import complete_rows
 from panelspark.operators.series_windows import FIVE_DAYS, with_shifted_values, with_trailing_stats
+from panelspark.operators.skew import longest_group
 from panelspark.workspace import materialize_and_measure
 
 FRAME_FEATURES = ("mood_5day_mean", "mood_5day_std")
@@ -31,8 +33,13 @@ def mood_history(ratings: DataFrame, span: timedelta = FIVE_DAYS) -> DataFrame:
     order = ("datetime", "seq")
     shifts = {**LAG_FEATURES, "target_mood": -1}
     narrow, measured = materialize_and_measure(ratings.select("seq", "id", "datetime", "value"))
-    framed = with_trailing_stats(narrow, span, ["id"], order, longest=measured.rows)
-    shifted = with_shifted_values(framed, shifts, ["id"], order, longest=measured.rows)
+    limit = settings.group_rows(ratings.sparkSession)
+    longest = measured.rows if measured.rows <= limit else longest_group(narrow, ["id"])
+    framed = with_trailing_stats(narrow, span, ["id"], order, longest=longest)
+    if longest > limit:
+        # Setting long series apart reads the input more than once.
+        framed = materialize(framed)
+    shifted = with_shifted_values(framed, shifts, ["id"], order, longest=longest)
     return (
         shifted.withColumnsRenamed(dict(zip(("mean", "std"), FRAME_FEATURES)))
         .withColumns(rhythm_fields("datetime"))

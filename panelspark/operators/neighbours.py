@@ -62,6 +62,7 @@ def nearest_readings(readings: DataFrame, is_target: Column, k: int) -> DataFram
         .where("_target_shards > 0")
         .withColumn("_crowded", F.expr(crowded)),
         SERIES,
+        load=f"greatest(_target_shards, _donor_shards) * {limit}",
         any_crowded="bool_or(_crowded)",
         any_donors_dealt="bool_or(_donor_shards > 1 AND NOT _crowded)",
     )

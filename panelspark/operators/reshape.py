@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
 from panelspark.operators.selection import complete_rows, of_variables, placed_readings
-from panelspark.operators.skew import attach
+from panelspark.operators.skew import Lookup
 from panelspark.study import APP_CATEGORIES, APP_FAMILY, AROUSAL, CELL, MOOD, VALENCE
 from panelspark.workspace import materialize
 
@@ -44,7 +44,7 @@ def pivot_readings(observations: DataFrame, variables: Sequence[str]) -> Pivot:
         .select("id", "time", F.explode(F.map_from_arrays(names, "counts")).alias("variable", "n"))
         .where("n > 1")
     )
-    refused = attach(readings, ambiguous.drop("n"), CELL, "left_semi")
+    refused = Lookup(ambiguous, CELL, load="n").join(readings, "left_semi")
     return Pivot(wide, refused.select(observations.columns))
 
 

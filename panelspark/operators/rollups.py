@@ -49,19 +49,20 @@ def hourly_means(observations: DataFrame) -> DataFrame:
 
 def weekday_means(observations: DataFrame) -> DataFrame:
     """Each variable's mean on all seven weekdays; a day without values has a null mean."""
-    days = ", ".join(
-        f"({index} AS day_index, count(value) {on_day} AS n, avg(value) {on_day} AS mean)"
-        for index in range(len(DAY_NAMES))
-        for on_day in [f"FILTER (WHERE weekday(time) = {index})"]
-    )
     return (
         _timed(observations)
+        .groupBy("variable", day_of_week("time").alias("day"))
+        .agg(F.struct(*named(**_COUNT_AND_MEAN)).alias("found"))
         .groupBy("variable")
-        .agg(*named(days=f"array({days})"))
-        .selectExpr("variable", "inline(days)")
-        .withColumn("day_of_week", F.col("day_index") + 1)
-        .withColumn("day_name", day_name("day_of_week"))
-        .select("variable", "day_of_week", "day_index", "day_name", "n", "mean")
+        .agg(*named(week="map_from_entries(collect_list((day, found)))"))
+        .withColumn("day_of_week", F.expr(f"explode(sequence(1, {len(DAY_NAMES)}))"))
+        .select(
+            "variable",
+            "day_of_week",
+            *named(day_index="day_of_week - 1"),
+            day_name("day_of_week").alias("day_name"),
+            *named(n="coalesce(week[day_of_week].n, 0)", mean="week[day_of_week].mean"),
+        )
     )
 
 

@@ -33,20 +33,46 @@ class Lookup:
     """A derived table that is computed once, measured, and then joined to much larger ones.
 
     It is broadcast only if its measured size allows. Otherwise the join is shuffled, with the
-    fullest keys salted. ``measures`` are further SQL aggregates to take in the same pass; their
-    results and the row count, ``rows``, are in :attr:`measured`.
+    fullest keys salted. Finding those takes a pass over the larger table, unless ``load`` is given:
+    SQL over a table with unique keys for the most rows that can join each.
+
+    ``measures`` are further SQL aggregates to take while the table is stored. Their results and
+    the row count, ``rows``, are in :attr:`measured`.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: str):
+    def __init__(
+        self, table: DataFrame, keys: Sequence[str], load: str | None = None, **measures: str
+    ):
         size = f"coalesce(sum({_bytes_per_row(table.schema)}), 0)"
         self.table, self.measured = materialize_and_measure(table, bytes=size, **measures)
         self.keys = list(keys)
+        self._load = load
 
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` joined to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.measured.bytes <= settings.broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
-        return salted_join(rows, self.table, self.keys, how)
+
+        hot = F.broadcast(self._hot_keys(rows))
+        salts = F.expr("coalesce(_salts, 1)")
+        # The salt is a hash of the row, so a task that runs again sends every row the same way.
+        row_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+        every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        spread, copied = (
+            side.join(hot, self.keys, "left").withColumn("_salt", salt).drop("_salts")
+            for side, salt in ((rows, row_salt), (self.table, every_salt))
+        )
+        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+
+    def _hot_keys(self, rows: DataFrame) -> DataFrame:
+        """The fullest keys, each with the number of ``_salts`` that cuts it down to a task's size."""
+        if self._load is None:
+            loads = rows.groupBy(self.keys).count()
+        else:
+            loads = self.table.select(*self.keys, *named(count=self._load))
+        limit = settings.group_rows(rows.sparkSession)
+        salted = loads.select(*self.keys, *named(_salts=f"ceil(count / {limit})"))
+        return materialize(salted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -54,28 +80,10 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return Lookup(table, keys).join(rows, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffled join in which each hot key of ``rows`` is spread over many tasks.
-
-    The salt is a hash of the row, so a task that runs again sends every row the same way.
-    """
-    keys = list(keys)
-    limit = settings.group_rows(rows.sparkSession)
-    fullest = (
-        rows.groupBy(*keys)
-        .agg(*named(_salts=f"ceil(count(*) / {limit})"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_SALTED_KEYS)
-    )
-    hot = F.broadcast(materialize(fullest))
-    salts = F.expr("coalesce(_salts, 1)")
-    row_hash = F.xxhash64(*map(quoted, rows.columns))
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
-    copied = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+def longest_group(rows: DataFrame, keys: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
+    [(longest,)] = rows.groupBy(*keys).count().selectExpr("coalesce(max(count), 0)").collect()
+    return longest
 
 
 def split_by_size(
@@ -89,7 +97,7 @@ def split_by_size(
     limit = settings.group_rows(rows.sparkSession)
     if longest is not None and longest <= limit:
         return rows, None
-    long_groups = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys)
+    long_groups = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys, "count")
     if long_groups.measured.rows == 0:
         return rows, None
     columns = list(map(quoted, rows.columns))

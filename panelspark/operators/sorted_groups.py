@@ -31,23 +31,30 @@ def map_sorted_groups(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for batch in batches:
-            table = pa.Table.from_batches([*unfinished, batch])
-            starts = _group_starts(table, keys)
-            if len(starts) > 1:
-                yield from function(table.slice(0, starts[-1]), starts).to_batches()
-            unfinished = table.slice(starts[-1]).to_batches()
-        if unfinished:
-            table = pa.Table.from_batches(unfinished)
-            yield from function(table, np.array([0, len(table)])).to_batches()
+        for table in _whole_groups(batches, keys):
+            bounds = np.concatenate([[0], _key_changes(table, keys), [len(table)]])
+            yield from function(table, bounds).to_batches()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
-def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
-    begins = np.zeros(len(table), dtype=bool)
-    begins[0] = True
-    for key in keys:
-        begins[1:] |= pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
-    return np.flatnonzero(begins)
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """Re-cut sorted batches at their last change of key, so that no group straddles two."""
+    held = []
+    for batch in batches:
+        previous_row = [held[-1][-1:]] if held else []
+        changes = _key_changes(pa.Table.from_batches([*previous_row, batch]), keys)
+        if len(changes):
+            cut = changes[-1] - len(previous_row)
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held = [batch[cut:]]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _key_changes(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The rows whose keys differ from those of the row before."""
+    differs = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+    return np.flatnonzero(np.any(differs, axis=0)) + 1

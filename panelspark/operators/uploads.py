@@ -48,7 +48,7 @@ def apply_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
     ``inserted``. Only the stored rows that an upload names meet it in a shuffle.
     """
     incoming = valid_uploads(uploads).select("seq", *_STATED, *named(origin="'inserted'"))
-    restated = Lookup(incoming.select("seq").distinct(), ["seq"])
+    restated = Lookup(incoming.select("seq").distinct(), ["seq"], load="1")
     origin = named(origin="if(bool_and(origin = 'inserted'), 'inserted', 'updated')")
     winners = newest_versions(restated.join(stored, "left_semi").unionByName(incoming), origin)
     return restated.join(stored, "left_anti").unionByName(winners)

@@ -5,7 +5,7 @@ held to a strict grammar instead, with built-in string functions, so that every
 skipped or rejected for a stated reason.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.values import finite
@@ -17,8 +17,12 @@ from panelspark.workspace import materialize
 HEADER = ("", "id", "time", "variable", "value")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_RECORD = rf"\A(?:(?:{_FIELD}),){{{len(HEADER) - 1}}}(?:{_FIELD})\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_BARE_TEXT = r'[^",]*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_RECORD = rf"\A{','.join([_FIELD] * len(HEADER))}\z"
+# In a well-formed record, the text of a field and the comma behind it.
+_TEXT_AND_COMMA = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 
 # The form of each typed field, in the order in which they are checked.
 _FORMS = {
@@ -28,11 +32,6 @@ _FORMS = {
 }
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse the column ``line``, leaving out empty lines and headers.
 
@@ -40,8 +39,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     first rule it breaks: ``fields``, ``seq``, ``time`` or ``value``. Nothing is trimmed.
     """
     line = F.col("line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = F.when(line.rlike(_RECORD), F.transform(fields, _unquoted))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_AND_COMMA))
+    split = F.when(line.rlike(_RECORD), fields)
     # Passing the fields through a generator stops later filters from splitting the line again.
     records = lines.where(line != "").withColumn("_fields", F.explode(F.array(split)))
 
@@ -51,7 +50,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         text = F.get("_fields", index)
         stated = ~text.isin(*MISSING_MARKERS)
         if name not in _FORMS:
-            typed[name] = F.when(stated, text)
+            typed[name] = F.when(stated, F.replace(text, F.lit('""'), F.lit('"')))
             continue
         parsed = F.when(text.rlike(_FORMS[name]), text.try_cast(kind))
         typed[name] = finite(parsed) if kind == "double" else parsed

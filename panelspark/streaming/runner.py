@@ -68,7 +68,9 @@ def run_stream(
 ) -> None:
     """Work off everything that has arrived and stop, or go on at an interval such as ``1 minute``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with _defaults(spark, _STATE_ON_DISK):
+    # Partitions of state are never merged at run time, so by default there is one per core.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with _defaults(spark, {**_STATE_ON_DISK, **partitions}):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     try:
         query.awaitTermination()
