@@ -8,14 +8,15 @@ from panelspark.functions.values import TOLERANCE
 from panelspark.study import CLASS_NAMES
 
 
-def mood_class(rating: ColumnOrName, low: float = 4, high: float = 6) -> Column:
+def mood_class(
+    rating: ColumnOrName, low: float = 4, high: float = 6, slack: float = TOLERANCE / 2
+) -> Column:
     """0 below ``low``, 1 from ``low`` to ``high`` inclusive, 2 above; null stays null.
 
-    Ratings are judged at nine decimals, since a filled one may miss a limit in its last bit.
+    A filled rating may miss a limit in its last bit, so by default nine decimals decide.
     """
     rating = as_column(rating)
-    slack = TOLERANCE / 2
-    return (rating >= low - slack).cast("int") + (rating >= high + slack).cast("int")
+    return (rating >= low - slack).cast("int") + (rating > high + slack).cast("int")
 
 
 def class_name(label: ColumnOrName) -> Column:

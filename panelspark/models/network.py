@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.functions.columns import named
 from panelspark.models.layers import Layers
 from panelspark.operators.evaluation import holdout_loss, with_prediction
 from panelspark.operators.sorted_groups import with_fields
@@ -50,6 +51,24 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _initial_state(weights: np.ndarray) -> np.ndarray:
+    """A training state: the weights, Adam's two moving averages of each, and the step count."""
+    return np.concatenate([weights, np.zeros(2 * len(weights) + 1)])
+
+
+def _weights(state: np.ndarray) -> np.ndarray:
+    return state[: len(state) // 3]
+
+
+def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    weights, momentum, variance = state[:-1].reshape(3, -1)
+    momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
+    variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
+    state[-1] += 1
+    debias = math.sqrt(1 - _VARIANCE_DECAY ** state[-1]) / (1 - _MOMENTUM_DECAY ** state[-1])
+    weights -= rate * debias * momentum / (np.sqrt(variance) + _EPSILON)
+
+
 def train_network(
     training: DataFrame,
     layers: Layers = Layers(),
@@ -75,13 +94,12 @@ def train_network(
 
     # Averaging cancels noise much as a larger batch does, which allows somewhat longer steps.
     rate = _LEARNING_RATE * min(math.sqrt(shards), 3)
-    weights = layers.initial_weights(np.random.default_rng(seed))
-    state = np.concatenate([weights, np.zeros(2 * len(weights) + 1)])
+    state = _initial_state(layers.initial_weights(np.random.default_rng(seed)))
     weights_by_epoch = []
     for epoch in range(epochs):
         trained = _train_shards(examples, layers, state, rate, batch_rows, (seed, epoch))
         state = _mean_state(trained, shards)
-        weights_by_epoch.append(state[: len(weights)])
+        weights_by_epoch.append(_weights(state))
     return Network(layers, weights_by_epoch)
 
 
@@ -93,14 +111,11 @@ def _train_shards(
     batch_rows: int,
     seed: tuple[int, int],
 ) -> DataFrame:
-    """One row per shard: its state after a pass over its rows, times their number.
-
-    A state is the weights, Adam's two moving averages of the same length, and the step count.
-    """
+    """One row per shard: its state after a pass over its rows, times their number."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state, shard, seen = start.copy(), None, 0
-        weights, momentum, variance = state[:-1].reshape(3, -1)
+        weights = _weights(state)
         for batch in batches:
             shard = batch["shard"][0].as_py()
             random = np.random.default_rng([*seed, shard, seen])
@@ -110,11 +125,7 @@ def _train_shards(
             for first in range(0, len(batch), batch_rows):
                 chosen = shuffled[first : first + batch_rows]
                 gradient = layers.gradient(weights, x[chosen], one_hot[chosen], random)
-                momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-                variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
-                state[-1] += 1
-                warm_up = math.sqrt(1 - _VARIANCE_DECAY ** state[-1]) / (1 - _MOMENTUM_DECAY ** state[-1])
-                weights -= rate * warm_up * momentum / (np.sqrt(variance) + _EPSILON)
+                _adam_step(state, gradient, rate)
             seen += len(batch)
         if seen:
             yield from _state_row(shard, seen, state * seen).to_batches()
@@ -167,24 +178,28 @@ def score_with_network(network: Network | None, rows: DataFrame) -> DataFrame:
     if network is None:
         unscored = rows.drop("sequence").limit(0)
         return with_prediction(unscored.withColumn("scores", F.expr("array(0D)")))
-    return with_prediction(_with_scores(network, rows, [len(network.weights_by_epoch)]).drop("epoch"))
+    last_epoch = len(network.weights_by_epoch)
+    return with_prediction(_with_scores(network, rows, [last_epoch]).drop("epoch"))
 
 
 def learning_curve(network: Network | None, rows: DataFrame) -> DataFrame:
     """Rows, loss and accuracy on both sides of ``is_test`` after each epoch, from a single pass."""
     network = network or Network(Layers(), [])
     epochs = range(1, len(network.weights_by_epoch) + 1)
-    narrow = rows.select("is_test", F.col("mood_class").alias("actual"), "sequence")
-    losses = holdout_loss(with_prediction(_with_scores(network, narrow, epochs)), ["epoch", "is_test"])
-
-    def of_side(side: str, measure: str, name: str):
-        return F.expr(f"max({measure}) FILTER (WHERE is_test = {side == 'test'}) AS {side}_{name}")
-
-    return losses.groupBy("epoch").agg(
-        of_side("train", "n", "rows"),
-        of_side("test", "n", "rows"),
-        of_side("train", "log_loss", "loss"),
-        of_side("train", "accuracy", "accuracy"),
-        of_side("test", "log_loss", "loss"),
-        of_side("test", "accuracy", "accuracy"),
+    narrow = rows.selectExpr("is_test", "mood_class AS actual", "sequence")
+    judged = with_prediction(_with_scores(network, narrow, epochs))
+    train, test = "FILTER (WHERE NOT is_test)", "FILTER (WHERE is_test)"
+    return (
+        holdout_loss(judged, ["epoch", "is_test"])
+        .groupBy("epoch")
+        .agg(
+            *named(
+                train_rows=f"max(n) {train}",
+                test_rows=f"max(n) {test}",
+                train_loss=f"max(log_loss) {train}",
+                train_accuracy=f"max(accuracy) {train}",
+                test_loss=f"max(log_loss) {test}",
+                test_accuracy=f"max(accuracy) {test}",
+            )
+        )
     )

@@ -21,7 +21,7 @@ def absent_variables(observations: DataFrame, expected: Sequence[str]) -> list[s
 def variable_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Whether each variable is ``present``, ``absent`` from the readings or ``unlisted``."""
     recorded = observations.where("variable IS NOT NULL").groupBy("variable").count()
-    status = "CASE WHEN listed IS NULL THEN 'unlisted' WHEN count > 0 THEN 'present' ELSE 'absent' END"
+    status = "if(listed IS NULL, 'unlisted', if(count IS NULL, 'absent', 'present'))"
     return (
         catalog.select("variable", *named(listed="true"))
         .join(recorded, "variable", "full")

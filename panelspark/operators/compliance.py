@@ -17,12 +17,12 @@ def rating_compliance(ratings: DataFrame) -> DataFrame:
     A rating row is a prompt, and one with a value an answer. Rows are reduced to days before any
     are put in order, so a participant's share of a task is bounded by the calendar.
     """
-    earlier_days = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     return (
         ratings.groupBy("id", *named(day="date(time)"))
         .agg(*named(prompts="count(*)", answers="count(value)"))
         .withColumn("answered", F.expr("if(answers > 0, day, NULL)"))
-        .withColumn("answered_before", F.max("answered").over(earlier_days))
+        .withColumn("answered_before", F.max("answered").over(earlier))
         .groupBy("id")
         .agg(
             *named(
@@ -38,7 +38,9 @@ def rating_compliance(ratings: DataFrame) -> DataFrame:
     )
 
 
-def change_by_horizon(ratings: DataFrame, hours: Sequence[int] = (1, 3, 6, 12, 24, 120)) -> DataFrame:
+def change_by_horizon(
+    ratings: DataFrame, hours: Sequence[int] = (1, 3, 6, 12, 24, 120)
+) -> DataFrame:
     """How much a rating differs from the next, by the time between them.
 
     Each pair of consecutive ratings counts under the largest of 0 and ``hours`` that has elapsed.

@@ -44,8 +44,9 @@ def _bin_counts(observations: DataFrame, layout: DataFrame, bins: int) -> DataFr
         .count()
         .groupBy(layout.columns)
         .agg(*named(counts="map_from_entries(collect_list((slot, count)))"))
-        .selectExpr("*", f"posexplode(if(is_continuous, {equal_bins}, {single_values})) AS (bin, of)")
-        .select(*layout.columns, "bin", "of.*")
+        .withColumn("bars", F.expr(f"if(is_continuous, {equal_bins}, {single_values})"))
+        .selectExpr("*", "posexplode(bars) AS (bin, bar)")
+        .select(*layout.columns, "bin", "bar.*")
     )
 
 
@@ -103,6 +104,7 @@ def density_curves(observations: DataFrame, summary: DataFrame, points: int = 20
     values = observed_values(observations).select("variable", "value")
     cell = F.expr(f"floor((value - min_value) / bandwidth * {_CELLS_PER_BANDWIDTH})")
     reach = f"{_KERNEL_REACH} * bandwidth"
+    kernel = "exp(-pow((grid_index * step - centre) / bandwidth, 2) / 2)"
     masses = (
         curves.join(values, "inner")
         .groupBy("variable", "bandwidth", "step", cell)
@@ -117,7 +119,7 @@ def density_curves(observations: DataFrame, summary: DataFrame, points: int = 20
         .where("first <= last")
         .withColumn("grid_index", F.explode(F.sequence("first", "last")))
         .groupBy("variable", "grid_index")
-        .agg(*named(mass="sum(weight * exp(-pow((grid_index * step - centre) / bandwidth, 2) / 2))"))
+        .agg(*named(mass=f"sum(weight * {kernel})"))
     )
     density = F.expr("coalesce(mass, 0) / (n * bandwidth * sqrt(2 * pi()))")
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.operators.reshape import pair_variables
+from panelspark.operators.pairs import join_at_instant
 from panelspark.operators.selection import complete_rows, observed_values, of_variables
 from panelspark.study import AROUSAL, CELL, VALENCE
 from panelspark.workspace import materialize
@@ -78,6 +78,6 @@ def circumplex_hexagons(observations: DataFrame) -> DataFrame:
     themselves are never produced.
     """
     ratings = observed_values(of_variables(observations, AROUSAL, VALENCE))
-    pairs = pair_variables(ratings.groupBy(*CELL, "value").count(), carry=["count"])
+    pairs = join_at_instant(ratings.groupBy(*CELL, "value").count(), carry=["count"])
     weighted = pairs.withColumn("pairs", F.expr("arousal_count * valence_count"))
     return hexagon_counts(weighted, "valence", "arousal", weight="pairs")

@@ -1,6 +1,6 @@
 """Filling gaps from the nearest readings of the same series, and choosing how many to use."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,18 @@ def _mean_of_first(values: str, k: int) -> str:
     return f"try_divide({total}, least({k}, array_size({values})))"
 
 
-def impute_from_neighbours(readings: DataFrame, k: int = 10) -> DataFrame:
+def impute_from_neighbours(
+    readings: DataFrame, k: int = 10, ignore: Collection[str] = ()
+) -> DataFrame:
     """Fill each missing value with the mean of the ``k`` nearest observed ones of its series.
 
+    Nearness is that of :func:`nearest_readings`, less the clock fields in ``ignore``.
+
     Adds ``was_missing`` and ``donors``, the number of values averaged. Filled rows never donate,
     and a series without any value stays empty. Only series with a gap are shuffled, and only the
     filled rows are stored: observed rows flow on from the input as they are.
     """
-    gaps = nearest_readings(readings, F.expr("value IS NULL"), k)
+    gaps = nearest_readings(readings, F.expr("value IS NULL"), k, ignore)
     total = "aggregate(neighbours.value, 0D, (total, one) -> total + one)"
     filled = gaps.withColumns(
         {

@@ -50,7 +50,9 @@ def with_neighbours(points: pa.Table, bounds: np.ndarray, k: int) -> pa.Table:
     return asking.append_column("neighbours", pa.ListArray.from_arrays(offsets, entries))
 
 
-def nearest_donors(targets: np.ndarray, donors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def nearest_donors(
+    targets: np.ndarray, donors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Squared distances and indices of each target's nearest donors; the earlier wins a tie.
 
     A donor's rank is ``squared distance * donors + index``, a whole number that is exact in a

@@ -11,7 +11,7 @@ and then only the tiles within that distance. Nothing is capped or sampled, so a
 the same neighbours.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,15 +41,22 @@ _POINT = [*SERIES, *AXES]
 _TILE = [*SERIES, "_tile"]
 
 
-def nearest_readings(readings: DataFrame, is_target: Column, k: int) -> DataFrame:
+def nearest_readings(
+    readings: DataFrame, is_target: Column, k: int, ignore: Collection[str] = ()
+) -> DataFrame:
     """The rows where ``is_target`` holds, each with the ``k`` nearest donors of its series.
 
     ``neighbours`` lists ``(distance, seq, value)`` nearest first, with squared distances, and is
-    shorter in a series with fewer donors. A target with a value is one of its own donors.
+    shorter in a series with fewer donors. A target with a value is one of its own donors. Clock
+    fields named in ``ignore``, such as ``second``, do not count towards the distance.
     """
     limit = settings.group_rows(readings.sparkSession)
-    position = {f"_{name}": field.cast("tinyint") for name, field in clock_fields("time").items()}
-    points = readings.withColumns({**position, "_is_target": is_target, "_radius": F.lit(UNBOUNDED)})
+    position = {
+        f"_{name}": (F.lit(0) if name in ignore else field).cast("tinyint")
+        for name, field in clock_fields("time").items()
+    }
+    role = {"_is_target": is_target, "_radius": F.lit(UNBOUNDED)}
+    points = readings.withColumns({**position, **role})
     crowded = f"_donor_shards > if(_target_shards > 1, 1, {_MOST_DONOR_SHARDS})"
     loads = Lookup(
         points.groupBy(*SERIES)

@@ -79,9 +79,9 @@ def repair_outliers(readings: DataFrame) -> DataFrame:
     def repair(discrete: bool) -> DataFrame:
         chosen = readings
         if mixed:
-            chosen = kinds.join(readings, "inner").where(f"is_discrete = {discrete}").select(columns)
+            chosen = kinds.join(readings, "inner").where(f"is_discrete = {discrete}")
         rule = repair_against_series if discrete else repair_against_recent
-        repaired = rule(chosen, longest=kinds.measured.longest)
+        repaired = rule(chosen.select(columns), longest=kinds.measured.longest)
         return repaired.select(*columns, *named(is_discrete=str(discrete)), "repaired")
 
     if not mixed:

@@ -40,11 +40,12 @@ def missing_by_participant(observations: DataFrame) -> DataFrame:
 
 def describe_numeric(table: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of each numeric column."""
-    numbers = [finite(as_column(name).cast("double")).alias(name) for name in numeric_columns(table)]
+    columns = numeric_columns(table)
+    numbers = [finite(as_column(name).cast("double")).alias(name) for name in columns]
     cells = table.select(numbers).unpivot([], None, "column_name", "value")
     aggregates = named(n="count(value)", mean="avg(value)", low="min(value)", high="max(value)")
     # A null cell per column changes no statistic, and keeps the columns of an empty table listed.
-    names = F.explode(F.lit(numeric_columns(table)).cast("array<string>"))
+    names = F.explode(F.lit(columns))
     blanks = table.sparkSession.range(1, numPartitions=1).select(names, F.lit(None))
     moments = (
         cells.union(blanks)

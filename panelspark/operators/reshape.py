@@ -1,4 +1,4 @@
-"""From long format to wide: pivots, and pairs of variables at the same instant."""
+"""From long format to wide tables with a column per variable."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.operators.selection import complete_rows, of_variables, placed_readings
 from panelspark.operators.skew import Lookup
-from panelspark.study import APP_CATEGORIES, APP_FAMILY, AROUSAL, CELL, MOOD, VALENCE
+from panelspark.study import APP_CATEGORIES, APP_FAMILY, CELL, MOOD
 from panelspark.workspace import materialize
 
 
@@ -37,7 +37,7 @@ def pivot_readings(observations: DataFrame, variables: Sequence[str]) -> Pivot:
         .agg(*named(counts=f"array({counts})", cells=f"array({values})"))
     )
 
-    columns = {name: f"if(counts[{at}] = 1, cells[{at}], NULL)" for at, name in enumerate(variables)}
+    columns = {name: f"if(counts[{i}] = 1, cells[{i}], NULL)" for i, name in enumerate(variables)}
     wide = instants.where("array_contains(counts, 1)").select("id", "time", *named(**columns))
     ambiguous = (
         instants.where("array_max(counts) > 1")
@@ -69,33 +69,3 @@ def daily_usage_matrix(
         .where("_rated")
         .drop("_rated")
     )
-
-
-def pair_variables(
-    observations: DataFrame,
-    first: tuple[str, str] = ("arousal", AROUSAL),
-    second: tuple[str, str] = ("valence", VALENCE),
-    carry: Sequence[str] = ("seq",),
-) -> DataFrame:
-    """Join two variables on the same participant and instant. Works on streams too.
-
-    ``first`` and ``second`` are each a column name and a variable. The columns in ``carry`` come
-    along from both sides, as in ``arousal_seq``. Null keys match, and repeated keys multiply.
-    """
-
-    def side(name: str, variable: str) -> DataFrame:
-        carried = {f"{name}_{column}": column for column in (*carry, "id", "time")}
-        return of_variables(observations, variable).select(*named(**carried, **{name: "value"}))
-
-    (left, _), (right, _) = first, second
-    same_instant = F.expr(f"{left}_id <=> {right}_id AND {left}_time <=> {right}_time")
-    return (
-        side(*first)
-        .join(side(*second), same_instant)
-        .select(
-            *(f"{name}_{column}" for column in carry for name in (left, right)),
-            *named(id=f"{left}_id", time=f"{left}_time"),
-            left,
-            right,
-        )
-    )

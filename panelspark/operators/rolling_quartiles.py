@@ -5,6 +5,8 @@ each one afresh, so Spark lays the rows out and NumPy selects from all frames of
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,31 @@ from panelspark.operators.sorted_groups import map_sorted_groups, with_fields
 from panelspark.study import SERIES, TIME_ORDER
 from panelspark.workspace import materialize
 
-# A frame is this fraction of its series, but no shorter than the minimum.
-FRAMES_PER_SERIES = 10
-SHORTEST_FRAME = 5
 
+@dataclass(frozen=True)
+class FrameRule:
+    """A frame holds ``max(shortest, series rows // divisor)`` rows."""
 
-def frame_length(size: str) -> str:
-    """SQL for the number of rows in the trailing frames of a series with ``size`` rows."""
-    return f"greatest({SHORTEST_FRAME}L, {size} div {FRAMES_PER_SERIES})"
+    shortest: int = 5
+    divisor: int = 10
+
+    def sql(self, size: str) -> str:
+        """SQL for the frame length of a series with ``size`` rows."""
+        return f"greatest({self.shortest}L, {size} div {self.divisor})"
+
+    def lengths(self, sizes: np.ndarray) -> np.ndarray:
+        """The frame lengths of series with these sizes."""
+        return np.maximum(self.shortest, sizes // self.divisor)
+
+
+A_TENTH = FrameRule()
 
 
 def with_rolling_quartiles(
     rows: DataFrame,
     keys: Sequence[str] = SERIES,
     order: Sequence[str] = TIME_ORDER,
+    frame: FrameRule = A_TENTH,
     longest: int | None = None,
 ) -> DataFrame:
     """Add ``frame_rows``, and ``n``, ``q1``, ``median`` and ``q3`` of each row's frame.
@@ -45,15 +58,16 @@ def with_rolling_quartiles(
     """
     schema = with_fields(rows, f"frame_rows bigint, {RANGE_QUARTILES_SCHEMA}")
     short, long = split_by_size(rows, keys, longest)
-    result = map_sorted_groups(short, keys, order, _frames_of_whole_series, schema)
+    result = map_sorted_groups(short, keys, order, partial(_within_task, frame=frame), schema)
     if long is None:
         return result
-    return result.unionByName(_across_tasks(long, keys, order, schema))
+    return result.unionByName(_across_tasks(long, keys, order, frame, schema))
 
 
-def _frames_of_whole_series(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+def _within_task(table: pa.Table, bounds: np.ndarray, frame: FrameRule) -> pa.Table:
+    """All frames of some whole series."""
     sizes = np.diff(bounds)
-    frame_rows = np.repeat(np.maximum(SHORTEST_FRAME, sizes // FRAMES_PER_SERIES), sizes)
+    frame_rows = np.repeat(frame.lengths(sizes), sizes)
     stops = np.arange(1, len(table) + 1)
     starts = np.maximum(np.repeat(bounds[:-1], sizes), stops - frame_rows)
     found = range_quartiles(table["value"].to_numpy(), starts, stops)
@@ -62,7 +76,11 @@ def _frames_of_whole_series(table: pa.Table, bounds: np.ndarray) -> pa.Table:
 
 
 def _across_tasks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], schema: T.StructType
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    frame: FrameRule,
+    schema: T.StructType,
 ) -> DataFrame:
     """Series so long that even one frame may not fit into a task.
 
@@ -72,6 +90,8 @@ def _across_tasks(
     gets only the buckets that may hold a quartile, and one weighted stand-in for each other
     bucket. So a row is sent a few times on average, and a task's input grows with the square root
     of the series' length.
+
+    Chunks and buckets have ``_step`` rows, and a frame spans ``_reach`` whole chunks.
     """
     kept = [*rows.columns, "frame_rows"]
 
@@ -90,7 +110,7 @@ def _across_tasks(
     by_value = with_place(rows, [*keys, "value", *order], "_value_place")
     grid = (
         with_position_across_tasks(by_value, keys, order, "_position", "_size")
-        .withColumn("frame_rows", F.expr(frame_length("_size")))
+        .withColumn("frame_rows", F.expr(frame.sql("_size")))
         .withColumn("_step", F.expr(f"frame_rows div ceil(frame_rows / {target})"))
         .select(
             "*",

@@ -13,7 +13,7 @@ from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_position_across_tasks
 from panelspark.operators.quartiles import QUARTILES
 from panelspark.operators.range_selection import range_quartiles
-from panelspark.operators.rolling_quartiles import frame_length, with_rolling_quartiles
+from panelspark.operators.rolling_quartiles import A_TENTH, with_rolling_quartiles
 from panelspark.operators.skew import Lookup, split_by_size
 from panelspark.operators.sorted_groups import with_fields
 from panelspark.study import SERIES, TIME_ORDER
@@ -48,7 +48,7 @@ def with_estimated_rolling_quartiles(
     block_start = f"_position - (_position - 1) % shiftleft(1L, length(bin({widest})) - 1)"
     blocked = (
         with_position_across_tasks(long, keys, order, "_position", "_size")
-        .withColumn("frame_rows", F.expr(frame_length("_size")))
+        .withColumn("frame_rows", F.expr(A_TENTH.sql("_size")))
         .withColumn("_block", F.expr(block_start))
     )
     estimates = Lookup(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.functions.values import snap_to_zero
 from panelspark.operators.quartiles import QUARTILES, group_quartiles
-from panelspark.operators.rolling_quartiles import frame_length, with_rolling_quartiles
+from panelspark.operators.rolling_quartiles import A_TENTH, with_rolling_quartiles
 from panelspark.operators.skew import Lookup
 from panelspark.session import side_by_side
 from panelspark.study import SERIES
@@ -16,7 +16,7 @@ def series_quartiles(readings: DataFrame) -> DataFrame:
     """Each series' rows, values, trailing frame length and exact quartiles."""
     sizes = readings.groupBy(*SERIES).agg(*named(row_count="count(*)", n="count(value)"))
     return sizes.join(group_quartiles(readings, SERIES).drop("n"), list(SERIES), "left").select(
-        *SERIES, "row_count", "n", *named(frame_rows=frame_length("row_count")), *QUARTILES
+        *SERIES, "row_count", "n", *named(frame_rows=A_TENTH.sql("row_count")), *QUARTILES
     )
 
 

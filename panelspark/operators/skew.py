@@ -65,7 +65,7 @@ class Lookup:
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The fullest keys, each with the number of ``_salts`` that cuts it down to a task's size."""
+        """The fullest keys, each with the number of ``_salts`` that cuts it to a task's size."""
         if self._load is None:
             loads = rows.groupBy(self.keys).count()
         else:

@@ -108,7 +108,7 @@ def _order_statistics(observations: DataFrame) -> DataFrame:
 
 
 def robust_statistics(observations: DataFrame) -> DataFrame:
-    """Median, interquartile range and extremes, and whether cleaning calls the variable discrete."""
+    """Median, interquartile range and extremes, and whether the variable counts as discrete."""
     return _order_statistics(observations).select(
         "variable",
         "row_count",

@@ -38,13 +38,13 @@ def clean_variables(observations: DataFrame, *variables: str) -> DataFrame:
     """The coded, filled and repaired readings of some variables.
 
     Cleaning never mixes variables, so this equals their rows in the whole job at a fraction of the
-    work. Only the codes take all variables into account.
+    work. The whole table is read just twice: for these rows, and for the codes.
     """
     readings = of_variables(placed_readings(observations), *variables)
     codes, cleaned = side_by_side(
         observations.sparkSession,
         lambda: code_lookup(observations),
-        lambda: repair(fill_gaps(readings)),
+        lambda: repair(fill_gaps(materialize(readings))),
     )
     return with_coded_ids(cleaned, codes)
 
@@ -75,7 +75,9 @@ def run_cleaning(observations: DataFrame, folder: str) -> DataFrame:
     """
     spark = observations.sparkSession
     readings = placed_readings(observations)
-    codes, filled = side_by_side(spark, lambda: code_lookup(observations), lambda: fill_gaps(readings))
+    codes, filled = side_by_side(
+        spark, lambda: code_lookup(observations), lambda: fill_gaps(readings)
+    )
     calendar = with_calendar_columns(with_coded_ids(readings, codes))
     indicators, *_ = side_by_side(
         spark,

@@ -1,4 +1,4 @@
-"""The exploration job: the numbers behind every chart of mood, activity, screen time and app use."""
+"""The exploration job: the numbers behind every chart of mood, activity and phone use."""
 
 from pyspark.sql import DataFrame
 
@@ -23,9 +23,9 @@ def run_exploration_report(observations: DataFrame, folder: str) -> DataFrame:
     time, and total app use.
     """
     spark = observations.sparkSession
-    mood = of_variables(observations, MOOD)
-    series, days = side_by_side(
+    mood, series, days = side_by_side(
         spark,
+        lambda: materialize(of_variables(observations, MOOD)),
         lambda: materialize(summary_series(observations)),
         lambda: materialize(daily_points(observations)),
     )

@@ -54,11 +54,15 @@ def weekday_boxes(ratings: DataFrame) -> DataFrame:
     """The box plot of each day of the week."""
     dated = ratings.withColumn("day_of_week", day_of_week("time"))
     boxes = box_statistics(dated, ["day_of_week"])
-    return boxes.select("day_of_week", day_name("day_of_week").alias("day_name"), *boxes.columns[1:])
+    day, *statistics = boxes.columns
+    return boxes.select(day, day_name(day).alias("day_name"), *statistics)
 
 
 def run_profile_report(observations: DataFrame, folder: str) -> DataFrame:
-    """Write the profile of the raw readings to ``<folder>/reports``; returns the variable report."""
+    """Write the profile of the raw readings to ``<folder>/reports``.
+
+    Returns the variable report.
+    """
     spark = observations.sparkSession
     mood = of_variables(observations, MOOD)
 

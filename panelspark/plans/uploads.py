@@ -24,6 +24,7 @@ from panelspark.sources.stages import LABELLED_STAGE, fingerprint, quarantine
 from panelspark.sources.tables import OBSERVATION_TYPES, OBSERVATIONS, schema_text
 from panelspark.sources.versioned_table import VersionedTable
 from panelspark.study import MOOD
+from panelspark.workspace import materialize
 
 _STORED_READINGS = f"{OBSERVATIONS}, upload_id bigint, received_at timestamp_ntz, origin string"
 # The stored features keep the raw id beside the code, because uploads can change the codes.
@@ -31,8 +32,10 @@ _STORED_FEATURES = schema_text({**LABELLED_STAGE.types, "id": "string", "code":
 
 
 def readings_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The updatable readings of ``folder``. New readings have neighbouring ``seq`` numbers, so runs
-    of those share a bucket."""
+    """The updatable readings of ``folder``.
+
+    New readings have neighbouring ``seq`` numbers, so runs of those share a bucket.
+    """
     return VersionedTable(spark, f"{folder}/readings", _STORED_READINGS, "seq div 16384")
 
 
@@ -93,10 +96,10 @@ def _refresh_ratings(ratings: VersionedTable, readings: VersionedTable) -> None:
     since, now = ratings.version.notes.get("readings"), readings.version.number
     mood = _mood_rows(readings.read())
     if since is None:
-        ratings.overwrite(fill_gaps(mood), readings=now)
+        ratings.overwrite(fill_gaps(materialize(mood)), readings=now)
     elif since != now:
         affected = Lookup(_ids_with_changed_mood(readings, since), ["id"])
-        filled = fill_gaps(affected.join(mood, "left_semi"))
+        filled = fill_gaps(materialize(affected.join(mood, "left_semi")))
         ratings.rewrite(
             affected.table,
             lambda stored: affected.join(stored, "left_anti").unionByName(filled),

@@ -7,6 +7,7 @@ from panelspark.operators import compliance, regression, reshape, rollups
 from panelspark.operators.correlation import usage_correlations
 from panelspark.operators.distributions import MOOD_BINS, box_statistics, histogram
 from panelspark.operators.hexagons import circumplex_hexagons
+from panelspark.operators.pairs import pair_readings
 from panelspark.operators.selection import of_variables, placed_readings
 from panelspark.plans.exploration_report import run_exploration_report
 from panelspark.plans.wide_table import run_wide_table
@@ -70,7 +71,7 @@ def mood_box_by_participant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mood_rating_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many mood prompts each participant answered, on how many days, and the longest silence."""
+    """Each participant's answered mood prompts, days with an answer, and longest silence."""
     mood = of_variables(placed_readings(read_observations(spark, data_dir)), MOOD)
     return compliance.rating_compliance(mood)
 
@@ -94,7 +95,7 @@ def wide_readings(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def arousal_valence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arousal rating with the valence rating given at the same instant."""
-    return reshape.pair_variables(read_observations(spark, data_dir))
+    return pair_readings(read_observations(spark, data_dir))
 
 
 def circumplex_hexbin(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_to_labelled_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Take the CSV exports through every stage to the labelled table, resuming in ``output_dir``."""
+    """Take the CSV exports through every stage to the labelled table, reusing finished ones."""
     lines = read_table(spark, data_dir, "export_lines")
     return run_export_chain(lines, output_dir or new_folder(spark, "export-chain"))
 

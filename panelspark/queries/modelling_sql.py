@@ -8,7 +8,8 @@ def _confusion_by(key: str) -> str:
     return f"""
 seen AS (SELECT {key}, actual AS class FROM judged UNION SELECT {key}, predicted FROM judged),
 pairs AS (
-    SELECT {key}, a.class AS actual, p.class AS predicted FROM seen AS a JOIN seen AS p USING ({key})
+    SELECT {key}, a.class AS actual, p.class AS predicted
+    FROM seen AS a JOIN seen AS p USING ({key})
 ),
 counted AS (SELECT {key}, actual, predicted, count(*) AS n FROM judged GROUP BY ALL),
 confusion AS (
@@ -17,9 +18,10 @@ confusion AS (
 )"""
 
 
-_SUBMITTED = f"""
+_SUBMITTED = """
 judged AS (
-    SELECT score_id, run_name, scores, {class_of("next_rating")} AS actual,
+    SELECT score_id, run_name, scores,
+           CASE WHEN next_rating < 4 THEN 0 WHEN next_rating <= 6 THEN 1 ELSE 2 END AS actual,
            CASE WHEN scores[1] >= scores[2] AND scores[1] >= scores[3] THEN 0
                 WHEN scores[2] >= scores[3] THEN 1 ELSE 2 END AS predicted
     FROM holdout_scores

@@ -68,7 +68,8 @@ counted AS (
            unnest([1, 2, 3, 4, 5]) AS place,
            unnest(['bigint', 'string', 'timestamp_ntz', 'string', 'double']) AS data_type,
            count(*) AS row_count,
-           unnest([count(seq), count(id), count(time), count(variable), count(value)]) AS non_missing
+           unnest([count(seq), count(id), count(time), count(variable), count(value)])
+               AS non_missing
     FROM raw
 )
 SELECT *, row_count - non_missing AS missing FROM counted

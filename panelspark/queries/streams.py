@@ -18,7 +18,8 @@ def stream_upload_upsert(
 ) -> DataFrame:
     """The current version of each uploaded reading."""
     folder = output_dir or new_folder(spark, "current-readings")
-    return keep_current_readings(replay_table(spark, data_dir, "observation_uploads", folder), folder)
+    arriving = replay_table(spark, data_dir, "observation_uploads", folder)
+    return keep_current_readings(arriving, folder)
 
 
 def stream_upload_profile(
@@ -26,7 +27,8 @@ def stream_upload_profile(
 ) -> DataFrame:
     """The feed's volume, gaps, value range and delay per variable and day of receipt."""
     folder = output_dir or new_folder(spark, "upload-profile")
-    return keep_upload_profile(replay_table(spark, data_dir, "observation_uploads", folder), folder)
+    arriving = replay_table(spark, data_dir, "observation_uploads", folder)
+    return keep_upload_profile(arriving, folder)
 
 
 def stream_arousal_valence_pairs(
@@ -34,7 +36,8 @@ def stream_arousal_valence_pairs(
 ) -> DataFrame:
     """The uploaded arousal and valence ratings, paired however far apart they arrive."""
     folder = output_dir or new_folder(spark, "rating-pairs")
-    return keep_rating_pairs(replay_table(spark, data_dir, "observation_uploads", folder), folder)
+    arriving = replay_table(spark, data_dir, "observation_uploads", folder)
+    return keep_rating_pairs(arriving, folder)
 
 
 def stream_daily_rollup(
@@ -42,7 +45,8 @@ def stream_daily_rollup(
 ) -> DataFrame:
     """Each participant's daily count, mean and total per variable."""
     folder = output_dir or new_folder(spark, "daily-rollup")
-    return keep_daily_rollup(replay_table(spark, data_dir, "observations", folder), folder)
+    arriving = replay_table(spark, data_dir, "observations", folder)
+    return keep_daily_rollup(arriving, folder)
 
 
 def stream_latest_mood_features(
@@ -50,4 +54,5 @@ def stream_latest_mood_features(
 ) -> DataFrame:
     """The five-day features of every participant's newest mood rating."""
     folder = output_dir or new_folder(spark, "latest-features")
-    return keep_latest_mood_features(replay_table(spark, data_dir, "observations", folder), folder)
+    arriving = replay_table(spark, data_dir, "observations", folder)
+    return keep_latest_mood_features(arriving, folder)

@@ -80,8 +80,19 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("line string").text(path).select("_metadata.file_name", "line")
 
 
+def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The readings of the CSV exports at ``path``. A malformed line is an error.
+
+    The ingest job sets such lines aside instead.
+    """
+    parsed = parse_lines(read_export_files(spark, path))
+    complaint = F.format_string("bad %s in %s: %s", "reason", "file_name", "line")
+    checked = parsed.where(F.assert_true(F.isnull("reason"), complaint).isNull())
+    return checked.select(*OBSERVATION_TYPES)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_export_files`, with a ``line_id`` that runs on across files in name order."""
+    """Like :func:`read_export_files`, with a ``line_id`` that runs on through the files."""
     position = ["file_path", "file_block_start", "_in_block"]
     lines = spark.read.schema("line string").text(path).select("_metadata.*", "line")
     located = lines.withColumn("_in_block", F.monotonically_increasing_id())

@@ -8,17 +8,16 @@ a stopped update leaves nothing behind that a rerun would notice. There is one w
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from panelspark.functions.columns import quoted
+from panelspark.operators.skew import Lookup
 from panelspark.sources import files
-from panelspark.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -73,19 +72,16 @@ class VersionedTable:
     def rewrite(
         self, keys: DataFrame, update: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
-        """Replace the rows of the buckets in which ``keys`` fall by what ``update`` makes of them."""
+        """Replace the buckets in which ``keys`` fall by what ``update`` makes of their rows."""
         touched = self._touched(keys)
-        stored = self._read([self.version.folders[bucket] for bucket in touched])
-        self._commit(update(stored), touched, notes)
+        self._commit(update(self._read_buckets(touched)), touched, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Add ``rows``, in place of the stored rows with the same ``keys``."""
-        rows = materialize(rows)
-
-        def replace(stored: DataFrame) -> DataFrame:
-            return stored.join(rows, list(keys), "left_anti").unionByName(rows)
-
-        self.rewrite(rows, replace, **notes)
+        """Add ``rows``, in place of the stored rows with the same unique ``keys``."""
+        incoming = Lookup(rows, keys, load="1", buckets=f"collect_set({self._bucket()})")
+        touched = self._stored_among(incoming.measured.buckets)
+        kept = incoming.join(self._read_buckets(touched), "left_anti")
+        self._commit(kept.unionByName(incoming.table), touched, notes)
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer refers to, for a retention job to clear."""
@@ -93,15 +89,22 @@ class VersionedTable:
         writes = files.list_names(self.spark, f"{self.folder}/data")
         return [f"{self.folder}/data/{name}" for name in writes if name not in used]
 
-    def _bucket(self) -> Column:
-        return F.expr(f"pmod({self._locality}, {self.version.buckets})")
+    def _bucket(self) -> str:
+        """SQL for a row's bucket number."""
+        return f"pmod({self._locality}, {self.version.buckets})"
 
-    def _touched(self, keys: DataFrame) -> list[str]:
+    def _touched(self, keys: DataFrame) -> set[str]:
         """The non-empty buckets in which ``keys`` fall."""
         if not self.version.folders:
-            return []
-        numbers = keys.select(self._bucket()).distinct().collect()
-        return [name for (number,) in numbers if (name := f"bucket={number}") in self.version.folders]
+            return set()
+        numbers = keys.selectExpr(self._bucket()).distinct().collect()
+        return self._stored_among(number for (number,) in numbers)
+
+    def _stored_among(self, numbers: Iterable[int]) -> set[str]:
+        return {f"bucket={number}" for number in numbers} & self.version.folders.keys()
+
+    def _read_buckets(self, buckets: Collection[str]) -> DataFrame:
+        return self._read([self.version.folders[bucket] for bucket in buckets])
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if folders:
@@ -122,12 +125,13 @@ class VersionedTable:
         number = self.version.number + 1
         write = f"{number:010d}-{uuid.uuid4().hex}"
         (
-            rows.select(*map(quoted, self.schema.names), self._bucket().alias("bucket"))
+            rows.selectExpr(*map(quoted, self.schema.names), f"{self._bucket()} AS bucket")
             .hint("rebalance", "bucket")
             .write.partitionBy("bucket")
             .parquet(f"{self.folder}/data/{write}")
         )
-        folders = {name: path for name, path in self.version.folders.items() if name not in replaced}
+        kept = self.version.folders.keys() - set(replaced)
+        folders = {name: self.version.folders[name] for name in sorted(kept)}
         for name in files.list_names(self.spark, f"{self.folder}/data/{write}"):
             if name in folders:
                 raise ValueError(f"the update has rows for {name}, in which none of its keys falls")

@@ -66,12 +66,12 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
 ) -> None:
-    """Work off everything that has arrived and stop, or go on at an interval such as ``1 minute``."""
+    """Work off what has arrived and stop, or go on at an interval such as ``1 minute``."""
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     # Partitions of state are never merged at run time, so by default there is one per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with _defaults(spark, {**_STATE_ON_DISK, **partitions}):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
         query.awaitTermination()
     finally:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import whole_seconds_between
 from panelspark.functions.columns import named
-from panelspark.operators.reshape import pair_variables
+from panelspark.operators.pairs import join_at_instant
 from panelspark.operators.selection import of_variables
 from panelspark.operators.uploads import valid_uploads
 from panelspark.plans.uploads import merge_into, readings_table
@@ -48,14 +48,14 @@ def keep_upload_profile(uploads: DataFrame, folder: str, every: str | None = Non
 
 
 def keep_rating_pairs(uploads: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Append each pair of an arousal and a valence upload for the same instant to ``<folder>/table``.
+    """Append each pair of arousal and valence uploads for one instant to ``<folder>/table``.
 
     A rating waits in the join's state for as long as its partner takes.
     """
     spark, table = uploads.sparkSession, f"{folder}/table"
     ratings = of_variables(valid_uploads(uploads), AROUSAL, VALENCE).dropDuplicates(["upload_id"])
     pairs = (
-        pair_variables(ratings, carry=["upload_id", "received_at"])
+        join_at_instant(ratings, carry=["upload_id", "received_at"])
         .withColumn("paired_at", F.greatest("arousal_received_at", "valence_received_at"))
         .drop("arousal_received_at", "valence_received_at")
     )

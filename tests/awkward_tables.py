@@ -101,7 +101,7 @@ def _scores() -> list[tuple]:
         ("unusable", 5, [0.25] * 4),
         ("one-sided", 4, [0.0, 0.0, 1.0]),
         ("one-sided", 6, [0.0, 0.5, 0.5]),
-        ("one-sided", 6.001, [0.0, 0.0, 1.5]),
+        ("one-sided", 6 + 1e-12, [0.0, 0.0, 1.5]),
     ]
     return [(900_000 + number, *row) for number, row in enumerate(rows)]
 

@@ -75,7 +75,8 @@ def lopsided(long_rows: int, seed: int = 0) -> list[Reading]:
     for _ in range(long_rows // 2):
         rows.append(("pool", moment(40).replace(minute=0, second=0), "mood", draw.randint(1, 10)))
     for _ in range(long_rows // 4):
-        rows.append(("stuck", START if draw.random() < 0.8 else moment(9), "activity", draw.random()))
+        time = START if draw.random() < 0.8 else moment(9)
+        rows.append(("stuck", time, "activity", draw.random()))
     for size in (1, 2, 3, 7, 12, 19):
         rows += [(f"p{size}", moment(12), "mood", draw.randint(4, 8)) for _ in range(size)]
     rows = [(*row[:3], None if draw.random() < 0.08 else float(row[3])) for row in rows]

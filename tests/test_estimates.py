@@ -1,6 +1,7 @@
 """Estimates and random choices stay within their stated error of the brute-force answer."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -39,7 +40,7 @@ def is_within_rank_error(estimate: float, ascending: np.ndarray, q: float, error
 def test_estimated_quartiles(spark, data_dir):
     values = values_by_variable(data_dir)
     found = profiling.approx_variable_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in found) == [(v, p) for v in sorted(values) for p in (25, 50, 75)]
+    assert sorted(row[:2] for row in found) == sorted(product(values, (25, 50, 75)))
     for row in found:
         assert row.n == len(values[row.variable])
         assert is_within_rank_error(row.estimate, values[row.variable], row.pct / 100, 0.001)

@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from panelspark.cli import main
 from panelspark.plans import export_chain
 from panelspark.plans.profile_report import run_profile_report
 from panelspark.plans.wide_table import run_wide_table
 from panelspark.queries import features, features_sql, ingestion, ingestion_sql, profiling_sql
+from panelspark.sources.exports import read_observations_csv
 from panelspark.sources.stages import INDICATOR_STAGE, LABELLED_STAGE
 from tests.builders import csv_rows, daily, readings
 from tests.comparison import assert_same_rows, run_sql
@@ -103,6 +105,17 @@ def test_ingest_accounts_for_every_line_and_can_be_rerun(spark, awkward_dir, tmp
     assert set(rejected["reason"].to_pylist()) == {"fields", "seq", "time", "value"}
 
 
+def test_csv_exports_can_be_read_directly(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(',id,time,variable,value\n"7","p",2023-03-20 09:00:00.000,"mood",NA\n')
+    assert read_observations_csv(spark, str(export)).collect() == daily([None], first_seq=7)
+
+    # This line is corrupted on purpose.
+    export.write_text("8,p,20/03/2023 09:00,mood,7\n")
+    with pytest.raises(SparkRuntimeException, match="bad time in export.csv"):
+        read_observations_csv(spark, str(export)).collect()
+
+
 def test_the_chain_resumes_after_a_stop(spark, data_root, tmp_path, monkeypatch):
     tables, exports, folder = data_root / "sf0.001", tmp_path / "exports", tmp_path / "stages"
     exports.mkdir()

@@ -14,9 +14,10 @@ from panelspark.operators.quartiles import QUARTILES, group_quartiles, with_grou
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
 from panelspark.operators.series_windows import with_shifted_values, with_trailing_stats
 from panelspark.operators.skew import attach, split_by_size
+from panelspark.queries import exploration, exploration_sql, features, features_sql
 from panelspark.study import SERIES, TIME_ORDER
 from tests.builders import by_series, keyed, lopsided, readings, values_of
-from tests.comparison import assert_same_entries, assert_same_rows
+from tests.comparison import assert_same_entries, assert_same_rows, run_sql
 
 ROWS = lopsided(800)
 
@@ -148,3 +149,16 @@ def test_neighbours_of_every_row(table):
     }
     found = nearest_readings(table, F.lit(True), 7).withColumn("chosen", F.col("neighbours.seq"))
     assert keyed(found, "seq", "chosen") == expected
+
+
+@pytest.mark.parametrize(
+    ("query", "sql", "group_rows"),
+    [
+        (exploration.arousal_valence_pairs, exploration_sql.AROUSAL_VALENCE_PAIRS, 1),
+        (features.feature_table_job, features_sql.FEATURE_TABLE_JOB, 8),
+    ],
+    ids=["pairs", "features"],
+)
+def test_whole_queries_when_nothing_fits(spark, limits, awkward_dir, query, sql, group_rows):
+    limits(group_rows=group_rows, broadcast_bytes=0)
+    assert_same_rows(query(spark, awkward_dir), run_sql(sql, awkward_dir))

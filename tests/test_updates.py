@@ -87,7 +87,8 @@ def test_refreshing_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
     refresh_features(stored, str(tmp_path))
 
     def deliver(*restated):
-        numbered = [(stored.version.number * 100 + n, LATER, *row) for n, row in enumerate(restated)]
+        first_id = stored.version.number * 100
+        numbered = [(upload_id, LATER, *row) for upload_id, row in enumerate(restated, first_id)]
         merge_into(stored, uploads(spark, numbered), str(tmp_path))
 
     def assert_refreshes():

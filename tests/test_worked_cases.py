@@ -120,7 +120,9 @@ def test_distance_does_not_wrap_around_the_month(spark):
         (2, "p", datetime(2023, 4, 1, 0), "mood", 9),
         (3, "p", datetime(2023, 3, 25, 23), "mood", 3),
     ]
-    assert in_seq_order(impute_from_neighbours(readings(spark, rows), k=1)) == [3, 9, 3]
+    table = readings(spark, rows)
+    assert in_seq_order(impute_from_neighbours(table, k=1)) == [3, 9, 3]
+    assert in_seq_order(impute_from_neighbours(table, 1, ("month", "day", "hour"))) == [9, 9, 3]
 
 
 @pytest.mark.parametrize(
