@@ -9,6 +9,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Few enough rows for their activations to stay in the processor's cache.
+_ROWS_PER_SLAB = 64
+
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
@@ -62,7 +65,9 @@ class Layers:
 
     def probabilities(self, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
         """The class probabilities of each row of ``x``."""
-        return self._forward(self._unpack(weights), x, 1.0, _row_by_row)[0]
+        matrices = self._unpack(weights)
+        slabs = (x[start : start + _ROWS_PER_SLAB] for start in range(0, len(x), _ROWS_PER_SLAB))
+        return np.vstack([self._forward(matrices, slab, 1.0, _row_by_row)[0] for slab in slabs])
 
     def gradient(
         self, weights: np.ndarray, x: np.ndarray, one_hot: np.ndarray, random: np.random.Generator

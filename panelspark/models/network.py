@@ -36,10 +36,11 @@ _STATE_SCHEMA = "shard bigint, rows bigint, state binary"
 
 @dataclass(frozen=True)
 class Network:
-    """A trained network, with its weights after each epoch."""
+    """A trained network, with its weights after each epoch and the number of shards it took."""
 
     layers: Layers
     weights_by_epoch: Sequence[np.ndarray]
+    shards: int = 1
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -100,7 +101,7 @@ def train_network(
         trained = _train_shards(examples, layers, state, rate, batch_rows, (seed, epoch))
         state = _mean_state(trained, shards)
         weights_by_epoch.append(_weights(state))
-    return Network(layers, weights_by_epoch)
+    return Network(layers, weights_by_epoch, shards)
 
 
 def _train_shards(
@@ -187,7 +188,7 @@ def learning_curve(network: Network | None, rows: DataFrame) -> DataFrame:
     network = network or Network(Layers(), [])
     epochs = range(1, len(network.weights_by_epoch) + 1)
     narrow = rows.selectExpr("is_test", "mood_class AS actual", "sequence")
-    judged = with_prediction(_with_scores(network, narrow, epochs))
+    judged = with_prediction(_with_scores(network, narrow.repartition(network.shards), epochs))
     train, test = "FILTER (WHERE NOT is_test)", "FILTER (WHERE is_test)"
     return (
         holdout_loss(judged, ["epoch", "is_test"])

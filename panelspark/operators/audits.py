@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.functions.values import sample_std
 from panelspark.operators.selection import levels_of, observed_values, of_variables, placed_readings
-from panelspark.operators.skew import attach
+from panelspark.operators.skew import Lookup, attach
 from panelspark.study import CELL
+from panelspark.workspace import materialize
 
 
 def absent_variables(observations: DataFrame, expected: Sequence[str]) -> list[str]:
@@ -30,23 +31,29 @@ def variable_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_cells(observations: DataFrame) -> DataFrame:
-    """The cells with several rows. More than one of ``distinct_values`` means they disagree."""
-    return (
-        placed_readings(observations)
-        .groupBy(*CELL, "value")
-        .agg(*named(copies="count(*)", first_seq="min(seq)"))
-        .groupBy(*CELL)
-        .agg(
-            *named(
-                row_count="sum(copies)",
-                first_seq="min(first_seq)",
-                distinct_values="count(*)",
-                min_value="min(value)",
-                max_value="max(value)",
-            )
-        )
+    """The cells with several rows. More than one of ``distinct_values`` means they disagree.
+
+    All missing values together count as one. A cell's extremes nearly always tell how many values
+    it has, so only the rare cells that disagree among three or more are shuffled a second time.
+    """
+    readings = placed_readings(observations)
+    extremes = {"min_value": "min(value)", "max_value": "max(value)"}
+    cells = materialize(
+        readings.groupBy(*CELL)
+        .agg(*named(row_count="count(*)", first_seq="min(seq)", n="count(value)", **extremes))
         .where("row_count > 1")
     )
+    disputed = Lookup(cells.where("n > 2 AND min_value < max_value"), CELL, load="row_count")
+    recounted = (
+        disputed.join(readings, "left_semi")
+        .groupBy(*CELL)
+        .agg(*named(recount="count(DISTINCT value)"))
+    )
+    observed = "coalesce(recount, 1 + int(min_value < max_value), 0)"
+    distinct_values = named(distinct_values=f"{observed} + int(n < row_count)")
+    return cells.join(recounted, list(CELL), "left").select(
+        *CELL, "row_count", "first_seq", *distinct_values, *extremes
+    )
 
 
 def value_range_violations(observations: DataFrame, catalog: DataFrame) -> DataFrame:

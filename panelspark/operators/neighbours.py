@@ -4,11 +4,11 @@ Distance is Euclidean over the unscaled clock fields of ``time``: month, day, ho
 second. At equal distance the smaller ``seq`` is nearer. Rows that ask for neighbours are targets;
 rows with a value are donors.
 
-Nearly every series fits into a task. If only its targets or only its donors are too many, they
-are dealt to several tasks, each with a copy of the other side. A series beyond that is crowded,
-and is cut into tiles: a target searches its own tile, which bounds how far its neighbours can be,
-and then only the tiles within that distance. Nothing is capped or sampled, so all three ways find
-the same neighbours.
+Nearly every series fits into a task. The targets and donors of a longer one are dealt into shards,
+and each shard of targets searches each of a bounded number of donor shards. A series beyond that
+is crowded, and is cut into tiles: a target searches its own tile, which bounds how far its
+neighbours can be, and then only the tiles within that distance. Nothing is capped or sampled, so
+all three ways find the same neighbours.
 """
 
 from collections.abc import Collection, Sequence
@@ -35,7 +35,8 @@ from panelspark.study import SERIES
 from panelspark.workspace import materialize
 
 # Every donor shard proposes neighbours for every target; beyond this many, tiling is cheaper.
-_MOST_DONOR_SHARDS = 32
+_DONOR_SHARDS_FOR_FEW_TARGETS = 32
+_DONOR_SHARDS_FOR_MANY_TARGETS = 3
 
 _POINT = [*SERIES, *AXES]
 _TILE = [*SERIES, "_tile"]
@@ -57,7 +58,10 @@ def nearest_readings(
     }
     role = {"_is_target": is_target, "_radius": F.lit(UNBOUNDED)}
     points = readings.withColumns({**position, **role})
-    crowded = f"_donor_shards > if(_target_shards > 1, 1, {_MOST_DONOR_SHARDS})"
+    crowded = (
+        f"_donor_shards > {_DONOR_SHARDS_FOR_FEW_TARGETS}"
+        f" OR (_target_shards > 1 AND _donor_shards > {_DONOR_SHARDS_FOR_MANY_TARGETS})"
+    )
     loads = Lookup(
         points.groupBy(*SERIES)
         .agg(
@@ -162,7 +166,7 @@ def _visits(targets: DataFrame, donors: DataFrame) -> DataFrame:
     """Each target once for every other ``_tile`` that has donors within its ``_radius``.
 
     Tiles are matched by their bounding boxes first, so a target is held only against the few
-    tiles that some target of its own tile can reach.
+    tiles that some target of its own tile can reach. A series has at most 6,400 tiles.
     """
 
     def box(side: str) -> list[Column]:

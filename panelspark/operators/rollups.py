@@ -122,6 +122,7 @@ def top_reporters(observations: DataFrame, variable: str = MOOD, k: int = 5) ->
 
 def top_reporter_series(observations: DataFrame, variable: str = MOOD, k: int = 5) -> DataFrame:
     """All rows of the :func:`top_reporters`, numbered by time with untimed rows last."""
+    # There are at most ``k`` leaders, however large the table.
     leaders = F.broadcast(top_reporters(observations, variable, k).drop("count"))
     series = of_variables(observations, variable).join(leaders, "id")
     return with_position(series, ["id"], [F.asc_nulls_last("time"), "seq"]).select(

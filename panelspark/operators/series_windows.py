@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from panelspark.study import SERIES, TIME_ORDER
 
 FIVE_DAYS = timedelta(days=5)
 
+_ENTERING = "if(_enters, _value, NULL)"
+_EXPIRING = "if(_enters, NULL, _value)"
+
 
 def with_shifted_values(
     rows: DataFrame,
@@ -71,43 +75,60 @@ def with_trailing_stats(
     """
     time, *tie_breaks = order
     length = f"INTERVAL {span // timedelta(microseconds=1)} MICROSECOND"
-    events = (
-        rows.selectExpr("*", "explode(array(true, false)) AS _enters")
-        .selectExpr("*", f"if(_enters, {quoted(time)}, {quoted(time)} + {length}) AS _at")
-        .selectExpr("*", f"(_at - TIMESTAMP_NTZ '0001-01-01') div {length} AS _block")
-    )
     block = [*keys, "_block"]
     # At the same instant expiries sort first, which keeps a row exactly ``span`` old out.
     event_order = ["_at", "_enters", *tie_breaks]
-    entering = F.expr(f"if(_enters, {quoted(value)}, NULL)")
-    expiring = F.expr(f"if(_enters, NULL, {quoted(value)})")
-
-    def with_frame_parts(table: DataFrame, partition: Sequence[str]) -> DataFrame:
-        ahead = _running(partition, [F.desc(name) for name in event_order])
-        behind = _running(partition, event_order)
-        return (
-            table.withColumn("_unexpired", _moments(expiring, ahead))
-            .where("_enters")
-            .withColumn("_entered", _moments(entering, behind))
+
+    def events(table: DataFrame) -> DataFrame:
+        at = f"if(_enters, {quoted(time)}, {quoted(time)} + {length})"
+        return table.selectExpr("*", "explode(array(true, false)) AS _enters").selectExpr(
+            "*",
+            f"{at} AS _at",
+            f"({at} - TIMESTAMP_NTZ '0001-01-01') div {length} AS _block",
+            f"{quoted(value)} AS _value",
         )
 
-    kept = list(map(quoted, rows.columns))
-    short, long = split_by_size(events, block, longest)
-    result = with_frame_parts(short, block).select(*kept, *_pooled("_unexpired", "_entered"))
-    if long is None:
-        return result
+    # Short series are shuffled before their rows are doubled, and stay partitioned by series.
+    short, long = split_by_size(rows, keys, longest)
+    parts = [_stats_of_whole_blocks(events(short.repartition(*keys)), block, event_order)]
+    if long is not None:
+        sparse, dense = split_by_size(events(long), block)
+        parts.append(_stats_of_whole_blocks(sparse, block, event_order))
+        if dense is not None:
+            parts.append(_stats_across_pieces(dense, block, event_order))
+    columns = [*map(quoted, rows.columns), "n", "mean", "std"]
+    return reduce(DataFrame.union, (part.select(columns) for part in parts))
+
+
+def _with_frame_parts(events: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The entering events, each with summaries of what has entered and what has yet to expire."""
+    ahead, behind = _running(keys, [F.desc(name) for name in order]), _running(keys, order)
+    return (
+        events.withColumn("_unexpired", _moments(_EXPIRING, ahead))
+        .where("_enters")
+        .withColumn("_entered", _moments(_ENTERING, behind))
+    )
 
+
+def _stats_of_whole_blocks(
+    events: DataFrame, block: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    return _with_frame_parts(events, block, order).select("*", *_pooled("_unexpired", "_entered"))
+
+
+def _stats_across_pieces(
+    events: DataFrame, block: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Blocks too full for a task: each piece adds what enters before it and expires after it."""
     piece = [*block, "_piece"]
-    pieces = with_piece(long, block, event_order)
+    pieces = with_piece(events, block, order)
     others = pieces.groupBy(*piece).agg(
-        _moments(entering).alias("_earlier"), _moments(expiring).alias("_later")
+        _moments(_ENTERING).alias("_earlier"), _moments(_EXPIRING).alias("_later")
     )
     others = _pool_preceding(others, "_earlier", _running(block, ["_piece"], end=-1))
     others = _pool_preceding(others, "_later", _running(block, [F.desc("_piece")], end=-1))
-    spread = attach(with_frame_parts(pieces, piece), others, piece)
-    return result.unionByName(
-        spread.select(*kept, *_pooled("_unexpired", "_entered", "_earlier", "_later"))
-    )
+    framed = attach(_with_frame_parts(pieces, piece, order), others, piece)
+    return framed.select("*", *_pooled("_unexpired", "_entered", "_earlier", "_later"))
 
 
 def _running(partition: Sequence[str], order: Sequence[Column | str], end: int = 0) -> WindowSpec:
@@ -115,8 +136,9 @@ def _running(partition: Sequence[str], order: Sequence[Column | str], end: int =
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _moments(value: Column, window: WindowSpec | None = None) -> Column:
+def _moments(values: str, window: WindowSpec | None = None) -> Column:
     """A summary of values that can be pooled with others, over a window or else over a group."""
+    value = F.expr(values)
     aggregates = {"n": F.count, "total": F.sum, "variance": F.var_pop, "low": F.min, "high": F.max}
     return F.struct(
         *(

@@ -109,11 +109,13 @@ def _refresh_ratings(ratings: VersionedTable, readings: VersionedTable) -> None:
 
 def _refresh_labelled(labelled: VersionedTable, ratings: VersionedTable, codes: Lookup) -> None:
     # Whether mood is discrete is judged across everyone; if that flips, every fence changes.
-    discrete = all(row.is_discrete for row in discrete_variables(ratings.read()).collect())
+    mood = discrete_variables(ratings.read()).first()
+    discrete, longest = (mood.is_discrete, mood.row_count) if mood else (True, 0)
     notes = {**ratings.version.notes, "ratings": ratings.version.number, "discrete": discrete}
 
     def label(filled: DataFrame) -> DataFrame:
-        repaired = (repair_against_series if discrete else repair_against_recent)(filled)
+        repair = repair_against_series if discrete else repair_against_recent
+        repaired = repair(filled, longest=longest)
         return with_mood_class(mood_features(repaired.withColumnRenamed("time", "datetime")))
 
     if labelled.version.notes.get("discrete") != discrete:

@@ -94,7 +94,7 @@ class VersionedTable:
         return f"pmod({self._locality}, {self.version.buckets})"
 
     def _touched(self, keys: DataFrame) -> set[str]:
-        """The non-empty buckets in which ``keys`` fall."""
+        """The non-empty buckets in which ``keys`` fall. One row per bucket is collected."""
         if not self.version.folders:
             return set()
         numbers = keys.selectExpr(self._bucket()).distinct().collect()

@@ -77,7 +77,7 @@ def lopsided(long_rows: int, seed: int = 0) -> list[Reading]:
     for _ in range(long_rows // 4):
         time = START if draw.random() < 0.8 else moment(9)
         rows.append(("stuck", time, "activity", draw.random()))
-    for size in (1, 2, 3, 7, 12, 19):
+    for size in (1, 2, 3, 7, 12, 19, 55):
         rows += [(f"p{size}", moment(12), "mood", draw.randint(4, 8)) for _ in range(size)]
     rows = [(*row[:3], None if draw.random() < 0.08 else float(row[3])) for row in rows]
     rows += [("pool", moment(5), "battery", None) for _ in range(long_rows // 8)]

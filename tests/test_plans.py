@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from panelspark.operators.features import mood_features
 from panelspark.queries import cleaning, exploration, features, profiling
+from tests.builders import daily, readings
 
 
 def plan_text(table: DataFrame) -> str:
@@ -62,6 +64,11 @@ def test_the_feature_job_reads_the_table_only_for_mood_and_for_the_codes(plans_o
     assert "EqualTo(variable,mood)" in scans["seq,id,time,variable,value"]
 
 
+def test_frames_and_lags_share_one_shuffle(spark):
+    ratings = readings(spark, daily(range(9))).withColumnRenamed("time", "datetime")
+    assert plan_text(mood_features(ratings)).count("Exchange ") == 1
+
+
 @pytest.mark.parametrize("query", [cleaning.sorted_observations, profiling.variable_inventory])
 def test_numbering_never_gathers_a_table_in_one_partition(plans_of, query):
     assert "SinglePartition" not in plans_of(query)
