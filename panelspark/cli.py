@@ -97,8 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show the first rows of its result unless that is saved."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:32}{_summary(query)}")
+        print("\n".join(f"{name:32}{_summary(query)}" for name, query in all_queries().items()))
         return
     result = _run(SparkSession.getActiveSession() or build_session(options.master), options)
     if getattr(options, "save", None):

@@ -22,7 +22,7 @@ from panelspark.sources.stages import (
     quarantine_path,
     write_once,
 )
-from panelspark.sources.tables import as_observations, read_table, table_path
+from panelspark.sources.tables import as_observations, read_table, table_path, write_parquet
 from panelspark.study import CELL
 from panelspark.workspace import materialize
 
@@ -42,7 +42,7 @@ def run_export_chain(lines: DataFrame, folder: str) -> DataFrame:
         quarantine(rejected_lines(parsed()), folder, "lines")
 
     def write_typed_table() -> None:
-        accepted_readings(parsed(), seq="line_id").write.parquet(typed_table, mode="overwrite")
+        write_parquet(accepted_readings(parsed(), seq="line_id"), typed_table)
 
     def set_readings_aside() -> None:
         observations = read_table(spark, folder, "observations")

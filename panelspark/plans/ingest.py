@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelspark.session import side_by_side
 from panelspark.sources.exports import accepted_readings, parse_lines, rejected_lines
 from panelspark.sources.stages import quarantine
-from panelspark.sources.tables import read_table, table_path
+from panelspark.sources.tables import read_table, table_path, write_parquet
 from panelspark.workspace import materialize
 
 
@@ -23,10 +23,9 @@ def run_ingest(lines: DataFrame, folder: str) -> DataFrame:
     """
     spark = lines.sparkSession
     parsed = parse_once(lines)
-    typed_table = table_path(folder, "observations")
     side_by_side(
         spark,
-        lambda: accepted_readings(parsed).write.parquet(typed_table, mode="overwrite"),
+        lambda: write_parquet(accepted_readings(parsed), table_path(folder, "observations")),
         lambda: quarantine(rejected_lines(parsed), folder, "lines"),
     )
     return read_table(spark, folder, "observations")

@@ -15,7 +15,7 @@ from panelspark.operators.splits import (
 from panelspark.plans.features import labelled_features, run_features, write_mood_stage
 from panelspark.sources.csv_files import read_csv_inferred
 from panelspark.sources.stages import LABELLED_STAGE
-from panelspark.sources.tables import conform, read_observations, table_path
+from panelspark.sources.tables import conform, read_observations, table_path, write_parquet
 from panelspark.workspace import new_folder
 
 
@@ -75,6 +75,5 @@ def network_inputs(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The standardised features and one-hot labels; ``sequences.parquet`` gets them as tensors."""
     folder = output_dir or new_folder(spark, "network-inputs")
     inputs = with_network_inputs(labelled_features(read_observations(spark, data_dir)))
-    tensors = inputs.select("seq", "sequence", "label")
-    tensors.write.parquet(table_path(folder, "sequences"), mode="overwrite")
+    write_parquet(inputs.select("seq", "sequence", "label"), table_path(folder, "sequences"))
     return inputs.select("seq", *(f"z_{name}" for name in NETWORK_FEATURES), "label")

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from panelspark.functions.columns import as_column
 from panelspark.functions.values import finite
+from panelspark.sources.files import claim
 
 # The ways in which exports write a missing cell.
 MISSING_MARKERS = ("", "NA", "NaN")
@@ -32,7 +33,7 @@ def write_csv(table: DataFrame, folder: str, header: bool = True) -> None:
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         maxRecordsPerFile=_ROWS_PER_FILE,
-    ).csv(folder, mode="overwrite")
+    ).csv(claim(table.sparkSession, folder), mode="overwrite")
 
 
 def write_key_values(report: DataFrame, folder: str) -> None:

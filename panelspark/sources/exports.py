@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.values import finite
 from panelspark.operators.ordering import with_place
 from panelspark.sources.csv_files import MISSING_MARKERS
+from panelspark.sources.files import claim
 from panelspark.sources.tables import OBSERVATION_TYPES
 from panelspark.workspace import materialize
 
@@ -109,5 +110,5 @@ def unpack_export_files(lines: DataFrame, folder: str) -> DataFrame:
     if lines.isEmpty():
         return lines.select("line", "file_name")
     text = lines.sortWithinPartitions("file_name", "line_id").select("line", "file_name")
-    text.write.partitionBy("file_name").mode("overwrite").text(folder, lineSep="\n")
+    text.write.partitionBy("file_name").mode("overwrite").text(claim(spark, folder), lineSep="\n")
     return spark.read.schema(text.schema).text(folder, lineSep="\n")

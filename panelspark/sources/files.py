@@ -45,3 +45,18 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
         raise FileExistsError(path)
+
+
+def claim(spark: SparkSession, folder: str) -> str:
+    """Mark ``folder`` as this library's output, which a rerun may replace, and return it.
+
+    Every write that replaces goes through here, so anything else at that path is an error rather
+    than a loss. The mark is a hidden file beside the folder, where it outlasts a stopped write.
+    """
+    _, located = _locate(spark, folder)
+    mark = f"{located.getParent().toString() or '.'}/.{located.getName()}.panelspark"
+    if not exists(spark, mark):
+        if list_names(spark, folder):
+            raise FileExistsError(f"{folder} was not written by panelspark, so it is not replaced")
+        publish_text(spark, mark, "")
+    return folder

@@ -10,7 +10,7 @@ from panelspark.operators.encoding import indicator_name
 from panelspark.operators.features import FRAME_FEATURES, LAG_FEATURES, RHYTHM_FEATURES
 from panelspark.sources import files
 from panelspark.sources.csv_files import read_csv, write_csv
-from panelspark.sources.tables import schema_text
+from panelspark.sources.tables import schema_text, write_parquet
 from panelspark.study import STUDY_VARIABLES
 
 
@@ -60,7 +60,7 @@ LABELLED_STAGE = Stage("labelled", {**_FEATURE_TYPES, "mood_class": "int"})
 
 def quarantine(rows: DataFrame, folder: str, name: str) -> None:
     """Set rows aside unchanged, as the Parquet table ``quarantine/<name>`` of a job's folder."""
-    rows.write.parquet(quarantine_path(folder, name), mode="overwrite")
+    write_parquet(rows, quarantine_path(folder, name))
 
 
 def quarantine_path(folder: str, name: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.functions.columns import as_column, quoted
 from panelspark.functions.values import finite
+from panelspark.sources.files import claim
 
 OBSERVATION_TYPES = {
     "seq": "bigint",
@@ -47,6 +48,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def write_parquet(table: DataFrame, folder: str, **options: int | str) -> None:
+    """Write ``table`` as the Parquet files of ``folder``, replacing an earlier run's."""
+    table.write.options(**options).parquet(claim(table.sparkSession, folder), mode="overwrite")
+
+
 def with_finite_values(readings: DataFrame) -> DataFrame:
     """Turn NaN and infinite values into nulls."""
     return readings.withColumn("value", finite("value"))

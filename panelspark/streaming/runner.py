@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelspark.sources.stages import write_once
-from panelspark.sources.tables import SCHEMAS, read_table, table_path, with_finite_values
+from panelspark.sources.tables import (
+    SCHEMAS,
+    read_table,
+    table_path,
+    with_finite_values,
+    write_parquet,
+)
 
 _FILES_PER_BATCH = 4
 
@@ -43,7 +49,7 @@ def replay_table(
 
         def copy() -> None:
             rows_per_file = max(1, math.ceil(stored.count() / (batches * _FILES_PER_BATCH)))
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path, mode="overwrite")
+            write_parquet(stored, path, maxRecordsPerFile=rows_per_file)
 
         write_once(spark, path, name, copy)
     file_count = len(spark.read.schema(stored.schema).parquet(path).inputFiles())

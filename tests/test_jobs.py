@@ -13,8 +13,10 @@ from panelspark.plans import export_chain
 from panelspark.plans.profile_report import run_profile_report
 from panelspark.plans.wide_table import run_wide_table
 from panelspark.queries import features, features_sql, ingestion, ingestion_sql, profiling_sql
+from panelspark.sources.csv_files import write_csv
 from panelspark.sources.exports import read_observations_csv
 from panelspark.sources.stages import INDICATOR_STAGE, LABELLED_STAGE
+from panelspark.sources.tables import write_parquet
 from tests.builders import csv_rows, daily, readings
 from tests.comparison import assert_same_rows, run_sql
 
@@ -74,7 +76,7 @@ def test_a_variable_without_a_usable_cell_is_warned_of(spark, tmp_path, caplog):
 
 def test_exploration_report_files(spark, awkward_dir, tmp_path):
     main(["explore", awkward_dir, str(tmp_path)])
-    sizes = {report.name: len(csv_rows(report)) for report in (tmp_path / "reports").iterdir()}
+    sizes = {report.name: len(csv_rows(report)) for report in tmp_path.glob("reports/[a-z]*")}
     assert len(sizes) == 13 and all(sizes.values())
     assert (sizes["mood_histogram"], sizes["mood_density"], sizes["time_span"]) == (10, 200, 1)
 
@@ -105,6 +107,17 @@ def test_ingest_accounts_for_every_line_and_can_be_rerun(spark, awkward_dir, tmp
     assert set(rejected["reason"].to_pylist()) == {"fields", "seq", "time", "value"}
 
 
+def test_files_that_a_job_did_not_write_are_never_replaced(spark, tmp_path):
+    theirs = tmp_path / "calendar/notes.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    for write in (write_csv, write_parquet):
+        for path in (theirs, theirs.parent):
+            with pytest.raises(FileExistsError):
+                write(spark.range(1), str(path))
+    assert theirs.read_text() == "keep"
+
+
 def test_csv_exports_can_be_read_directly(spark, tmp_path):
     export = tmp_path / "export.csv"
     export.write_text(',id,time,variable,value\n"7","p",2023-03-20 09:00:00.000,"mood",NA\n')
