@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from panelspark import settings
 from panelspark.functions.columns import quoted
 from panelspark.operators.skew import Lookup
 from panelspark.sources import files
@@ -124,10 +125,12 @@ class VersionedTable:
     def _commit(self, rows: DataFrame, replaced: Collection[str], notes: dict[str, Any]) -> None:
         number = self.version.number + 1
         write = f"{number:010d}-{uuid.uuid4().hex}"
+        # Rebalancing splits a full bucket over tasks, and modest files let readers do the same.
         (
             rows.selectExpr(*map(quoted, self.schema.names), f"{self._bucket()} AS bucket")
             .hint("rebalance", "bucket")
             .write.partitionBy("bucket")
+            .option("maxRecordsPerFile", settings.group_rows(self.spark))
             .parquet(f"{self.folder}/data/{write}")
         )
         kept = self.version.folders.keys() - set(replaced)
