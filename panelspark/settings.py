@@ -1,4 +1,7 @@
-"""Size limits that steer how work is spread. They are Spark settings and never change a result."""
+"""Size limits that steer how work is spread. They are Spark settings.
+
+Neither changes an exact result.
+"""
 
 from pyspark.sql import SparkSession
 

@@ -20,6 +20,9 @@ from panelspark.functions.columns import quoted
 from panelspark.operators.skew import Lookup
 from panelspark.sources import files
 
+# Rebalancing merges these shares again where they are small, and splits them where they are large.
+_WRITERS_PER_BUCKET = 16
+
 
 @dataclass(frozen=True)
 class Version:
@@ -122,17 +125,23 @@ class VersionedTable:
             return Version(0, self.version.buckets)
         return Version(**json.loads(files.read_text(self.spark, self._manifest_path(number))))
 
-    def _commit(self, rows: DataFrame, replaced: Collection[str], notes: dict[str, Any]) -> None:
-        number = self.version.number + 1
-        write = f"{number:010d}-{uuid.uuid4().hex}"
-        # Rebalancing splits a full bucket over tasks, and modest files let readers do the same.
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        """Write a subfolder per bucket, so that no task writes or later reads a full one alone."""
+        columns = list(map(quoted, self.schema.names))
+        salt = f"pmod(xxhash64({', '.join(columns)}), {_WRITERS_PER_BUCKET})"
         (
-            rows.selectExpr(*map(quoted, self.schema.names), f"{self._bucket()} AS bucket")
-            .hint("rebalance", "bucket")
+            rows.selectExpr(*columns, f"{self._bucket()} AS bucket", f"{salt} AS _salt")
+            .hint("rebalance", "bucket", "_salt")
+            .drop("_salt")
             .write.partitionBy("bucket")
             .option("maxRecordsPerFile", settings.group_rows(self.spark))
-            .parquet(f"{self.folder}/data/{write}")
+            .parquet(folder)
         )
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str], notes: dict[str, Any]) -> None:
+        number = self.version.number + 1
+        write = f"{number:010d}-{uuid.uuid4().hex}"
+        self._write(rows, f"{self.folder}/data/{write}")
         kept = self.version.folders.keys() - set(replaced)
         folders = {name: self.version.folders[name] for name in sorted(kept)}
         for name in files.list_names(self.spark, f"{self.folder}/data/{write}"):
