@@ -2,39 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark import settings
-from panelspark.functions.columns import named, quoted
+from panelspark.functions.columns import as_column, named, quoted
 from panelspark.workspace import materialize, materialize_and_measure
 
-# Once this many of the fullest keys are salted, no other key holds over 0.01% of the rows.
-_SALTED_KEYS = 10_000
+# Keys are hashed into so many slots to look up their salts, which bounds that table at 16 MB.
+_SALT_SLOTS = 2**19
 
 
-def _bytes_per_row(schema: T.StructType) -> str:
-    """SQL for a row's size in memory, with one word per fixed-width value."""
-    terms = [str(8 * (len(schema) + 1))]
-    for field in schema:
-        kind, name = field.dataType, quoted(field.name)
-        if isinstance(kind, T.StringType):
-            terms.append(f"coalesce(octet_length({name}) + 8, 0)")
-        elif isinstance(kind, T.StructType):
-            terms.append(str(8 * (len(kind) + 1)))
-        elif isinstance(kind, T.ArrayType):
-            words = len(kind.elementType) + 2 if isinstance(kind.elementType, T.StructType) else 1
-            terms.append(f"coalesce(array_size({name}) * {8 * words} + 16, 0)")
-    return " + ".join(terms)
+def _bytes_beyond_slot(value: str, kind: T.DataType) -> str:
+    """SQL for the memory that a value takes besides the one word of its slot in a row."""
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return f"coalesce(octet_length({value}) + 8, 0)"
+    if isinstance(kind, T.StructType):
+        return _bytes_per_row(kind, f"{value}.")
+    if isinstance(kind, T.ArrayType):
+        item = _bytes_beyond_slot("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 16L, (bytes, item) -> bytes + 8 + {item}), 0)"
+    return "0"
+
+
+def _bytes_per_row(schema: T.StructType, prefix: str = "") -> str:
+    """SQL for a row's size in memory."""
+    sizes = (_bytes_beyond_slot(prefix + quoted(field.name), field.dataType) for field in schema)
+    return " + ".join([f"{8 * (len(schema) + 1)}L", *(size for size in sizes if size != "0")])
 
 
 class Lookup:
     """A derived table that is computed once, measured, and then joined to much larger ones.
 
-    It is broadcast only if its measured size allows. Otherwise the join is shuffled, with the
-    fullest keys salted. Finding those takes a pass over the larger table, unless ``load`` is given:
-    SQL over a table with unique keys for the most rows that can join each.
+    It is broadcast only if its measured size allows. Otherwise the join is shuffled, with every
+    key salted that overfills a task. Finding those takes a pass over the larger table, unless
+    ``load`` is given: SQL over a table with unique keys for the most rows that can join each. Equal
+    rows get the same salt, so the larger table should be tallied or keep a column that tells them apart.
 
     ``measures`` are further SQL aggregates to take while the table is stored. Their results and
     the row count, ``rows``, are in :attr:`measured`.
@@ -53,26 +57,34 @@ class Lookup:
         if self.measured.bytes <= settings.broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(self.table), self.keys, how)
 
-        hot = F.broadcast(self._hot_keys(rows))
+        slot = F.pmod(F.xxhash64(*self._typed_keys()), F.lit(_SALT_SLOTS)).alias("_salt_slot")
+        hot = F.broadcast(self._salts_by_slot(rows, slot))
         salts = F.expr("coalesce(_salts, 1)")
         # The salt is a hash of the row, so a task that runs again sends every row the same way.
         row_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         spread, copied = (
-            side.join(hot, self.keys, "left").withColumn("_salt", salt).drop("_salts")
+            side.select("*", slot)
+            .join(hot, "_salt_slot", "left")
+            .withColumn("_salt", salt)
+            .drop("_salt_slot", "_salts")
             for side, salt in ((rows, row_salt), (self.table, every_salt))
         )
         return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """The fullest keys, each with the number of ``_salts`` that cuts it to a task's size."""
+    def _typed_keys(self) -> list[Column]:
+        """The keys in this table's types, so that both sides of a join hash them alike."""
+        return [as_column(key).cast(self.table.schema[key].dataType) for key in self.keys]
+
+    def _salts_by_slot(self, rows: DataFrame, slot: Column) -> DataFrame:
+        """For each slot with a full key, the number of ``_salts`` that cuts it to a task's size."""
         if self._load is None:
             loads = rows.groupBy(self.keys).count()
         else:
             loads = self.table.select(*self.keys, *named(count=self._load))
         limit = settings.group_rows(rows.sparkSession)
-        salted = loads.select(*self.keys, *named(_salts=f"ceil(count / {limit})"))
-        return materialize(salted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_SALTED_KEYS))
+        full = loads.where(f"count > {limit}").groupBy(slot)
+        return materialize(full.agg(*named(_salts=f"ceil(max(count) / {limit})")))
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
