@@ -157,10 +157,12 @@ def _anchors(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _summarise(queries: _Group, target: _Group, percent: int) -> Iterator[dict]:
     linked = _linked(queries, target, percent)
-    of_queries, of_targets = _anchors(linked)
     if queries.set_ids[0] == target.set_ids[0]:
-        sides = [(queries, of_queries, linked @ target.copies - queries.copies)]
+        # Rows and columns are the same sets here, and the diagonal is what ties them together.
+        np.fill_diagonal(linked, True)
+        sides = [(queries, _anchors(linked)[0], linked @ target.copies - queries.copies)]
     else:
+        of_queries, of_targets = _anchors(linked)
         sides = [
             (queries, of_queries, linked @ target.copies),
             (target, of_targets, queries.copies @ linked),
