@@ -43,6 +43,7 @@ class Encoder:
         data, bounds = string_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_WORD[data[1:]]
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
