@@ -6,13 +6,14 @@ lower-cased printable ASCII. Whatever it cannot interpret weakens the condition,
 
 import re
 import warnings
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from re import _parser as syntax
 from typing import NamedTuple
 
 _MOST_SPELLINGS = 16
 _LARGEST_CLASS = 6
 _PRINTABLE = range(0x20, 0x7F)
+_REPEATS = (syntax.MAX_REPEAT, syntax.MIN_REPEAT, syntax.POSSESSIVE_REPEAT)
 
 
 class Query(NamedTuple):
@@ -47,9 +48,21 @@ def _as_query(known: _Known) -> Query:
     return _combine("any", (Query("all", trigrams) for trigrams in trigram_sets))
 
 
+def _parts(nodes: Iterable[tuple]) -> Iterator[_Known]:
+    """What is known of each node. A repeat is its first mandatory copies, and then anything."""
+    for kind, value in nodes:
+        if kind not in _REPEATS:
+            yield _node(kind, value)
+        elif value[:2] == (0, 1):
+            yield _either([{""}, _sequence(value[2])])
+        else:
+            yield from [_sequence(value[2])] * min(value[0], 3)
+            yield ANY_TEXT
+
+
 def _sequence(nodes: Iterable[tuple]) -> _Known:
     spellings, finished = {""}, []
-    for known in (_node(*node) for node in nodes):
+    for known in _parts(nodes):
         if isinstance(known, Query):
             finished += [spellings, known]
             spellings = {""}
@@ -90,11 +103,6 @@ def _node(kind, value) -> _Known:
             return _either([_sequence(option) for option in value[1]])
         case syntax.AT | syntax.ASSERT | syntax.ASSERT_NOT:
             return {""}
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT | syntax.POSSESSIVE_REPEAT:
-            least, most, body = value
-            if (least, most) == (0, 1):
-                return _either([{""}, _sequence(body)])
-            return _as_query(_sequence(list(body) * min(least, 3)))
     return ANY_TEXT
 
 
