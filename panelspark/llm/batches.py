@@ -16,7 +16,7 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PerWorker:
-    """An object that each Python worker builds once, from broadcast arguments, for all its tasks."""
+    """An object that each Python worker builds once for all its tasks, from a broadcast."""
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: Any):
         self._build = build

@@ -57,7 +57,7 @@ def _search_block(texts: DataFrame, block: list[Row], matching: Matching) -> Dat
 def find_copies(
     docs: DataFrame, items: DataFrame, matching: Matching = Matching(), block_chars: int = 2**22
 ) -> DataFrame:
-    """The best copy of each item in each row: ``doc_id``, ``item_id``, ``word_start``, ``similarity``.
+    """Each item's best copy in each row: ``doc_id``, ``item_id``, ``word_start``, ``similarity``.
 
     ``items`` has ``item_id`` and ``text``. Repeated items count once, and null, empty or very short
     ones match nothing. ``word_start`` counts from 0. ``key`` tells rows with the same id apart.
@@ -68,7 +68,7 @@ def find_copies(
 
 
 def contamination_report(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, by ``n_items``, at what best ``similarity``.
+    """Each row's ``doc_id``, ``contaminated``, ``n_items`` found and their best ``similarity``.
 
     ``copies`` is the result of :func:`find_copies`. A clean row has 0 for both numbers.
     """

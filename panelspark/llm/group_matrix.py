@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.functions.columns import named
 from panelspark.llm.batches import Batches
@@ -35,15 +36,11 @@ _GROUP = pa.schema(
         "cells": pa.binary(),
     }
 )
-_GROUP_COLUMNS = (
-    "union array<long>, probes array<long>, set_ids array<binary>, sizes array<long>,"
-    " copies array<long>, n_cells array<long>, cells binary"
-)
 _LINK = pa.schema({"node": pa.binary(), "other": pa.binary(), "n_links": pa.int64()})
 
 
 class _Group(NamedTuple):
-    """A group's sorted token ``union``, and its members as runs of ``cells``, places in the union."""
+    """A sorted token ``union``, and each member as a run of ``cells``, its places in the union."""
 
     union: np.ndarray
     set_ids: np.ndarray
@@ -88,13 +85,14 @@ def _groups(sets: DataFrame) -> DataFrame:
     weight = f"sum(greatest(size(tokens), {_LEAST_WEIGHT}))"
     parts = sets.groupBy("family").agg(*named(parts=f"ceil({weight} / {_TOKENS_PER_GROUP})"))
     member = F.struct("set_id", "size", "copies", "tokens", "probes")
+    size_range = named(low="array_min(sizes)", high="array_max(sizes)")
     return (
         attach(sets, parts.where("parts > 1"), ["family"])
         .groupBy("family", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
         .agg(F.collect_list(member).alias("members"))
         .select("members")
-        .mapInArrow(_store_groups, _GROUP_COLUMNS)
-        .select("*", *named(id="array_min(set_ids)", low="array_min(sizes)", high="array_max(sizes)"))
+        .mapInArrow(_store_groups, from_arrow_schema(_GROUP))
+        .select("*", F.array_min("set_ids").alias("id"), *size_range)
     )
 
 
@@ -178,7 +176,8 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` is a stored table with a unique binary ``set_id``, the set's ``size``, the number of
     ``copies`` it stands for, its ``tokens`` (those that no other set holds may be left out),
-    ``probes`` of which any similar set must hold one, and a ``family`` that similar sets tend to share.
+    ``probes`` of which any similar set must hold one, and a ``family`` that similar sets tend to
+    share.
 
     Pairs are never listed. Each pair of groups gives at most one row per member: the ``node``, an
     ``other`` set that it reaches, and its ``n_links`` to copies in the opposite group. These rows
@@ -196,6 +195,4 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     for side in ("query", "target"):
         contents = groups.select("id", F.struct(*_Group._fields)).toDF(f"{side}_id", side)
         pairs = pairs.join(contents, f"{side}_id")
-    return pairs.select("query", "target").mapInArrow(
-        open_groups, "node binary, other binary, n_links long"
-    )
+    return pairs.select("query", "target").mapInArrow(open_groups, from_arrow_schema(_LINK))

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.functions.columns import named
 from panelspark.llm.batches import Batches, slices
@@ -91,10 +92,7 @@ def _linkable_sets(texts: DataFrame, suspects: DataFrame, width: int, percent: i
             yield pa.RecordBatch.from_pylist(rows, _LINKABLE)
 
     wanted = attach(texts, suspects.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
-    return wanted.join(suspects, "key").mapInArrow(
-        prepare,
-        "set_id binary, size long, copies long, tokens array<long>, probes array<long>, family long",
-    )
+    return wanted.join(suspects, "key").mapInArrow(prepare, from_arrow_schema(_LINKABLE))
 
 
 def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -143,7 +141,8 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     links, its own included, and ``n_links`` the number of other rows it links to directly.
 
     A text with fewer words is one shingle. A null or wordless text has none and links to nothing.
-    Repeated rows link to each other. A null id is never the smallest, unless all in a class are null.
+    Repeated rows link to each other. A null id is never the smallest, unless all in a class are
+    null.
     """
     return _classified(docs, width, percent).selectExpr(
         "key.doc_id", "size AS n_shingles", "leader.doc_id AS component_id", "n_links"

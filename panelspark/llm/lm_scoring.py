@@ -134,12 +134,12 @@ def _score_in_place(docs: DataFrame, model: PieceModel, frequent: DataFrame) ->
 def score_documents(
     docs: DataFrame, model: PieceModel, counts: DataFrame, broadcast_words: int = 400_000
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
+    """Each row's ``doc_id`` and ``n_tokens``, with its likelihood under two models.
 
     ``score`` is the text's log10 probability under ``model``. ``base_score`` is the same under the
     training ``counts`` of whole tokens, each raised by 0.1, with one more entry for unknown ones.
-    ``n_known`` tokens occur in the counts, which add up to ``train_tokens``. A null or wordless text
-    is the end token alone.
+    ``n_known`` tokens occur in the counts, which add up to ``train_tokens``. A null or wordless
+    text is the end token alone.
 
     The counts of at most ``broadcast_words`` frequent words are broadcast. The other words get
     theirs by a shuffled join, from which the hot keys are thus absent.

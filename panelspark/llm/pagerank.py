@@ -15,10 +15,10 @@ def personalised_pagerank(
 ) -> DataFrame:
     """The ``rank`` of each ``(graph, node)`` that the seeds reach, for several graphs at once.
 
-    ``edges`` are distinct ``(graph, node, target)`` and ``seeds`` are ``(graph, node, mass)``. A node
-    keeps ``1 - damping`` of the mass that arrives and deals the rest evenly to its targets; without
-    targets, the rest leaves the graph. Ranks are in units of seed mass, so a threshold on them does
-    not depend on the size of the graph.
+    ``edges`` are distinct ``(graph, node, target)`` and ``seeds`` are ``(graph, node, mass)``. A
+    node keeps ``1 - damping`` of the mass that arrives and deals the rest evenly to its targets;
+    without targets, the rest leaves the graph. Ranks are in units of seed mass, so a threshold on
+    them does not depend on the size of the graph.
 
     The walk stops when the mass under way, which bounds the summed error, is at most ``tolerance``
     times the seeds'. Each step is checkpointed. Joins salt nodes with very many links, and the

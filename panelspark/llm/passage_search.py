@@ -104,7 +104,7 @@ class PassageSearch:
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, strings: pa.Array) -> Iterator[tuple[int, int, int, float]]:
-        """The best copy of each item in each text: both by position, its first word, its similarity."""
+        """Each item's best copy in each text, as ``(text, item, first word, similarity)``."""
         texts, width = _Passages.of(strings), self._matching.width
         best = defaultdict(lambda: (0.0, 0))
         for _, text, item, start in self._candidates(texts).tolist():

@@ -5,6 +5,8 @@ are repeats. The other rules are limits on the shares in :data:`RULES`, which :f
 per stratum so that few good documents are lost. Words are runs of anything but ASCII white space.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,14 +29,14 @@ RULES = {
 }
 
 
-def _recurring(items: Column, key) -> Column:
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items whose ``key`` occurs twice or more. Items must sort by their key first."""
 
     def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        )
+        def recurs(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, recurs)
 
     return bind(F.sort_array(items), with_equal_neighbour)
 
@@ -52,7 +54,8 @@ def _repeated_words(words: Column) -> Column:
 
     def spelled(number: Column) -> Column:
         at = number.bitwiseAND(2**31 - 1).cast("int")
-        return F.struct(F.array(*(F.get(words, at + k) for k in range(3))).alias("words"), at.alias("at"))
+        window = F.array(*(F.get(words, at + shift) for shift in range(3)))
+        return F.struct(window.alias("words"), at.alias("at"))
 
     numbers = F.transform(F.slice(words, 3, F.size(words)), numbered)
     suspects = _recurring(numbers, lambda number: F.shiftright(number, 32))
@@ -80,7 +83,9 @@ def _measured(rows: DataFrame) -> DataFrame:
     text = F.col("text")
     all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    counts = bind(all_words, lambda words: bind(all_lines, lambda lines: _counts(text, words, lines)))
+    counts = bind(
+        all_words, lambda words: bind(all_lines, lambda lines: _counts(text, words, lines))
+    )
     shares = (F.expr(f"{part} / greatest({whole}, 1)") for part, whole in RULES.values())
     # Unlike a projection, a generator is not copied into the filters that use its columns.
     counted = rows.select("*", F.inline(F.array(counts))).drop("text")
@@ -100,10 +105,10 @@ def calibrate(
 ) -> DataFrame:
     """The ``cutoffs`` of :data:`RULES` for each stratum, with the evidence for them.
 
-    With probability ``confidence``, they reject at most ``max_rejection`` of the good documents that
-    pass the base rules, in all strata at once. A quarter of the labelled texts proposes cutoffs and
-    the rest is the holdout that certifies them. A stratum with too few good labels for the
-    guarantee, about a hundred at the defaults, gets none.
+    With probability ``confidence``, they reject at most ``max_rejection`` of the good documents
+    that pass the base rules, in all strata at once. A quarter of the labelled texts proposes
+    cutoffs and the rest is the holdout that certifies them. A stratum with too few good labels for
+    the guarantee, about a hundred at the defaults, gets none.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good. Labels with a null in either are ignored.
     Copies of a text count once per stratum, and as good if any of their labels is. A null stratum

@@ -1,7 +1,7 @@
 """Boolean conditions on trigrams that every text matching a regular expression meets.
 
 The analysis follows Cox, "Regular Expression Matching with a Trigram Index" (2012). Trigrams are
-lower-cased printable ASCII. Whatever it cannot interpret weakens the condition, so no match is lost.
+lower-cased printable ASCII. What it cannot interpret weakens the condition, so no match is lost.
 """
 
 import re

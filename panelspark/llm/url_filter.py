@@ -40,7 +40,7 @@ def _host() -> Column:
 
 
 def match_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each row's ``page_id``, ``host`` and ``path``, with the ``rule`` that fits and its ``verdict``.
+    """Each row's ``page_id``, ``host`` and ``path``, the ``rule`` that fits, and its ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``. The
@@ -104,12 +104,14 @@ def judge_urls(
     min_distrust: float = 0.01,
     distrust_ratio: float = 2.0,
 ) -> DataFrame:
-    """:func:`match_rules` with a ``verdict`` for every row, and its host's ``trust`` and ``distrust``.
+    """:func:`match_rules` with every ``verdict`` filled in, and ``trust`` and ``distrust``.
 
     Where no rule fits, a page is blocked if its host's distrust is at least ``min_distrust`` and
-    over ``distrust_ratio`` times its trust. So pages without a host, or of an unknown one, are allowed.
+    over ``distrust_ratio`` times its trust. So pages without a host, or of an unknown one, are
+    allowed.
     """
-    scored = attach(match_rules(pages, rules), reputation, ["host"]).fillna(0, ["trust", "distrust"])
+    scored = attach(match_rules(pages, rules), reputation, ["host"])
+    scored = scored.fillna(0, ["trust", "distrust"])
     trust, distrust = F.col("trust"), F.col("distrust")
     distrusted = (distrust >= min_distrust) & (distrust > trust * distrust_ratio)
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow")).alias("verdict")

@@ -71,7 +71,7 @@ def _read_record(stream: BinaryIO) -> tuple[Fields, bytes]:
 
 
 def read_archive(path: str) -> Iterator[tuple[Fields, bytes]]:
-    """The headers and block of each record of a plain or ``.gz`` file. A damaged one is an error."""
+    """Each record's headers and block, from a plain or ``.gz`` file. Damage is an error."""
     file_system, inner = _locate(path)
     with io.BufferedReader(file_system.open_input_stream(inner), 2**20) as stream:
         try:

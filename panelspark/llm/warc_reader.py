@@ -113,10 +113,11 @@ def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row for each response, revisit or resource record, wherever its companions lie.
 
-    Beside the record's identity it holds the ``response``, the ``request`` (the first by identifier,
-    null if there is none) and an array of ``metadata``. A revisit also has the ``original`` that it
-    refers to, with that capture's payload and metadata, or null if it is not among the records.
-    Other records, and companions of no capture, are left out. A repeated companion counts once.
+    Beside the record's identity it holds the ``response``, the ``request`` (the first by
+    identifier, null if there is none) and an array of ``metadata``. A revisit also has the
+    ``original`` that it refers to, with that capture's payload and metadata, or null if it is not
+    among the records. Other records, and companions of no capture, are left out. A repeated
+    companion counts once.
     """
     records = materialize(records)
     captures = records.where("record_type IN ('response', 'revisit', 'resource')")

@@ -94,11 +94,11 @@ def write_warc(
 ) -> None:
     """Write a request, a response and a metadata record for each row to a new folder.
 
-    The payload is ``html`` in UTF-8, empty if null. Of equal payloads of at least ``revisit_bytes``,
-    only that with the largest ``page_id`` is stored, and the others are revisit records of it. Rows
-    that tie for it are all responses; a null id is the smallest. A repeated row repeats its records
-    under the same identifiers. A null or empty URL is ``about:blank``, and what a header cannot
-    hold is percent-encoded. Records are dated ``captured_at``, by default now.
+    The payload is ``html`` in UTF-8, empty if null. Of equal payloads of at least
+    ``revisit_bytes``, only that with the largest ``page_id`` is stored, and the others are revisit
+    records of it. Rows that tie for it are all responses; a null id is the smallest. A repeated row
+    repeats its records under the same identifiers. A null or empty URL is ``about:blank``, and what
+    a header cannot hold is percent-encoded. Records are dated ``captured_at``, by default now.
 
     Tasks stream their rows into ``.warc.gz`` files of about ``archive_bytes``, each attempt under
     new names. Spark commits the table ``manifest`` of the files from successful attempts, so those

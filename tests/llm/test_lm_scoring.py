@@ -51,7 +51,8 @@ def test_scores_do_not_depend_on_what_is_broadcast(spark, model, broadcast_words
 
     def expected(doc_id: int, text: str | None) -> tuple:
         tokens = [*words_of(text), END]
-        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in tokens)
+        smoothed_total = total + 0.1 * (len(counts) + 1)
+        base = sum(math.log10((counts[token] + 0.1) / smoothed_total) for token in tokens)
         in_words = Lattice(pa.array(tokens[:-1], pa.string()), trie).log_likelihoods().sum()
         score = (in_words + model.log_probabilities[END]) / math.log(10)
         return doc_id, len(tokens), sum(t in counts for t in tokens), total, base, score
@@ -74,7 +75,8 @@ def test_adapting_helps_on_held_out_text_and_not_on_scrambled_text(spark, model)
 
     unseen = prose(300, 99)
     # The second text is scrambled on purpose.
-    docs = documents(spark, [(1, unseen), (2, "".join(random.Random(0).sample(unseen, len(unseen))))])
+    scrambled = "".join(random.Random(0).sample(unseen, len(unseen)))
+    docs = documents(spark, [(1, unseen), (2, scrambled)])
     before, after = (
         dict(score_documents(docs, one, counts).select("doc_id", "score").collect())
         for one in (model, adapted)

@@ -86,10 +86,12 @@ def test_an_empty_table(spark):
 
 def test_the_binomial_tail_is_exact(spark):
     def exact(events: int, trials: int) -> float:
-        return sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(events + 1)) / 20**trials
+        ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(events + 1))
+        return ways / 20**trials
 
     cases = [(0, 1), (0, 59), (1, 93), (5, 100), (430, 10_000), (900, 20_000)]
-    found = spark.createDataFrame(cases, ["k", "n"]).select(binomial_cdf(F.col("k"), F.col("n"), 0.05))
+    tail = binomial_cdf(F.col("k"), F.col("n"), 0.05)
+    found = spark.createDataFrame(cases, ["k", "n"]).select(tail)
     assert [p for (p,) in found.collect()] == pytest.approx([exact(*c) for c in cases], rel=1e-9)
 
 
@@ -99,9 +101,9 @@ def test_proposals_lie_midway_and_spare_useless_signals(spark):
 
 
 def test_cutoffs_are_loosened_until_they_pass_the_corrected_test(spark):
-    """Alone, 70 clean examples would pass at 5%: 0.95 ** 70 is 0.028. Among three strata they fail."""
+    """Alone, 70 clean examples would pass, as 0.95 ** 70 is 0.028. Among three strata they fail."""
     rows = [("clean", True, [0.1])] * 100 + [("small", True, [0.0])] * 70
-    rows += [("noisy", True, [0.0])] * 190 + [("noisy", True, [0.14])] * 9 + [("noisy", True, [1.0])]
+    rows += [("noisy", True, [share]) for share in [0.0] * 190 + [0.14] * 9 + [1.0]]
     found = certify_cutoffs(spark.createDataFrame(rows, EXAMPLES), [0.1], 0.05, 0.95)
     assert bag(found, "stratum", "n_good", "n_rejected", "cutoffs") == {
         ("clean", 100, 0, (0.1,)): 1,
@@ -110,7 +112,7 @@ def test_cutoffs_are_loosened_until_they_pass_the_corrected_test(spark):
 
 
 def test_the_guarantee_holds_in_many_strata_at_once(spark):
-    """Signals are uniform up to 0.5, so the proposed cutoff really rejects 6%, which is too much."""
+    """Signals are uniform up to 0.5, so the proposed cutoff really rejects 6%: too much."""
     draw = random.Random(0)
     rows = [(str(s), True, [draw.random() / 2]) for s in range(100) for _ in range(200)]
     found = certify_cutoffs(spark.createDataFrame(rows, EXAMPLES), [0.47], 0.05, 0.95).collect()

@@ -31,7 +31,7 @@ def texts_of(data_dir: str, name: str = "documents") -> dict[int, str]:
 
 def ids_of(name: str, texts: dict[int, str]) -> dict[int, list[int]]:
     tokenizer = Tokenizer.from_file(str(tokenizer_file(name)))
-    return {key: tokenizer.encode(text, add_special_tokens=False).ids for key, text in texts.items()}
+    return {id: tokenizer.encode(text, add_special_tokens=False).ids for id, text in texts.items()}
 
 
 def sha256(text: str) -> str:
@@ -133,7 +133,8 @@ def test_secret_digests(spark, odd_dir):
 def test_each_stage_of_the_pipeline_takes_effect(spark, odd_dir, tmp_path):
     tokens = corpus_pipeline.run(spark, odd_dir, str(tmp_path))
     remaining = [*SURVIVORS, (3, f"[REDACTED] {prose(80, 3)}")]
-    assert bag(decode_tokens(tokens, tokenizer_file(BYTE_BPE)), "doc_id", "text") == Counter(remaining)
+    decoded = decode_tokens(tokens, tokenizer_file(BYTE_BPE))
+    assert bag(decoded, "doc_id", "text") == Counter(remaining)
 
     stages = [pq.read_table(tmp_path / name) for name, _ in corpus_pipeline.STAGES]
     assert [len(stage) for stage in stages] == [8, 6, 5, 5, 5]

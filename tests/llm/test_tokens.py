@@ -20,7 +20,7 @@ from panelspark.llm.byte_bpe import decode_tokens, encode_documents
 from panelspark.llm.encoder import Encoder, shared_encoder
 from panelspark.llm.tables import BYTE_BPE, WORD_BPE, tokenizer_file
 from panelspark.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpus import bag, documents, prose, table, with_odd_rows
+from tests.llm.corpus import bag, documents, prose, with_odd_rows
 
 # The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,9 +90,8 @@ def test_decoding_split_characters_and_bad_ids(spark, by_ranks):
     ids = by_ranks("a𝔘")
     assert len(ids) > 2
     rows = [(1, ids), (2, ids[:-1]), (3, None), (4, [ids[0], None, -1, 10**6]), (5, [50256])]
-    decoded = decode_tokens(table(spark, rows, "doc_id long, tokens array<int>").selectExpr(
-        "doc_id", "tokens AS ids"
-    ), tokenizer_file(BYTE_BPE))
+    tokens = spark.createDataFrame(rows, "doc_id long, ids array<int>")
+    decoded = decode_tokens(tokens, tokenizer_file(BYTE_BPE))
     assert dict(bag(decoded, "doc_id", "text").keys()) == {
         1: "a𝔘",
         2: "a\ufffd",
