@@ -1,5 +1,6 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow arrays."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from panelspark.llm.batches import PerWorker, concatenate_lists, string_bytes
+from panelspark.llm.batches import PerWorker, bounds_of, concatenate_lists, string_bytes
 
 _ASCII_SPACE = b" \t\n\v\f\r"
 # Every white-space character outside ASCII starts with one of these bytes in UTF-8.
@@ -18,7 +19,15 @@ _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(_WIDE_SPA
 
 _IDS = pa.list_(pa.int32())
 _MEMORY_BYTES = 12 * 2**20
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 256
+
+
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each place in the bytes of some strings, whether white space and a word follow it."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_WORD[data[1:]]
+    is_cut[bounds - 1] = False
+    return is_cut
 
 
 class Encoder:
@@ -41,9 +50,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         data, bounds = string_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_WORD[data[1:]]
-        is_cut[bounds - 1] = False
+        is_cut = _cuts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -53,8 +60,12 @@ class Encoder:
 
     def encodes_in_chunks(self) -> bool:
         """Whether a text with every kind of cut gets the same ids in chunks as it does whole."""
-        sample = pa.array(["It's one,  two\nthree \n\n4\t(five) "])
-        return self.encode(sample).equals(self._tokenize(sample))
+        chunks = ["It's", " one, ", " two", "\nthree \n", "\n4", "\t(five) "]
+        whole, *parts = (
+            self._tokenizer.encode(text, add_special_tokens=False).ids
+            for text in ("".join(chunks), *chunks)
+        )
+        return whole == sum(parts, [])
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._known_chunks, chunks)
@@ -68,12 +79,19 @@ class Encoder:
         return ids.take(np.argsort(np.concatenate([known, new])))
 
     def _tokenize(self, chunks: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            some = chunks.slice(start, _CHUNKS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return pa.concat_arrays(parts)
+        """Encode chunks joined into runs, which spares calls, and part the ids by their offsets."""
+        data, bounds = string_bytes(chunks)
+        joins_on = _cuts(data, bounds)[bounds[:-1]]
+        joins_on[::_CHUNKS_PER_CALL] = False
+        strings = chunks.to_numpy(zero_copy_only=False)
+        characters = bounds_of(pc.utf8_length(chunks).to_numpy())
+        ids, ends = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+        for start, stop in pairwise([*np.flatnonzero(~joins_on), len(chunks)]):
+            run = self._tokenizer.encode("".join(strings[start:stop]), add_special_tokens=False)
+            ids.append(np.array(run.ids, np.int32))
+            ends.append(characters[start] + np.array([end for _, end in run.offsets], np.int64))
+        by_chunk = np.searchsorted(np.concatenate(ends), characters, side="right")
+        return pa.ListArray.from_arrays(by_chunk, np.concatenate(ids))
 
 
 def shared_encoder(
