@@ -7,7 +7,7 @@ three of the other give six pairs.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import settings
@@ -26,7 +26,7 @@ def join_at_instant(
     sides: Mapping[str, str] = CIRCUMPLEX,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """The plain join of the two ``sides``, for tallies and streams.
+    """The plain join of the two ``sides``, for tallies and other rows without crowds.
 
     The columns in ``carry`` come along from both sides, as in ``arousal_seq``.
     """
@@ -48,12 +48,30 @@ def join_at_instant(
     )
 
 
+def join_in_shards(
+    rows: DataFrame,
+    carry: Sequence[str],
+    shards: Mapping[str, int | str],
+    sides: Mapping[str, str] = CIRCUMPLEX,
+) -> DataFrame:
+    """:func:`join_at_instant` with the pairs of one instant spread over several tasks.
+
+    Each side is dealt by its first ``carry`` column into its number of ``shards``, which may be
+    SQL. Each combination of two shards is a join key of its own. Works on streams too.
+    """
+    for name, variable in sides.items():
+        own = F.expr(f"array(pmod(xxhash64({carry[0]}), {shards[name]}))")
+        every = F.expr(f"sequence(0L, {shards[name]} - 1)")
+        to_join = F.when(F.col("variable") == variable, own).otherwise(every)
+        rows = rows.withColumn(f"{name}_shard", F.explode(to_join))
+    return join_at_instant(rows, carry, sides, also_on=[f"{name}_shard" for name in sides])
+
+
 def pair_readings(observations: DataFrame, sides: Mapping[str, str] = CIRCUMPLEX) -> DataFrame:
     """Every pair of readings of the two ``sides``, with both values and both ``seq``.
 
     An instant with many repeats has little input but a great many pairs, so Spark's own skew
-    handling would not notice it. Both of its sides are dealt into shards, and each combination of
-    two shards is a join key of its own.
+    handling would not notice it. Such an instant is joined in as many shards as it needs.
     """
     side_rows = math.isqrt(settings.group_rows(observations.sparkSession))
     readings = of_variables(observations, *sides.values())
@@ -69,12 +87,5 @@ def pair_readings(observations: DataFrame, sides: Mapping[str, str] = CIRCUMPLEX
     if crowded.measured.rows == 0:
         return join_at_instant(readings, ["seq"], sides)
 
-    def shards_to_join(name: str) -> Column:
-        count = f"greatest(1, ceil(_{name}_rows / {side_rows}))"
-        own, every = f"array(pmod(xxhash64(seq), {count}))", f"sequence(0L, {count} - 1)"
-        return F.explode(F.when(on_side[name], F.expr(own)).otherwise(F.expr(every)))
-
-    dealt = crowded.join(hashed)
-    for name in sides:
-        dealt = dealt.withColumn(f"{name}_shard", shards_to_join(name))
-    return join_at_instant(dealt, ["seq"], sides, also_on=[f"{name}_shard" for name in sides])
+    shards = {name: f"greatest(1, ceil(_{name}_rows / {side_rows}))" for name in sides}
+    return join_in_shards(crowded.join(hashed), ["seq"], shards, sides)

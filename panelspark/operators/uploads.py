@@ -1,13 +1,10 @@
 """Applying late readings and corrections. An upload restates the whole reading with its ``seq``."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
 from panelspark.operators.selection import complete_rows, incomplete_rows
-from panelspark.operators.skew import Lookup
 from panelspark.study import CELL
 
 _REQUIRED = ("seq", *CELL)
@@ -25,30 +22,23 @@ def invalid_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def as_stored_readings(observations: DataFrame) -> DataFrame:
-    """Readings that no upload has touched, in the layout that :func:`apply_uploads` keeps."""
+    """Readings that no upload has touched, in the layout that :func:`current_readings` takes."""
     untouched = named(upload_id="bigint(NULL)", received_at="CAST(NULL AS timestamp_ntz)")
     return observations.select("seq", *CELL, "value", *untouched, *named(origin="'kept'"))
 
 
-def newest_versions(versions: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    """Per ``seq``, the version received last, then the one with the largest ``upload_id``.
-
-    A version that was never uploaded loses to any that was. Tasks discard losers before the
-    shuffle, so a much-repeated reading costs little. ``extra`` are further aggregates.
-    """
-    newest = F.max_by(F.struct(*_STATED), F.struct("received_at", "upload_id")).alias("_newest")
-    winners = versions.groupBy("seq").agg(newest, *extra)
-    return winners.select("seq", "_newest.*", *winners.columns[2:])
+def as_uploaded_readings(uploads: DataFrame) -> DataFrame:
+    """The valid uploads, in the layout that :func:`current_readings` takes."""
+    return valid_uploads(uploads).select("seq", *_STATED, *named(origin="'inserted'"))
 
 
-def apply_uploads(stored: DataFrame, uploads: DataFrame) -> DataFrame:
-    """The stored readings after the valid ``uploads``; applying any of them again changes nothing.
+def current_readings(versions: DataFrame) -> DataFrame:
+    """Per uploaded ``seq``, the version received last, then the one with the largest ``upload_id``.
 
-    ``origin`` is ``kept``, ``updated`` if the reading was there before any upload, or else
-    ``inserted``. Only the stored rows that an upload names meet it in a shuffle.
+    A version that was never uploaded loses to any that was. ``origin`` is ``updated`` if the
+    reading was there before any upload, or else ``inserted``. Tasks discard losers before the
+    shuffle, so a much-repeated reading costs little.
     """
-    incoming = valid_uploads(uploads).select("seq", *_STATED, *named(origin="'inserted'"))
-    restated = Lookup(incoming.select("seq").distinct(), ["seq"], load="1")
+    newest = F.max_by(F.struct(*_STATED), F.struct("received_at", "upload_id")).alias("newest")
     origin = named(origin="if(bool_and(origin = 'inserted'), 'inserted', 'updated')")
-    winners = newest_versions(restated.join(stored, "left_semi").unionByName(incoming), origin)
-    return restated.join(stored, "left_anti").unionByName(winners)
+    return versions.groupBy("seq").agg(newest, *origin).select("seq", "newest.*", "origin")

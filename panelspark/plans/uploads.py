@@ -1,9 +1,11 @@
 """Keeping the stored readings, and the features derived from them, up to date with uploads."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.operators.encoding import code_lookup
+from panelspark.operators.encoding import participant_codes
 from panelspark.operators.features import mood_features, with_mood_class
 from panelspark.operators.outliers import (
     discrete_variables,
@@ -11,12 +13,12 @@ from panelspark.operators.outliers import (
     repair_against_series,
 )
 from panelspark.operators.selection import of_variables, placed_readings
-from panelspark.operators.skew import Lookup
+from panelspark.operators.skew import Lookup, attach
 from panelspark.operators.uploads import (
-    apply_uploads,
     as_stored_readings,
+    as_uploaded_readings,
+    current_readings,
     invalid_uploads,
-    valid_uploads,
 )
 from panelspark.plans.cleaning import fill_gaps
 from panelspark.session import side_by_side
@@ -27,108 +29,143 @@ from panelspark.study import MOOD
 from panelspark.workspace import materialize
 
 _STORED_READINGS = f"{OBSERVATIONS}, upload_id bigint, received_at timestamp_ntz, origin string"
-# The stored features keep the raw id beside the code, because uploads can change the codes.
-_STORED_FEATURES = schema_text({**LABELLED_STAGE.types, "id": "string", "code": "bigint"})
+# The labelled rows are stored under raw ids, because one upload can change everyone's code.
+_STORED_FEATURES = schema_text({**LABELLED_STAGE.types, "id": "string"})
+_CODES = "id string, first_seq bigint, code bigint"
 
 
 def readings_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The updatable readings of ``folder``.
+    """The updatable readings of ``folder``."""
+    return VersionedTable(spark, f"{folder}/readings", _STORED_READINGS, ["seq"], current_readings)
 
-    New readings have neighbouring ``seq`` numbers, so runs of those share a bucket.
-    """
-    return VersionedTable(spark, f"{folder}/readings", _STORED_READINGS, "seq div 16384")
 
+def store_readings(
+    observations: DataFrame, folder: str, source: str | None = None
+) -> VersionedTable:
+    """The :func:`readings_table`, started as a copy of ``observations`` if it is not there yet.
 
-def store_readings(observations: DataFrame, folder: str) -> VersionedTable:
-    """The :func:`readings_table`, started as a copy of ``observations`` if it is not there yet."""
+    A table that was started from other observations is refused. ``source`` identifies them; by
+    default it is a digest of all their rows.
+    """
     readings = readings_table(observations.sparkSession, folder)
+    source = source or fingerprint(observations)
     if readings.version.number == 0:
-        readings.overwrite(as_stored_readings(observations))
+        readings.overwrite(as_stored_readings(observations), source=source)
+    elif readings.version.notes.get("source") != source:
+        raise ValueError(f"the observations have changed since {folder} was made; use a new folder")
     return readings
 
 
 def merge_into(readings: VersionedTable, uploads: DataFrame, folder: str) -> None:
     """Upsert the valid ``uploads``, and put the others in ``quarantine/uploads`` of ``folder``.
 
-    The quarantined rows are filed under their own digest, so a rerun does not double them.
+    Only the delivery's winners are written, and no stored reading is read. The quarantined rows are
+    filed under their own digest, so a rerun does not double them.
     """
 
     def set_aside() -> None:
         invalid = invalid_uploads(uploads)
         quarantine(invalid, folder, f"uploads/delivery={fingerprint(invalid)}")
 
-    def upsert() -> None:
-        readings.rewrite(valid_uploads(uploads), lambda stored: apply_uploads(stored, uploads))
+    winners = current_readings(as_uploaded_readings(uploads))
+    side_by_side(readings.spark, set_aside, lambda: readings.upsert(winners))
 
-    side_by_side(readings.spark, set_aside, upsert)
+
+def labelled_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled table of ``folder``, as the last finished :func:`refresh_features` left it."""
+    labelled = _labelled_rows(spark, folder)
+    coded = attach(labelled.read(), _stored_codes(labelled), ["id"], "inner")
+    return coded.withColumn("id", F.col("code")).select(*LABELLED_STAGE.types)
 
 
 def refresh_features(readings: VersionedTable, folder: str) -> DataFrame:
-    """Bring the labelled table of ``folder`` up to date with ``readings``, and return it.
+    """Bring the :func:`labelled_table` of ``folder`` up to date with ``readings``, and return it.
 
-    The result equals a full rebuild, but only participants whose ratings changed are computed
-    again. Two tables follow the readings, the filled ratings and the labelled rows. Each notes the
-    version of its source, so a refresh that stopped anywhere carries on from there.
+    The result equals a full rebuild, but only participants whose ratings changed are computed and
+    written again. Two tables follow the readings, the filled ratings and the labelled rows. Each
+    notes the version of its source, so a refresh that stopped anywhere carries on from there.
     """
     spark = readings.spark
-    ratings = VersionedTable(spark, f"{folder}/filled_ratings", OBSERVATIONS, "xxhash64(id)")
-    labelled = VersionedTable(spark, f"{folder}/labelled_rows", _STORED_FEATURES, "xxhash64(id)")
+    ratings = VersionedTable(spark, f"{folder}/filled_ratings", OBSERVATIONS, ["id"])
+    labelled = _labelled_rows(spark, folder)
     if labelled.version.notes.get("readings") != readings.version.number:
         codes, _ = side_by_side(
-            spark, lambda: code_lookup(readings.read()), lambda: _refresh_ratings(ratings, readings)
+            spark,
+            lambda: _write_codes(labelled, readings),
+            lambda: _refresh_ratings(ratings, readings),
         )
         _refresh_labelled(labelled, ratings, codes)
-    return labelled.read().withColumn("id", F.col("code")).select(*LABELLED_STAGE.types)
+    return labelled_table(spark, folder)
+
 
+def _labelled_rows(spark: SparkSession, folder: str) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/labelled_rows", _STORED_FEATURES, ["id"])
 
-def _mood_rows(readings: DataFrame) -> DataFrame:
-    return of_variables(placed_readings(readings), MOOD).select(*OBSERVATION_TYPES)
 
+def _stored_codes(labelled: VersionedTable) -> DataFrame:
+    path = f"{labelled.folder}/codes/{labelled.version.notes['codes']}"
+    return labelled.spark.read.schema(_CODES).parquet(path)
 
-def _ids_with_changed_mood(source: VersionedTable, since: int) -> DataFrame:
-    """The ids that gained, lost or altered a mood row after version ``since`` of ``source``."""
-    before, after = map(_mood_rows, source.changes_since(since))
-    unmatched = before.union(after).groupBy(*OBSERVATION_TYPES).count().where("count = 1")
-    return unmatched.select("id").distinct()
+
+def _uploads_unseen_by(table: VersionedTable, readings: VersionedTable) -> DataFrame | None:
+    """The uploads merged since ``table`` was brought up to date, or None if it must be rebuilt."""
+    return readings.updates_since(table.version.notes.get("readings", -1))
+
+
+def _write_codes(labelled: VersionedTable, readings: VersionedTable) -> str:
+    """Number the participants anew, and return the name under which the codes were written.
+
+    Only those are looked up who are new, got an earlier reading or lost their first.
+    """
+    uploads = _uploads_unseen_by(labelled, readings)
+    if uploads is None:
+        firsts = readings.read()
+    else:
+        firsts = _stored_codes(labelled).selectExpr("id", "first_seq AS seq")
+        uploaded = uploads.groupBy("id").agg(F.min("seq").alias("uploaded"))
+        earlier = uploaded.join(firsts, "id", "left").where("seq IS NULL OR uploaded < seq")
+        moved = firsts.join(uploads.selectExpr("seq", "id AS owner"), "seq").where("owner != id")
+        in_doubt = Lookup(earlier.select("id").union(moved.select("id")).distinct(), ["id"])
+        if in_doubt.measured.rows:
+            looked_up = in_doubt.join(readings.read().select("id", "seq"), "left_semi")
+            firsts = in_doubt.join(firsts, "left_anti").union(looked_up)
+    name = uuid.uuid4().hex
+    participant_codes(firsts).drop("row_count").write.parquet(f"{labelled.folder}/codes/{name}")
+    return name
 
 
 def _refresh_ratings(ratings: VersionedTable, readings: VersionedTable) -> None:
-    since, now = ratings.version.notes.get("readings"), readings.version.number
-    mood = _mood_rows(readings.read())
-    if since is None:
+    now = readings.version.number
+    if ratings.version.notes.get("readings") == now:
+        return
+    mood = of_variables(placed_readings(readings.read()), MOOD).select(*OBSERVATION_TYPES)
+    uploads = _uploads_unseen_by(ratings, readings)
+    if uploads is None:
         ratings.overwrite(fill_gaps(materialize(mood)), readings=now)
-    elif since != now:
-        affected = Lookup(_ids_with_changed_mood(readings, since), ["id"])
-        filled = fill_gaps(materialize(affected.join(mood, "left_semi")))
-        ratings.rewrite(
-            affected.table,
-            lambda stored: affected.join(stored, "left_anti").unionByName(filled),
-            readings=now,
-        )
+        return
+    gaining = of_variables(uploads, MOOD).select("id")
+    losing = attach(ratings.read(), uploads.select("seq"), ["seq"], "left_semi").select("id")
+    affected = Lookup(gaining.union(losing).distinct(), ["id"])
+    filled = fill_gaps(materialize(affected.join(mood, "left_semi")))
+    ratings.upsert(filled, cleared=affected.table, readings=now)
 
 
-def _refresh_labelled(labelled: VersionedTable, ratings: VersionedTable, codes: Lookup) -> None:
+def _refresh_labelled(labelled: VersionedTable, ratings: VersionedTable, codes: str) -> None:
+    filled = ratings.read()
     # Whether mood is discrete is judged across everyone; if that flips, every fence changes.
-    mood = discrete_variables(ratings.read()).first()
+    mood = discrete_variables(filled).first()
     discrete, longest = (mood.is_discrete, mood.row_count) if mood else (True, 0)
-    notes = {**ratings.version.notes, "ratings": ratings.version.number, "discrete": discrete}
+    notes = {"ratings": ratings.version.number, "discrete": discrete, "codes": codes}
+    notes |= ratings.version.notes
 
-    def label(filled: DataFrame) -> DataFrame:
+    def label(some: DataFrame) -> DataFrame:
         repair = repair_against_series if discrete else repair_against_recent
-        repaired = repair(filled, longest=longest)
+        repaired = repair(some, longest=longest)
         return with_mood_class(mood_features(repaired.withColumnRenamed("time", "datetime")))
 
-    if labelled.version.notes.get("discrete") != discrete:
-        labelled.overwrite(codes.join(label(ratings.read()), "inner"), **notes)
-        return
-
-    affected = Lookup(_ids_with_changed_mood(ratings, labelled.version.notes["ratings"]), ["id"])
-    fresh = label(affected.join(ratings.read(), "left_semi"))
-    stored_codes = labelled.read().selectExpr("id", "code AS stored_code").distinct()
-    recoded = codes.join(stored_codes, "inner").where("code != stored_code").select("id")
-
-    def replace(stored: DataFrame) -> DataFrame:
-        unaffected = affected.join(stored.drop("code"), "left_anti")
-        return codes.join(unaffected.unionByName(fresh), "inner")
-
-    labelled.rewrite(affected.table.union(recoded), replace, **notes)
+    updates = ratings.updates_since(labelled.version.notes.get("ratings", -1))
+    if updates is None or labelled.version.notes["discrete"] != discrete:
+        labelled.overwrite(label(filled), **notes)
+    else:
+        affected = Lookup(updates.select("id").distinct(), ["id"])
+        labelled.upsert(label(affected.join(filled, "left_semi")), cleared=affected.table, **notes)

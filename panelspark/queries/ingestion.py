@@ -7,7 +7,16 @@ from panelspark.plans.ingest import run_ingest
 from panelspark.plans.uploads import merge_into, refresh_features, store_readings
 from panelspark.sources.csv_files import read_csv_inferred, write_csv
 from panelspark.sources.exports import parse_lines, rejected_lines, unpack_export_files
-from panelspark.sources.tables import as_observations, read_observations, read_table, read_uploads
+from panelspark.sources.files import data_files
+from panelspark.sources.stages import fingerprint
+from panelspark.sources.tables import (
+    as_observations,
+    read_observations,
+    read_table,
+    read_uploads,
+    table_path,
+)
+from panelspark.sources.versioned_table import VersionedTable
 from panelspark.workspace import new_folder
 
 
@@ -40,10 +49,15 @@ def csv_to_labelled_features(
     return run_export_chain(lines, output_dir or new_folder(spark, "export-chain"))
 
 
+def _stored_readings(spark: SparkSession, data_dir: str, folder: str) -> VersionedTable:
+    source = fingerprint(data_files(spark, table_path(data_dir, "observations")))
+    return store_readings(read_observations(spark, data_dir), folder, source)
+
+
 def merge_uploads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert late readings and corrections into a copy of the stored readings."""
     folder = output_dir or new_folder(spark, "merge")
-    readings = store_readings(read_observations(spark, data_dir), folder)
+    readings = _stored_readings(spark, data_dir, folder)
     merge_into(readings, read_uploads(spark, data_dir), folder)
     return readings.read().drop("received_at")
 
@@ -53,7 +67,7 @@ def refresh_features_after_uploads(
 ) -> DataFrame:
     """Build the labelled table, merge the uploads, and redo only the participants they affect."""
     folder = output_dir or new_folder(spark, "refresh")
-    readings = store_readings(read_observations(spark, data_dir), folder)
+    readings = _stored_readings(spark, data_dir, folder)
     refresh_features(readings, folder)
     merge_into(readings, read_uploads(spark, data_dir), folder)
     return refresh_features(readings, folder)

@@ -1,45 +1,46 @@
-"""A Parquet table that can be updated in part while it stays readable.
+"""A Parquet table whose updates cost what they change, and which stays readable meanwhile.
 
-Plain Parquet has no upsert, and overwriting a folder that is being read is not safe. So rows are
-kept in buckets, an update writes new copies of only the buckets it touches, and a small manifest
-then names the current copy of each. Until the manifest appears, readers see the earlier version;
-a stopped update leaves nothing behind that a rerun would notice. There is one writer at a time.
+Plain Parquet has no upsert. So each update is appended as a folder of its own, and readers settle
+which rows are current. A small manifest lists the folders of each version. Until it appears,
+readers see the earlier version, and a stopped update leaves nothing that a rerun would notice.
+There is one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelspark import settings
-from panelspark.functions.columns import quoted
+from panelspark.functions.columns import named, quoted
 from panelspark.operators.skew import Lookup
 from panelspark.sources import files
 
-# Rebalancing merges these shares again where they are small, and splits them where they are large.
-_WRITERS_PER_BUCKET = 16
+_FEWEST_PARTS_TO_COMPACT = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """A manifest: the folder of each non-empty bucket, and the writer's notes."""
+    """A manifest: the bytes of each folder, oldest first, and the writer's notes.
 
-    number: int
-    buckets: int
-    folders: dict[str, str] = field(default_factory=dict)
+    The first folder holds the whole table as of version ``base``.
+    """
+
+    number: int = 0
+    base: int = 0
+    parts: dict[str, int] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
     """The table in ``folder``, which is empty until it is first written.
 
-    ``locality`` is SQL for a whole number that rows share if they tend to change together, and
-    must follow from a row's key. The number of ``buckets`` is fixed when the table is created, by
-    default at the cluster's number of cores.
+    An update replaces all earlier rows with the same non-null ``keys``. If ``settle`` is given, it
+    gets the rows ever written under the updated keys instead, and returns those that hold.
     """
 
     def __init__(
@@ -47,108 +48,84 @@ class VersionedTable:
         spark: SparkSession,
         folder: str,
         schema: T.StructType | str,
-        locality: str,
-        buckets: int | None = None,
+        keys: Sequence[str],
+        settle: Callable[[DataFrame], DataFrame] | None = None,
     ):
-        self.spark = spark
-        self.folder = folder
-        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._locality = locality
+        self.spark, self.folder, self._keys, self._settle = spark, folder, list(keys), settle
+        schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._columns = list(map(quoted, schema.names))
+        self._stored = T.StructType([*schema]).add("_version", "long").add("_cleared", "boolean")
         names = files.list_names(spark, f"{folder}/versions")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = Version(0, buckets or spark.sparkContext.defaultParallelism)
-        if numbers:
-            self.version = self._load(max(numbers))
+        self.version = Version()
+        if newest := max((name for name in names if name.endswith(".json")), default=None):
+            manifest = files.read_text(spark, f"{folder}/versions/{newest}")
+            self.version = Version(**json.loads(manifest))
 
     def read(self) -> DataFrame:
-        """All current rows."""
-        return self._read(self.version.folders.values())
-
-    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame]:
-        """The rows then and now of the buckets rewritten since version ``number``."""
-        then, now = set(self._load(number).folders.values()), set(self.version.folders.values())
-        return self._read(then - now), self._read(now - then)
+        """All current rows. Those that no update names are not shuffled with the updates."""
+        parts = list(self.version.parts)
+        base = self._scan(parts[:1]).where("NOT _cleared").select(self._columns)
+        if len(parts) < 2:
+            return base
+        updates = self._scan(parts[1:])
+        updated = Lookup(updates.groupBy(self._keys).agg(*named(_last="max(_version)")), self._keys)
+        if self._settle is None:
+            current = updated.join(updates, "inner").where("_version = _last AND NOT _cleared")
+        else:
+            earlier = updated.join(base, "left_semi")
+            current = self._settle(earlier.unionByName(updates.select(self._columns)))
+        return current.select(self._columns).unionByName(updated.join(base, "left_anti"))
+
+    def updates_since(self, number: int) -> DataFrame | None:
+        """The rows and cleared keys appended after version ``number``; None after a rewrite."""
+        if number < self.version.base:
+            return None
+        later = list(self.version.parts)[1 + number - self.version.base :]
+        return self._scan(later).select(self._columns)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, self.version.folders, notes)
-
-    def rewrite(
-        self, keys: DataFrame, update: Callable[[DataFrame], DataFrame], **notes: Any
-    ) -> None:
-        """Replace the buckets in which ``keys`` fall by what ``update`` makes of their rows."""
-        touched = self._touched(keys)
-        self._commit(update(self._read_buckets(touched)), touched, notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> None:
-        """Add ``rows``, in place of the stored rows with the same unique ``keys``."""
-        incoming = Lookup(rows, keys, load="1", buckets=f"collect_set({self._bucket()})")
-        touched = self._stored_among(incoming.measured.buckets)
-        kept = incoming.join(self._read_buckets(touched), "left_anti")
-        self._commit(kept.unionByName(incoming.table), touched, notes)
+        self._commit(rows.withColumn("_cleared", F.lit(False)), {}, notes)
+
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None, **notes: Any) -> None:
+        """Append an update. The keys in ``cleared`` lose their earlier rows even without new ones.
+
+        Once many updates outweigh the rest, the table is compacted, which they have thus paid for.
+        """
+        rows = rows.withColumn("_cleared", F.lit(False))
+        if cleared is not None:
+            rows = rows.unionByName(cleared.withColumn("_cleared", F.lit(True)), True)
+        self._commit(rows, self.version.parts, notes)
+        base, *updates = self.version.parts.values()
+        if len(updates) >= _FEWEST_PARTS_TO_COMPACT and sum(updates) > base:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the updates into one folder, which makes reading cheaper."""
+        self.overwrite(self.read())
 
     def unused_folders(self) -> list[str]:
         """The writes that the current version no longer refers to, for a retention job to clear."""
-        used = {path.split("/")[0] for path in self.version.folders.values()}
         writes = files.list_names(self.spark, f"{self.folder}/data")
-        return [f"{self.folder}/data/{name}" for name in writes if name not in used]
-
-    def _bucket(self) -> str:
-        """SQL for a row's bucket number."""
-        return f"pmod({self._locality}, {self.version.buckets})"
-
-    def _touched(self, keys: DataFrame) -> set[str]:
-        """The non-empty buckets in which ``keys`` fall. One row per bucket is collected."""
-        if not self.version.folders:
-            return set()
-        numbers = keys.selectExpr(self._bucket()).distinct().collect()
-        return self._stored_among(number for (number,) in numbers)
-
-    def _stored_among(self, numbers: Iterable[int]) -> set[str]:
-        return {f"bucket={number}" for number in numbers} & self.version.folders.keys()
-
-    def _read_buckets(self, buckets: Collection[str]) -> DataFrame:
-        return self._read([self.version.folders[bucket] for bucket in buckets])
-
-    def _read(self, folders: Collection[str]) -> DataFrame:
-        if folders:
-            paths = [f"{self.folder}/data/{folder}" for folder in sorted(folders)]
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) {quoted(f.name)}" for f in self.schema]
-        return self.spark.range(0).selectExpr(nulls).limit(0)
-
-    def _manifest_path(self, number: int) -> str:
-        return f"{self.folder}/versions/{number:010d}.json"
-
-    def _load(self, number: int) -> Version:
-        if number == 0:
-            return Version(0, self.version.buckets)
-        return Version(**json.loads(files.read_text(self.spark, self._manifest_path(number))))
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        """Write a subfolder per bucket, so that no task writes or later reads a full one alone."""
-        columns = list(map(quoted, self.schema.names))
-        salt = f"pmod(xxhash64({', '.join(columns)}), {_WRITERS_PER_BUCKET})"
-        (
-            rows.selectExpr(*columns, f"{self._bucket()} AS bucket", f"{salt} AS _salt")
-            .hint("rebalance", "bucket", "_salt")
-            .drop("_salt")
-            .write.partitionBy("bucket")
-            .option("maxRecordsPerFile", settings.group_rows(self.spark))
-            .parquet(folder)
-        )
+        return [f"{self.folder}/data/{name}" for name in writes if name not in self.version.parts]
 
-    def _commit(self, rows: DataFrame, replaced: Collection[str], notes: dict[str, Any]) -> None:
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self._stored).limit(0)
+        paths = [f"{self.folder}/data/{part}" for part in parts]
+        return self.spark.read.schema(self._stored).parquet(*paths)
+
+    def _commit(self, rows: DataFrame, kept: dict[str, int], notes: dict[str, Any]) -> None:
         number = self.version.number + 1
-        write = f"{number:010d}-{uuid.uuid4().hex}"
-        self._write(rows, f"{self.folder}/data/{write}")
-        kept = self.version.folders.keys() - set(replaced)
-        folders = {name: self.version.folders[name] for name in sorted(kept)}
-        for name in files.list_names(self.spark, f"{self.folder}/data/{write}"):
-            if name in folders:
-                raise ValueError(f"the update has rows for {name}, in which none of its keys falls")
-            if name.startswith("bucket="):
-                folders[name] = f"{write}/{name}"
-        version = Version(number, self.version.buckets, folders, notes)
-        files.publish_text(self.spark, self._manifest_path(number), json.dumps(asdict(version)))
+        part = f"{number:010d}-{uuid.uuid4().hex}"
+        path = f"{self.folder}/data/{part}"
+        rows.select(*self._columns, *named(_version=f"{number}L"), "_cleared").write.parquet(path)
+        version = Version(
+            number,
+            self.version.base if kept else number,
+            kept | {part: files.size(self.spark, path)},
+            self.version.notes | notes,
+        )
+        manifest = f"{self.folder}/versions/{number:010d}.json"
+        files.publish_text(self.spark, manifest, json.dumps(asdict(version)))
         self.version = version

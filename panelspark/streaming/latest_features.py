@@ -13,6 +13,7 @@ from panelspark.sources.tables import schema_text
 from panelspark.sources.versioned_table import VersionedTable
 from panelspark.streaming.runner import run_stream
 from panelspark.study import MOOD
+from panelspark.workspace import materialize
 
 _CURRENT = "id string, seq bigint, time timestamp_ntz, mood double, n bigint, " + schema_text(
     dict.fromkeys((*FRAME_FEATURES, *LAG_FEATURES), "double")
@@ -60,17 +61,16 @@ def keep_latest_mood_features(
     """
     spark = observations.sparkSession
     ratings = complete_rows(of_variables(observations, MOOD).select("id", "seq", "time", "value"))
-    history = VersionedTable(spark, f"{folder}/history", ratings.schema, "xxhash64(id)")
-    current = VersionedTable(spark, f"{folder}/table", _CURRENT, "xxhash64(id)")
+    history = VersionedTable(spark, f"{folder}/history", ratings.schema, ["id"])
+    current = VersionedTable(spark, f"{folder}/table", _CURRENT, ["id"])
 
     def take_in(batch: DataFrame, number: int) -> None:
-        def advance(stored: DataFrame) -> DataFrame:
-            needed = _still_needed(stored.unionByName(batch))
-            current.upsert(_features(needed), ["id"])
-            return needed
-
-        if number > history.version.notes.get("batch", -1):
-            history.rewrite(batch, advance, batch=number)
+        if number <= history.version.notes.get("batch", -1):
+            return
+        earlier = attach(history.read(), batch.select("id").distinct(), ["id"], "left_semi")
+        needed = _still_needed(materialize(earlier.unionByName(batch)))
+        current.upsert(_features(needed))
+        history.upsert(needed, batch=number)
 
     run_stream(spark, ratings.writeStream.foreachBatch(take_in), folder, every)
     return current.read()

@@ -16,12 +16,12 @@ def keep_daily_table(
     """Keep a streaming aggregate per ``keys`` and ``date`` in ``<folder>/table``, and return that.
 
     Each batch brings the full new totals of the groups it changed, so upserting them twice does no
-    harm. The table is bucketed by week, and a batch rewrites only the weeks it touches.
+    harm. A batch writes those groups and nothing else.
     """
     spark = aggregate.sparkSession
-    table = VersionedTable(spark, f"{folder}/table", aggregate.schema, f"unix_date({date}) div 7")
+    table = VersionedTable(spark, f"{folder}/table", aggregate.schema, [*keys, date])
     writer = aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: table.upsert(changed, [*keys, date])
+        lambda changed, _: table.upsert(changed)
     )
     run_stream(spark, writer, folder, every)
     return table.read()

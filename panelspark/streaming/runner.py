@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelspark.sources.stages import write_once
+from panelspark.sources import files
+from panelspark.sources.stages import fingerprint, write_once
 from panelspark.sources.tables import (
     SCHEMAS,
     read_table,
@@ -17,6 +18,8 @@ from panelspark.sources.tables import (
 )
 
 _FILES_PER_BATCH = 4
+# By default Spark skips files dated a week before the newest, as moved or restored ones may be.
+_ANY_AGE = "36500d"
 
 # State that is never dropped belongs on disk rather than on the heap.
 _STATE_ON_DISK = {
@@ -31,27 +34,41 @@ def read_deliveries(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that land in ``folder``, under the schema of table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return with_finite_values(reader.parquet(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return with_finite_values(reader.schema(SCHEMAS[name]).parquet(folder))
+
+
+def _note_source_files(present: DataFrame, folder: str) -> None:
+    """Record the files that a job is about to read, unless one that it read before has changed."""
+    spark, record = present.sparkSession, f"{folder}/source_files"
+    if files.exists(spark, record):
+        known = spark.read.schema(present.schema).parquet(record)
+        if changed := known.subtract(present).first():
+            raise ValueError(f"{changed.path} has changed since {folder} read it; use a new folder")
+        present = present.subtract(known)
+    present.write.parquet(record, mode="append")
 
 
 def replay_table(
     spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill the job in ``folder``.
+    """A stored table as a stream of up to ``batches`` batches, to backfill the job in ``folder``.
 
-    A table of many files is streamed where it lies. One of too few is copied into more, once, so
-    that a restarted job finds the same files again.
+    A table that is a folder is streamed where it lies, and a rerun takes in its new files. One that
+    is a single file is cut into several, once. A stream cannot take rows back, so a rerun is
+    refused if a file that was read has since been changed or removed.
     """
     path, stored = table_path(data_dir, name), read_table(spark, data_dir, name)
-    if len(stored.inputFiles()) < batches:
+    source_files = files.data_files(spark, path)
+    _note_source_files(source_files, folder)
+    if files.is_file(spark, path):
         path = f"{folder}/deliveries"
 
         def copy() -> None:
             rows_per_file = max(1, math.ceil(stored.count() / (batches * _FILES_PER_BATCH)))
             write_parquet(stored, path, maxRecordsPerFile=rows_per_file)
 
-        write_once(spark, path, name, copy)
+        write_once(spark, path, fingerprint(source_files), copy)
     file_count = len(spark.read.schema(stored.schema).parquet(path).inputFiles())
     return read_deliveries(spark, path, name, max(1, math.ceil(file_count / batches)))
 

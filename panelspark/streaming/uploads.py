@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import whole_seconds_between
 from panelspark.functions.columns import named
-from panelspark.operators.pairs import join_at_instant
+from panelspark.operators.pairs import CIRCUMPLEX, join_in_shards
 from panelspark.operators.selection import of_variables
 from panelspark.operators.uploads import valid_uploads
 from panelspark.plans.uploads import merge_into, readings_table
@@ -47,15 +47,19 @@ def keep_upload_profile(uploads: DataFrame, folder: str, every: str | None = Non
     return keep_daily_table(profile, ["variable"], "received_date", folder, every)
 
 
-def keep_rating_pairs(uploads: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def keep_rating_pairs(
+    uploads: DataFrame, folder: str, every: str | None = None, shards: int = 3
+) -> DataFrame:
     """Append each pair of arousal and valence uploads for one instant to ``<folder>/table``.
 
-    A rating waits in the join's state for as long as its partner takes.
+    A rating waits in the join's state for as long as its partner takes. It is kept ``shards``
+    times, which spreads a crowded instant over ``shards ** 2`` join keys. That number is part of
+    the state, so it must stay the same for the life of the folder.
     """
     spark, table = uploads.sparkSession, f"{folder}/table"
     ratings = of_variables(valid_uploads(uploads), AROUSAL, VALENCE).dropDuplicates(["upload_id"])
     pairs = (
-        join_at_instant(ratings, carry=["upload_id", "received_at"])
+        join_in_shards(ratings, ["upload_id", "received_at"], dict.fromkeys(CIRCUMPLEX, shards))
         .withColumn("paired_at", F.greatest("arousal_received_at", "valence_received_at"))
         .drop("arousal_received_at", "valence_received_at")
     )

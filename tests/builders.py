@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.sources.tables import OBSERVATIONS, UPLOADS, with_finite_values
@@ -49,6 +50,18 @@ def uploads(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_finite_values(spark.createDataFrame(as_arrow(rows, UPLOAD_SCHEMA), UPLOADS))
 
 
+def write_observations(folder: Path, rows: Iterable[tuple]) -> str:
+    """Write the rows as the table of observations of a data folder, and return that folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(as_arrow(rows, READING_SCHEMA), folder / "observations.parquet")
+    return str(folder)
+
+
+def rows_written(folder: Path) -> int:
+    """The rows of all Parquet files under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def daily(values: Iterable, id: str = "p", variable: str = "mood", first_seq: int = 1):
     """One reading a day at 09:00."""
     return [

@@ -1,43 +1,79 @@
 """Streaming jobs reach the same table whatever the arrival order, batches and restarts."""
 
+import os
+import time
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from panelspark.queries import streams_sql
-from panelspark.streaming.latest_features import keep_latest_mood_features
-from panelspark.streaming.rollups import keep_daily_rollup
+from panelspark.queries import streams, streams_sql
 from panelspark.streaming.runner import read_deliveries
-from panelspark.streaming.uploads import (
-    keep_current_readings,
-    keep_rating_pairs,
-    keep_upload_profile,
-)
+from panelspark.streaming.uploads import keep_rating_pairs
+from panelspark.study import AROUSAL, VALENCE
+from tests.builders import START, daily, readings, rows_written, uploads
 from tests.comparison import assert_same_rows, run_sql
 
-JOBS = [
-    (keep_daily_rollup, "observations", streams_sql.STREAM_DAILY_ROLLUP),
-    (keep_latest_mood_features, "observations", streams_sql.STREAM_LATEST_MOOD_FEATURES),
-    (keep_current_readings, "observation_uploads", streams_sql.STREAM_UPLOAD_UPSERT),
-    (keep_upload_profile, "observation_uploads", streams_sql.STREAM_UPLOAD_PROFILE),
-    (keep_rating_pairs, "observation_uploads", streams_sql.STREAM_AROUSAL_VALENCE_PAIRS),
-]
+JOBS = {
+    streams.stream_daily_rollup: "observations",
+    streams.stream_latest_mood_features: "observations",
+    streams.stream_upload_upsert: "observation_uploads",
+    streams.stream_upload_profile: "observation_uploads",
+    streams.stream_arousal_valence_pairs: "observation_uploads",
+}
 
 
-@pytest.mark.parametrize(("job", "name", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_shuffled_deliveries_and_a_crash(spark, awkward_dir, tmp_path, job, name, sql):
-    stored = pq.read_table(f"{awkward_dir}/{name}.parquet")
+@pytest.mark.parametrize("job", JOBS)
+def test_shuffled_deliveries_a_crash_and_a_month_old_file(spark, awkward_dir, tmp_path, job):
+    stored = pq.read_table(f"{awkward_dir}/{JOBS[job]}.parquet")
     deliveries = np.array_split(np.random.default_rng(0).permutation(len(stored)), 3)
-    inbox, folder = tmp_path / "inbox", tmp_path / "job"
+    inbox, folder = tmp_path / f"{JOBS[job]}.parquet", tmp_path / "job"
     inbox.mkdir()
 
-    def deliver_and_run(*numbers: int):
+    def deliver_and_run(*numbers: int, days_old: int = 0):
         for number in numbers:
             pq.write_table(stored.take(deliveries[number]), inbox / f"{number}.parquet")
-        return job(read_deliveries(spark, str(inbox), name, files_per_batch=1), str(folder))
+            os.utime(inbox / f"{number}.parquet", (time.time() - days_old * 86400,) * 2)
+        return job(spark, str(tmp_path), str(folder))
 
     deliver_and_run(0, 1)
     # As if the job had died after writing its second batch, but before noting that it had.
     for record in ("1", ".1.crc"):
         (folder / "checkpoint/commits" / record).unlink()
-    assert_same_rows(deliver_and_run(2), run_sql(sql, awkward_dir))
+    expected = run_sql(getattr(streams_sql, job.__name__.upper()), awkward_dir)
+    assert_same_rows(deliver_and_run(2, days_old=30), expected)
+
+    pq.write_table(stored, inbox / "0.parquet")
+    with pytest.raises(ValueError, match="0.parquet has changed"):
+        deliver_and_run()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_a_changed_single_file_never_gives_a_stale_answer(spark, awkward_dir, tmp_path, job):
+    name, folder = f"{JOBS[job]}.parquet", str(tmp_path / "job")
+    stored = pq.read_table(f"{awkward_dir}/{name}")
+    pq.write_table(stored[:1], tmp_path / name)
+    assert_same_rows(job(spark, str(tmp_path), folder), job(spark, str(tmp_path), folder))
+    pq.write_table(stored, tmp_path / name)
+    with pytest.raises(ValueError, match="has changed"):
+        job(spark, str(tmp_path), folder)
+
+
+def test_a_batch_for_one_date_writes_only_that_date(spark, tmp_path):
+    inbox, folder = tmp_path / "observations.parquet", tmp_path / "job"
+    for rows in (daily([5] * 100), daily([7], first_seq=200)):
+        readings(spark, rows).coalesce(1).write.parquet(str(inbox), mode="append")
+        rollup = streams.stream_daily_rollup(spark, str(tmp_path), str(folder))
+    assert rows_written(folder / "table") == 100 + 1
+    assert dict(rollup.groupBy("mean").count().collect()) == {5: 99, 6: 1}
+
+
+def test_the_pairs_of_a_crowded_instant_are_made_by_several_tasks(spark, tmp_path):
+    sides = [AROUSAL, VALENCE] * 30
+    crowd = [(n, START, n, "pool", START, variable, 1) for n, variable in enumerate(sides)]
+    uploads(spark, crowd).write.parquet(str(tmp_path / "inbox"))
+    arriving = read_deliveries(spark, str(tmp_path / "inbox"), "observation_uploads")
+    pairs = keep_rating_pairs(arriving, str(tmp_path / "job"))
+    by_task = dict(pairs.groupBy("_metadata.file_name").count().collect())
+    assert sum(by_task.values()) == pairs.distinct().count() == 900
+    assert max(by_task.values()) < 450

@@ -7,10 +7,12 @@ from pyspark.errors import SparkRuntimeException
 
 from panelspark.plans import uploads as upload_plans
 from panelspark.plans.features import labelled_features
-from panelspark.plans.uploads import merge_into, refresh_features, store_readings
+from panelspark.plans.uploads import labelled_table, merge_into, refresh_features, store_readings
+from panelspark.queries import ingestion
+from panelspark.sources import versioned_table
 from panelspark.sources.tables import OBSERVATION_TYPES
 from panelspark.sources.versioned_table import VersionedTable
-from tests.builders import START, daily, keyed, readings, uploads
+from tests.builders import START, daily, keyed, readings, rows_written, uploads, write_observations
 from tests.comparison import assert_same_rows
 
 LATER = START + timedelta(days=200)
@@ -18,26 +20,38 @@ LATER = START + timedelta(days=200)
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: VersionedTable(spark, str(tmp_path), "key bigint, note string", "key", buckets=4)
+    return lambda: VersionedTable(spark, str(tmp_path), "key bigint, note string", ["key"])
 
 
 def notes(spark, keys: range, note: str):
     return spark.range(keys.start, keys.stop).selectExpr("id AS key", f"{note} AS note")
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, open_table):
+def test_updates_replace_and_clear_keys_until_they_are_compacted(spark, open_table):
     table = open_table()
     assert table.read().count() == 0
-    table.upsert(notes(spark, range(8), "'old'"), ["key"])
-    table.upsert(notes(spark, range(7, 9), "'new'"), ["key"], batch=2)
+    table.upsert(notes(spark, range(8), "'old'"), batch=1)
+    table.upsert(notes(spark, range(6, 9), "'new'"))
+    table.upsert(notes(spark, range(8, 9), "'newer'"), cleared=spark.range(5, 7).toDF("key"))
 
     reopened = open_table()
-    assert keyed(reopened.read(), "key", "note") == {
-        key: ("old" if key < 7 else "new",) for key in range(9)
-    }
-    assert reopened.version.notes == {"batch": 2}
-    before, after = (sorted(keyed(rows, "key")) for rows in reopened.changes_since(1))
-    assert (before, after) == ([0, 3, 4, 7], [0, 3, 4, 7, 8])
+    expected = dict.fromkeys(range(5), ("old",)) | {7: ("new",), 8: ("newer",)}
+    assert keyed(reopened.read(), "key", "note") == expected
+    assert sorted(keyed(reopened.updates_since(2), "key")) == [5, 6, 8]
+
+    reopened.compact()
+    assert keyed(open_table().read(), "key", "note") == expected
+    assert reopened.version.notes == {"batch": 1}
+    assert reopened.updates_since(2) is None and len(reopened.unused_folders()) == 3
+
+
+def test_a_table_is_compacted_once_its_updates_outweigh_it(spark, open_table, monkeypatch):
+    monkeypatch.setattr(versioned_table, "_FEWEST_PARTS_TO_COMPACT", 2)
+    table, parts = open_table(), []
+    for keys in (range(9000), range(1), range(1), range(9000)):
+        table.upsert(notes(spark, keys, "string(id)"))
+        parts.append(len(table.version.parts))
+    assert parts == [1, 2, 3, 1] and table.read().count() == 9000
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, open_table):
@@ -79,12 +93,31 @@ def test_merging_in_any_order_and_again_gives_the_same_readings(spark, tmp_path)
     assert keyed(set_aside, "upload_id", "reason") == {5: ("no id",)}
 
 
+def test_scattered_corrections_write_only_themselves(spark, tmp_path):
+    stored = store_readings(readings(spark, daily([5] * 10_000)), str(tmp_path))
+    corrections = [(seq, LATER, seq, "p", START, "mood", 9) for seq in range(1, 10_000, 500)]
+    merge_into(stored, uploads(spark, corrections * 2), str(tmp_path))
+    assert rows_written(tmp_path / "readings") == 10_000 + 20
+    assert dict(stored.read().groupBy("value").count().collect()) == {5: 9980, 9: 20}
+
+
+@pytest.mark.parametrize("job", [ingestion.merge_uploads, ingestion.refresh_features_after_uploads])
+def test_a_rerun_on_changed_observations_is_refused(spark, tmp_path, job):
+    data, folder = write_observations(tmp_path / "data", daily([5] * 6)), str(tmp_path / "job")
+    uploads(spark, []).write.parquet(f"{data}/observation_uploads.parquet")
+    for _ in range(2):
+        assert ingestion.merge_uploads(spark, data, folder).count() == 6
+    write_observations(tmp_path / "data", daily([5] * 30))
+    with pytest.raises(ValueError, match="have changed"):
+        job(spark, data, folder)
+
+
 def test_refreshing_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
     ratings = [7, 6, None, 7, 1, 8, 7, 5, 6, 7]
     rows = [row for n, id in enumerate("abcd") for row in daily(ratings, id, first_seq=100 * n + 1)]
     rows += daily(ratings[3:8], "leaver", first_seq=901)
     stored = store_readings(readings(spark, rows), str(tmp_path))
-    refresh_features(stored, str(tmp_path))
+    first_build = refresh_features(stored, str(tmp_path)).toArrow()
 
     def deliver(*restated):
         first_id = stored.version.number * 100
@@ -101,7 +134,10 @@ def test_refreshing_equals_a_full_rebuild(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
         stopping.setattr(upload_plans, "mood_features", lambda _: 1 / 0)
         refresh_features(stored, str(tmp_path))
+    assert_same_rows(labelled_table(spark, str(tmp_path)), first_build)
     assert_refreshes()
+    # The one who gained has seven labelled rows now, and both had their earlier ones cleared.
+    assert rows_written(tmp_path / "labelled_rows/data") == len(first_build) + 7 + 2
 
     # One participant's fractional ratings make mood continuous, which changes everyone's fences.
     deliver(*daily([5 + day / 20 for day in range(12)], "precise", first_seq=1001))
