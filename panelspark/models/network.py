@@ -1,174 +1,64 @@
-"""A small neural network, trained in parallel by averaging.
+"""A small neural network, trained and scored by MLlib.
 
-MLlib's perceptron has no gates, dropout, mini-batches or epochs. Here the training rows are dealt
-to shards once. In each epoch every shard runs mini-batch Adam over all of its rows from the shared
-state, and the states are then averaged (McDonald, Hall and Mann, 2010). An epoch is therefore one
-pass without a shuffle of rows, and only the few thousand weights ever leave the executors.
+A row is a single time step, so its ``sequence`` needs no recurrence. Training is L-BFGS on the
+cross-entropy of all rows; tasks sum their gradients, and only the weights leave the executors.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Network
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.models.layers import Layers
+from panelspark.models.training import dealt_rows
 from panelspark.operators.evaluation import holdout_loss, with_prediction
-from panelspark.operators.sorted_groups import with_fields
+from panelspark.operators.features import NETWORK_FEATURES
+from panelspark.study import CLASS_NAMES
 from panelspark.workspace import materialize
 
-# Adam's usual step size, decay rates and guard against division by zero.
-_LEARNING_RATE = 1e-3
-_MOMENTUM_DECAY = 0.9
-_VARIANCE_DECAY = 0.999
-_EPSILON = 1e-7
+LAYERS = (len(NETWORK_FEATURES), 64, 32, len(CLASS_NAMES))
 
-_FEWEST_SHARD_ROWS = 512
-_MOST_SHARD_ROWS = 1_000_000
-_STATES_PER_SUM = 64
-_STATE_SCHEMA = "shard bigint, rows bigint, state binary"
 
+def _features() -> Column:
+    return array_to_vector(F.flatten("sequence")).alias("features")
 
-@dataclass(frozen=True)
-class Network:
-    """A trained network, with its weights after each epoch and the number of shards it took."""
 
-    layers: Layers
-    weights_by_epoch: Sequence[np.ndarray]
-    shards: int = 1
+def train_by_epoch(
+    training: DataFrame, epochs: int = 20, steps: int = 2, seed: int = 42
+) -> list[Network]:
+    """The network after each epoch, which goes on from the one before for ``steps`` passes.
 
-
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return pc.list_flatten(lists, recursive=True).to_numpy().reshape(-1, width)
-
-
-def _lists(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
-def _initial_state(weights: np.ndarray) -> np.ndarray:
-    """A training state: the weights, Adam's two moving averages of each, and the step count."""
-    return np.concatenate([weights, np.zeros(2 * len(weights) + 1)])
-
-
-def _weights(state: np.ndarray) -> np.ndarray:
-    return state[: len(state) // 3]
-
-
-def _adam_step(state: np.ndarray, gradient: np.ndarray, rate: float) -> None:
-    weights, momentum, variance = state[:-1].reshape(3, -1)
-    momentum += (1 - _MOMENTUM_DECAY) * (gradient - momentum)
-    variance += (1 - _VARIANCE_DECAY) * (gradient**2 - variance)
-    state[-1] += 1
-    debias = math.sqrt(1 - _VARIANCE_DECAY ** state[-1]) / (1 - _MOMENTUM_DECAY ** state[-1])
-    weights -= rate * debias * momentum / (np.sqrt(variance) + _EPSILON)
-
-
-def train_network(
-    training: DataFrame,
-    layers: Layers = Layers(),
-    epochs: int = 20,
-    batch_rows: int = 32,
-    seed: int = 42,
-) -> Network | None:
-    """Learn the one-hot ``label`` from ``sequence``. Without rows there is no model.
-
-    Shards, their order and all random draws follow from ``seq`` and the seed, so a lost task is
-    redone exactly as before.
+    It learns ``mood_class`` from ``sequence``. Without rows there is no epoch.
     """
-    rows = training.count()
-    if rows == 0:
-        return None
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    shards = max(min(cores, rows // _FEWEST_SHARD_ROWS), math.ceil(rows / _MOST_SHARD_ROWS))
-    examples = materialize(
-        training.repartition(shards, "seq")
-        .sortWithinPartitions(F.xxhash64("seq", F.lit(seed)), "seq")
-        .select(F.spark_partition_id().alias("shard"), "sequence", "label")
-    )
-
-    # Averaging cancels noise much as a larger batch does, which allows somewhat longer steps.
-    rate = _LEARNING_RATE * min(math.sqrt(shards), 3)
-    state = _initial_state(layers.initial_weights(np.random.default_rng(seed)))
-    weights_by_epoch = []
-    for epoch in range(epochs):
-        trained = _train_shards(examples, layers, state, rate, batch_rows, (seed, epoch))
-        state = _mean_state(trained, shards)
-        weights_by_epoch.append(_weights(state))
-    return Network(layers, weights_by_epoch, shards)
-
-
-def _train_shards(
-    examples: DataFrame,
-    layers: Layers,
-    start: np.ndarray,
-    rate: float,
-    batch_rows: int,
-    seed: tuple[int, int],
-) -> DataFrame:
-    """One row per shard: its state after a pass over its rows, times their number."""
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state, shard, seen = start.copy(), None, 0
-        weights = _weights(state)
-        for batch in batches:
-            shard = batch["shard"][0].as_py()
-            random = np.random.default_rng([*seed, shard, seen])
-            x = _matrix(batch["sequence"], layers.inputs)
-            one_hot = _matrix(batch["label"], layers.classes)
-            shuffled = random.permutation(len(batch))
-            for first in range(0, len(batch), batch_rows):
-                chosen = shuffled[first : first + batch_rows]
-                gradient = layers.gradient(weights, x[chosen], one_hot[chosen], random)
-                _adam_step(state, gradient, rate)
-            seen += len(batch)
-        if seen:
-            yield from _state_row(shard, seen, state * seen).to_batches()
-
-    return examples.mapInArrow(train, _STATE_SCHEMA)
-
-
-def _state_row(shard: int, rows: int, state: np.ndarray) -> pa.Table:
-    return pa.table({"shard": [shard], "rows": [rows], "state": [state.tobytes()]})
-
-
-def _add_states(states: pa.Table) -> pa.Table:
-    """Add up the states of neighbouring shards, always in the same order."""
-    states = states.sort_by("shard").to_pydict()
-    total = sum(np.frombuffer(state) for state in states["state"])
-    return _state_row(states["shard"][0] // _STATES_PER_SUM, sum(states["rows"]), total)
-
-
-def _mean_state(trained: DataFrame, shards: int) -> np.ndarray:
-    """The row-weighted mean of the shards' states, added up in a tree if there are many."""
-    while shards > _STATES_PER_SUM:
-        neighbours = trained.groupBy(F.expr(f"shard div {_STATES_PER_SUM}"))
-        trained = neighbours.applyInArrow(_add_states, _STATE_SCHEMA)
-        shards = math.ceil(shards / _STATES_PER_SUM)
-    remaining = sorted(trained.collect())
-    return sum(np.frombuffer(row.state) for row in remaining) / sum(row.rows for row in remaining)
-
-
-def _with_scores(network: Network, rows: DataFrame, epochs: Sequence[int]) -> DataFrame:
-    """Every row once per ``epoch``, with that epoch's ``scores`` in place of its ``sequence``."""
-    layers = network.layers
-    weights = {epoch: network.weights_by_epoch[epoch - 1] for epoch in epochs}
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x, others = _matrix(batch["sequence"], layers.inputs), batch.drop_columns("sequence")
-            for epoch in epochs:
-                dated = others.append_column("epoch", pa.array(np.full(len(x), epoch, np.int32)))
-                yield dated.append_column("scores", _lists(layers.probabilities(weights[epoch], x)))
-
-    schema = with_fields(rows.drop("sequence"), "epoch int, scores array<double>")
-    return rows.mapInArrow(score, schema)
+    dealt = dealt_rows(training.select("seq", "sequence", "mood_class"))
+    if dealt is None:
+        return []
+    examples = materialize(dealt.select(_features(), F.col("mood_class").alias("label")))
+    learner = MultilayerPerceptronClassifier(layers=list(LAYERS), maxIter=steps, seed=seed)
+    networks = []
+    for _ in range(epochs):
+        networks.append(learner.fit(examples))
+        learner.setInitialWeights(networks[-1].weights)
+    return networks
+
+
+def train_network(training: DataFrame, steps: int = 40, seed: int = 42) -> Network | None:
+    """Learn ``mood_class`` from ``sequence`` in a single fit. Without rows there is no model."""
+    return next(iter(train_by_epoch(training, 1, steps, seed)), None)
+
+
+def _with_scores(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
+    """Every row once per network, numbered by ``epoch``, with predictions for its ``sequence``."""
+    scored, outputs = rows.select("*", _features()), [f"_p{at}" for at in range(len(networks))]
+    for network, output in zip(networks, outputs):
+        unwanted = {network.rawPredictionCol: "", network.predictionCol: ""}
+        scored = network.transform(scored, {network.probabilityCol: output, **unwanted})
+    by_epoch = F.array(*map(vector_to_array, outputs)).cast("array<array<double>>")
+    scored = scored.select(*rows.columns, F.posexplode(by_epoch).alias("epoch", "scores"))
+    return with_prediction(scored.withColumn("epoch", F.col("epoch") + 1).drop("sequence"))
 
 
 def score_with_network(network: Network | None, rows: DataFrame) -> DataFrame:
@@ -176,19 +66,12 @@ def score_with_network(network: Network | None, rows: DataFrame) -> DataFrame:
 
     No model scores no row.
     """
-    if network is None:
-        unscored = rows.drop("sequence").limit(0)
-        return with_prediction(unscored.withColumn("scores", F.expr("array(0D)")))
-    last_epoch = len(network.weights_by_epoch)
-    return with_prediction(_with_scores(network, rows, [last_epoch]).drop("epoch"))
+    return _with_scores([] if network is None else [network], rows).drop("epoch")
 
 
-def learning_curve(network: Network | None, rows: DataFrame) -> DataFrame:
+def learning_curve(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
     """Rows, loss and accuracy on both sides of ``is_test`` after each epoch, from a single pass."""
-    network = network or Network(Layers(), [])
-    epochs = range(1, len(network.weights_by_epoch) + 1)
-    narrow = rows.selectExpr("is_test", "mood_class AS actual", "sequence")
-    judged = with_prediction(_with_scores(network, narrow.repartition(network.shards), epochs))
+    judged = _with_scores(networks, rows.selectExpr("is_test", "mood_class AS actual", "sequence"))
     train, test = "FILTER (WHERE NOT is_test)", "FILTER (WHERE is_test)"
     return (
         holdout_loss(judged, ["epoch", "is_test"])

@@ -4,7 +4,6 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelspark.models.layers import Layers
 from panelspark.operators.neighbour_search import nearest_donors
 from panelspark.operators.range_selection import range_quartiles
 
@@ -48,24 +47,3 @@ def test_nearest_donors(targets, donors, spans, k):
     distance, index = nearest_donors(asking, giving, k)
     assert np.array_equal(index, np.argsort(squares, axis=1, kind="stable")[:, :k])
     assert np.array_equal(distance, np.sort(squares, axis=1)[:, :k])
-
-
-def test_the_gradient_matches_finite_differences():
-    layers, random = Layers(inputs=3, cells=4, dense=5, dropout=0), np.random.default_rng(1)
-    weights = layers.initial_weights(random)
-    weights += random.normal(0, 0.3, len(weights))
-    x, one_hot = random.normal(size=(6, 3)), np.eye(3)[[0, 1, 2, 2, 1, 2]]
-
-    def loss(at: np.ndarray) -> float:
-        return -np.log((layers.probabilities(at, x) * one_hot).sum(axis=1)).mean()
-
-    steps = np.eye(len(weights)) * 1e-6
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-6 for step in steps]
-    assert np.allclose(layers.gradient(weights, x, one_hot, random), slopes, atol=1e-7)
-
-
-def test_a_row_scores_the_same_in_any_batch():
-    layers, random = Layers(), np.random.default_rng(2)
-    weights, x = layers.initial_weights(random), random.normal(size=(101, 8))
-    alone = np.vstack([layers.probabilities(weights, row[None]) for row in x])
-    assert np.array_equal(layers.probabilities(weights, x), alone)
