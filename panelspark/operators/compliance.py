@@ -12,17 +12,23 @@ from panelspark.operators.series_windows import with_shifted_values
 
 
 def rating_compliance(ratings: DataFrame) -> DataFrame:
-    """Per participant: prompts, answers, and the days with and without an answer in between.
+    """Per participant: prompts, answers, and the days with and without an answer.
 
-    A rating row is a prompt, and one with a value an answer. Rows are reduced to days before any
-    are put in order, so a participant's share of a task is bounded by the calendar.
+    Each instant with a rating row is one prompt, however often it was sent, and is answered if any
+    of its rows has a value. Days count from the first prompt to the last, so the silence of someone
+    who dropped out shows. Rows are reduced to days before any are put in order, so a participant's
+    share of a task is bounded by the calendar.
     """
-    earlier = Window.partitionBy("id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy("id").orderBy("day")
+    answered_before = F.max("answered").over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    silent_since = F.coalesce(answered_before, F.min("day").over(so_far) - 1)
     return (
-        ratings.groupBy("id", *named(day="date(time)"))
-        .agg(*named(prompts="count(*)", answers="count(value)"))
+        ratings.groupBy("id", "time")
+        .agg(*named(has_value="count(value) > 0"))
+        .groupBy("id", *named(day="date(time)"))
+        .agg(*named(prompts="count(*)", answers="count_if(has_value)"))
         .withColumn("answered", F.expr("if(answers > 0, day, NULL)"))
-        .withColumn("answered_before", F.max("answered").over(earlier))
+        .withColumn("silence", F.datediff("day", silent_since) - F.expr("int(answers > 0)"))
         .groupBy("id")
         .agg(
             *named(
@@ -31,8 +37,8 @@ def rating_compliance(ratings: DataFrame) -> DataFrame:
                 first_answer="min(answered)",
                 last_answer="max(answered)",
                 days_answered="count(answered)",
-                day_coverage="count(answered) / (datediff(max(answered), min(answered)) + 1)",
-                longest_silence_days="max(datediff(answered, answered_before) - 1)",
+                day_coverage="count(answered) / (datediff(max(day), min(day)) + 1)",
+                longest_silence_days="max(silence)",
             )
         )
     )

@@ -109,6 +109,8 @@ def unpack_export_files(lines: DataFrame, folder: str) -> DataFrame:
     spark = lines.sparkSession
     if lines.isEmpty():
         return lines.select("line", "file_name")
-    text = lines.sortWithinPartitions("file_name", "line_id").select("line", "file_name")
+    # The reader strips U+FEFF from the start of a part, so an empty line goes before such a line.
+    guarded = F.regexp_replace("line", r"\A(?=\uFEFF)", "\n").alias("line")
+    text = lines.sortWithinPartitions("file_name", "line_id").select(guarded, "file_name")
     text.write.partitionBy("file_name").mode("overwrite").text(claim(spark, folder), lineSep="\n")
     return spark.read.schema(text.schema).text(folder, lineSep="\n")
