@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.plans.all_indicators import run_all_indicators
 from panelspark.plans.classification import run_classification, run_forecast
 from panelspark.plans.cleaning import run_cleaning
 from panelspark.plans.exploration_report import run_exploration_report
 from panelspark.plans.export_chain import run_export_chain
 from panelspark.plans.features import run_features
 from panelspark.plans.ingest import run_ingest
+from panelspark.plans.next_day import run_next_day_forecast
 from panelspark.plans.profile_report import run_profile_report
 from panelspark.queries.catalogue import all_queries
 from panelspark.session import build_session
@@ -33,7 +35,9 @@ _BATCH_JOBS = {
     "profile": (read_observations, run_profile_report),
     "explore": (read_observations, run_exploration_report),
     "clean": (read_observations, run_cleaning),
+    "flag-all": (read_observations, run_all_indicators),
     "forecast": (read_observations, run_forecast),
+    "next-day": (read_observations, run_next_day_forecast),
 }
 _STAGE_JOBS = {"features": run_features, "classify": run_classification}
 # Job: the table whose rows it expects, and the function that keeps its result current.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
 from panelspark.functions.values import sample_std
-from panelspark.operators.selection import levels_of, observed_values, of_variables, placed_readings
+from panelspark.operators.selection import observed_values, of_variables, placed_readings
 from panelspark.operators.skew import Lookup, attach
 from panelspark.study import CELL
 from panelspark.workspace import materialize
@@ -15,7 +15,8 @@ from panelspark.workspace import materialize
 
 def absent_variables(observations: DataFrame, expected: Sequence[str]) -> list[str]:
     """The ``expected`` variables that have no row."""
-    present = set(levels_of(of_variables(observations, *expected)))
+    recorded = of_variables(observations, *expected).select("variable").distinct()
+    present = {name for (name,) in recorded.collect()}
     return [name for name in expected if name not in present]
 
 

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 from panelspark.functions.association import pearson, within_unit_range
 from panelspark.functions.columns import named, quoted
 from panelspark.functions.values import TOLERANCE
-from panelspark.operators.rollups import daily_rollup
-from panelspark.operators.selection import (
-    levels_of,
-    numeric_columns,
-    of_family,
-    of_variables,
-    placed_readings,
-)
+from panelspark.operators.grids import lower_triangle
+from panelspark.operators.reshape import on_rated_days
+from panelspark.operators.selection import numeric_columns, placed_readings
+from panelspark.operators.skew import Lookup
 from panelspark.study import CELL, MOOD
 from panelspark.workspace import materialize
 
 
 def _matrix_cells(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    """The cells ``(i, a, j, b)`` of the square matrix over ``names``."""
+    """The cells ``(i, a, j, b)`` of the square matrix over some column ``names``."""
     side = F.lit(list(names)).cast("array<string>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(side).alias("i", "a"))
     return rows.select("*", F.posexplode(side).alias("j", "b"))
@@ -86,68 +82,73 @@ def column_correlations(table: DataFrame, columns: Sequence[str] | None = None)
     )
 
 
-def _lower_triangle(
-    cells: DataFrame, keys: Sequence[str], variables: Sequence[str], tolerance: float
-) -> DataFrame:
-    """Correlate every two of ``variables`` over the ``keys`` at which both have a value.
-
-    ``cells`` has at most one row per key and variable, so a key's list is a sparse row of the
-    pivot table, no longer than ``variables``. Only values that are present are multiplied.
-    """
-    found = (
-        cells.groupBy(*keys)
-        .agg(*named(row="sort_array(collect_list((variable, value)))"))
-        .where("array_size(row) > 1")
-        .selectExpr("row", "posexplode(row) AS (earlier, first)")
-        .selectExpr("first.variable AS a", "first.value AS x", "inline(slice(row, 1, earlier))")
-        .groupBy("a", F.col("variable").alias("b"))
-        .agg(F.count("*").alias("n"), pearson("x", "value", tolerance).alias("r"))
-    )
-    return (
-        _matrix_cells(cells.sparkSession, variables)
-        .where("a > b")
-        .join(found, ["a", "b"], "left")
-        .select(*named(variable_a="a", variable_b="b", n="coalesce(n, 0)"), "r")
-    )
-
-
 class Correlations(NamedTuple):
-    """The lower triangle of a matrix, the cells that fed it and those that were refused."""
+    """A matrix's lower triangle, the cells it refused, and the variables left without any cell."""
 
     matrix: DataFrame
-    accepted: DataFrame
     refused: DataFrame
+    without_cells: DataFrame
 
 
-def variable_correlations(observations: DataFrame, variables: Sequence[str]) -> Correlations:
-    """Correlate ``variables`` over the readings a participant has of both at the same instant.
+def variable_correlations(observations: DataFrame, variables: DataFrame) -> Correlations:
+    """Correlate every two variables over the readings a participant has of both at one instant.
 
-    A cell with several rows is refused and counts as missing, even if the rows agree.
+    ``variables`` has one row per ``variable``. A cell with several rows is refused and counts as
+    missing, even if the rows agree. Only values that are present are multiplied.
     """
+    chosen = Lookup(variables.select("variable"), ["variable"])
     cells = materialize(
-        of_variables(placed_readings(observations), *variables)
+        chosen.join(placed_readings(observations), "left_semi")
         .groupBy(*CELL)
         .agg(*named(row_count="count(*)", value="max(value)"))
     )
     accepted = cells.where("row_count = 1")
-    matrix = _lower_triangle(accepted.where("value IS NOT NULL"), ["id", "time"], variables, 0)
-    return Correlations(matrix, accepted, cells.where("row_count > 1").drop("value"))
+    found = (
+        accepted.where("value IS NOT NULL")
+        .groupBy("id", "time")
+        .agg(*named(row="sort_array(collect_list((variable, value)))"))
+        .where("array_size(row) > 1")
+        .selectExpr("row", "posexplode(row) AS (earlier, first)")
+        .selectExpr("first", "inline(slice(row, 1, earlier))")
+        .groupBy(*named(variable_a="first.variable", variable_b="variable"))
+        .agg(F.count("*").alias("n"), pearson(F.col("first.value"), "value", 0).alias("r"))
+    )
+    matrix = (
+        lower_triangle(chosen.table, ["variable"])
+        .select(*named(variable_a="a.variable", variable_b="b.variable"))
+        .join(found, ["variable_a", "variable_b"], "left")
+        .fillna(0, "n")
+    )
+    without_cells = chosen.table.subtract(accepted.select("variable").distinct())
+    return Correlations(matrix, cells.where("row_count > 1").drop("value"), without_cells)
 
 
-def usage_correlations(observations: DataFrame, target: str = MOOD) -> DataFrame:
-    """Correlate the daily totals of all app variables with each other and the target's mean.
+def usage_correlations(daily: DataFrame, target: str = MOOD) -> DataFrame:
+    """Correlate the variables of a ``daily_rollup``: the target by its mean, the others by totals.
 
-    The days are those on which the target has a row, and every gap counts as 0.
+    The days are those on which the target has a row, and every gap counts as 0. Each series becomes
+    one standardised vector, no longer than the calendar, so a pair's correlation is a dot product.
     """
-    readings = of_family(observations, also=[target])
-    variables = sorted({target, *levels_of(readings)})
-    amount = F.when(F.col("variable") == target, F.col("mean")).otherwise(F.col("total"))
-    cells = (
-        daily_rollup(readings)
-        .groupBy("obs_date")
-        .agg(F.map_from_entries(F.collect_list(F.struct("variable", amount))).alias("amounts"))
-        .where(F.map_contains_key("amounts", target))
-        .withColumn("variable", F.explode(F.lit(variables)))
-        .withColumn("value", F.expr("coalesce(amounts[variable], 0)"))
+    amount = F.when(F.col("variable") == target, F.col("target_mean")).otherwise(F.col("total"))
+    standardised = "transform(days.amount, amount -> (amount - mean) / spread)"
+    series = (
+        on_rated_days(daily, target)
+        .withColumn("amount", amount)
+        .groupBy("variable")
+        .agg(
+            *named(
+                days="sort_array(collect_list((obs_date, amount)))",
+                mean="avg(amount)",
+                spread="stddev_pop(amount)",
+                n="count(*)",
+                varies=f"max(amount) - min(amount) >= {TOLERANCE}",
+            )
+        )
+        .select("variable", "n", *named(z=f"if(varies, {standardised}, NULL)"))
+    )
+    r = F.expr("aggregate(zip_with(a.z, b.z, (x, y) -> x * y), 0D, (sum, xy) -> sum + xy) / a.n")
+    return (
+        lower_triangle(materialize(series), ["variable"])
+        .select(*named(variable_a="a.variable", variable_b="b.variable", n="a.n"), r.alias("r"))
+        .withColumn("r", within_unit_range(F.col("r")))
     )
-    return _lower_triangle(cells, ["obs_date"], variables, TOLERANCE)

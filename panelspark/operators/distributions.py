@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.functions.values import TOLERANCE
 from panelspark.operators.quartiles import QUARTILES, group_quartiles
-from panelspark.operators.selection import complete_rows, observed_values
+from panelspark.operators.selection import complete_rows, observed_values, weighted_values
 from panelspark.operators.skew import Lookup, attach
 from panelspark.operators.variable_profiles import kind_name
 from panelspark.study import MOOD
@@ -23,7 +23,9 @@ _CELLS_PER_BANDWIDTH = 256
 _KERNEL_REACH = 10
 
 
-def _bin_counts(observations: DataFrame, layout: DataFrame, bins: int) -> DataFrame:
+def _bin_counts(
+    observations: DataFrame, layout: DataFrame, bins: int, weight: str | None = None
+) -> DataFrame:
     """Count each variable of ``layout`` in ``bins`` bins over its range, or else value by value.
 
     ``layout`` has ``min_value``, ``max_value`` and ``is_continuous``; its other columns are kept.
@@ -37,11 +39,11 @@ def _bin_counts(observations: DataFrame, layout: DataFrame, bins: int) -> DataFr
         coalesce(counts[double(bin)], 0) AS n))"""
     single_values = """transform(sort_array(map_entries(counts)), entry -> (
         entry.key AS lo, entry.key AS hi, entry.value AS n))"""
-    values = observed_values(observations).select("variable", "value")
+    values = weighted_values(observations, ["variable"], weight)
     return (
         attach(values, layout, ["variable"], "inner")
         .groupBy(*layout.columns, *named(slot=f"if(is_continuous, {bin_of_value}, value)"))
-        .count()
+        .agg(*named(count="sum(_weight)"))
         .groupBy(layout.columns)
         .agg(*named(counts="map_from_entries(collect_list((slot, count)))"))
         .withColumn("bars", F.expr(f"if(is_continuous, {equal_bins}, {single_values})"))
@@ -67,22 +69,27 @@ def histogram(observations: DataFrame, bins: int) -> DataFrame:
     return _bin_counts(observations, layout, bins).select("variable", "bin", "lo", "hi", "n")
 
 
-def distribution_profile(observations: DataFrame, summary: DataFrame) -> DataFrame:
+def distribution_profile(
+    observations: DataFrame, summary: DataFrame, weight: str | None = None
+) -> DataFrame:
     """A histogram with skewness per continuous variable, and value counts for the others.
 
-    ``summary`` is the ``variable_summary`` of the same readings.
+    ``summary`` is the ``variable_summary`` of the same readings. ``weight`` names the repeat counts
+    of readings that are already tallied.
     """
     skewness = named(skewness="if(is_continuous, skewness, NULL)")
     layout = summary.select("variable", "min_value", "max_value", "is_continuous", *skewness)
-    return _bin_counts(observations, layout, CONTINUOUS_BINS).select(
+    return _bin_counts(observations, layout, CONTINUOUS_BINS, weight).select(
         "variable", "bin", kind_name(), "lo", "hi", "n", "skewness"
     )
 
 
-def density_curves(observations: DataFrame, summary: DataFrame, points: int = 200) -> DataFrame:
+def density_curves(
+    observations: DataFrame, summary: DataFrame, weight: str | None = None, points: int = 200
+) -> DataFrame:
     """Gaussian density curves of mood and of each continuous variable, with Scott's bandwidth.
 
-    ``summary`` is the ``variable_summary`` of the same readings. ``scaled`` is the curve in the
+    The inputs are those of :func:`distribution_profile`. ``scaled`` is the curve in the
     units of the variable's histogram. Values are pooled into fine cells before the shuffle, and a
     cell adds only to the grid points near it, so the cost is one pass over the values.
     """
@@ -101,14 +108,15 @@ def density_curves(observations: DataFrame, summary: DataFrame, points: int = 20
         ),
         ["variable"],
     )
-    values = observed_values(observations).select("variable", "value")
+    values = weighted_values(observations, ["variable"], weight)
     cell = F.expr(f"floor((value - min_value) / bandwidth * {_CELLS_PER_BANDWIDTH})")
+    centre = "sum(_weight * (value - min_value)) / sum(_weight)"
     reach = f"{_KERNEL_REACH} * bandwidth"
     kernel = "exp(-pow((grid_index * step - centre) / bandwidth, 2) / 2)"
     masses = (
         curves.join(values, "inner")
         .groupBy("variable", "bandwidth", "step", cell)
-        .agg(*named(weight="count(*)", centre="avg(value - min_value)"))
+        .agg(*named(weight="sum(_weight)", centre=centre))
         .select(
             "*",
             *named(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.calendar import clock_fields, rhythm_fields
@@ -16,10 +16,15 @@ def participant_codes(observations: DataFrame) -> DataFrame:
 
     Rows added later change no code.
     """
+    return codes_of_counts(observations.select("id", *named(first_seq="seq", row_count="1L")))
+
+
+def codes_of_counts(counts: DataFrame) -> DataFrame:
+    """:func:`participant_codes` from partial counts, each with ``first_seq`` and ``row_count``."""
     participants = (
-        observations.where("id IS NOT NULL")
+        counts.where("id IS NOT NULL")
         .groupBy("id")
-        .agg(*named(first_seq="min(seq)", row_count="count(*)"))
+        .agg(*named(first_seq="min(first_seq)", row_count="sum(row_count)"))
     )
     return with_place(participants, ["first_seq"], "code")
 
@@ -35,12 +40,14 @@ def with_coded_ids(readings: DataFrame, codes: Lookup) -> DataFrame:
     return codes.join(readings, "inner").selectExpr(*columns)
 
 
-def with_calendar_columns(readings: DataFrame) -> DataFrame:
-    """The layout of the cleaned stages: ``time`` becomes ``datetime`` and its calendar fields."""
+def with_calendar_columns(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The layout of the cleaned stages: ``time`` becomes ``datetime`` and its calendar fields.
+
+    Of any further columns, only those in ``keep`` follow.
+    """
     fields = {**clock_fields("time"), "datetime": F.col("time"), **rhythm_fields("time")}
-    return readings.select(
-        "seq", "variable", "value", "id", *(field.alias(name) for name, field in fields.items())
-    )
+    calendar = (field.alias(name) for name, field in fields.items())
+    return readings.select("seq", "variable", "value", "id", *calendar, *keep)
 
 
 def indicator_name(level: str, column: str = "variable") -> str:
@@ -55,6 +62,21 @@ def with_indicators(table: DataFrame, levels: Sequence[str], column: str = "vari
     return table.select("*", *flags).drop(column)
 
 
+def variable_flags(variables: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
+    """Each distinct ``variable`` with its ``flag_place`` in code point order and its ``flag_name``.
+
+    Column names must differ in more than case. So a variable that equals another in lower case gets
+    ``#`` and its place appended, unless it is ``reserved``, and so does one that holds a ``#``.
+    """
+    variable, place = F.col("variable"), F.col("flag_place").cast("int")
+    lookalikes = F.count("*").over(Window.partitionBy(F.lower(variable)))
+    ambiguous = ((lookalikes > 1) | variable.contains("#")) & ~variable.isin(list(reserved))
+    plain = F.concat(F.lit(indicator_name("")), variable)
+    name = F.concat_ws("#", plain, F.when(ambiguous, place)).alias("flag_name")
+    placed = with_place(variables.select(variable), ["variable"], "flag_place")
+    return placed.select(variable, place, name)
+
+
 def rows_flagged(table: DataFrame, level: str, column: str = "variable") -> DataFrame:
     """The rows whose flag for ``level`` is true or 1."""
     return table.where(as_column(indicator_name(level, column)).cast("boolean"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
+from panelspark.operators.census import Census
 from panelspark.operators.neighbours import nearest_readings
 from panelspark.workspace import materialize
 
@@ -20,7 +21,7 @@ def _mean_of_first(values: str, k: int) -> str:
 
 
 def impute_from_neighbours(
-    readings: DataFrame, k: int = 10, ignore: Collection[str] = ()
+    readings: DataFrame, k: int = 10, ignore: Collection[str] = (), census: Census | None = None
 ) -> DataFrame:
     """Fill each missing value with the mean of the ``k`` nearest observed ones of its series.
 
@@ -28,9 +29,11 @@ def impute_from_neighbours(
 
     Adds ``was_missing`` and ``donors``, the number of values averaged. Filled rows never donate,
     and a series without any value stays empty. Only series with a gap are shuffled, and only the
-    filled rows are stored: observed rows flow on from the input as they are.
+    filled rows are stored: observed rows flow on from the input as they are. The readings'
+    ``census`` spares a pass.
     """
-    gaps = nearest_readings(readings, F.expr("value IS NULL"), k, ignore)
+    roles = census and census.series.select("*", *named(targets="row_count - n", donors="n"))
+    gaps = nearest_readings(readings, F.expr("value IS NULL"), k, ignore, roles)
     total = "aggregate(neighbours.value, 0D, (total, one) -> total + one)"
     filled = gaps.withColumns(
         {

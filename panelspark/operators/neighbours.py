@@ -43,13 +43,19 @@ _TILE = [*SERIES, "_tile"]
 
 
 def nearest_readings(
-    readings: DataFrame, is_target: Column, k: int, ignore: Collection[str] = ()
+    readings: DataFrame,
+    is_target: Column,
+    k: int,
+    ignore: Collection[str] = (),
+    roles: DataFrame | None = None,
 ) -> DataFrame:
     """The rows where ``is_target`` holds, each with the ``k`` nearest donors of its series.
 
     ``neighbours`` lists ``(distance, seq, value)`` nearest first, with squared distances, and is
     shorter in a series with fewer donors. A target with a value is one of its own donors. Clock
     fields named in ``ignore``, such as ``second``, do not count towards the distance.
+
+    A table of ``roles``, each series' numbers of ``targets`` and ``donors``, spares counting them.
     """
     limit = settings.group_rows(readings.sparkSession)
     position = {
@@ -62,14 +68,15 @@ def nearest_readings(
         f"_donor_shards > {_DONOR_SHARDS_FOR_FEW_TARGETS}"
         f" OR (_target_shards > 1 AND _donor_shards > {_DONOR_SHARDS_FOR_MANY_TARGETS})"
     )
+    if roles is None:
+        counts = named(targets="count_if(_is_target)", donors="count(value)")
+        roles = points.groupBy(*SERIES).agg(*counts)
+    shards = named(
+        _target_shards=f"ceil(targets / {limit})",
+        _donor_shards=f"greatest(1, ceil(donors / {limit}))",
+    )
     loads = Lookup(
-        points.groupBy(*SERIES)
-        .agg(
-            *named(
-                _target_shards=f"ceil(count_if(_is_target) / {limit})",
-                _donor_shards=f"greatest(1, ceil(count(value) / {limit}))",
-            )
-        )
+        roles.select(*SERIES, *shards)
         .where("_target_shards > 0")
         .withColumn("_crowded", F.expr(crowded)),
         SERIES,

@@ -1,17 +1,24 @@
 """Replacing outliers by medians. No row is removed, and fences come from unrepaired values."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import ColumnOrName, as_column, named, quoted
 from panelspark.functions.values import TOLERANCE, is_outside
+from panelspark.operators.census import Census, take_census
 from panelspark.operators.quartiles import with_group_quartiles
-from panelspark.operators.rolling_quartiles import with_rolling_quartiles
-from panelspark.operators.skew import Lookup
+from panelspark.operators.rolling_quartiles import (
+    with_quartiles_of_short_series,
+    with_rolling_quartiles,
+)
+from panelspark.operators.skew import Lookup, attach, split_by_size
 from panelspark.session import side_by_side
 from panelspark.study import SERIES
+from panelspark.workspace import materialize
+
+# How many interquartile ranges away the fences of each rule lie.
+SERIES_FACTOR = 2.5
+RECENT_FACTOR = 1.5
 
 
 def is_discrete(
@@ -39,53 +46,88 @@ def replace_beyond_fences(fenced: DataFrame) -> DataFrame:
     return flagged.withColumn("value", F.expr("if(repaired, median, original)"))
 
 
+def _series_fences(factor: float) -> dict[str, str]:
+    margin = f"if(q3 - q1 < {TOLERANCE}, 1D, {factor}D * (q3 - q1))"
+    return {"fence_low": f"q1 - {margin}", "fence_high": f"q3 + {margin}"}
+
+
+def _recent_fences(factor: float) -> dict[str, str]:
+    margin = f"{factor}D * (q3 - q1)"
+    return {"fence_low": f"median - {margin}", "fence_high": f"median + {margin}"}
+
+
 def repair_against_series(
-    readings: DataFrame, factor: float = 2.5, longest: int | None = None
+    readings: DataFrame, factor: float = SERIES_FACTOR, longest: int | None = None
 ) -> DataFrame:
     """Repair slips in discrete values, such as ratings, against their whole series.
 
     The fences lie ``factor`` interquartile ranges outside the quartiles, or 1 if that range is 0.
     """
-    margin = f"if(q3 - q1 < {TOLERANCE}, 1D, {factor}D * (q3 - q1))"
-    fences = named(fence_low=f"q1 - {margin}", fence_high=f"q3 + {margin}")
     boxed = with_group_quartiles(readings, SERIES, longest)
-    return replace_beyond_fences(boxed.select("*", *fences))
+    return replace_beyond_fences(boxed.select("*", *named(**_series_fences(factor))))
 
 
 def repair_against_recent(
-    readings: DataFrame, factor: float = 1.5, longest: int | None = None
+    readings: DataFrame, factor: float = RECENT_FACTOR, longest: int | None = None
 ) -> DataFrame:
     """Repair spikes in continuous values against the trailing tenth of their series.
 
     The fences lie ``factor`` interquartile ranges either side of the frame's median.
     """
-    margin = f"{factor}D * (q3 - q1)"
-    fences = named(fence_low=f"median - {margin}", fence_high=f"median + {margin}")
     framed = with_rolling_quartiles(readings, longest=longest)
-    return replace_beyond_fences(framed.select("*", *fences))
+    return replace_beyond_fences(framed.select("*", *named(**_recent_fences(factor))))
 
 
-def repair_outliers(readings: DataFrame) -> DataFrame:
-    """Repair each variable by the rule that suits it. Adds ``is_discrete`` and ``repaired``."""
-    kinds = Lookup(
-        discrete_variables(readings),
-        ["variable"],
-        discrete="count_if(is_discrete)",
-        longest="max(row_count)",
+def _kinds(readings: DataFrame, census: Census, added: DataFrame) -> Lookup:
+    """Whether each variable ``is_discrete``, from a census taken before some values were ``added``.
+
+    Each added value may or may not be a new one. A variable is recounted only if that decides.
+    """
+
+    def lookup(kinds: DataFrame) -> Lookup:
+        counts = {"discrete": "count_if(is_discrete)", "continuous": "count_if(NOT is_discrete)"}
+        return Lookup(kinds.select("variable", "is_discrete"), ["variable"], **counts)
+
+    more = added.groupBy("variable").agg(F.count_distinct("value").alias("more"))
+    if_none_new = is_discrete("distinct_values", "row_count")
+    if_all_new = is_discrete(F.col("distinct_values") + F.zeroifnull("more"), "row_count")
+    bounded = census.variables.join(more, "variable", "left")
+    kinds = lookup(bounded.withColumn("is_discrete", F.when(if_none_new == if_all_new, if_all_new)))
+    if kinds.measured.discrete + kinds.measured.continuous == kinds.measured.rows:
+        return kinds
+    undecided = kinds.table.where("is_discrete IS NULL")
+    recounted = discrete_variables(attach(readings, undecided, ["variable"], "left_semi"))
+    return lookup(kinds.table.dropna().unionByName(recounted.drop("row_count")))
+
+
+def repair_outliers(
+    readings: DataFrame, census: Census | None = None, added: DataFrame | None = None
+) -> DataFrame:
+    """Repair each variable by the rule that suits it.
+
+    Adds ``is_discrete``, ``original`` and ``repaired``. An earlier ``census`` of the readings
+    spares a pass; ``added`` are then the rows that got their value since. Short series of both
+    kinds share one pass and one shuffle.
+    """
+    census = census or take_census(readings)
+    kinds = _kinds(readings, census, readings.limit(0) if added is None else added)
+    columns = [*map(quoted, readings.columns), "is_discrete", "original", "repaired"]
+    tagged = kinds.join(readings, "inner")
+    if not kinds.measured.continuous:
+        return repair_against_series(tagged, longest=census.longest).select(columns)
+
+    short, long = split_by_size(tagged, SERIES, census.longest, census.series)
+    by_series, by_recent = _series_fences(SERIES_FACTOR), _recent_fences(RECENT_FACTOR)
+    fences = {side: f"if(is_discrete, {by_series[side]}, {by_recent[side]})" for side in by_series}
+    framed = with_quartiles_of_short_series(short, whole_if="is_discrete")
+    result = replace_beyond_fences(framed.select("*", *named(**fences))).select(columns)
+    if long is None:
+        return result
+
+    long = materialize(long)
+    discrete, continuous = side_by_side(
+        readings.sparkSession,
+        lambda: repair_against_series(long.where("is_discrete")),
+        lambda: repair_against_recent(long.where("NOT is_discrete")),
     )
-    mixed = 0 < kinds.measured.discrete < kinds.measured.rows
-    columns = list(map(quoted, readings.columns))
-
-    def repair(discrete: bool) -> DataFrame:
-        chosen = readings
-        if mixed:
-            chosen = kinds.join(readings, "inner").where(f"is_discrete = {discrete}")
-        rule = repair_against_series if discrete else repair_against_recent
-        repaired = rule(chosen.select(columns), longest=kinds.measured.longest)
-        return repaired.select(*columns, *named(is_discrete=str(discrete)), "repaired")
-
-    if not mixed:
-        return repair(kinds.measured.discrete > 0)
-    spark = readings.sparkSession
-    discrete, continuous = side_by_side(spark, partial(repair, True), partial(repair, False))
-    return continuous.union(discrete)
+    return result.union(discrete.select(columns)).union(continuous.select(columns))

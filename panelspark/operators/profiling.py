@@ -11,6 +11,7 @@ from panelspark.functions.text import fixed_decimals, timestamp_text
 from panelspark.functions.values import finite, sample_std
 from panelspark.operators.quartiles import QUARTILES, group_quartiles
 from panelspark.operators.selection import numeric_columns
+from panelspark.workspace import materialize
 
 
 def column_completeness(table: DataFrame) -> DataFrame:
@@ -47,12 +48,13 @@ def describe_numeric(table: DataFrame) -> DataFrame:
     # A null cell per column changes no statistic, and keeps the columns of an empty table listed.
     names = F.explode(F.lit(columns))
     blanks = table.sparkSession.range(1, numPartitions=1).select(names, F.lit(None))
-    moments = (
+    moments = materialize(
         cells.union(blanks)
         .groupBy("column_name")
         .agg(*aggregates, sample_std("value").alias("std_dev"))
     )
-    quartiles = group_quartiles(cells, ["column_name"]).drop("n")
+    sizes = moments.selectExpr("column_name", "n AS row_count")
+    quartiles = group_quartiles(cells, ["column_name"], sizes=sizes).drop("n")
     return moments.join(quartiles, "column_name", "left").selectExpr(
         "column_name", "n", "mean", "std_dev", "low AS min_value", *QUARTILES, "high AS max_value"
     )

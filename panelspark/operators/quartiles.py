@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_running_total
+from panelspark.operators.selection import weighted_values
 from panelspark.operators.skew import attach, split_by_size
 from panelspark.workspace import materialize_and_measure
 
@@ -23,14 +24,19 @@ _BUCKET = "if(_value = 0, 0, int(signum(_value) * floor(128 * (log2(abs(_value))
 
 
 def group_quartiles(
-    rows: DataFrame, keys: Sequence[str], weight: str | None = None, longest: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    weight: str | None = None,
+    longest: int | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``n``, ``q1``, ``median`` and ``q3`` of the ``value`` of every group that has one.
 
-    ``weight`` names a column of repeat counts, for input that is already tallied.
+    ``weight`` names a column of repeat counts, for input that is already tallied. ``longest`` and
+    ``sizes`` are those of :func:`split_by_size`.
     """
-    short, long = split_by_size(_points(rows, keys, weight), keys, longest)
-    ranked = _with_totals(short, keys, "_value")
+    short, long = split_by_size(_points(rows, keys, weight), keys, longest, sizes)
+    ranked = _with_totals(short.drop("seq"), keys, "_value")
     if long is not None:
         ranked = ranked.unionByName(_values_near_quartiles(long, keys))
     return _interpolate(ranked, keys)
@@ -55,8 +61,7 @@ def with_group_quartiles(
 
 
 def _points(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    counted = named(_value="value", _weight=quoted(weight) if weight else "1L")
-    return rows.where("value IS NOT NULL").select(*keys, *counted)
+    return weighted_values(rows, keys, weight).withColumnRenamed("value", "_value")
 
 
 def _interpolate(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:

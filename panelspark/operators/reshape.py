@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
+from panelspark.operators.grids import with_each_of
 from panelspark.operators.selection import complete_rows, of_variables, placed_readings
 from panelspark.operators.skew import Lookup
 from panelspark.study import APP_CATEGORIES, APP_FAMILY, CELL, MOOD
@@ -69,3 +70,17 @@ def daily_usage_matrix(
         .where("_rated")
         .drop("_rated")
     )
+
+
+def on_rated_days(daily: DataFrame, target: str = MOOD) -> DataFrame:
+    """Every variable of a ``daily_rollup`` on every ``obs_date`` on which the target has a row.
+
+    Each row has the variable's ``total`` and the day's ``target_mean``, and every gap is 0. A
+    variable counts even if it only has rows without a date.
+    """
+    daily = materialize(daily)
+    days = of_variables(daily, target).where("obs_date IS NOT NULL")
+    days = days.select("obs_date", *named(target_mean="coalesce(mean, 0)"))
+    grid = with_each_of(daily.select("variable").distinct(), days, ["obs_date"])
+    totals = daily.select("obs_date", "variable", "total")
+    return grid.join(totals, ["obs_date", "variable"], "left").fillna(0, "total")

@@ -56,20 +56,40 @@ def with_rolling_quartiles(
     The frame is the last ``frame_rows`` rows through the row itself, fewer at the start. Rows
     without a ``value`` count towards the lengths of series and frame, but not towards ``n``.
     """
-    schema = with_fields(rows, f"frame_rows bigint, {RANGE_QUARTILES_SCHEMA}")
     short, long = split_by_size(rows, keys, longest)
-    result = map_sorted_groups(short, keys, order, partial(_within_task, frame=frame), schema)
+    result = with_quartiles_of_short_series(short, keys, order, frame)
     if long is None:
         return result
-    return result.unionByName(_across_tasks(long, keys, order, frame, schema))
+    return result.unionByName(_across_tasks(long, keys, order, frame, result.schema))
+
+
+def with_quartiles_of_short_series(
+    rows: DataFrame,
+    keys: Sequence[str] = SERIES,
+    order: Sequence[str] = TIME_ORDER,
+    frame: FrameRule = A_TENTH,
+    whole_if: str | None = None,
+) -> DataFrame:
+    """:func:`with_rolling_quartiles` for series that are known to fit into a task.
+
+    Where the Boolean column ``whole_if`` is true, the quartiles are those of the whole series.
+    """
+    schema = with_fields(rows, f"frame_rows bigint, {RANGE_QUARTILES_SCHEMA}")
+    select = partial(_within_task, frame=frame, whole_if=whole_if)
+    return map_sorted_groups(rows, keys, order, select, schema)
 
 
-def _within_task(table: pa.Table, bounds: np.ndarray, frame: FrameRule) -> pa.Table:
+def _within_task(
+    table: pa.Table, bounds: np.ndarray, frame: FrameRule, whole_if: str | None
+) -> pa.Table:
     """All frames of some whole series."""
     sizes = np.diff(bounds)
     frame_rows = np.repeat(frame.lengths(sizes), sizes)
-    stops = np.arange(1, len(table) + 1)
-    starts = np.maximum(np.repeat(bounds[:-1], sizes), stops - frame_rows)
+    firsts, stops = np.repeat(bounds[:-1], sizes), np.arange(1, len(table) + 1)
+    starts = np.maximum(firsts, stops - frame_rows)
+    if whole_if is not None:
+        whole_series = firsts, np.repeat(bounds[1:], sizes)
+        starts, stops = np.where(table[whole_if].to_numpy(), whole_series, (starts, stops))
     found = range_quartiles(table["value"].to_numpy(), starts, stops)
     given = dict(zip(table.column_names, table.columns))
     return pa.table({**given, "frame_rows": frame_rows, **found})

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark import settings
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_position_across_tasks
 from panelspark.operators.quartiles import QUARTILES
@@ -27,19 +26,21 @@ _BLOCKS_PER_FRAME = 256
 
 
 def with_estimated_rolling_quartiles(
-    rows: DataFrame, keys: Sequence[str] = SERIES, order: Sequence[str] = TIME_ORDER
+    rows: DataFrame,
+    keys: Sequence[str] = SERIES,
+    order: Sequence[str] = TIME_ORDER,
+    exact_rows: int = 100_000,
 ) -> DataFrame:
     """Like :func:`with_rolling_quartiles`, without ``n``; ranks may be off by 2% of the frame.
 
     A long series is cut into small blocks, each summarised by a sketch, and all rows of a block
     share one estimate. That takes a single sort, and the number of blocks grows only with the
-    logarithm of the length. Short series get exact answers, and so do series with such long gaps
-    that blocks cannot keep the bound.
+    logarithm of the length. Series of up to ``exact_rows`` get exact answers, and so do those with
+    such long gaps that blocks cannot keep the bound. No Spark setting changes the result.
     """
     columns = [*map(quoted, rows.columns), "frame_rows", *QUARTILES]
-    limit = settings.group_rows(rows.sparkSession)
-    short, long = split_by_size(rows, keys)
-    result = with_rolling_quartiles(short, keys, order, longest=limit).select(columns)
+    short, long = split_by_size(rows, keys, limit=exact_rows)
+    result = with_rolling_quartiles(short, keys, order, longest=exact_rows).select(columns)
     if long is None:
         return result
 

@@ -41,6 +41,43 @@ def daily_rollup(observations: DataFrame, keys: Sequence[str] = ("variable",)) -
     )
 
 
+def hourly_totals(observations: DataFrame) -> DataFrame:
+    """Counts, total and extremes per ``variable``, ``obs_date`` and ``hour``, null keys included.
+
+    This small table answers any coarser question through :func:`pooled`, without another scan.
+    """
+    return observations.groupBy("variable", *named(obs_date="date(time)", hour="hour(time)")).agg(
+        *named(
+            first_seq="min(seq)",
+            row_count="count(*)",
+            n="count(value)",
+            total=_TOTAL,
+            min_value="min(value)",
+            max_value="max(value)",
+        )
+    )
+
+
+def pooled(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`hourly_totals` added up per ``keys``, with the ``mean`` of the values."""
+    return totals.groupBy(*keys).agg(
+        *named(
+            first_seq="min(first_seq)",
+            row_count="sum(row_count)",
+            n="sum(n)",
+            total="sum(total)",
+            min_value="min(min_value)",
+            max_value="max(max_value)",
+            mean="try_divide(sum(total), sum(n))",
+        )
+    )
+
+
+def daily_usage(totals: DataFrame) -> DataFrame:
+    """Mood and every app variable per date, from :func:`hourly_totals`."""
+    return pooled(of_family(totals, also=[MOOD]), ["variable", "obs_date"])
+
+
 def hourly_means(observations: DataFrame) -> DataFrame:
     """Each variable's mean per hour of the day, for the hours in which it has a row."""
     hours = _timed(observations).groupBy("variable", *named(hour="hour(time)"))
@@ -130,31 +167,28 @@ def top_reporter_series(observations: DataFrame, variable: str = MOOD, k: int =
     )
 
 
-def summary_series(observations: DataFrame) -> DataFrame:
+def summary_series(totals: DataFrame) -> DataFrame:
     """The numbers behind the overview charts, one row per ``chart`` and ``label``.
 
-    Each reading is labelled once for every chart it feeds, so one scan and one small shuffle serve
-    them all. ``amount`` is a total for app use and a mean otherwise.
+    Each of the :func:`hourly_totals` is labelled once for every chart it feeds. ``amount`` is a
+    total for app use and a mean otherwise.
     """
-    variable, date = F.col("variable"), F.to_date("time")
+    variable, date = F.col("variable"), F.col("obs_date")
     labels = {
-        "weekday_mood": F.when(variable == MOOD, day_name(day_of_week("time"))),
+        "weekday_mood": F.when(variable == MOOD, day_name(day_of_week(date))),
         "week_mood": F.when(variable == MOOD, F.weekofyear(date)),
-        "hour_mood": F.when(variable == MOOD, F.hour("time")),
+        "hour_mood": F.when(variable == MOOD, F.col("hour")),
         **{f"daily_{name}": F.when(variable == name, date) for name in (MOOD, ACTIVITY, SCREEN)},
         "app_total": F.when(variable.contains(APP_FAMILY), variable),
     }
     points = (
-        of_family(observations, also=[MOOD, ACTIVITY, SCREEN])
-        .select("value", *(label.cast("string").alias(chart) for chart, label in labels.items()))
-        .unpivot("value", None, "chart", "label")
+        totals.select("n", "total", *(text.cast("string").alias(to) for to, text in labels.items()))
+        .unpivot(["n", "total"], None, "chart", "label")
         .where("label IS NOT NULL")
     )
-    every_weekday = observations.sparkSession.range(1, 8, numPartitions=1).select(
-        *named(value="NULL", chart="'weekday_mood'"), day_name(F.col("id").cast("int"))
-    )
-    return (
-        points.union(every_weekday)
-        .groupBy("chart", "label")
-        .agg(*named(n="count(value)", amount=f"if(chart = 'app_total', {_TOTAL}, avg(value))"))
+    every_weekday = totals.sparkSession.range(1, 8, numPartitions=1).select(
+        *named(n="0", total="0", chart="'weekday_mood'"), day_name(F.col("id").cast("int"))
     )
+    amount = "if(chart = 'app_total', sum(total), try_divide(sum(total), sum(n)))"
+    charts = points.union(every_weekday).groupBy("chart", "label")
+    return charts.agg(*named(n="sum(n)", amount=amount))

@@ -53,13 +53,12 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [field.name for field in table.schema if isinstance(field.dataType, kinds)]
 
 
-def levels_of(table: DataFrame, column: str = "variable") -> list[str]:
-    """The sorted distinct entries of a column that is to span a wide table or a matrix.
+def weighted_values(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The ``keys``, ``value`` and ``_weight`` of the rows with a value.
 
-    As with Spark's own pivot, more than ``spark.sql.pivotMaxValues`` of them is an error.
+    ``weight`` names a column of repeat counts, for input that is already tallied. Readings keep
+    their ``seq``, by which a salted join can spread a long run of equal values.
     """
-    most = int(table.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    levels = complete_rows(table.select(column)).distinct().limit(most + 1).collect()
-    if len(levels) > most:
-        raise ValueError(f"{column} has over {most} entries; raise spark.sql.pivotMaxValues")
-    return sorted(level for (level,) in levels)
+    identity = ["seq"] if "seq" in rows.columns else []
+    counted = F.expr(quoted(weight) if weight else "1L").alias("_weight")
+    return rows.where("value IS NOT NULL").select(*keys, "value", counted, *identity)

@@ -35,10 +35,10 @@ def _bytes_per_row(schema: T.StructType, prefix: str = "") -> str:
 class Lookup:
     """A derived table that is computed once, measured, and then joined to much larger ones.
 
-    It is broadcast only if its measured size allows. Otherwise the join is shuffled, with every
-    key salted that overfills a task. Finding those takes a pass over the larger table, unless
-    ``load`` is given: SQL over a table with unique keys for the most rows that can join each. Equal
-    rows get the same salt, so the larger table should be tallied or keep a column that tells them apart.
+    It is broadcast only if its measured size allows. Otherwise the join is shuffled, with every key
+    salted that overfills a task. Finding those takes a pass over the larger table, unless ``load``
+    is given: SQL over a table with unique keys for the most rows that can join each. Equal rows get
+    the same salt, so the larger table should be tallied or keep a column that tells them apart.
 
     ``measures`` are further SQL aggregates to take while the table is stored. Their results and
     the row count, ``rows``, are in :attr:`measured`.
@@ -70,7 +70,8 @@ class Lookup:
             .drop("_salt_slot", "_salts")
             for side, salt in ((rows, row_salt), (self.table, every_salt))
         )
-        return spread.join(copied, [*self.keys, "_salt"], how).drop("_salt")
+        # The hint keeps Spark from broadcasting after all, on an estimate that is too low.
+        return spread.join(copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _typed_keys(self) -> list[Column]:
         """The keys in this table's types, so that both sides of a join hash them alike."""
@@ -99,17 +100,27 @@ def longest_group(rows: DataFrame, keys: Sequence[str]) -> int:
 
 
 def split_by_size(
-    rows: DataFrame, keys: Sequence[str], longest: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    longest: int | None = None,
+    sizes: DataFrame | None = None,
+    limit: int | None = None,
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit into one task, and those of longer groups if there are any.
+    """The rows of groups within ``limit``, and those of longer groups if there are any.
 
-    ``longest`` is a bound on the rows of any group, if the caller has measured one. A bound within
-    the limit spares the pass that counts the groups.
+    The limit is by default what fits into a task. Either of two things that the caller may have
+    measured spares the pass that counts the groups: a bound ``longest`` that is within the limit,
+    or the ``sizes`` of the groups as a table with their ``row_count``.
     """
-    limit = settings.group_rows(rows.sparkSession)
+    limit = limit or settings.group_rows(rows.sparkSession)
     if longest is not None and longest <= limit:
         return rows, None
-    long_groups = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys, "count")
+    if sizes is None:
+        sizes = rows.groupBy(*keys).agg(*named(row_count="count(*)"))
+    elif sizes.where(f"row_count <= {limit}").isEmpty():
+        return rows.limit(0), rows
+    too_long = sizes.select(*keys, "row_count").where(f"row_count > {limit}")
+    long_groups = Lookup(too_long, keys, "row_count")
     if long_groups.measured.rows == 0:
         return rows, None
     columns = list(map(quoted, rows.columns))

@@ -66,20 +66,55 @@ def variable_summary(observations: DataFrame) -> DataFrame:
     )
 
 
-def variable_inventory(observations: DataFrame) -> DataFrame:
-    """The variables with their value ranges, numbered by first appearance and by size."""
+def variable_inventory(summary: DataFrame) -> DataFrame:
+    """A :func:`variable_summary`'s value ranges, numbered by first appearance and by size."""
     ranges = ["min_value", "max_value", "mean"]
-    summary = variable_summary(observations).select("variable", "first_seq", "row_count", *ranges)
-    by_appearance = with_place(summary, ["first_seq"])
+    listed = summary.select("variable", "first_seq", "row_count", *ranges)
+    by_appearance = with_place(listed.where("variable IS NOT NULL"), ["first_seq"])
     return with_place(by_appearance, [F.desc("row_count"), "variable"], "size_rank").selectExpr(
         "variable", "first_seq", "int(place)", "row_count", "int(size_rank)", *ranges
     )
 
 
 def value_tallies(observations: DataFrame) -> DataFrame:
-    """The row count ``n`` of each variable and value, missing included, stored for reuse."""
-    named_rows = observations.where("variable IS NOT NULL")
-    return materialize(named_rows.groupBy("variable", "value").agg(F.count("*").alias("n")))
+    """The stored row count ``n`` and ``first_seq`` of each variable and value, missing included."""
+    values = observations.where("variable IS NOT NULL").groupBy("variable", "value")
+    return materialize(values.agg(*named(n="count(*)", first_seq="min(seq)")))
+
+
+def _tally_counts(tallies: DataFrame) -> DataFrame:
+    valued = "FILTER (WHERE value IS NOT NULL)"
+    return tallies.groupBy("variable").agg(
+        *named(
+            first_seq="min(first_seq)",
+            row_count="sum(n)",
+            n=f"coalesce(sum(n) {valued}, 0)",
+            distinct_values="count(value)",
+            min_value="min(value)",
+            max_value="max(value)",
+            mean=f"sum(n * value) / sum(n) {valued}",
+            mode=_MODE,
+        )
+    )
+
+
+def summary_of_tallies(tallies: DataFrame) -> DataFrame:
+    """A :func:`variable_summary` from the value tallies, with ``distinct_values`` and ``mode``."""
+    counts = materialize(_tally_counts(tallies))
+    moments = (
+        attach(tallies, counts.select("variable", "mean"), ["variable"], "inner")
+        .groupBy("variable")
+        .agg(*named(**{f"m{power}": f"sum(n * pow(value - mean, {power}))" for power in (2, 3)}))
+    )
+    skewness = "try_divide(n * sqrt(n - 1) * m3, (n - 2) * pow(m2, 1.5D))"
+    return counts.join(moments, "variable").select(
+        *counts.columns,
+        *named(
+            is_continuous=f"distinct_values > {MOST_CATEGORIES}",
+            std_dev="if(n < 2, NULL, if(distinct_values = 1, 0, sqrt(m2 / (n - 1))))",
+            skewness=f"if(n < 3, NULL, if(distinct_values = 1, 0, {skewness}))",
+        ),
+    )
 
 
 def value_frequencies(observations: DataFrame) -> DataFrame:
@@ -92,24 +127,16 @@ def value_frequencies(observations: DataFrame) -> DataFrame:
     )
 
 
-def _order_statistics(observations: DataFrame) -> DataFrame:
-    """What takes a variable's distinct values: their number, the mode and exact quartiles."""
-    tallies = value_tallies(observations)
-    counts = tallies.groupBy("variable").agg(
-        *named(
-            row_count="sum(n)",
-            distinct_values="count(value)",
-            min_value="min(value)",
-            max_value="max(value)",
-            mode=_MODE,
-        )
-    )
-    return counts.join(group_quartiles(tallies, ["variable"], weight="n"), "variable", "left")
+def _with_quartiles(variables: DataFrame, tallies: DataFrame) -> DataFrame:
+    sizes = variables.selectExpr("variable", "distinct_values AS row_count")
+    quartiles = group_quartiles(tallies, ["variable"], weight="n", sizes=sizes)
+    return variables.join(quartiles.drop("n"), "variable", "left")
 
 
 def robust_statistics(observations: DataFrame) -> DataFrame:
     """Median, interquartile range and extremes, and whether the variable counts as discrete."""
-    return _order_statistics(observations).select(
+    tallies = value_tallies(observations)
+    return _with_quartiles(materialize(_tally_counts(tallies)), tallies).select(
         "variable",
         "row_count",
         "distinct_values",
@@ -121,8 +148,8 @@ def robust_statistics(observations: DataFrame) -> DataFrame:
     )
 
 
-def variable_report(observations: DataFrame, summary: DataFrame) -> DataFrame:
-    """The report line of each variable of a :func:`variable_summary`, in order of appearance.
+def variable_report(tallies: DataFrame, summary: DataFrame) -> DataFrame:
+    """The report line of each variable of a :func:`summary_of_tallies`, in order of appearance.
 
     A continuous variable gets its range, mean, median and spread, and a categorical one its mode.
     """
@@ -130,8 +157,7 @@ def variable_report(observations: DataFrame, summary: DataFrame) -> DataFrame:
     def if_continuous(name: str) -> Column:
         return F.when(F.col("is_continuous"), F.col(name))
 
-    ranked = _order_statistics(observations).select("variable", "distinct_values", "mode", "median")
-    return with_place(summary.join(ranked, "variable"), ["first_seq"]).select(
+    return with_place(_with_quartiles(summary, tallies), ["first_seq"]).select(
         "variable",
         F.col("place").cast("int"),
         kind_name(),

@@ -4,23 +4,30 @@ Filling and repairing see only the five narrow columns of a reading. Codes, cale
 flags all follow from those, so they are added after the shuffles.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from panelspark.functions.columns import named
+from panelspark.operators.census import Census, take_census
 from panelspark.operators.correlation import column_correlations
 from panelspark.operators.encoding import (
     code_lookup,
+    codes_of_counts,
     with_calendar_columns,
     with_coded_ids,
     with_indicators,
 )
 from panelspark.operators.imputation import impute_from_neighbours
 from panelspark.operators.outliers import repair_outliers
-from panelspark.operators.profiling import column_completeness, missing_by_participant
+from panelspark.operators.profiling import column_completeness
 from panelspark.operators.selection import incomplete_rows, of_variables, placed_readings
+from panelspark.operators.skew import Lookup
 from panelspark.plans.publishing import publish_reports
 from panelspark.session import side_by_side
-from panelspark.sources.stages import CALENDAR_STAGE, INDICATOR_STAGE, quarantine
-from panelspark.study import CELL, STUDY_VARIABLES
+from panelspark.sources.stages import CALENDAR_STAGE, INDICATOR_STAGE, Stage, quarantine
+from panelspark.study import CELL, SERIES, STUDY_VARIABLES
 from panelspark.workspace import materialize
 
 
@@ -29,9 +36,14 @@ def fill_gaps(readings: DataFrame) -> DataFrame:
     return impute_from_neighbours(readings).select(readings.columns)
 
 
-def repair(filled: DataFrame) -> DataFrame:
-    """The readings with their outliers repaired, and no further column."""
-    return repair_outliers(filled).select(filled.columns)
+def fill_and_repair(readings: DataFrame, census: Census | None = None) -> DataFrame:
+    """The cleaned readings, with the columns that filling and repairing add.
+
+    They are read three times: for their census, for the gaps' neighbours, and for the repair.
+    """
+    census = census or take_census(readings)
+    filled = impute_from_neighbours(readings, census=census).drop("donors")
+    return repair_outliers(filled, census, added=filled.where("was_missing"))
 
 
 def clean_variables(observations: DataFrame, *variables: str) -> DataFrame:
@@ -44,22 +56,55 @@ def clean_variables(observations: DataFrame, *variables: str) -> DataFrame:
     codes, cleaned = side_by_side(
         observations.sparkSession,
         lambda: code_lookup(observations),
-        lambda: repair(fill_gaps(materialize(readings))),
+        lambda: fill_and_repair(materialize(readings)).select(readings.columns),
     )
     return with_coded_ids(cleaned, codes)
 
 
+class Cleaned(NamedTuple):
+    """The coded and cleaned ``readings``, and what was learnt of the raw ones on the way."""
+
+    readings: DataFrame
+    codes: Lookup
+    variables: DataFrame
+    missing_by_participant: DataFrame
+
+
+def clean_all(observations: DataFrame, folder: str) -> Cleaned:
+    """Clean all readings. Rows without id, time or variable go to ``quarantine/readings``."""
+    spark, readings = observations.sparkSession, placed_readings(observations)
+    census, unplaced = side_by_side(
+        spark,
+        lambda: take_census(readings),
+        lambda: materialize(incomplete_rows(observations, CELL)),
+    )
+    # A row without a time or a variable still counts towards its participant's code and gaps.
+    as_counts = named(row_count="1L", n="bigint(value IS NOT NULL)", first_seq="seq")
+    counts = census.series.unionByName(unplaced.select(*SERIES, *as_counts))
+    codes, cleaned, _ = side_by_side(
+        spark,
+        lambda: Lookup(codes_of_counts(counts), ["id"], load="row_count"),
+        lambda: fill_and_repair(readings, census),
+        lambda: quarantine(unplaced, folder, "readings"),
+    )
+    missing = counts.groupBy("id").agg(*named(missing="sum(row_count - n)"))
+    missing = missing.where("id IS NOT NULL AND missing > 0")
+    return Cleaned(with_coded_ids(cleaned, codes), codes, census.variables, missing)
+
+
 def indicator_table(cleaned: DataFrame) -> DataFrame:
     """Coded readings with their calendar columns, and a flag per study variable."""
     return with_indicators(with_calendar_columns(cleaned), STUDY_VARIABLES)
 
 
-def write_indicator_stage(cleaned: DataFrame, folder: str) -> DataFrame:
-    """Write the :func:`indicator_table` ordered by id, variable and seq, and return it."""
-    # Sorting samples its input first, which would otherwise run the repair twice.
-    stored = materialize(cleaned)
-    INDICATOR_STAGE.write(indicator_table(stored.orderBy("id", "variable", "seq")), folder)
-    return indicator_table(stored)
+def in_stage_order(stored: DataFrame) -> DataFrame:
+    """Readings by id, variable and seq. Sorting reads its input twice, so they should be stored."""
+    return stored.orderBy("id", "variable", "seq")
+
+
+def write_indicator_stage(cleaned: DataFrame, folder: str, stage: Stage = INDICATOR_STAGE) -> None:
+    """Write the :func:`indicator_table` of coded readings as a stage."""
+    stage.write(indicator_table(in_stage_order(materialize(cleaned))), folder)
 
 
 def calendar_correlations(coded: DataFrame) -> DataFrame:
@@ -74,23 +119,25 @@ def run_cleaning(observations: DataFrame, folder: str) -> DataFrame:
     ones. Rows without id, time or variable go to ``quarantine/readings``.
     """
     spark = observations.sparkSession
-    readings = placed_readings(observations)
-    codes, filled = side_by_side(
-        spark, lambda: code_lookup(observations), lambda: fill_gaps(readings)
-    )
-    calendar = with_calendar_columns(with_coded_ids(readings, codes))
-    indicators, *_ = side_by_side(
+    cleaned = clean_all(observations, folder)
+    calendar = with_calendar_columns(with_coded_ids(placed_readings(observations), cleaned.codes))
+    stored, _ = side_by_side(
         spark,
-        lambda: write_indicator_stage(with_coded_ids(repair(filled), codes), folder),
+        lambda: materialize(cleaned.readings.drop("is_discrete", "repaired")),
         lambda: CALENDAR_STAGE.write(calendar, folder),
-        lambda: quarantine(incomplete_rows(observations, CELL), folder, "readings"),
+    )
+    filled = stored.withColumn("value", F.col("original"))
+    raw = stored.withColumn("value", F.expr("if(was_missing, NULL, original)"))
+    side_by_side(
+        spark,
+        lambda: INDICATOR_STAGE.write(indicator_table(in_stage_order(stored)), folder),
         lambda: publish_reports(
             spark,
             folder,
-            participant_codes=lambda: codes.table,
-            missing_by_column=lambda: column_completeness(calendar),
-            missing_by_participant=lambda: missing_by_participant(observations),
-            column_correlations=lambda: calendar_correlations(with_coded_ids(filled, codes)),
+            participant_codes=lambda: cleaned.codes.table,
+            missing_by_column=lambda: column_completeness(with_calendar_columns(raw)),
+            missing_by_participant=lambda: cleaned.missing_by_participant,
+            column_correlations=lambda: calendar_correlations(filled),
         ),
     )
-    return indicators
+    return indicator_table(stored)

@@ -7,12 +7,18 @@ from panelspark.operators.distributions import MOOD_BINS, box_statistics, densit
 from panelspark.operators.hexagons import circumplex_hexagons
 from panelspark.operators.profiling import column_completeness, describe_numeric, extent
 from panelspark.operators.regression import daily_points, pooled_mood_bands, pooled_mood_lines
-from panelspark.operators.rollups import summary_series, top_reporter_series
+from panelspark.operators.rollups import (
+    daily_usage,
+    hourly_totals,
+    pooled,
+    summary_series,
+    top_reporter_series,
+)
 from panelspark.operators.selection import of_variables
 from panelspark.operators.variable_profiles import variable_inventory, variable_summary
 from panelspark.plans.publishing import publish_reports
 from panelspark.session import side_by_side
-from panelspark.study import MOOD
+from panelspark.study import MOOD, RATINGS
 from panelspark.workspace import materialize
 
 
@@ -21,13 +27,20 @@ def run_exploration_report(observations: DataFrame, folder: str) -> DataFrame:
 
     Returns the summary series: mood by weekday, week, hour and date, daily activity and screen
     time, and total app use.
+
+    Two passes feed every chart: one keeps the ratings, and one adds all readings up by the hour.
+    Only the three profiles of the whole table read it again.
     """
     spark = observations.sparkSession
-    mood, series, days = side_by_side(
+    ratings, totals = side_by_side(
         spark,
-        lambda: materialize(of_variables(observations, MOOD)),
-        lambda: materialize(summary_series(observations)),
-        lambda: materialize(daily_points(observations)),
+        lambda: materialize(of_variables(observations, *RATINGS)),
+        lambda: materialize(hourly_totals(observations)),
+    )
+    mood, series = of_variables(ratings, MOOD), summary_series(totals)
+    daily_means = pooled(totals, ["variable", "obs_date"])
+    days = materialize(
+        daily_points(daily_means.selectExpr("variable", "obs_date AS time", "mean AS value"))
     )
     publish_reports(
         spark,
@@ -35,15 +48,15 @@ def run_exploration_report(observations: DataFrame, folder: str) -> DataFrame:
         column_completeness=lambda: column_completeness(observations),
         numeric_summary=lambda: describe_numeric(observations),
         time_span=lambda: extent(observations),
-        variable_inventory=lambda: variable_inventory(observations),
+        variable_inventory=lambda: variable_inventory(pooled(totals, ["variable"])),
         summary_series=lambda: series,
         mood_histogram=lambda: histogram(mood, MOOD_BINS),
         mood_density=lambda: density_curves(mood, variable_summary(mood)),
         mood_by_participant=lambda: box_statistics(mood, ["id"]),
-        circumplex_hexagons=lambda: circumplex_hexagons(observations),
-        top_reporter_series=lambda: top_reporter_series(observations),
+        circumplex_hexagons=lambda: circumplex_hexagons(ratings),
+        top_reporter_series=lambda: top_reporter_series(mood),
         mood_regressions=lambda: pooled_mood_lines(days),
         mood_regression_bands=lambda: pooled_mood_bands(days),
-        usage_correlations=lambda: usage_correlations(observations),
+        usage_correlations=lambda: usage_correlations(daily_usage(totals)),
     )
     return series

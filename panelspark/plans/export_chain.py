@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from panelspark.operators.encoding import code_lookup, with_calendar_columns, with_coded_ids
 from panelspark.operators.features import with_mood_class
 from panelspark.operators.selection import incomplete_rows, placed_readings
-from panelspark.plans.cleaning import fill_gaps, repair, write_indicator_stage
+from panelspark.plans.cleaning import fill_and_repair, write_indicator_stage
 from panelspark.plans.features import features_from_stage
 from panelspark.plans.ingest import parse_once
 from panelspark.sources.exports import accepted_readings, rejected_lines
@@ -55,7 +55,7 @@ def run_export_chain(lines: DataFrame, folder: str) -> DataFrame:
 
     def write_indicators() -> None:
         coded = materialize(as_observations(CALENDAR_STAGE.read(spark, folder), time="datetime"))
-        write_indicator_stage(repair(fill_gaps(coded)), folder)
+        write_indicator_stage(fill_and_repair(coded).select(coded.columns), folder)
 
     def write_features() -> None:
         FEATURE_STAGE.write(features_from_stage(spark, folder), folder)

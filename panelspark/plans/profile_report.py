@@ -5,25 +5,27 @@ import logging
 from pyspark.sql import DataFrame
 
 from panelspark.functions.calendar import day_name, day_of_week
-from panelspark.operators.audits import absent_variables
 from panelspark.operators.correlation import variable_correlations
 from panelspark.operators.distributions import box_statistics, density_curves, distribution_profile
 from panelspark.operators.profiling import dataset_overview
 from panelspark.operators.rollups import daily_rollup
-from panelspark.operators.selection import levels_of, of_variables
+from panelspark.operators.selection import of_variables
 from panelspark.operators.variable_profiles import (
     printable_variable_report,
+    summary_of_tallies,
+    value_tallies,
     variable_report,
-    variable_summary,
 )
 from panelspark.plans.publishing import publish_report, publish_reports, report_path
 from panelspark.session import side_by_side
 from panelspark.sources.csv_files import write_key_values
 from panelspark.study import MOOD
-from panelspark.workspace import materialize
+from panelspark.workspace import materialize, materialize_and_measure
 
 _log = logging.getLogger(__name__)
 
+_NAMES_PER_WARNING = 20
+
 
 def publish_overview(observations: DataFrame, folder: str) -> DataFrame:
     """Write the nine-line overview as one file without a header, and return it."""
@@ -35,18 +37,20 @@ def publish_overview(observations: DataFrame, folder: str) -> DataFrame:
 def correlate_continuous(observations: DataFrame, summary: DataFrame, folder: str) -> DataFrame:
     """The correlations of the continuous variables of a ``variable_summary``.
 
-    Ambiguous cells are listed in the report ``refused_cells``, and variables that are left without
-    any cell are warned of.
+    Ambiguous cells are listed in the report ``refused_cells``. Variables that are left without any
+    cell are listed in ``variables_without_cells``, and warned of.
     """
-    continuous = levels_of(summary.where("is_continuous"))
-    correlations = variable_correlations(observations, continuous)
-    without_cells, _ = side_by_side(
+    correlations = variable_correlations(observations, summary.where("is_continuous"))
+    unused, measured = materialize_and_measure(correlations.without_cells)
+    publish_reports(
         observations.sparkSession,
-        lambda: absent_variables(correlations.accepted, continuous),
-        lambda: publish_report(correlations.refused, folder, "refused_cells"),
+        folder,
+        refused_cells=lambda: correlations.refused,
+        variables_without_cells=lambda: unused,
     )
-    if without_cells:
-        _log.warning("continuous variables without a usable cell: %s", without_cells)
+    if measured.rows:
+        names = [name for (name,) in unused.orderBy("variable").take(_NAMES_PER_WARNING)]
+        _log.warning("%d continuous variables without a usable cell: %s", measured.rows, names)
     return correlations.matrix
 
 
@@ -61,16 +65,17 @@ def weekday_boxes(ratings: DataFrame) -> DataFrame:
 def run_profile_report(observations: DataFrame, folder: str) -> DataFrame:
     """Write the profile of the raw readings to ``<folder>/reports``.
 
-    Returns the variable report.
+    Returns the variable report. The readings are read four times: for the overview, for mood, for
+    the correlations, and for the tallies of their values, from which all the rest follows.
     """
     spark = observations.sparkSession
-    mood = of_variables(observations, MOOD)
 
     def describe_variables() -> DataFrame:
-        summary = materialize(variable_summary(observations))
+        tallies = value_tallies(observations)
+        summary = materialize(summary_of_tallies(tallies))
 
         def publish_variable_report() -> DataFrame:
-            report = variable_report(observations, summary)
+            report = variable_report(tallies, summary)
             publish_report(printable_variable_report(report), folder, "variables")
             return report
 
@@ -80,22 +85,23 @@ def run_profile_report(observations: DataFrame, folder: str) -> DataFrame:
             lambda: publish_reports(
                 spark,
                 folder,
-                distributions=lambda: distribution_profile(observations, summary),
-                density_curves=lambda: density_curves(observations, summary),
+                distributions=lambda: distribution_profile(tallies, summary, weight="n"),
+                density_curves=lambda: density_curves(tallies, summary, weight="n"),
                 variable_correlations=lambda: correlate_continuous(observations, summary, folder),
             ),
         )
         return report
 
-    report, *_ = side_by_side(
-        spark,
-        describe_variables,
-        lambda: publish_overview(observations, folder),
-        lambda: publish_reports(
+    def describe_mood() -> None:
+        mood = materialize(of_variables(observations, MOOD).select("variable", "time", "value"))
+        publish_reports(
             spark,
             folder,
             daily_mood=lambda: daily_rollup(mood),
             mood_by_weekday=lambda: weekday_boxes(mood),
-        ),
+        )
+
+    report, *_ = side_by_side(
+        spark, describe_variables, describe_mood, lambda: publish_overview(observations, folder)
     )
     return report

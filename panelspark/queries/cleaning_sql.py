@@ -97,6 +97,22 @@ WITH {STORED}, {CLEANED}
 SELECT seq, value, code AS id, {_CALENDAR_COLUMNS}, {_FLAGS} FROM cleaned JOIN codes USING (id)
 """
 
+INDICATOR_TABLE_ALL_VARIABLES = f"""
+WITH {STORED}, {CLEANED},
+levels AS (
+    SELECT variable, row_number() OVER (ORDER BY variable)::INT AS flag_place,
+           count(*) OVER () AS n_levels,
+           variable NOT IN {STUDY_VARIABLES}
+           AND (contains(variable, '#') OR count(*) OVER (PARTITION BY lower(variable)) > 1)
+           AS ambiguous
+    FROM (SELECT DISTINCT variable FROM placed)
+)
+SELECT seq, value, code AS id, {_CALENDAR_COLUMNS}, flag_place,
+       'variable_' || variable || if(ambiguous, '#' || flag_place, '') AS flag_name,
+       [place = flag_place FOR place IN generate_series(1, n_levels)] AS flags
+FROM cleaned JOIN codes USING (id) JOIN levels USING (variable)
+"""
+
 PARTICIPANT_CODES = f"WITH {STORED}, {_CODES} SELECT * FROM codes"
 
 CALENDAR_STAGE = f"""

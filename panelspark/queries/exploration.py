@@ -1,14 +1,16 @@
 """How mood, activity, screen time and app use move over time and with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelspark.functions.columns import without_dots
+from panelspark.functions.text import app_category
 from panelspark.operators import compliance, regression, reshape, rollups
 from panelspark.operators.correlation import usage_correlations
 from panelspark.operators.distributions import MOOD_BINS, box_statistics, histogram
 from panelspark.operators.hexagons import circumplex_hexagons
 from panelspark.operators.pairs import pair_readings
-from panelspark.operators.selection import of_variables, placed_readings
+from panelspark.operators.selection import of_family, of_variables, placed_readings
 from panelspark.plans.exploration_report import run_exploration_report
 from panelspark.plans.wide_table import run_wide_table
 from panelspark.sources.tables import read_observations
@@ -87,6 +89,21 @@ def daily_usage_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.daily_usage_matrix(read_observations(spark, data_dir))
 
 
+def _daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollups.daily_usage(rollups.hourly_totals(read_observations(spark, data_dir)))
+
+
+def daily_usage_all_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily time in every recorded app category beside the day's mean mood, as a long table."""
+    return of_family(reshape.on_rated_days(_daily_usage(spark, data_dir))).select(
+        "obs_date",
+        "variable",
+        app_category("variable").alias("category"),
+        "total",
+        F.col("target_mean").alias("mood_avg"),
+    )
+
+
 def wide_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sensor readings with a column per variable; ambiguous cells are quarantined."""
     observations = read_observations(spark, data_dir)
@@ -122,4 +139,4 @@ def participant_mood_regressions(spark: SparkSession, data_dir: str) -> DataFram
 
 def usage_mood_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily use of each app category, correlated with the others and with mood."""
-    return usage_correlations(read_observations(spark, data_dir))
+    return usage_correlations(_daily_usage(spark, data_dir))

@@ -61,7 +61,20 @@ SELECT variable, hour(time)::INT AS hour, count(value) AS n, avg(value) AS mean
 FROM timed GROUP BY ALL
 """
 
-APP_CATEGORY_TOTALS = f"""
+APPDAILY_USAGE_ALL_CATEGORIES = f"""
+WITH {_TIMED},
+days AS (
+    SELECT time::DATE AS obs_date, coalesce(avg(value), 0) AS mood_avg
+    FROM timed WHERE variable = 'mood' GROUP BY obs_date
+),
+apps AS (SELECT DISTINCT variable FROM raw WHERE contains(variable, 'appCat')),
+used AS (SELECT time::DATE AS obs_date, variable, sum(value) AS total FROM timed GROUP BY ALL)
+SELECT obs_date, variable, replace(variable, 'appCat.', '') AS category,
+       coalesce(total, 0) AS total, mood_avg
+FROM days CROSS JOIN apps LEFT JOIN used USING (obs_date, variable)
+"""
+
+_CATEGORY_TOTALS = f"""
 WITH {STORED},
 totals AS (
     SELECT variable, replace(variable, 'appCat.', '') AS category, coalesce(sum(value), 0) AS total
@@ -124,16 +137,20 @@ SELECT * FROM boxes
 
 MOOD_RATING_COMPLIANCE = f"""
 WITH {STORED}, {PLACED},
-moods AS (SELECT id, time::DATE AS day, value FROM placed WHERE variable = 'mood'),
-prompted AS (SELECT id, count(*) AS prompts, count(value) AS answers FROM moods GROUP BY id),
-days AS (
-    SELECT id, day, day - lag(day) OVER (PARTITION BY id ORDER BY day) - 1 AS silence
-    FROM moods WHERE value IS NOT NULL GROUP BY id, day
-)
-SELECT id, prompts, answers, min(day) AS first_answer, max(day) AS last_answer,
-       count(day) AS days_answered, count(day) / (max(day) - min(day) + 1) AS day_coverage,
-       max(silence)::INT AS longest_silence_days
-FROM prompted LEFT JOIN days USING (id) GROUP BY id, prompts, answers
+moods AS (SELECT id, time, time::DATE AS day, value FROM placed WHERE variable = 'mood'),
+marks AS (
+    SELECT id, day FROM moods WHERE value IS NOT NULL
+    UNION SELECT id, unnest([min(day) - 1, max(day) + 1]) FROM moods GROUP BY id
+),
+gaps AS (SELECT id, day - lag(day) OVER (PARTITION BY id ORDER BY day) - 1 AS silence FROM marks)
+SELECT id, count(DISTINCT time) AS prompts,
+       count(DISTINCT time) FILTER (value IS NOT NULL) AS answers,
+       min(day) FILTER (value IS NOT NULL) AS first_answer,
+       max(day) FILTER (value IS NOT NULL) AS last_answer,
+       count(DISTINCT day) FILTER (value IS NOT NULL) AS days_answered,
+       days_answered / (max(day) - min(day) + 1) AS day_coverage,
+       (SELECT max(silence)::INT FROM gaps WHERE gaps.id = moods.id) AS longest_silence_days
+FROM moods GROUP BY id
 """
 
 MOOD_CHANGE_BY_HORIZON = f"""

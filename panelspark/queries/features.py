@@ -13,8 +13,9 @@ from panelspark.operators.splits import (
     with_random_split,
 )
 from panelspark.plans.features import labelled_features, run_features, write_mood_stage
+from panelspark.plans.next_day import run_next_day_features
 from panelspark.sources.csv_files import read_csv_inferred
-from panelspark.sources.stages import LABELLED_STAGE
+from panelspark.sources.stages import LABELLED_STAGE, MOOD_STAGE
 from panelspark.sources.tables import conform, read_observations, table_path, write_parquet
 from panelspark.workspace import new_folder
 
@@ -28,7 +29,15 @@ def feature_table_job(
     """
     folder = output_dir or new_folder(spark, "features")
     write_mood_stage(read_observations(spark, data_dir), folder)
-    return run_features(spark, folder)
+    return run_features(spark, folder, MOOD_STAGE)
+
+
+def next_day_feature_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """From raw readings to five days of ratings and phone use beside the next day's mean mood."""
+    observations = read_observations(spark, data_dir)
+    return run_next_day_features(observations, output_dir or new_folder(spark, "next-day"))
 
 
 def labelled_table_preview(

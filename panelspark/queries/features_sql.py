@@ -1,6 +1,7 @@
 """The results of :mod:`panelspark.queries.features` as DuckDB SQL."""
 
 from panelspark.operators.features import NETWORK_FEATURES
+from panelspark.operators.next_day import FIVE_DAY_FEATURES
 from panelspark.queries.cleaning_sql import CLEANED, RHYTHM_COLUMNS
 from panelspark.queries.common_sql import PLACED, STORED, class_of, std_of
 
@@ -51,6 +52,37 @@ split AS (
 
 FEATURE_TABLE_JOB = f"WITH {STORED}, {LABELLED} SELECT * FROM labelled"
 
+_FIVE_DAY_MEANS = ", ".join(
+    f"if(abs(avg({daily}) OVER frame) < 1e-9, 0, avg({daily}) OVER frame) AS {name}"
+    for name, daily in FIVE_DAY_FEATURES.items()
+)
+
+NEXT_DAY_FEATURE_JOB = f"""
+WITH {STORED}, {CLEANED},
+panel AS (
+    SELECT code AS id, time::DATE AS obs_date,
+           avg(value) FILTER (variable = 'mood') AS mood_avg,
+           avg(value) FILTER (variable = 'circumplex.arousal') AS arousal_avg,
+           avg(value) FILTER (variable = 'circumplex.valence') AS valence_avg,
+           avg(value) FILTER (variable = 'activity') AS activity_avg,
+           coalesce(sum(value) FILTER (variable = 'screen'), 0) AS screen_total,
+           coalesce(sum(value) FILTER (variable = 'call'), 0) AS call_total,
+           coalesce(sum(value) FILTER (variable = 'sms'), 0) AS sms_total,
+           coalesce(sum(value) FILTER (contains(variable, 'appCat')), 0) AS app_total
+    FROM cleaned JOIN codes USING (id) GROUP BY code, obs_date
+),
+framed AS (
+    SELECT id, obs_date, isodow(obs_date)::INT AS day_of_week,
+           (count(*) OVER frame)::INT AS frame_days, mood_avg AS mood_today, {_FIVE_DAY_MEANS}
+    FROM panel
+    WINDOW frame AS (PARTITION BY id ORDER BY obs_date RANGE INTERVAL 4 DAY PRECEDING)
+)
+SELECT framed.*, tomorrow.mood_avg AS target_mood
+FROM framed JOIN panel AS tomorrow
+  ON tomorrow.id = framed.id AND tomorrow.obs_date = framed.obs_date + 1
+WHERE mood_today + tomorrow.mood_avg IS NOT NULL
+"""
+
 LABELLED_TABLE_PREVIEW = f"""
 WITH {STORED}, {LABELLED}
 SELECT row_number() OVER (ORDER BY id, datetime, seq)::INT AS place, * FROM labelled

@@ -78,7 +78,8 @@ def duplicate_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def variable_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variables in order of first appearance, with their sizes and value ranges."""
-    return variable_profiles.variable_inventory(read_observations(spark, data_dir))
+    summary = variable_summary(read_observations(spark, data_dir))
+    return variable_profiles.variable_inventory(summary)
 
 
 def variable_moments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ MISSING_MARKERS = ("", "NA", "NaN")
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# An unquoted empty cell is always null. Unless null has another spelling, a quoted one is too.
+_NO_SUCH_TEXT = "\uffff\x00"
+
 # A file whose text may hold line breaks cannot be split by a reader, so files are kept modest.
 _ROWS_PER_FILE = 2_000_000
 
@@ -54,7 +57,9 @@ def read_csv(
 
     Set ``multiline`` if quoted text may hold line breaks.
     """
-    return _reader(spark, multiline).schema(schema).csv(path, enforceSchema=False)
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = _reader(spark, multiline).schema(schema).option("nullValue", _NO_SUCH_TEXT)
+    return reader.csv(path, enforceSchema=False, maxColumns=2 * len(schema))
 
 
 def read_csv_inferred(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelspark.functions.columns import quoted
 from panelspark.operators.encoding import indicator_name
 from panelspark.operators.features import FRAME_FEATURES, LAG_FEATURES, RHYTHM_FEATURES
+from panelspark.operators.next_day import FIVE_DAY_FEATURES
 from panelspark.sources import files
 from panelspark.sources.csv_files import read_csv, write_csv
 from panelspark.sources.tables import schema_text, write_parquet
@@ -35,7 +36,7 @@ class Stage:
         return read_csv(spark, self.path(folder), schema_text(self.types), multiline=holds_text)
 
 
-_CLEANED_TYPES = {
+CLEANED_TYPES = {
     "value": "double",
     "id": "bigint",
     **dict.fromkeys(("month", "day", "hour", "minute", "second"), "int"),
@@ -52,10 +53,16 @@ _FEATURE_TYPES = {
     "target_mood": "double",
 }
 
-CALENDAR_STAGE = Stage("calendar", {"seq": "bigint", "variable": "string", **_CLEANED_TYPES})
-INDICATOR_STAGE = Stage("indicators", {"seq": "bigint", **_CLEANED_TYPES, **_FLAG_TYPES})
+CALENDAR_STAGE = Stage("calendar", {"seq": "bigint", "variable": "string", **CLEANED_TYPES})
+INDICATOR_STAGE = Stage("indicators", {"seq": "bigint", **CLEANED_TYPES, **_FLAG_TYPES})
+MOOD_STAGE = Stage("mood_indicators", INDICATOR_STAGE.types)
 FEATURE_STAGE = Stage("features", _FEATURE_TYPES)
 LABELLED_STAGE = Stage("labelled", {**_FEATURE_TYPES, "mood_class": "int"})
+NEXT_DAY_STAGE = Stage(
+    "next_day",
+    {"id": "bigint", "obs_date": "date", "day_of_week": "int", "frame_days": "int"}
+    | dict.fromkeys(("mood_today", *FIVE_DAY_FEATURES, "target_mood"), "double"),
+)
 
 
 def quarantine(rows: DataFrame, folder: str, name: str) -> None:

@@ -9,6 +9,8 @@ from panelspark import settings
 from panelspark.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+BROADCASTS = (settings.BROADCAST_BYTES, "spark.sql.autoBroadcastJoinThreshold")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -29,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,13 +55,12 @@ def limits(spark):
     """Lower the size limits for one test, so that small input is spread as if it were huge."""
 
     def lower(group_rows: int | None = None, broadcast_bytes: int | None = None) -> None:
-        chosen = {settings.GROUP_ROWS: group_rows, settings.BROADCAST_BYTES: broadcast_bytes}
+        chosen = {settings.GROUP_ROWS: group_rows, **dict.fromkeys(BROADCASTS, broadcast_bytes)}
         for key, value in chosen.items():
             if value is not None:
                 spark.conf.set(key, value)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", group_rows is None)
 
     yield lower
-    spark.conf.unset(settings.GROUP_ROWS)
-    spark.conf.unset(settings.BROADCAST_BYTES)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for key in (settings.GROUP_ROWS, *BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled"):
+        spark.conf.unset(key)

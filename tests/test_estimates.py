@@ -10,7 +10,7 @@ from panelspark.operators.quartiles import QUARTILES
 from panelspark.operators.regression import daily_points, pooled_mood_bands
 from panelspark.operators.rolling_sketches import with_estimated_rolling_quartiles
 from panelspark.operators.splits import with_random_split
-from panelspark.queries import exploration, exploration_sql, profiling
+from panelspark.queries import cleaning, cleaning_sql, exploration, exploration_sql, profiling
 from panelspark.queries.common_sql import STORED
 from panelspark.sources.tables import read_observations
 from tests.builders import START, Reading, by_series, keyed, lopsided, readings
@@ -79,15 +79,19 @@ def test_density_curves(spark, data_dir):
         assert np.allclose(curve.scaled, curve.density * len(values) * bin_width)
 
 
-def test_estimated_rolling_quartiles(spark, limits):
+def test_short_series_get_exact_rolling_quartiles(spark, awkward_dir):
+    exact = run_sql(cleaning_sql.ROLLING_QUARTILES, awkward_dir).drop_columns(["n", "iqr"])
+    assert_same_rows(cleaning.approx_rolling_quartiles(spark, awkward_dir), exact)
+
+
+def test_estimated_rolling_quartiles(spark):
     """One long series is sketched; another has a gap so long that it must be answered exactly."""
-    limits(group_rows=5000)
     rows = lopsided(12_000)
     rows += [
         Reading(-at, "gappy", START, "screen", None if 2000 < at < 4500 else float(at % 97))
         for at in range(1, 7000)
     ]
-    estimated = with_estimated_rolling_quartiles(readings(spark, rows))
+    estimated = with_estimated_rolling_quartiles(readings(spark, rows), exact_rows=5000)
     found = keyed(estimated, "seq", "frame_rows", *QUARTILES)
     assert len(found) == len(rows)
     for series in by_series(rows).values():

@@ -7,13 +7,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.cli import main
 from panelspark.plans import export_chain
+from panelspark.plans.all_indicators import read_all_indicators, run_all_indicators
 from panelspark.plans.profile_report import run_profile_report
 from panelspark.plans.wide_table import run_wide_table
-from panelspark.queries import features, features_sql, ingestion, ingestion_sql, profiling_sql
-from panelspark.sources.csv_files import write_csv
+from panelspark.queries import (
+    cleaning_sql,
+    exploration_sql,
+    features,
+    features_sql,
+    ingestion,
+    ingestion_sql,
+    modelling,
+    profiling_sql,
+)
+from panelspark.sources.csv_files import read_csv, write_csv
 from panelspark.sources.exports import read_observations_csv
 from panelspark.sources.stages import INDICATOR_STAGE, LABELLED_STAGE
 from panelspark.sources.tables import write_parquet
@@ -25,6 +36,21 @@ def names_in(folder: Path) -> set[str]:
     return {entry.name for entry in folder.iterdir()}
 
 
+def assert_reports_match(spark, folder: Path, data_dir: str, **statements: str) -> None:
+    for name, sql in statements.items():
+        expected = run_sql(sql, data_dir)
+        schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert_same_rows(read_csv(spark, f"{folder}/reports/{name}", schema, True), expected)
+
+
+@pytest.fixture
+def few_pivot_values(spark):
+    """Spark's own limit on collected names, which no report may depend on."""
+    spark.conf.set("spark.sql.pivotMaxValues", 3)
+    yield
+    spark.conf.unset("spark.sql.pivotMaxValues")
+
+
 def test_cleaning_hands_its_stage_to_the_feature_job(spark, awkward_dir, tmp_path):
     for _ in range(2):
         main(["clean", awkward_dir, str(tmp_path)])
@@ -41,18 +67,47 @@ def test_cleaning_hands_its_stage_to_the_feature_job(spark, awkward_dir, tmp_pat
     assert order == sorted(order)
     assert "variable_appCat.game" in indicators[0]
     assert sum(not row["value"] for row in calendar) > sum(not row["value"] for row in indicators)
-    assert len(csv_rows(tmp_path / "reports/column_correlations")) == 100
-    assert {"participant_codes", "missing_by_column", "missing_by_participant"} < names_in(
-        tmp_path / "reports"
+    missing = {row["column_name"]: row for row in csv_rows(tmp_path / "reports/missing_by_column")}
+    assert int(missing["value"]["missing"]) == sum(not row["value"] for row in calendar)
+    assert_reports_match(
+        spark,
+        tmp_path,
+        awkward_dir,
+        column_correlations=cleaning_sql.CLEANED_COLUMN_CORRELATIONS,
+        missing_by_participant=profiling_sql.MISSING_BY_PARTICIPANT,
     )
+    assert "participant_codes" in names_in(tmp_path / "reports")
 
     labelled = run_sql(features_sql.FEATURE_TABLE_JOB, awkward_dir)
     assert_same_rows(LABELLED_STAGE.read(spark, str(tmp_path)), labelled)
     assert len(csv_rows(tmp_path / "features")) == len(labelled)
 
+    features.feature_table_job(spark, awkward_dir, str(tmp_path))
+    modelling.classification_job(spark, awkward_dir, str(tmp_path))
+    assert csv_rows(tmp_path / "indicators") == indicators
+
+
+def test_new_sensors_keep_their_flags_through_the_files(spark, tmp_path):
+    names = ["Mood", "Step.Count", 'a,"b`\n ', "mood", "n#1", "step.count", "steps"]
+    rows = [daily([1], variable=name, first_seq=seq)[0] for seq, name in enumerate(names)]
+    run_all_indicators(readings(spark, rows), str(tmp_path))
+    reopened = read_all_indicators(spark, str(tmp_path))
+    flags = ["Mood#1", "Step.Count#2", 'a,"b`\n ', "mood", "n#1#5", "step.count#6", "steps"]
+    assert reopened.columns[12:] == [f"variable_{flag}" for flag in flags]
+    assert {row.seq: row[12:] for row in reopened.collect()} == {
+        seq: tuple(place == seq for place in range(7)) for seq in range(7)
+    }
+
 
-def test_profile_report_files(spark, awkward_dir, tmp_path):
+def test_profile_report_files(spark, awkward_dir, tmp_path, few_pivot_values):
     main(["profile", awkward_dir, str(tmp_path)])
+    assert_reports_match(
+        spark,
+        tmp_path,
+        awkward_dir,
+        distributions=profiling_sql.DISTRIBUTION_PROFILE,
+        variable_correlations=profiling_sql.VARIABLE_CORRELATIONS,
+    )
 
     [overview] = (tmp_path / "reports/overview").glob("*.csv")
     expected = run_sql(profiling_sql.DATASET_OVERVIEW_REPORT, awkward_dir).to_pylist()
@@ -74,8 +129,16 @@ def test_a_variable_without_a_usable_cell_is_warned_of(spark, tmp_path, caplog):
     assert len(csv_rows(tmp_path / "reports/refused_cells")) == 11
 
 
-def test_exploration_report_files(spark, awkward_dir, tmp_path):
+def test_exploration_report_files(spark, awkward_dir, tmp_path, few_pivot_values):
     main(["explore", awkward_dir, str(tmp_path)])
+    assert_reports_match(
+        spark,
+        tmp_path,
+        awkward_dir,
+        variable_inventory=profiling_sql.VARIABLE_INVENTORY,
+        mood_regressions=exploration_sql.DAILY_MOOD_REGRESSION,
+        usage_correlations=exploration_sql.USAGE_MOOD_CORRELATIONS,
+    )
     sizes = {report.name: len(csv_rows(report)) for report in tmp_path.glob("reports/[a-z]*")}
     assert len(sizes) == 13 and all(sizes.values())
     assert (sizes["mood_histogram"], sizes["mood_density"], sizes["time_span"]) == (10, 200, 1)
@@ -107,6 +170,18 @@ def test_ingest_accounts_for_every_line_and_can_be_rerun(spark, awkward_dir, tmp
     assert set(rejected["reason"].to_pylist()) == {"fields", "seq", "time", "value"}
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_a_byte_order_mark_is_rejected_wherever_a_part_begins(spark, tmp_path, parts):
+    line = "1,p,2023-03-01 09:00:00,mood,5"
+    lines = [(n, "a.csv", text) for n, text in enumerate([f"\ufeff{line}", line] * 2)]
+    archive = spark.createDataFrame(lines, ["line_id", "file_name", "line"]).repartition(parts)
+    archive.write.parquet(str(tmp_path / "export_lines.parquet"))
+    typed = ingestion.ingest_observation_csv(spark, str(tmp_path), str(tmp_path / "job"))
+    assert typed.count() == 2
+    rejected = pq.read_table(tmp_path / "job/quarantine/lines")
+    assert rejected["line"].to_pylist() == [f"\ufeff{line}"] * 2
+
+
 def test_files_that_a_job_did_not_write_are_never_replaced(spark, tmp_path):
     theirs = tmp_path / "calendar/notes.txt"
     theirs.parent.mkdir()

@@ -7,16 +7,26 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.operators.distributions import histogram
 from panelspark.operators.imputation import impute_from_neighbours
 from panelspark.operators.neighbours import nearest_readings
 from panelspark.operators.ordering import with_place, with_position, with_running_total
 from panelspark.operators.quartiles import QUARTILES, group_quartiles, with_group_quartiles
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
 from panelspark.operators.series_windows import with_shifted_values, with_trailing_stats
-from panelspark.operators.skew import attach, split_by_size
-from panelspark.queries import exploration, exploration_sql, features, features_sql
+from panelspark.operators.skew import Lookup, attach, split_by_size
+from panelspark.queries import (
+    cleaning,
+    cleaning_sql,
+    exploration,
+    exploration_sql,
+    features,
+    features_sql,
+    profiling,
+    profiling_sql,
+)
 from panelspark.study import SERIES, TIME_ORDER
-from tests.builders import by_series, keyed, lopsided, readings, values_of
+from tests.builders import by_series, daily, keyed, lopsided, readings, values_of
 from tests.comparison import assert_same_entries, assert_same_rows, run_sql
 
 ROWS = lopsided(800)
@@ -58,6 +68,23 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, limits, how):
     assert_same_rows(joined, rows.join(notes, "id", how))
 
 
+def test_a_long_constant_series_is_joined_by_several_tasks(spark, limits, monkeypatch):
+    limits(group_rows=20, broadcast_bytes=0)
+    join, shares = Lookup.join, []
+
+    def measuring(lookup: Lookup, rows, how: str = "left"):
+        joined = join(lookup, rows, how)
+        by_task = dict(joined.groupBy(F.spark_partition_id()).count().collect())
+        shares.append(max(by_task.values(), default=0) / 600)
+        return joined
+
+    monkeypatch.setattr(Lookup, "join", measuring)
+    calls = readings(spark, daily([1] * 600, variable="call"))
+    assert group_quartiles(calls, SERIES).collect() == [("p", "call", 600, 1, 1, 1)]
+    assert [row.n for row in histogram(calls, 2).collect()] == [0, 600]
+    assert 0 < max(shares) < 0.5
+
+
 def test_places_number_the_whole_table(table):
     in_order = sorted(ROWS, key=lambda row: (row.time, row.seq))
     expected = {row.seq: (place, len(ROWS)) for place, row in enumerate(in_order, start=1)}
@@ -156,8 +183,10 @@ def test_neighbours_of_every_row(table):
     [
         (exploration.arousal_valence_pairs, exploration_sql.AROUSAL_VALENCE_PAIRS, 1),
         (features.feature_table_job, features_sql.FEATURE_TABLE_JOB, 8),
+        (cleaning.repair_outliers, cleaning_sql.REPAIR_OUTLIERS, 60),
+        (profiling.describe_numeric, profiling_sql.DESCRIBE_NUMERIC, 60),
     ],
-    ids=["pairs", "features"],
+    ids=["pairs", "features", "repair", "summary"],
 )
 def test_whole_queries_when_nothing_fits(spark, limits, awkward_dir, query, sql, group_rows):
     limits(group_rows=group_rows, broadcast_bytes=0)

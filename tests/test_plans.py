@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from panelspark.operators.features import mood_features
+from panelspark.operators.selection import placed_readings
+from panelspark.plans.cleaning import fill_and_repair, run_cleaning
+from panelspark.plans.exploration_report import run_exploration_report
+from panelspark.plans.profile_report import run_profile_report
 from panelspark.queries import cleaning, exploration, features, profiling
+from panelspark.sources.tables import read_observations
 from tests.builders import daily, readings
 
 
@@ -64,6 +69,29 @@ def test_the_feature_job_reads_the_table_only_for_mood_and_for_the_codes(plans_o
     assert "EqualTo(variable,mood)" in scans["seq,id,time,variable,value"]
 
 
+@pytest.mark.parametrize(
+    ("job", "most_passes"),
+    [
+        (run_exploration_report, 7),
+        (run_cleaning, 5),
+        (run_profile_report, 4),
+        (lambda observations, _: fill_and_repair(placed_readings(observations)), 3),
+    ],
+    ids=["exploration", "cleaning", "profile", "repair"],
+)
+def test_jobs_pass_over_their_input_only_a_few_times(spark, study_dir, tmp_path, job, most_passes):
+    observations, rows_read = read_observations(spark, study_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    result = job(observations.mapInArrow(counting, observations.schema), str(tmp_path))
+    result.write.format("noop").save(mode="overwrite")
+    assert 1 <= rows_read.value / observations.count() <= most_passes
+
+
 def test_frames_and_lags_share_one_shuffle(spark):
     ratings = readings(spark, daily(range(9))).withColumnRenamed("time", "datetime")
     assert plan_text(mood_features(ratings)).count("Exchange ") == 1
