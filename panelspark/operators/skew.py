@@ -61,7 +61,8 @@ class Lookup:
         hot = F.broadcast(self._salts_by_slot(rows, slot))
         salts = F.expr("coalesce(_salts, 1)")
         # The salt is a hash of the row, so a task that runs again sends every row the same way.
-        row_salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), salts)
+        hashable = (quoted(name) for name, kind in rows.dtypes if "map<" not in kind)
+        row_salt = F.pmod(F.xxhash64(*hashable), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         spread, copied = (
             side.select("*", slot)
