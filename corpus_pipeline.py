@@ -2,8 +2,16 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. Its
 result is written as Parquet and read again by the next stage, so a lost executor costs one task.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///checkpoints corpus_pipeline.py data/ out/
+
+In every stage a null text is an empty one, texts are processed whole, rows are judged by their own
+text even if their id is null or repeated, and an empty table gives an empty one. All stages but the
+last pass further columns on unchanged, whatever their names.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,31 +21,38 @@ from panelspark.llm.jaccard_join import drop_near_duplicates
 from panelspark.llm.quality import calibrate, keep_good_documents
 from panelspark.llm.secret_scan import mask_secrets
 from panelspark.llm.tables import BYTE_BPE, read_corpus_table, tokenizer_file
+from panelspark.session import build_session
 from panelspark.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, calibrated on those of them that are labelled."""
+    """The documents that pass the quality rules, calibrated on those of them that are labelled.
+
+    Null, empty and short texts go. Repeated rows share one verdict.
+    """
     return keep_good_documents(docs, calibrate(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each class of exact and near copies."""
+    """The document with the smallest id of each class of exact and near copies.
+
+    Of repeated rows one stays. Texts without words are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item, null and empty ones among them."""
     return drop_contaminated(docs, find_copies(docs, read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and their lengths taken anew."""
+    """All documents, with secrets masked and lengths taken anew. A null text stays null."""
     return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, byte-level BPE ``ids`` and ``n_tokens``."""
+    """Each row's ``doc_id``, byte-level BPE ``ids`` and ``n_tokens``, 0 for a null text."""
     tokens = encode_documents(docs, tokenizer_file(BYTE_BPE))
     return tokens.withColumn("n_tokens", F.size("ids").cast("long"))
 
@@ -63,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}", compression="zstd")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much remains."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("folder", help="a new folder for the stages")
+    options = parser.parse_args()
+    tokens = run(build_session(), options.source, options.folder)
+    tokens.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
