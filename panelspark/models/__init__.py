@@ -1 +1 @@
-"""Classifiers of the next mood rating. Both add the same probability and ``predicted`` columns."""
+"""Models of coming mood. Both classifiers add the same probability and ``predicted`` columns."""

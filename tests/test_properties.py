@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 
 from panelspark.operators.audits import duplicate_cells
 from panelspark.operators.distributions import distribution_profile
+from panelspark.operators.outliers import repair_outliers
 from panelspark.operators.variable_profiles import variable_summary
-from panelspark.plans.cleaning import fill_gaps, repair
+from panelspark.plans.cleaning import fill_and_repair, fill_gaps
 from tests.builders import START, Reading, by_series, keyed, readings, values_of
 from tests.comparison import assert_same_entries
 
@@ -33,7 +34,7 @@ def test_cleaning_keeps_rows_and_ranges_however_they_are_stored(spark, rows):
     after_filling = keyed(filled, "seq", "value")
     assert all(after_filling[row.seq] == (row.value,) for row in rows if row.value is not None)
 
-    cleaned = keyed(repair(filled), "seq", "value")
+    cleaned = keyed(repair_outliers(filled), "seq", "value")
     assert len(cleaned) == len(rows)
     for series in by_series(rows).values():
         observed = values_of(series)
@@ -42,7 +43,7 @@ def test_cleaning_keeps_rows_and_ranges_however_they_are_stored(spark, rows):
             assert value is None or min(observed) - 1e-9 <= value <= max(observed) + 1e-9
 
     reordered = readings(spark, reversed(rows)).repartition(3)
-    assert_same_entries(keyed(repair(fill_gaps(reordered)), "seq", "value"), cleaned)
+    assert_same_entries(keyed(fill_and_repair(reordered), "seq", "value"), cleaned)
 
 
 @few_examples

@@ -14,7 +14,7 @@ from panelspark.operators.features import mood_features, with_mood_class, with_z
 from panelspark.operators.hexagons import hexagon_counts
 from panelspark.operators.imputation import impute_from_neighbours
 from panelspark.operators.outliers import is_discrete, repair_against_recent, repair_against_series
-from panelspark.operators.selection import complete_rows, levels_of
+from panelspark.operators.selection import complete_rows
 from panelspark.operators.series_windows import with_trailing_stats
 from panelspark.operators.splits import BY_TIME, with_ordered_split
 from panelspark.operators.variable_profiles import variable_summary
@@ -108,7 +108,7 @@ def test_codes_follow_first_appearance(spark):
 
 def test_flags_for_levels_with_dots(spark):
     table = readings(spark, daily([1, None], variable="appCat.game") + daily([2], first_seq=3))
-    flagged = with_indicators(table, levels_of(table))
+    flagged = with_indicators(table, ["appCat.game", "mood"])
     assert flagged.columns[-2:] == ["variable_appCat.game", "variable_mood"]
     assert in_seq_order(complete_rows(rows_flagged(flagged, "appCat.game")), "seq") == [1]
 
