@@ -7,6 +7,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow import fs
 
@@ -17,7 +18,9 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    """Arrow's file system for a path as Hadoop spells it: with its scheme, but not escaped."""
+    uri = path if path.startswith("/") else quote(path, safe=":/@")
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def create_archive(path: str) -> BinaryIO:

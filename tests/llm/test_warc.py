@@ -60,8 +60,9 @@ def test_round_trip(spark, limits, tmp_path, broadcast_bytes):
 
 
 def test_each_record_is_a_gzip_member_and_a_folder_is_written_once(spark, tmp_path):
-    write_warc(pages(spark, [(1, URL, "<p>")]), str(tmp_path))
-    [archive] = tmp_path.glob("archives/*")
+    folder = tmp_path / "crawl #1, 100%"
+    write_warc(pages(spark, [(1, URL, "<p>")]), str(folder))
+    [archive] = folder.glob("archives/*")
     rest, members = archive.read_bytes(), []
     while rest:
         reader = zlib.decompressobj(31)
@@ -72,7 +73,7 @@ def test_each_record_is_a_gzip_member_and_a_folder_is_written_once(spark, tmp_pa
     ]
     assert members[1].endswith(b"Content-Length: 3\r\n\r\n<p>\r\n\r\n")
     with pytest.raises(FileExistsError):
-        write_warc(pages(spark, []), str(tmp_path))
+        write_warc(pages(spark, []), str(folder))
 
 
 def test_companions_are_joined_across_files_in_either_direction(spark, tmp_path):
