@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.skew import Lookup
-from panelspark.workspace import materialize_and_measure
+from panelspark.workspace import new_folder
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    """The edges between different nodes, written to the shared folder and read back.
+
+    A checkpoint would keep the estimated size of the plan before it, which each step's joins cube.
+    """
+    spark, edges = edges.sparkSession, edges.select("node", "other").where("node != other")
+    folder = new_folder(spark, "edges")
+    edges.distinct().write.parquet(folder)
+    return spark.read.schema(edges.schema).parquet(folder)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each step every node takes the least label among itself and its neighbours, and nodes with
     the same label merge (Łącki et al., 2018). Nodes should be hashes: in random order, a constant
-    share of them goes in each step, whatever the graph. Each step is checkpointed, and its joins
+    share of them goes in each step, whatever the graph. Each step is stored, and its joins
     salt nodes with very many edges.
     """
 
@@ -20,15 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         joined = labels.join(table.withColumn("old", F.col(column)))
         return joined.withColumn(column, F.coalesce("new", "old")).drop("old", "new")
 
-    nodes = None
-    edges, remaining = materialize_and_measure(edges.select("node", "other").where("node != other"))
-    while remaining.rows:
+    nodes, edges = None, _stored(edges)
+    while edges.count():
         ends = edges.selectExpr("explode(array(node, other)) AS old", "least(node, other) AS new")
         labels = Lookup(ends.groupBy("old").agg(F.min("new").alias("new")), ["old"])
         if nodes is None:
             nodes = labels.table.toDF("node", "component")
         else:
             nodes = relabel(nodes, "component", labels)
-        merged = relabel(relabel(edges, "node", labels), "other", labels)
-        edges, remaining = materialize_and_measure(merged.where("node != other").distinct())
+        edges = _stored(relabel(relabel(edges, "node", labels), "other", labels))
     return edges.toDF("node", "component") if nodes is None else nodes

@@ -3,7 +3,8 @@
 Similar sets are put into groups of bounded size, and the matrix records which groups hold each
 token. A set's overlap with a group's token union bounds its overlap with every member, so a group
 is opened only for the sets whose bound reaches the threshold. How well the groups are chosen
-decides the cost, never the result.
+decides the cost, never the result. The groups of a clique (see :mod:`~panelspark.llm.cliques`)
+share one column of the matrix, and are never held against each other.
 """
 
 from collections.abc import Iterator
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.functions.columns import named
 from panelspark.llm.batches import Batches
+from panelspark.llm.cliques import clique_links, with_clique
 from panelspark.operators.skew import attach
 from panelspark.workspace import materialize
 
@@ -27,6 +29,7 @@ _COLUMNS_PER_PRODUCT = 4096
 
 _GROUP = pa.schema(
     {
+        "clique": pa.int64(),
         "union": pa.list_(pa.int64()),
         "probes": pa.list_(pa.int64()),
         "set_ids": pa.list_(pa.binary()),
@@ -63,10 +66,11 @@ class _Group(NamedTuple):
 
 
 def _store_groups(batches: Batches) -> Batches:
-    def stored(members: pa.StructArray) -> dict:
+    def stored(clique: int | None, members: pa.StructArray) -> dict:
         tokens = members.field("tokens")
         union, cells = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
         return {
+            "clique": clique,
             "union": union,
             "probes": members.field("probes").flatten().unique().to_numpy(),
             "set_ids": members.field("set_id").to_pylist(),
@@ -77,37 +81,53 @@ def _store_groups(batches: Batches) -> Batches:
         }
 
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([stored(row.values) for row in batch["members"]], _GROUP)
+        rows = map(stored, batch["clique"].to_pylist(), (row.values for row in batch["members"]))
+        yield pa.RecordBatch.from_pylist(list(rows), _GROUP)
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """One row per group. A family that is too large for one is dealt evenly into several."""
+    """One row per group, with its ``column`` in the matrix.
+
+    A clique, or what is left of a family, is dealt evenly into as many groups as it needs.
+    """
+    pooled = sets.withColumn("pool", F.struct("clique", F.coalesce("clique", "family")))
     weight = f"sum(greatest(size(tokens), {_LEAST_WEIGHT}))"
-    parts = sets.groupBy("family").agg(*named(parts=f"ceil({weight} / {_TOKENS_PER_GROUP})"))
+    parts = pooled.groupBy("pool").agg(*named(parts=f"ceil({weight} / {_TOKENS_PER_GROUP})"))
     member = F.struct("set_id", "size", "copies", "tokens", "probes")
-    size_range = named(low="array_min(sizes)", high="array_max(sizes)")
     return (
-        attach(sets, parts.where("parts > 1"), ["family"])
-        .groupBy("family", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
+        attach(pooled, parts.where("parts > 1"), ["pool"])
+        .groupBy("pool", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
         .agg(F.collect_list(member).alias("members"))
-        .select("members")
+        .select("pool.clique", "members")
         .mapInArrow(_store_groups, from_arrow_schema(_GROUP))
-        .select("*", F.array_min("set_ids").alias("id"), *size_range)
+        .withColumn("column", F.coalesce(F.unhex(F.hex("clique")), F.array_min("set_ids")))
+    )
+
+
+def _entries(groups: DataFrame, tokens: str) -> DataFrame:
+    """Each ``token`` of each column, with the ``low`` and ``high`` size of the sets around it."""
+    sizes = named(low="array_min(sizes)", high="array_max(sizes)")
+    entries = groups.select("*", *sizes).withColumn("token", F.explode(tokens))
+    merged = (
+        entries.where("clique IS NOT NULL")
+        .groupBy("column", "token")
+        .agg(*named(low="min(low)", high="max(high)"))
     )
+    return entries.where("clique IS NULL").select(merged.columns).union(merged)
 
 
 def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Each group with itself, and with the later groups that hold one of its members' probes."""
-    matrix = groups.select("id", "low", "high", F.explode("union").alias("token")).alias("target")
-    probes = groups.select("id", "low", "high", F.explode("probes").alias("token")).alias("query")
+    """Each column with the later ones that hold one of its probes, and but for cliques, itself."""
+    probes, matrix = _entries(groups, "probes"), _entries(groups, "union")
     return (
-        probes.join(matrix, "token")
+        probes.alias("query")
+        .join(matrix.alias("target"), "token")
         .where(f"100 * query.high >= {percent} * target.low")
         .where(f"100 * target.high >= {percent} * query.low")
-        .where("query.id < target.id")
-        .selectExpr("query.id AS query_id", "target.id AS target_id")
+        .where("query.column < target.column")
+        .selectExpr("query.column AS query_column", "target.column AS target_column")
         .distinct()
-        .union(groups.where("size(sizes) > 1").select("id", "id"))
+        .union(groups.where("clique IS NULL AND size(sizes) > 1").select("column", "column"))
     )
 
 
@@ -190,9 +210,13 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
             rows = [row for pair in pairs for row in _summarise(*pair, percent)]
             yield pa.RecordBatch.from_pylist(rows, _LINK)
 
-    groups = materialize(_groups(sets))
+    groups = materialize(_groups(with_clique(sets, percent)))
     pairs = _candidate_pairs(groups, percent)
     for side in ("query", "target"):
-        contents = groups.select("id", F.struct(*_Group._fields)).toDF(f"{side}_id", side)
-        pairs = pairs.join(contents, f"{side}_id")
-    return pairs.select("query", "target").mapInArrow(open_groups, from_arrow_schema(_LINK))
+        contents = groups.select("column", F.struct(*_Group._fields)).toDF(f"{side}_column", side)
+        pairs = pairs.join(contents, f"{side}_column")
+    compared = pairs.select("query", "target").mapInArrow(open_groups, from_arrow_schema(_LINK))
+    in_cliques = groups.where("clique IS NOT NULL").selectExpr(
+        "clique", "inline(arrays_zip(set_ids, copies)) AS (set_id, copies)"
+    )
+    return compared.union(clique_links(in_cliques))

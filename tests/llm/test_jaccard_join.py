@@ -58,6 +58,20 @@ def test_classes_and_link_counts(spark, limits, monkeypatch, width, percent, spr
     assert bag(found) == all_pairs_classes(rows, width, percent)
 
 
+def test_a_crowd_of_near_copies_is_counted_rather_than_compared(spark, monkeypatch):
+    candidate_pairs, compared = group_matrix._candidate_pairs, []
+
+    def recording(groups, percent):
+        compared.append(groups.where("clique IS NULL").count())
+        return candidate_pairs(groups, percent)
+
+    monkeypatch.setattr(group_matrix, "_candidate_pairs", recording)
+    base = prose(150, 1)
+    crowd = [(n, edited(base, n % 150).replace("edit", f"copy{n}-")) for n in range(5000)]
+    found = similarity_classes(documents(spark, crowd))
+    assert bag(found, "component_id", "n_links") == {(0, 4999): 5000} and compared == [0]
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(200, 1), prose(50, 2)
     kept = [(3, edited(text, 9)), (4, other), (4, "same id"), (7, None), (8, None), (None, "alone")]
