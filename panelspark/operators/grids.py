@@ -1,7 +1,7 @@
 """Complete grids for reports that list every combination, even those that never occur.
 
 Rows are dealt to tasks first, and each then looks its partners up by number, so neither side has
-to fit into one task or the driver.
+to fit into one task or be collected.
 """
 
 from collections.abc import Sequence

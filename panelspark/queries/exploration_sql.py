@@ -61,7 +61,7 @@ SELECT variable, hour(time)::INT AS hour, count(value) AS n, avg(value) AS mean
 FROM timed GROUP BY ALL
 """
 
-APPDAILY_USAGE_ALL_CATEGORIES = f"""
+DAILY_USAGE_ALL_CATEGORIES = f"""
 WITH {_TIMED},
 days AS (
     SELECT time::DATE AS obs_date, coalesce(avg(value), 0) AS mood_avg
@@ -74,7 +74,7 @@ SELECT obs_date, variable, replace(variable, 'appCat.', '') AS category,
 FROM days CROSS JOIN apps LEFT JOIN used USING (obs_date, variable)
 """
 
-_CATEGORY_TOTALS = f"""
+APP_CATEGORY_TOTALS = f"""
 WITH {STORED},
 totals AS (
     SELECT variable, replace(variable, 'appCat.', '') AS category, coalesce(sum(value), 0) AS total
