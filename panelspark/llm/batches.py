@@ -1,5 +1,6 @@
-"""Helpers for the Python side of ``mapInArrow``: bounded slices, words and their hashes."""
+"""Working on Arrow batches inside tasks: bounded memory, words and their hashes."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any, NamedTuple
@@ -8,13 +9,40 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive tasks, and their allocators would keep each peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for long rows, with a small and steady use of memory beside the heap.
+
+    Unless the session says otherwise, this lowers its limit on Arrow batches from 64 to 8 MB.
+    """
+
+    def run(batches: Batches) -> Batches:
+        gc.collect()
+        release_memory()
+        yield from function(batches)
+        release_memory()
+
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, 8_000_000)
+    return rows.mapInArrow(run, schema)
+
+
 class PerWorker:
     """An object that each Python worker builds once for all its tasks, from a broadcast."""
 

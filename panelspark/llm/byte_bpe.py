@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.batches import Batches, PerWorker, bounds_of, slices, string_bytes
+from panelspark.llm.batches import Batches, PerWorker, bounds_of, map_batches, slices, string_bytes
 from panelspark.llm.encoder import shared_encoder
 from panelspark.llm.expressions import whole_text
 
@@ -96,7 +96,7 @@ def encode_documents(
     schema = "doc_id long, ids array<int>"
     schema += ", starts array<int>, ends array<int>" if offsets else ""
     schema += ", decoded binary" if decoded else ""
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(encode, schema)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), whole_text()), encode, schema)
 
 
 def decode_tokens(tokens: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -115,6 +115,6 @@ def decode_tokens(tokens: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     return (
         tokens.select(F.col("doc_id").cast("long"), "ids")
-        .mapInArrow(decode, "doc_id long, decoded binary")
+        .transform(map_batches, decode, "doc_id long, decoded binary")
         .withColumn("text", F.make_valid_utf8(F.col("decoded").cast("string")))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.batches import Batches, PerWorker, slices
+from panelspark.llm.batches import Batches, PerWorker, map_batches, slices
 from panelspark.llm.expressions import packed, row_key, whole_text
 from panelspark.llm.passage_search import Matching, PassageSearch
 from panelspark.operators.skew import attach
@@ -51,7 +51,7 @@ def _search_block(texts: DataFrame, block: list[Row], matching: Matching) -> Dat
                 )
 
     schema = texts.select("key").schema.add("item_id", "long").add("word_start", "long")
-    return texts.mapInArrow(search, schema.add("similarity", "double"))
+    return map_batches(texts, search, schema.add("similarity", "double"))
 
 
 def find_copies(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.functions.columns import named
-from panelspark.llm.batches import Batches
+from panelspark.llm.batches import Batches, map_batches
 from panelspark.llm.cliques import clique_links, with_clique
 from panelspark.operators.skew import attach
 from panelspark.workspace import materialize
@@ -99,7 +99,7 @@ def _groups(sets: DataFrame) -> DataFrame:
         .groupBy("pool", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
         .agg(F.collect_list(member).alias("members"))
         .select("pool.clique", "members")
-        .mapInArrow(_store_groups, from_arrow_schema(_GROUP))
+        .transform(map_batches, _store_groups, from_arrow_schema(_GROUP))
         .withColumn("column", F.coalesce(F.unhex(F.hex("clique")), F.array_min("set_ids")))
     )
 
@@ -215,7 +215,7 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
     for side in ("query", "target"):
         contents = groups.select("column", F.struct(*_Group._fields)).toDF(f"{side}_column", side)
         pairs = pairs.join(contents, f"{side}_column")
-    compared = pairs.select("query", "target").mapInArrow(open_groups, from_arrow_schema(_LINK))
+    compared = map_batches(pairs.select("query", "target"), open_groups, from_arrow_schema(_LINK))
     in_cliques = groups.where("clique IS NOT NULL").selectExpr(
         "clique", "inline(arrays_zip(set_ids, copies)) AS (set_id, copies)"
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelspark.functions.columns import named
-from panelspark.llm.batches import Batches, slices
+from panelspark.llm.batches import Batches, map_batches, slices
 from panelspark.llm.components import connected_components
 from panelspark.llm.expressions import packed, row_key, whole_text
 from panelspark.llm.group_matrix import link_sets
@@ -54,7 +54,7 @@ def _described(texts: DataFrame, width: int) -> DataFrame:
             )
 
     schema = texts.select("key").schema.add("set_id", "binary").add("short_id", "long")
-    return texts.mapInArrow(describe, schema.add("size", "long"))
+    return map_batches(texts, describe, schema.add("size", "long"))
 
 
 def _prepare(shingles: np.ndarray, holders: np.ndarray, percent: int) -> dict | None:
@@ -92,7 +92,7 @@ def _linkable_sets(texts: DataFrame, suspects: DataFrame, width: int, percent: i
             yield pa.RecordBatch.from_pylist(rows, _LINKABLE)
 
     wanted = attach(texts, suspects.select("key"), ["key"], "left_semi").dropDuplicates(["key"])
-    return wanted.join(suspects, "key").mapInArrow(prepare, from_arrow_schema(_LINKABLE))
+    return map_batches(wanted.join(suspects, "key"), prepare, from_arrow_schema(_LINKABLE))
 
 
 def _classified(docs: DataFrame, width: int, percent: int) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.batches import Batches, PerWorker, Words, bounds_of, slices
+from panelspark.llm.batches import Batches, PerWorker, Words, bounds_of, map_batches, slices
 from panelspark.llm.expressions import whole_text
 from panelspark.llm.lattice import END, Lattice, PieceModel, PieceTrie
 from panelspark.workspace import materialize
@@ -33,7 +33,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": words.vocabulary, "n": np.bincount(words.codes)})
             yield pa.record_batch({"word": [""], "n": [len(batch)]})
 
-    partial_counts = docs.select(whole_text()).mapInArrow(count, "word string, n long")
+    partial_counts = map_batches(docs.select(whole_text()), count, "word string, n long")
     return materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
@@ -47,7 +47,7 @@ def _expected_pieces(counts: DataFrame, model: PieceModel) -> np.ndarray:
         used = np.flatnonzero(expected)
         yield pa.record_batch({"piece": used, "n": expected[used]})
 
-    in_words = counts.where("word != ''").mapInArrow(expect, "piece long, n double")
+    in_words = counts.where("word != ''").transform(map_batches, expect, "piece long, n double")
     ends = counts.where("word = ''").select(F.lit(END), "n")
     summed = in_words.union(ends).groupBy("piece").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(summed["piece"].to_numpy(), summed["n"].to_numpy(), n_pieces)
@@ -119,16 +119,15 @@ def _score_in_place(docs: DataFrame, model: PieceModel, frequent: DataFrame) ->
             likelihoods = pa.array(_log_likelihoods(batch["word"], trie.get()))
             yield batch.append_column("likelihood", likelihoods)
 
-    listed = frequent.mapInArrow(with_likelihood, "word string, n long, likelihood double")
+    listed = map_batches(frequent, with_likelihood, "word string, n long, likelihood double")
     scorer = PerWorker(docs.sparkSession, _Scorer, listed.toArrow(), *model)
 
     def score(batches: Batches) -> Batches:
         for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], **scorer.get().score(batch["text"])})
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text()).mapInArrow(
-        score, "doc_id long, n_words long, score double, gain double, rare array<string>"
-    )
+    schema = "doc_id long, n_words long, score double, gain double, rare array<string>"
+    return map_batches(docs.select(F.col("doc_id").cast("long"), whole_text()), score, schema)
 
 
 def score_documents(

@@ -22,7 +22,7 @@ from panelspark.llm import (
     warc_reader,
     warc_writer,
 )
-from panelspark.llm.batches import Batches
+from panelspark.llm.batches import Batches, map_batches
 from panelspark.llm.lattice import PieceModel
 from panelspark.llm.tables import (
     BYTE_BPE,
@@ -105,8 +105,8 @@ def token_file_round_trip(
     folder = output_dir or new_folder(spark, "token-files")
     docs = read_corpus_table(spark, data_dir, "documents")
     token_files.write_token_files(docs, folder, tokenizer_file(WORD_BPE), END_ID)
-    return token_files.read_token_files(spark, folder).mapInArrow(
-        _with_checksum, "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return token_files.read_token_files(spark, folder).transform(
+        map_batches, _with_checksum, "doc_id long, start long, n_tokens long, ids_crc32 long"
     )
 
 

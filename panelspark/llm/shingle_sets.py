@@ -20,6 +20,8 @@ from panelspark.llm.batches import (
     Batches,
     Words,
     bounds_of,
+    map_batches,
+    release_memory,
     run_starts,
     shingle_hashes,
     slices,
@@ -103,6 +105,7 @@ def _postings(sets: dict[bytes, np.ndarray], shards: int) -> pa.RecordBatch:
 
 def _shared_in_shard(postings: pa.Table, shards: int) -> pa.Table:
     """One row per set with its shared shingles in this shard, and how many sets hold each."""
+    release_memory()
     shingles = _unpack(postings["shingles"], np.uint32)
     order = np.argsort(shingles)
     shingles, common = shingles[order], _unpack(postings["common"], np.bool_)[order]
@@ -145,7 +148,7 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
             yield _postings({set_id(shingles): shingles for shingles in sets}, shards)
 
     return (
-        texts.mapInArrow(post, "shard int, shingles binary, owners binary, common binary")
+        map_batches(texts, post, "shard int, shingles binary, owners binary, common binary")
         .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.llm.batches import Batches, slices
+from panelspark.llm.batches import Batches, map_batches, slices
 from panelspark.llm.encoder import shared_encoder
 from panelspark.llm.expressions import whole_text
 from panelspark.operators.skew import attach
@@ -32,7 +32,7 @@ def length_histogram(docs: DataFrame, tokenizer_file: str | Path) -> DataFrame:
             lengths = pc.list_value_length(encoder.get().encode(batch["text"]))
             yield pa.record_batch({"n_tokens": lengths.cast(pa.int64())})
 
-    lengths = docs.select(whole_text()).mapInArrow(measure, "n_tokens long")
+    lengths = docs.select(whole_text()).transform(map_batches, measure, "n_tokens long")
     return lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
 
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.llm.batches import Batches, slices
+from panelspark.llm.batches import Batches, map_batches, slices
 from panelspark.llm.encoder import shared_encoder
 from panelspark.llm.expressions import whole_text
 from panelspark.operators.ordering import with_running_total
@@ -75,7 +75,7 @@ def write_token_files(
         "orc.bloom.filter.columns": "doc_id",
         "orc.bloom.filter.fpp": 0.01,
     }
-    in_order.mapInArrow(encode, _TOKENS).write.options(**layout).orc(f"{folder}/tokens")
+    map_batches(in_order, encode, _TOKENS).write.options(**layout).orc(f"{folder}/tokens")
 
     stored = spark.read.schema(_TOKENS).orc(f"{folder}/tokens")
     sizes = stored.groupBy("shard").agg(F.sum("n_tokens").alias("size"), F.lit(0).alias("stream"))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.batches import Batches, slices
+from panelspark.llm.batches import Batches, map_batches, slices
 from panelspark.llm.warc_files import create_archive, format_fields, labelled_digest, packed_record
 from panelspark.operators.skew import Lookup
 from panelspark.sources.files import exists, qualified
@@ -120,5 +120,5 @@ def write_warc(
                         break
             yield pa.record_batch({"path": [path], "length": [written]})
 
-    manifest = _with_originals(pages, revisit_bytes).mapInArrow(write, "path string, length long")
+    manifest = map_batches(_with_originals(pages, revisit_bytes), write, "path string, length long")
     manifest.write.parquet(f"{folder}/manifest")
