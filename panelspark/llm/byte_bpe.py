@@ -1,6 +1,9 @@
 """Byte-level BPE: texts to token ids with character offsets, and ids back to bytes.
 
 Nothing is shuffled. Special tokens are never produced: their spelling in a text is ordinary text.
+
+Every row gives one row, however long its text and even if it is repeated or its id is null. Other
+columns are ignored, and an empty table gives an empty one.
 """
 
 import json

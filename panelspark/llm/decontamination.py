@@ -3,6 +3,10 @@
 Every item-sized window of every document gets a SimHash, which is looked up in a Hamming index of
 the items; candidates are then verified exactly (see :class:`Matching`). Texts are not shuffled. The
 items are broadcast in blocks of bounded size, and the documents are read once per block.
+
+Texts are searched whole, and each row by its own text, also if its id is null or repeated. A null
+or empty text is clean. Of several exact copies of an item the first is reported. Other columns
+never interfere, whatever their names, and an empty table on either side has no copies.
 """
 
 from collections.abc import Iterator

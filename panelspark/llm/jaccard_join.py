@@ -7,6 +7,9 @@ storing their shingles:
 1. Documents with equal sets collapse into one set with a number of copies.
 2. Each set learns which of its shingles any other holds. Sets with too few cannot link.
 3. The remaining sets are joined through :mod:`~panelspark.llm.group_matrix`.
+
+Texts are compared whole. Other columns never interfere, whatever their names, and an empty table
+gives an empty one.
 """
 
 import numpy as np

@@ -3,6 +3,10 @@
 Words are runs of anything but ASCII white space, with A-Z in lower case, and each text closes with
 an end token. No piece spans two words, so a text's probability summed over all segmentations is the
 product of its words', and a lattice is needed only for each distinct word.
+
+Sums are taken in log space, so no text is too long. Repeated rows are learnt from and scored again,
+and a null id is passed on. Other columns are ignored. An empty table has no scores, and after
+learning from one, every token is unknown.
 """
 
 import math

@@ -3,6 +3,9 @@
 Two fixed base rules reject documents of under 50 words and those in which over half of the words
 are repeats. The other rules are limits on the shares in :data:`RULES`, which :func:`calibrate` sets
 per stratum so that few good documents are lost. Words are runs of anything but ASCII white space.
+
+Texts are counted whole. Every row gets a verdict, also if it is repeated or its id is null. Other
+columns never interfere, whatever their names, and an empty table gives an empty one.
 """
 
 from collections.abc import Callable

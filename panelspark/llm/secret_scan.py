@@ -2,6 +2,9 @@
 
 A rule's regular expression runs only on the documents that a trigram index offers for it. A rule
 without mandatory trigrams, such as a run of hex digits, runs on every document.
+
+Texts are scanned whole, and each row by its own text, also if the row or its id is repeated. Other
+columns never interfere, whatever their names, and an empty table gives an empty one.
 """
 
 from collections.abc import Sequence

@@ -29,6 +29,8 @@ from panelspark.llm.batches import (
 )
 
 _SHINGLES_PER_SHARD = 2**21
+# Beyond so many shards, a task works through several in turn.
+_MOST_TASKS = 100_000
 # A shingle that more sets than this hold within one slice of the input is common.
 _CROWD = 16
 _HALF = np.uint64(32)
@@ -149,7 +151,7 @@ def shared_shingles(texts: DataFrame, width: int, total_shingles: int) -> DataFr
 
     return (
         map_batches(texts, post, "shard int, shingles binary, owners binary, common binary")
-        .repartitionById(shards, "shard")
+        .repartitionById(min(shards, _MOST_TASKS), "shard")
         .groupBy("shard")
         .applyInArrow(
             lambda postings: _shared_in_shard(postings, shards),

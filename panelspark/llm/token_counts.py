@@ -2,6 +2,9 @@
 
 A corpus of T tokens has at most sqrt(2T) + 1 different lengths, so the histogram stays small and
 answers every later question without another pass over the texts.
+
+Texts count whole, and repeated rows count again. Columns other than ``text`` are ignored. An empty
+table has an empty histogram, which answers every question with no rows.
 """
 
 from collections.abc import Sequence

@@ -4,6 +4,9 @@ A folder holds ``tokens``, ORC shards with one row per document, and ``shards``,
 where each shard starts in the stream of all tokens. ORC run-length encodes and bit-packs the ids.
 Stripes are read in parallel, and a filter on ``doc_id`` skips files, stripes and row groups by
 their statistics and Bloom filters.
+
+Texts are stored whole, and repeated rows again. Other columns are ignored, and an empty table reads
+back empty.
 """
 
 from pathlib import Path

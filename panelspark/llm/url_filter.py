@@ -2,6 +2,9 @@
 
 Trust flows along links from trusted hosts. Distrust flows against links from blocked hosts, since a
 host answers for what it links to, but not for who links to it.
+
+Every row gets a verdict, also if it is repeated or its id is null. Pages are searched whole, a null
+one has no links, and a link counts once. Other columns are ignored, and an empty table gives none.
 """
 
 import string

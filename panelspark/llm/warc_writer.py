@@ -1,4 +1,8 @@
-"""Writing web pages as WARC transactions, with equal payloads stored once."""
+"""Writing web pages as WARC transactions, with equal payloads stored once.
+
+Pages are stored whole. Columns other than ``page_id``, ``url`` and ``html`` are ignored, and an
+empty table gives an empty manifest.
+"""
 
 import string
 import uuid
