@@ -154,6 +154,16 @@ def test_a_doubled_cell_is_left_out_of_the_correlations(spark, tmp_path):
     )
 
 
+def test_values_beyond_the_whiskers(spark, tmp_path):
+    """The quartiles are 4 and 6, so the whiskers may reach 1 and 9."""
+    rows = daily([0, 1, 4, 4, 5, 5, 5, 6, 6, 6, 9, 10, 10])
+    assert_rows(
+        profiling.variable_outlying_values(spark, write_observations(tmp_path, rows)),
+        "value, side, n",
+        [(0, "low", 1), (10, "high", 2)],
+    )
+
+
 def test_leaving_each_rating_out(spark, tmp_path):
     """One neighbour misses 1, 2 and 6 by 1, 1 and 4; both neighbours by 3, 1.5 and 4.5."""
     assert_rows(
