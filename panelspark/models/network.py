@@ -45,7 +45,7 @@ def train_by_epoch(
     return networks
 
 
-def train_network(training: DataFrame, steps: int = 40, seed: int = 42) -> Network | None:
+def train_network(training: DataFrame, steps: int = 20, seed: int = 42) -> Network | None:
     """Learn ``mood_class`` from ``sequence`` in a single fit. Without rows there is no model."""
     return next(iter(train_by_epoch(training, 1, steps, seed)), None)
 
