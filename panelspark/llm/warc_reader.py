@@ -103,7 +103,7 @@ def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
 
     return (
         records.where("record_type IN ('request', 'metadata')")
-        .join(named_by.distinct(), "record_id", "left")
+        .join(named_by.distinct().hint("merge"), "record_id", "left")
         .select("record_type", part, F.explode(owners).alias("owner"))
         .groupBy(F.col("owner").alias("record_id"))
         .agg(F.get(parts("request"), 0).alias("request"), parts("metadata").alias("metadata"))
@@ -121,7 +121,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     """
     records = materialize(records)
     captures = records.where("record_type IN ('response', 'revisit', 'resource')")
-    assembled = captures.join(_companions(records, captures), "record_id", "left").select(
+    # Spark takes the records to be as small as the list of their files, and would broadcast them.
+    companions = _companions(records, captures).hint("merge")
+    assembled = captures.join(companions, "record_id", "left").select(
         "record_id",
         "record_type",
         "target_uri",
