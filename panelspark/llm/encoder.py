@@ -1,5 +1,6 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow arrays."""
 
+import string
 from itertools import pairwise
 from pathlib import Path
 
@@ -16,6 +17,7 @@ _ASCII_SPACE = b" \t\n\v\f\r"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_SPACE = np.isin(np.arange(256), list(_ASCII_SPACE))
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(_WIDE_SPACE_LEADS))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 _IDS = pa.list_(pa.int32())
 _MEMORY_BYTES = 12 * 2**20
@@ -25,7 +27,8 @@ _CHUNKS_PER_CALL = 256
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each place in the bytes of some strings, whether white space and a word follow it."""
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = _IS_SPACE[data[:-1]] & _STARTS_WORD[data[1:]]
+    blanks = np.flatnonzero(data[:-1] <= 0x20)
+    is_cut[blanks] = _IS_SPACE[data[blanks]] & _STARTS_WORD[data[blanks + 1]]
     is_cut[bounds - 1] = False
     return is_cut
 
@@ -33,10 +36,10 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class Encoder:
     """Encodes texts exactly as the tokenizer does, but shows it each distinct word only once.
 
-    Texts are cut into chunks before the last white-space character in front of a word. That suits
-    any tokenizer that adds no prefix space and whose pieces never reach across such a cut, as
-    with byte-level and word-end BPE. The ids of the first chunks seen, among which are the
-    frequent words, are remembered.
+    Texts are cut into chunks before the last white-space character in front of a word, and between
+    a letter and a full stop or comma. That suits any tokenizer that adds no prefix space and whose
+    pieces never reach across such a cut, as with byte-level and word-end BPE. The ids of the first
+    chunks seen, among which are the frequent words, are remembered.
     """
 
     def __init__(self, definition: str, special_as_text: bool):
@@ -51,6 +54,8 @@ class Encoder:
         """The token ids of each text."""
         data, bounds = string_bytes(texts)
         is_cut = _cuts(data, bounds)
+        stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+        is_cut[stops] = _IS_LETTER[data[stops - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -60,7 +65,7 @@ class Encoder:
 
     def encodes_in_chunks(self) -> bool:
         """Whether a text with every kind of cut gets the same ids in chunks as it does whole."""
-        chunks = ["It's", " one, ", " two", "\nthree \n", "\n4", "\t(five) "]
+        chunks = ["It's", " one", ", ", " two", ".x", "\nthree \n", "\n4", "\t(five) "]
         whole, *parts = (
             self._tokenizer.encode(text, add_special_tokens=False).ids
             for text in ("".join(chunks), *chunks)

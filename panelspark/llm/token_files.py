@@ -46,7 +46,7 @@ def write_token_files(
 
     def encode(batches: Batches) -> Batches:
         written = 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=2**23):
             ids = encoder.get().encode(batch["text"])
             bounds = ids.offsets.to_numpy()
             ended = np.insert(ids.values.to_numpy(), bounds[1:], end_id)

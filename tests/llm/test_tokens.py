@@ -49,9 +49,8 @@ def encoders():
     ]
 
 
-fragments = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'sΣa1é€"]) | st.characters(
-    exclude_categories=["Cs", "Cn"]
-)
+near_cuts = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'.,sΣa1é€"])
+fragments = near_cuts | st.characters(exclude_categories=["Cs", "Cn"])
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
