@@ -19,13 +19,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelspark.functions.columns import named
 from panelspark.llm.batches import Batches, map_batches
 from panelspark.llm.cliques import clique_links, with_clique
-from panelspark.operators.skew import attach
+from panelspark.operators.skew import Lookup, attach
 from panelspark.workspace import materialize
 
 _TOKENS_PER_GROUP = 2**17
 # A member counts as at least so many tokens, which holds a group to about 512 members.
 _LEAST_WEIGHT = 256
-_COLUMNS_PER_PRODUCT = 4096
+_CELLS_PER_PRODUCT = 2**21
+# A group that meets more groups than this is copied to several tasks.
+_PAIRS_PER_COPY = 64
+_SIDES = ("query", "target")
 
 _GROUP = pa.schema(
     {
@@ -86,7 +89,7 @@ def _store_groups(batches: Batches) -> Batches:
 
 
 def _groups(sets: DataFrame) -> DataFrame:
-    """One row per group, with its ``column`` in the matrix.
+    """One row per ``group``, with its ``column`` in the matrix.
 
     A clique, or what is left of a family, is dealt evenly into as many groups as it needs.
     """
@@ -100,7 +103,8 @@ def _groups(sets: DataFrame) -> DataFrame:
         .agg(F.collect_list(member).alias("members"))
         .select("pool.clique", "members")
         .transform(map_batches, _store_groups, from_arrow_schema(_GROUP))
-        .withColumn("column", F.coalesce(F.unhex(F.hex("clique")), F.array_min("set_ids")))
+        .withColumn("group", F.array_min("set_ids"))
+        .withColumn("column", F.coalesce(F.unhex(F.hex("clique")), "group"))
     )
 
 
@@ -131,6 +135,35 @@ def _candidate_pairs(groups: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _paired_groups(groups: DataFrame, column_pairs: DataFrame) -> DataFrame:
+    """The contents of each ``query`` group beside those of each ``target`` group that it meets.
+
+    Pairs are laid out by name first, so that bulky rows are never shuffled by their column, which
+    a whole clique shares. Each side then asks one of the numbered copies of its group.
+    """
+    pairs, in_column = column_pairs, Lookup(groups.select("column", "group"), ["column"])
+    for side in _SIDES:
+        pairs = in_column.join(pairs.withColumnRenamed(f"{side}_column", "column"), "inner")
+        pairs = pairs.drop("column").withColumnRenamed("group", f"{side}_group")
+    pairs = materialize(pairs)
+
+    uses = pairs.select(F.explode(F.array(*pairs.columns)).alias("group")).groupBy("group").count()
+    opened = Lookup(uses, ["group"], "count")
+    n_copies = F.ceil(F.col("count") / _PAIRS_PER_COPY)
+    asked = F.pmod(F.xxhash64(*pairs.columns), n_copies)
+    for side in _SIDES:
+        pairs = opened.join(pairs.withColumn("group", F.col(f"{side}_group")), "inner")
+        pairs = pairs.withColumn(f"{side}_copy", asked).drop("group", "count")
+
+    copies = opened.join(groups.select("group", F.struct(*_Group._fields).alias("all")), "inner")
+    copies = copies.select("group", F.explode(F.sequence(F.lit(0), n_copies - 1)), "all")
+    for side in _SIDES:
+        keys = [f"{side}_group", f"{side}_copy"]
+        # A broadcast of the small pairs would leave all of a group's meetings to one task.
+        pairs = pairs.join(copies.toDF(*keys, side).hint("merge"), keys)
+    return pairs.select(*_SIDES)
+
+
 def _incidence(rows: np.ndarray, columns: np.ndarray, height: int, span: range) -> np.ndarray:
     inside = (columns >= span.start) & (columns < span.stop)
     matrix = np.zeros((height, len(span)), np.float32)
@@ -152,8 +185,9 @@ def _linked(queries: _Group, target: _Group, percent: int) -> np.ndarray:
 
     target_holdings = target.holdings(in_target)
     overlaps = np.zeros((len(qualifying), len(target.sizes)), np.int64)
-    for start in range(0, len(common), _COLUMNS_PER_PRODUCT):
-        span = range(start, min(start + _COLUMNS_PER_PRODUCT, len(common)))
+    width = -(-_CELLS_PER_PRODUCT // max(linked.shape))
+    for start in range(0, len(common), width):
+        span = range(start, min(start + width, len(common)))
         asking = _incidence(*query_holdings, len(queries.sizes), span)[qualifying]
         offering = _incidence(*target_holdings, len(target.sizes), span)
         overlaps += (asking @ offering.T).astype(np.int64)
@@ -211,11 +245,8 @@ def link_sets(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, _LINK)
 
     groups = materialize(_groups(with_clique(sets, percent)))
-    pairs = _candidate_pairs(groups, percent)
-    for side in ("query", "target"):
-        contents = groups.select("column", F.struct(*_Group._fields)).toDF(f"{side}_column", side)
-        pairs = pairs.join(contents, f"{side}_column")
-    compared = map_batches(pairs.select("query", "target"), open_groups, from_arrow_schema(_LINK))
+    pairs = _paired_groups(groups, _candidate_pairs(groups, percent))
+    compared = map_batches(pairs, open_groups, from_arrow_schema(_LINK))
     in_cliques = groups.where("clique IS NOT NULL").selectExpr(
         "clique", "inline(arrays_zip(set_ids, copies)) AS (set_id, copies)"
     )

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.llm import group_matrix
 from panelspark.llm.components import connected_components
@@ -51,6 +52,8 @@ def tangled_texts() -> list[str]:
 @pytest.mark.parametrize(("width", "percent", "spread"), [(5, 80, False), (2, 55, True)])
 def test_classes_and_link_counts(spark, limits, monkeypatch, width, percent, spread):
     monkeypatch.setattr(group_matrix, "_TOKENS_PER_GROUP", 5000)
+    monkeypatch.setattr(group_matrix, "_CELLS_PER_PRODUCT", 2000)
+    monkeypatch.setattr(group_matrix, "_PAIRS_PER_COPY", 3)
     if spread:
         limits(broadcast_bytes=0)
     rows = with_odd_rows(tangled_texts())
@@ -72,6 +75,17 @@ def test_a_crowd_of_near_copies_is_counted_rather_than_compared(spark, monkeypat
     assert bag(found, "component_id", "n_links") == {(0, 4999): 5000} and compared == [0]
 
 
+def test_a_group_that_meets_a_whole_clique_is_opened_by_many_tasks(spark, limits):
+    limits(group_rows=100)
+    contents = (f"id AS `{name}`" for name in group_matrix._Group._fields)
+    groups = spark.range(3001).selectExpr("id AS `group`", "least(id, 1) AS `column`", *contents)
+    columns = spark.createDataFrame([(1, 0)], "query_column long, target_column long")
+    paired = group_matrix._paired_groups(groups, columns)
+    rows = paired.select("query.union", "target.union", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(group, 0) for group in range(1, 3001)]
+    assert max(Counter(task for _, _, task in rows).values()) < 1000
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(200, 1), prose(50, 2)
     kept = [(3, edited(text, 9)), (4, other), (4, "same id"), (7, None), (8, None), (None, "alone")]
