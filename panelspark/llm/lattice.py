@@ -1,6 +1,7 @@
 """A unigram model over subword pieces, summed over all segmentations of each word."""
 
 from itertools import pairwise
+from math import exp, log1p
 from pathlib import Path
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ from panelspark.llm.batches import run_starts, string_bytes
 END = 0
 _END_PROBABILITY = 0.002
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+# At a depth that fewer words reach, a step has too few edges to be worth a NumPy call.
+_FEWEST_WORDS_PER_STEP = 32
 
 
 class PieceModel(NamedTuple):
@@ -93,8 +96,11 @@ class Lattice:
         depths = depth[starts].astype(np.min_scalar_type(depth.max(initial=0)))
         order = np.argsort(depths, kind="stable")
         starts, lengths, self._pieces = starts[order], lengths[order], pieces[order]
-        cuts = np.flatnonzero(run_starts(depths[order]) | run_starts(lengths))
-        self._cuts = np.append(cuts, len(starts))
+        crowded_depths = np.count_nonzero(np.bincount(depth) >= _FEWEST_WORDS_PER_STEP)
+        n_shallow = np.searchsorted(depths[order], crowded_depths)
+        cuts = np.flatnonzero((run_starts(depths[order]) | run_starts(lengths))[:n_shallow])
+        self._steps = [slice(*ends) for ends in pairwise([*cuts, n_shallow])]
+        self._deep = slice(n_shallow, None)
         self._words = word[starts]
         self._sources = starts + self._words
         self._targets = self._sources + lengths
@@ -104,13 +110,24 @@ class Lattice:
 
         self._forward = np.full(self._n_nodes, -np.inf)
         self._forward[bounds[:-1] + np.arange(len(words))] = 0
-        for first, stop in pairwise(self._cuts):
-            self._advance(self._forward, self._sources, self._targets, slice(first, stop))
+        for step in self._steps:
+            self._advance(self._forward, self._sources, self._targets, step)
+        self._advance_deep(self._forward, self._sources, self._targets, 1)
 
     def _advance(self, totals: np.ndarray, tails: np.ndarray, heads: np.ndarray, step: slice):
         arriving = totals[tails[step]] + self._weights[step]
         totals[heads[step]] = np.logaddexp(totals[heads[step]], arriving)
 
+    def _advance_deep(self, totals: np.ndarray, tails: np.ndarray, heads: np.ndarray, way: int):
+        """Take the edges far inside the few longest words one by one, forwards or backwards."""
+        edges = (memoryview(column[self._deep][::way]) for column in (tails, heads, self._weights))
+        sums = memoryview(totals)
+        for tail, head, weight in zip(*edges):
+            low, high = sums[head], sums[tail] + weight
+            if low > high:
+                low, high = high, low
+            sums[head] = high + log1p(exp(low - high))
+
     def log_likelihoods(self) -> np.ndarray:
         """The natural log of each word's probability, summed over its segmentations."""
         return self._forward[self._last_nodes]
@@ -119,7 +136,8 @@ class Lattice:
         """How often each piece is expected in so many occurrences of the words."""
         backward = np.full(self._n_nodes, -np.inf)
         backward[self._last_nodes] = -self.log_likelihoods()
-        for stop, first in pairwise(self._cuts[::-1]):
-            self._advance(backward, self._targets, self._sources, slice(first, stop))
+        self._advance_deep(backward, self._targets, self._sources, -1)
+        for step in reversed(self._steps):
+            self._advance(backward, self._targets, self._sources, step)
         shares = np.exp(self._forward[self._sources] + self._weights + backward[self._targets])
         return np.bincount(self._pieces, shares * word_counts[self._words], self._n_pieces)

@@ -25,7 +25,7 @@ from panelspark.workspace import materialize
 
 _SMOOTHING = 0.1
 _LATTICE_BYTES = 2**18
-_LONGEST_LISTED_WORD = 48
+_BYTES_PER_WORD = 48
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -74,12 +74,15 @@ def adapt_model(
 
 
 def _frequent_words(counts: DataFrame, most: int) -> DataFrame:
-    """At most ``most`` short words: those above a power of two that a histogram of counts picks."""
-    short = counts.where(f"octet_length(word) BETWEEN 1 AND {_LONGEST_LISTED_WORD}")
-    short = short.withColumn("bits", F.length(F.bin("n")))
-    sizes = dict(short.groupBy("bits").count().collect())
+    """At most ``most`` words: those above a power of two that a histogram of counts picks.
+
+    A long word counts as several, which bounds their bytes too.
+    """
+    words = counts.where("word != ''").withColumn("bits", F.length(F.bin("n")))
+    room = F.sum(F.ceil(F.octet_length("word") / _BYTES_PER_WORD))
+    sizes = dict(words.groupBy("bits").agg(room).collect())
     fitting = [low for low in sizes if sum(n for bits, n in sizes.items() if bits >= low) <= most]
-    return short.where(F.col("bits").isin(fitting)).drop("bits")
+    return words.where(F.col("bits").isin(fitting)).drop("bits")
 
 
 def _log_likelihoods(words: pa.Array, trie: PieceTrie) -> np.ndarray:

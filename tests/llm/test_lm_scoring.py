@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from panelspark.llm.lattice import END, Lattice, PieceModel, PieceTrie
-from panelspark.llm.lm_scoring import adapt_model, count_words, score_documents
+from panelspark.llm.lm_scoring import _frequent_words, adapt_model, count_words, score_documents
 from panelspark.llm.tables import SUBWORD_PIECES, tokenizer_file
 from tests.llm.corpus import documents, prose, with_odd_rows, words_of
 
@@ -25,9 +25,11 @@ def segmentations(data: bytes, numbers: dict[bytes, int]) -> list[list[int]]:
     return found if data else [[]]
 
 
-def test_the_lattice_sums_over_all_segmentations(model):
+@pytest.mark.parametrize("copies", [1, 8, 32], ids=["edge by edge", "both ways", "in steps"])
+def test_the_lattice_sums_over_all_segmentations(model, copies):
     assert np.exp(model.log_probabilities).sum() == pytest.approx(1)
-    words, counts = ["a", "inter", "nation", "été", "𝔘x", "\x00"], np.array([1, 2, 3, 4, 5, 6])
+    words = ["a", "inter", "nation", "été", "𝔘x", "\x00"] * copies
+    counts = np.arange(1, len(words) + 1)
     numbers = {piece: number for number, piece in enumerate(model.pieces)}
     likelihoods, expected = [], np.zeros(len(numbers))
     for word, count in zip(words, counts):
@@ -42,6 +44,22 @@ def test_the_lattice_sums_over_all_segmentations(model):
     assert np.allclose(lattice.expected_pieces(counts), expected)
 
 
+def test_a_very_long_word_has_the_likelihood_of_its_closed_form():
+    """With pieces of one and two letters at 1/2 each, n letters have (2 + (-1/2)^n) / 3."""
+    trie, length = PieceTrie([b"", b" ", b"x", b"xx"], np.log([1, 1, 0.5, 0.5])), 500_000
+    lattice = Lattice(pa.array(["x" * length, *["xxx"] * 40]), trie)
+    assert np.allclose(np.exp(lattice.log_likelihoods()), [2 / 3, *[5 / 8] * 40])
+    letters = lattice.expected_pieces(np.ones(41)) @ [0, 0, 1, 2]
+    assert letters == pytest.approx(length + 3 * 40)
+
+
+def test_a_frequent_long_word_is_broadcast_as_far_as_its_bytes_allow(spark):
+    ruler = "=" * 200
+    counts = spark.createDataFrame([("the", 900), (ruler, 300), ("rare", 1)], "word string, n long")
+    listed = {most: dict(_frequent_words(counts, most).collect()).keys() for most in (5, 6)}
+    assert listed == {5: {"the"}, 6: {"the", ruler}}
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 100, 400_000])
 def test_scores_do_not_depend_on_what_is_broadcast(spark, model, broadcast_words):
     rows = with_odd_rows([prose(200, seed) for seed in range(8)] + [prose(20_000, 8), "KA ka Ka"])
