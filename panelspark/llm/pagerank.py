@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
-from panelspark.operators.skew import Lookup, attach
+from panelspark.operators.skew import Lookup
 from panelspark.workspace import materialize
 
 _NODE = ["graph", "node"]
@@ -21,24 +21,30 @@ def personalised_pagerank(
     them does not depend on the size of the graph.
 
     The walk stops when the mass under way, which bounds the summed error, is at most ``tolerance``
-    times the seeds'. Each step is checkpointed. Joins salt nodes with very many links, and the
-    mass that reaches a node is summed before it is shuffled.
+    times the seeds'. Each step reads the edges once and is checkpointed. Its join salts nodes with
+    very many links, and the mass that reaches a node is summed before it is shuffled.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
     edges = materialize(edges)
     degrees = edges.groupBy(*_NODE).agg(F.count("*").alias("degree"))
-    links = materialize(attach(edges, degrees, _NODE, "inner"))
 
-    def settle(parts: DataFrame) -> Lookup:
-        summed = parts.groupBy(*_NODE).agg(*named(arrived="sum(arrived)", mass="sum(mass)"))
-        return Lookup(summed, _NODE, moving="coalesce(sum(mass), 0)")
-
-    state = settle(seeds.select(*_NODE, *named(arrived="double(mass)", mass="double(mass)")))
-    negligible = tolerance * state.measured.moving
+    def settle(nodes: DataFrame, arriving: DataFrame) -> Lookup:
+        """Each node's ``degree``, the ``mass`` it has yet to pass on, and all that ``arrived``."""
+        summed = (
+            arriving.withColumn("arrived", F.col("mass"))
+            .unionByName(nodes, allowMissingColumns=True)
+            .groupBy(*_NODE)
+            .agg(*named(degree="max(degree)", mass="sum(mass)", arrived="sum(arrived)"))
+        )
+        moving = "coalesce(sum(if(degree > 0, mass, 0)), 0)"
+        return Lookup(summed, _NODE, "degree", moving=moving, total="coalesce(sum(mass), 0)")
+
+    state = settle(degrees, seeds.select(*_NODE, *named(mass="double(mass)")))
+    negligible = tolerance * state.measured.total
+    dealt = named(node="target", mass=f"{damping}D * mass / degree")
     while state.measured.moving > negligible:
-        dealt = f"{damping}D * mass / degree"
-        pushed = state.join(links, "inner").where("mass > 0")
-        pushed = pushed.select("graph", *named(node="target", arrived=dealt, mass=dealt))
-        state = settle(state.table.withColumn("mass", F.lit(0.0)).unionByName(pushed))
-    return state.table.select(*_NODE, (F.col("arrived") * (1 - damping)).alias("rank"))
+        pushed = state.join(edges, "inner").where("mass > 0").select("graph", *dealt)
+        state = settle(state.table.drop("mass"), pushed)
+    reached = state.table.where("arrived IS NOT NULL")
+    return reached.select(*_NODE, (F.col("arrived") * (1 - damping)).alias("rank"))
