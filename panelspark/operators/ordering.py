@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark import settings
 from panelspark.functions.columns import ColumnOrName, named, quoted
-from panelspark.operators.skew import attach, split_by_size
+from panelspark.operators.skew import Lookup, attach, split_by_size
 from panelspark.workspace import materialize_and_measure
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
@@ -105,6 +105,30 @@ def with_running_total(
     return totalled.unionByName(spread.drop("_row", "_piece", "_carried"))
 
 
+def with_places_by_group(
+    rows: DataFrame, keys: Sequence[str], **orders: Sequence[ColumnOrName]
+) -> DataFrame:
+    """:func:`with_place` for several named ``orders`` that all begin with the non-null ``keys``.
+
+    A place is the row's position in its group plus the sizes of the groups before. So the groups
+    that fit into a task are shuffled only once for all orders.
+    """
+    counted = rows.groupBy(*keys).agg(*named(row_count="count(*)", _table="0"))
+    sizes, groups = materialize_and_measure(counted, longest="coalesce(max(row_count), 0)")
+    short, long = split_by_size(rows, keys, groups.longest, sizes)
+    for name, order in orders.items():
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        short = short.withColumn(name, F.row_number().over(in_order))
+        if long is not None:
+            long = with_position_across_tasks(long, keys, order, name, "_size").drop("_size")
+
+    ends = with_running_total(sizes, ["_table"], keys, "row_count", "_end", groups.rows)
+    extents = Lookup(ends.select(*keys, "_end", *named(_size="row_count")), keys, "_size")
+    located = extents.join(short if long is None else short.unionByName(long), "inner")
+    places = {name: F.expr(f"_end - _size + {quoted(name)}") for name in orders}
+    return located.withColumns(places).drop("_end", "_size")
+
+
 def first_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], n: int = 5, name: str = "place"
 ) -> DataFrame:

@@ -185,8 +185,9 @@ def test_neighbours_of_every_row(table):
         (features.feature_table_job, features_sql.FEATURE_TABLE_JOB, 8),
         (cleaning.repair_outliers, cleaning_sql.REPAIR_OUTLIERS, 60),
         (profiling.describe_numeric, profiling_sql.DESCRIBE_NUMERIC, 60),
+        (cleaning.sorted_observations, cleaning_sql.SORTED_OBSERVATIONS, 20),
     ],
-    ids=["pairs", "features", "repair", "summary"],
+    ids=["pairs", "features", "repair", "summary", "places"],
 )
 def test_whole_queries_when_nothing_fits(spark, limits, awkward_dir, query, sql, group_rows):
     limits(group_rows=group_rows, broadcast_bytes=0)
