@@ -88,9 +88,16 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def concatenate_lists(lists: pa.ListArray, picks: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-    """For each run ``picks[bounds[i]:bounds[i + 1]]``, the picked lists joined into one."""
-    picked = lists.take(picks)
-    return pa.ListArray.from_arrays(picked.offsets.take(bounds), picked.values)
+    """For each run ``picks[bounds[i]:bounds[i + 1]]``, the picked lists joined into one.
+
+    The lists hold numbers. Seen as binary cells, Arrow copies each whole instead of item by item.
+    """
+    values = lists.values.to_numpy()
+    offsets = lists.offsets.to_numpy().astype(np.int64) * values.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    cells = pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)
+    data, ends = string_bytes(cells.take(picks))
+    return pa.ListArray.from_arrays(ends[bounds] // values.itemsize, data.view(values.dtype))
 
 
 class Words(NamedTuple):

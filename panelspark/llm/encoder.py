@@ -1,6 +1,5 @@
 """Running a tokenizer of the ``tokenizers`` library over Arrow arrays."""
 
-import string
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from panelspark.llm.batches import PerWorker, bounds_of, concatenate_lists, string_bytes
 
@@ -17,7 +17,9 @@ _ASCII_SPACE = b" \t\n\v\f\r"
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _IS_SPACE = np.isin(np.arange(256), list(_ASCII_SPACE))
 _STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), list(_WIDE_SPACE_LEADS))
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_IS_LETTER = np.isin(np.arange(256), list(_LATIN_LETTERS.encode("latin-1")))
+_PLAIN_WORD = f"^[ \n]?[{_LATIN_LETTERS}]+$"
 
 _IDS = pa.list_(pa.int32())
 _MEMORY_BYTES = 12 * 2**20
@@ -33,6 +35,53 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return is_cut
 
 
+def _follows_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether a letter from A to z, or from U+00C0 to U+00FF, ends at these places in UTF-8."""
+    lead, last = (data.take(places - back, mode="clip") for back in (2, 1))
+    return np.where(last < 0x80, _IS_LETTER[last], (lead == 0xC3) & _IS_LETTER[last | 0xC0])
+
+
+class _PlainWords:
+    """Words of Latin-1 letters, given straight to the model of a word-end BPE tokenizer.
+
+    Normalising and splitting cost more than merging. For such a word they only respell each letter,
+    so the tokenizer is asked once how it spells them.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        def spelled(letter: str) -> str:
+            pieces = tokenizer.encode(letter, add_special_tokens=False).tokens
+            return "".join(pieces).removesuffix(suffix)
+
+        suffix, vocabulary = tokenizer.model.end_of_word_suffix, tokenizer.get_vocab()
+        characters = map(chr, range(256))
+        self._spellings = pa.array([spelled(one) if one.isalpha() else " " for one in characters])
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for piece, at in vocabulary.items() if piece.endswith(suffix)]] = True
+        self._merger = Tokenizer(tokenizer.model)
+        self._merger.pre_tokenizer = WhitespaceSplit()
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "_PlainWords | None":
+        """The shortcut, if the tokenizer marks word ends and agrees with it on every letter."""
+        if not getattr(tokenizer.model, "end_of_word_suffix", None):
+            return None
+        shortcut, words = cls(tokenizer), [_LATIN_LETTERS, f" {_LATIN_LETTERS[::-1]}", "\nWord"]
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return shortcut if shortcut.encode(pa.array(words)).to_pylist() == expected else None
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each word."""
+        strings, runs = words.to_numpy(zero_copy_only=False), [np.empty(0, np.int32)]
+        for start in range(0, len(strings), _CHUNKS_PER_CALL):
+            joined = " ".join(strings[start : start + _CHUNKS_PER_CALL]).encode("latin-1")
+            spelled, _ = string_bytes(self._spellings.take(np.frombuffer(joined, np.uint8)))
+            [run] = self._merger.encode_batch_fast([spelled.tobytes().decode()])
+            runs.append(np.array(run.ids, np.int32))
+        ids = np.concatenate(runs)
+        return pa.ListArray.from_arrays(np.append(0, np.flatnonzero(self._ends_word[ids]) + 1), ids)
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does, but shows it each distinct word only once.
 
@@ -47,6 +96,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
+        self._plain_words = _PlainWords.of(self._tokenizer)
         self._known_chunks = pa.array([], pa.large_string())
         self._known_ids = pa.array([], _IDS)
 
@@ -55,7 +105,7 @@ class Encoder:
         data, bounds = string_bytes(texts)
         is_cut = _cuts(data, bounds)
         stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
-        is_cut[stops] = _IS_LETTER[data[stops - 1]]
+        is_cut[stops] = _follows_letter(data, stops)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
@@ -76,13 +126,21 @@ class Encoder:
         places = pc.index_in(self._known_chunks, chunks)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(chunks)), known)
-        new_ids = self._tokenize(chunks.take(new))
+        new_ids = self._ids_of_new(chunks.take(new))
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
         if self._known_chunks.nbytes < _MEMORY_BYTES:
             self._known_chunks = pa.concat_arrays([self._known_chunks, chunks.take(new)])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+    def _ids_of_new(self, chunks: pa.Array) -> pa.ListArray:
+        if self._plain_words is None:
+            return self._tokenize(chunks)
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = [self._plain_words.encode(chunks.take(plain)), self._tokenize(chunks.take(other))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([plain, other])))
+
     def _tokenize(self, chunks: pa.Array) -> pa.ListArray:
         """Encode chunks joined into runs, which spares calls, and part the ids by their offsets."""
         data, bounds = string_bytes(chunks)

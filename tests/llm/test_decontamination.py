@@ -56,6 +56,7 @@ def test_exact_copies_are_never_missed_and_edited_ones_rarely(size_step):
 
     planted = {(at, at, 500) for at in range(len(items))}
     assert found(items) == planted
+    assert not [copy for wordless in ("", "... !") for copy in search(pa.array([wordless]))]
     with_an_edit = found([edited(item, 30) for item in items])
     assert with_an_edit <= planted and len(with_an_edit) >= 0.9 * len(planted)
 

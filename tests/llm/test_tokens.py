@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, normalizers
 
 from panelspark.llm import token_counts
 from panelspark.llm.byte_bpe import decode_tokens, encode_documents
-from panelspark.llm.encoder import Encoder, shared_encoder
+from panelspark.llm.encoder import Encoder, _PlainWords, shared_encoder
 from panelspark.llm.tables import BYTE_BPE, WORD_BPE, tokenizer_file
 from panelspark.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import bag, documents, prose, with_odd_rows
@@ -49,7 +49,7 @@ def encoders():
     ]
 
 
-near_cuts = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'.,sΣa1é€"])
+near_cuts = st.sampled_from([*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301'.,sΣa1é×ÿ€"])
 fragments = near_cuts | st.characters(exclude_categories=["Cs", "Cn"])
 
 
@@ -61,6 +61,24 @@ def test_encoding_in_chunks_changes_no_id(encoders, by_ranks, by_words, texts):
         assert encoder.encode(pa.array(texts)).to_pylist() == list(map(whole, texts))
 
 
+def test_every_pair_of_latin_characters_keeps_its_ids(encoders, by_words):
+    texts = [" ".join(chr(first) + chr(second) for second in range(256)) for first in range(256)]
+    assert encoders[1].encode(pa.array(texts)).to_pylist() == list(map(by_words, texts))
+
+
+def test_a_stop_after_any_latin_character_keeps_the_ids(encoders, by_ranks, by_words):
+    texts = [f"a{chr(code)}. {chr(code)},." for code in range(0x180)]
+    for encoder, whole in zip(encoders, (by_ranks, by_words)):
+        assert encoder.encode(pa.array(texts)).to_pylist() == list(map(whole, texts))
+
+
+def test_plain_words_take_the_shortcut_only_where_letters_are_respelled_one_by_one():
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(WORD_BPE)))
+    assert _PlainWords.of(tokenizer) is not None
+    tokenizer.normalizer = normalizers.Replace("ab", "c")
+    assert _PlainWords.of(tokenizer) is None
+
+
 def test_a_tokenizer_that_marks_the_start_of_a_text_is_refused(spark, tmp_path):
     tokenizer = Tokenizer.from_file(str(tokenizer_file(BYTE_BPE)))
     tokenizer.normalizer = normalizers.Prepend("^")
