@@ -10,8 +10,17 @@ from panelspark.workspace import materialize
 _NODE = ["graph", "node"]
 
 
+def _without_size_estimate(table: DataFrame) -> DataFrame:
+    """The same rows, without the estimate of their size that a checkpoint takes from its plan.
+
+    Each salted join would cube that number, until a long walk's time all goes into multiplying it.
+    """
+    spark, rows = table.sparkSession, table._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 def personalised_pagerank(
-    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """The ``rank`` of each ``(graph, node)`` that the seeds reach, for several graphs at once.
 
@@ -20,9 +29,12 @@ def personalised_pagerank(
     without targets, the rest leaves the graph. Ranks are in units of seed mass, so a threshold on
     them does not depend on the size of the graph.
 
-    The walk stops when the mass under way, which bounds the summed error, is at most ``tolerance``
-    times the seeds'. Each step reads the edges once and is checkpointed. Its join salts nodes with
-    very many links, and the mass that reaches a node is summed before it is shuffled.
+    The walk stops when the mass under way is at most ``tolerance``. That bound is absolute: however
+    many seeds there are, each graph's ranks together fall short of the exact ones by no more. Keep
+    it far below any threshold on the ranks.
+
+    Each step reads the edges once and is checkpointed. Its join salts nodes with very many links,
+    and the mass that reaches a node is summed before it is shuffled.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be in [0, 1) and tolerance above 0")
@@ -38,12 +50,13 @@ def personalised_pagerank(
             .agg(*named(degree="max(degree)", mass="sum(mass)", arrived="sum(arrived)"))
         )
         moving = "coalesce(sum(if(degree > 0, mass, 0)), 0)"
-        return Lookup(summed, _NODE, "degree", moving=moving, total="coalesce(sum(mass), 0)")
+        settled = Lookup(summed, _NODE, "degree", moving=moving)
+        settled.table = _without_size_estimate(settled.table)
+        return settled
 
     state = settle(degrees, seeds.select(*_NODE, *named(mass="double(mass)")))
-    negligible = tolerance * state.measured.total
     dealt = named(node="target", mass=f"{damping}D * mass / degree")
-    while state.measured.moving > negligible:
+    while state.measured.moving > tolerance:
         pushed = state.join(edges, "inner").where("mass > 0").select("graph", *dealt)
         state = settle(state.table.drop("mass"), pushed)
     reached = state.table.where("arrived IS NOT NULL")

@@ -86,6 +86,38 @@ def test_hosts_answer_for_their_links_but_not_for_links_to_them(spark):
     )
 
 
+@pytest.mark.parametrize("unrelated", ["https://other{}.org/", "https://other{}.com/de/"])
+def test_unrelated_seeds_change_no_verdict(spark, unrelated):
+    linked = [(0, "https://farm.net/", "<a href=//spam.com>"), (1, "https://spam.com/de/", None)]
+    others = [(at, unrelated.format(at), None) for at in range(2, 3002)]
+    alone, among_others = (
+        judged(pages(spark, rows), URL_RULES).where("page_id < 2").orderBy("page_id").collect()
+        for rows in (linked, linked + others)
+    )
+    assert (alone[0].verdict, alone[0].distrust) == ("block", pytest.approx(0.85 * 0.15))
+    assert among_others == alone
+
+
+def test_a_cycle_is_followed_until_a_close_verdict_is_right(spark):
+    rows = [
+        (0, "https://farm.net/", "<a href=//spam.com>"),
+        (1, "https://spam.com/de/", "<a href=//farm.net>"),
+    ]
+    crawl, exact = pages(spark, rows), 0.2 * 0.8 / (1 - 0.2**2)
+    reputation = host_reputation(host_links(crawl), seeds_from_rules(crawl, URL_RULES), damping=0.2)
+    verdicts = judge_urls(crawl, URL_RULES, reputation, min_distrust=exact - 1e-6)
+    assert bag(verdicts, "verdict") == {("block",): 2}
+
+
+def test_size_estimates_do_not_compound_along_a_shuffled_walk(spark, limits):
+    limits(broadcast_bytes=0)
+    links = spark.range(4).selectExpr("id AS host", "id + 1 AS target")
+    seeds = spark.range(1).selectExpr("id AS host", "1 AS trusted", "0 AS blocked")
+    reputation = host_reputation(links, seeds)
+    assert reputation.count() == 5
+    assert reputation._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**70
+
+
 def test_an_empty_crawl_and_bad_settings(spark):
     assert judged(pages(spark, []), URL_RULES).count() == 0
     with pytest.raises(ValueError):
