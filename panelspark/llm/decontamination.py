@@ -1,7 +1,7 @@
 """Finding benchmark items in training documents, whatever their case, punctuation and spacing.
 
-Every item-sized window of every document gets a SimHash, which is looked up in a Hamming index of
-the items; candidates are then verified exactly (see :class:`Matching`). Texts are not shuffled. The
+Every shingle of every document is looked up in an index of the items that no copy can avoid; the
+windows around a hit are then verified exactly (see :class:`Matching`). Texts are not shuffled. The
 items are broadcast in blocks of bounded size, and the documents are read once per block.
 
 Texts are searched whole, and each row by its own text, also if its id is null or repeated. A null

@@ -1,15 +1,17 @@
 """The search of one slice of documents for one block of benchmark items, inside a task."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelspark.llm.batches import Words, concatenate_lists, shingle_hashes
+from panelspark.llm.batches import Words, bounds_of, concatenate_lists, run_starts, shingle_hashes
+from panelspark.llm.shingle_index import PrefixIndex, ShingleBag
 from panelspark.llm.simhash import HammingIndex, SlidingSimHash
 
 _WINDOWS_PER_STEP = 2**14
@@ -19,18 +21,20 @@ _WINDOWS_PER_STEP = 2**14
 class Matching:
     """What counts as a copy of a benchmark item.
 
-    A window of a document is a candidate if its SimHash is within ``radius`` bits of that of an
-    equally long window of the item. Window sizes are item lengths, rounded down to a ladder whose
-    steps grow by ``size_step``, so that a few sizes serve all items; at 1 they are not rounded.
+    A copy is a window of the item's length in words, cut off at the document's ends, that has a
+    weighted Jaccard similarity of at least ``threshold`` with the item. Shingles have ``width``
+    words and weigh their letters times their occurrences. Items with fewer words are too short to
+    identify a text.
 
-    A candidate is a copy if the item's full length of words at its place has a weighted Jaccard
-    similarity of at least ``threshold`` with the item. Shingles have ``width`` words and weigh
-    their letters times their occurrences. Items with fewer words are too short to identify a text.
+    By default every copy is found. Giving a ``radius`` also demands a window whose SimHash is
+    within so many bits of that of an equally long window of the item, which some edited copies
+    lack. The sizes of those windows are item lengths, rounded down to a ladder whose steps grow by
+    ``size_step``, so that a few sizes serve all items; at 1 they are not rounded.
     """
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 7
+    radius: int | None = None
     size_step: float = 1.25
 
     def window_size(self, n_words: int) -> int:
@@ -64,13 +68,19 @@ class _Passages(NamedTuple):
         weights = np.where(self.lengths[start:stop] > 3, np.uint8(3), np.uint8(1))
         return SlidingSimHash(self.hashes[start:stop], weights, longest_window)
 
-    def shingle_weights(self, start: int, stop: int, width: int) -> Counter:
-        shingles = shingle_hashes(self.hashes[start:stop], width)
-        letters = np.convolve(self.lengths[start:stop], np.ones(width, np.int64), "valid")
-        weights = Counter()
-        for shingle, weight in zip(shingles.tolist(), letters.tolist()):
-            weights[shingle] += weight
-        return weights
+    def shingles(self, start: int, stop: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the number of letters of each shingle."""
+        letters = bounds_of(self.lengths[start:stop])
+        return shingle_hashes(self.hashes[start:stop], width), letters[width:] - letters[:-width]
+
+
+class _Candidate(NamedTuple):
+    """The first and the last word at which a copy of an item may start, in or before a text."""
+
+    text: int
+    item: int
+    first: int
+    last: int
 
 
 class PassageSearch:
@@ -78,20 +88,31 @@ class PassageSearch:
 
     def __init__(self, texts: Sequence[str], matching: Matching):
         self._items, self._matching = _Passages.of(pa.array(texts, pa.string())), matching
-        by_size = defaultdict(list)
-        for item, n_words in enumerate(np.diff(self._items.bounds).tolist()):
-            if n_words >= matching.width:
-                size = matching.window_size(n_words)
-                windows = self._items.simhash(*self._items.bounds[item : item + 2], size)
-                prints = windows.fingerprints(size)
-                by_size[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
-        self._indexes = {}
+        self._n_words = np.diff(self._items.bounds)
+        self._bags = {
+            item: ShingleBag.of(*self._items.shingles(start, stop, matching.width))
+            for item, (start, stop) in enumerate(pairwise(self._items.bounds))
+            if stop - start >= matching.width
+        }
+        if matching.radius is None:
+            self._prefixes = PrefixIndex(self._bags, matching.threshold)
+        else:
+            self._indexes = self._fingerprint_indexes()
+
+    def _fingerprint_indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
+        by_size, indexes = defaultdict(list), {}
+        for item in self._bags:
+            size = self._matching.window_size(self._n_words[item])
+            windows = self._items.simhash(*self._items.bounds[item : item + 2], size)
+            prints = windows.fingerprints(size)
+            by_size[size].append((prints, np.full(len(prints), item), np.arange(len(prints))))
         for size, entries in by_size.items():
             prints, items, shifts = map(np.concatenate, zip(*entries))
-            self._indexes[size] = HammingIndex(prints, matching.radius), items, shifts
+            indexes[size] = HammingIndex(prints, self._matching.radius), items, shifts
+        return indexes
 
-    def _candidates(self, texts: _Passages) -> np.ndarray:
-        """Sorted rows of ``(distance, text, item, word at which the item would start)``."""
+    def _by_fingerprint(self, texts: _Passages) -> Iterator[_Candidate]:
+        """The places with a fingerprint within the radius, the nearest first."""
         longest = max(self._indexes, default=1)
         found = [np.empty((0, 4), np.int64)]
         for first in range(0, len(texts.hashes), _WINDOWS_PER_STEP):
@@ -101,24 +122,42 @@ class PassageSearch:
                 text = np.searchsorted(texts.bounds, first + at, side="right") - 1
                 rows = np.column_stack([distance, text, items[entry], first + at - shifts[entry]])
                 found.append(rows[first + at + size <= texts.bounds[text + 1]])
-        return np.unique(np.concatenate(found), axis=0)
+        for _, text, item, start in np.unique(np.concatenate(found), axis=0).tolist():
+            yield _Candidate(text, item, start, start)
+
+    def _by_shingle(self, texts: _Passages) -> Iterator[_Candidate]:
+        """All places whose window holds an indexed shingle, with neighbouring ones merged."""
+        width = self._matching.width
+        for first in range(0, len(texts.hashes), _WINDOWS_PER_STEP):
+            words = texts.hashes[first : first + _WINDOWS_PER_STEP + width - 1]
+            for item, at in self._prefixes.search(shingle_hashes(words, width)):
+                at, n_words = first + at, int(self._n_words[item])
+                text = np.searchsorted(texts.bounds, at, side="right") - 1
+                inside = at + width <= texts.bounds[text + 1]
+                at, text = at[inside], text[inside]
+                begins = run_starts(text)
+                begins[1:] |= np.diff(at) > n_words
+                for begin, end in pairwise([*np.flatnonzero(begins), len(at)]):
+                    earliest = int(at[begin]) + width - n_words
+                    yield _Candidate(int(text[begin]), item, earliest, int(at[end - 1]))
 
     def search(self, strings: pa.Array) -> Iterator[tuple[int, int, int, float]]:
         """Each item's best copy in each text, as ``(text, item, first word, similarity)``."""
         texts, width = _Passages.of(strings), self._matching.width
+        candidates = self._by_shingle if self._matching.radius is None else self._by_fingerprint
         best = defaultdict(lambda: (0.0, 0))
-        for _, text, item, start in self._candidates(texts).tolist():
+        for text, item, first, last in candidates(texts):
             if best[text, item][0] == 1:
                 continue
-            low, high = texts.bounds[text : text + 2]
-            item_start, item_stop = self._items.bounds[item : item + 2]
-            start, stop = max(start, low), min(start + item_stop - item_start, high)
-            found = texts.shingle_weights(start, stop, width)
-            wanted = self._items.shingle_weights(item_start, item_stop, width)
-            overlap = (found & wanted).total()
-            similarity = overlap / (found.total() + wanted.total() - overlap)
-            if similarity > best[text, item][0]:
-                best[text, item] = similarity, int(start - low)
+            low, high = texts.bounds[text : text + 2].tolist()
+            n_words = int(self._n_words[item])
+            start, stop = max(first, low), min(last + n_words, high)
+            windows = self._bags[item].similarities(*texts.shingles(start, stop, width))
+            origin = start + width - n_words
+            windows = windows[first - origin : last - origin + 1]
+            top = int(windows.argmax())
+            if windows[top] > best[text, item][0]:
+                best[text, item] = float(windows[top]), max(first + top - low, 0)
         for (text, item), (similarity, start) in best.items():
             if similarity >= self._matching.threshold:
                 yield text, item, start, similarity

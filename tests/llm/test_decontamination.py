@@ -1,5 +1,6 @@
 """Benchmark items are found however they are written, and clean documents are left alone."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -45,10 +46,11 @@ def test_the_index_finds_all_fingerprints_within_the_radius(radius):
     assert len(expected) and np.array_equal(HammingIndex(stored, radius).search(queries), expected)
 
 
+@pytest.mark.parametrize("radius", [None, 7])
 @pytest.mark.parametrize("size_step", [1, 1.25])
-def test_exact_copies_are_never_missed_and_edited_ones_rarely(size_step):
+def test_exact_copies_are_never_missed_and_edited_ones_rarely(size_step, radius):
     items = [prose(n, n) for n in range(70, 130)]
-    search = PassageSearch(items, Matching(size_step=size_step)).search
+    search = PassageSearch(items, Matching(radius=radius, size_step=size_step)).search
 
     def found(passages: list[str]) -> set:
         texts = [f"{prose(500, -n)} {text} {prose(9, n)}" for n, text in enumerate(passages, 1000)]
@@ -61,6 +63,53 @@ def test_exact_copies_are_never_missed_and_edited_ones_rarely(size_step):
     assert with_an_edit <= planted and len(with_an_edit) >= 0.9 * len(planted)
 
 
+def best_window(text: str, item: str, width: int = 5) -> tuple[int, float]:
+    """The first word and the similarity of the best window, by trying every one."""
+
+    def weighed(words: list[str]) -> Counter:
+        runs = Counter(zip(*(words[shift:] for shift in range(width))))
+        return Counter({run: count * len("".join(run)) for run, count in runs.items()})
+
+    words, size, wanted = text.split(), len(item.split()), weighed(item.split())
+    scored = [(0, 0.0)]
+    for start in range(1 - size, len(words)):
+        found = weighed(words[max(start, 0) : start + size])
+        scored.append((max(start, 0), (found & wanted).total() / max((found | wanted).total(), 1)))
+    return max(scored, key=lambda window: window[1])
+
+
+def test_every_edited_copy_that_is_similar_enough_is_found():
+    # The items and their corrupted copies are made up for the test.
+    items = [prose(n, n) for n in range(15, 60)]
+    planted = [
+        (item, f"{prose(3, 1000)} {edited(items[item], *places)} {prose(3, 1001)}")
+        for item, n in enumerate(range(15, 60))
+        for places in ([0], [1], [n // 2], [n - 1], [0, 1], [0, n - 1], [0, 1, n - 2, n - 1])
+    ]
+    best = [(at, item, *best_window(text, items[item])) for at, (item, text) in enumerate(planted)]
+    expected = [copy for copy in best if copy[3] >= 0.8]
+    found = PassageSearch(items, Matching()).search(pa.array([text for _, text in planted]))
+    assert 0 < len(expected) < len(planted) and sorted(found) == expected
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(1, 0.9), (2, 1), (3, 0.5), (5, 0.8)])
+def test_repetitive_and_cut_off_copies_equal_brute_force(monkeypatch, width, threshold):
+    monkeypatch.setattr("panelspark.llm.passage_search._WINDOWS_PER_STEP", 23)
+    draw = random.Random(width)
+    items, texts = (
+        [" ".join(draw.choices(["a", "bbb"], [4, 1], k=draw.randrange(most))) for _ in range(25)]
+        for most in (16, 60)
+    )
+    best = [
+        (at, item, *best_window(text, wanted, width))
+        for at, text in enumerate(texts)
+        for item, wanted in enumerate(items)
+    ]
+    expected = [copy for copy in best if copy[3] >= threshold]
+    found = PassageSearch(items, Matching(width, threshold)).search(pa.array(texts))
+    assert expected and sorted(found) == expected
+
+
 @pytest.mark.parametrize("block_chars", [2**22, 500])
 def test_copies_in_odd_rows(spark, block_chars):
     halves = TEXT_OF[90].split()
