@@ -1,11 +1,14 @@
-"""A small neural network, trained and scored by MLlib.
+"""A small neural network, trained by MLlib.
 
 A row is a single time step, so its ``sequence`` needs no recurrence. Training is L-BFGS on the
 cross-entropy of all rows; tasks sum their gradients, and only the weights leave the executors.
 """
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel as Network
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.functions.columns import named
+from panelspark.models.scoring import scores_by_model
 from panelspark.models.training import dealt_rows
 from panelspark.operators.evaluation import holdout_loss, with_prediction
 from panelspark.operators.features import NETWORK_FEATURES
@@ -21,6 +25,9 @@ from panelspark.workspace import materialize
 
 LAYERS = (len(NETWORK_FEATURES), 64, 32, len(CLASS_NAMES))
 
+# So many rows' activations stay in a core's cache.
+_ROWS_PER_SLAB = 512
+
 
 def _features() -> Column:
     return array_to_vector(F.flatten("sequence")).alias("features")
@@ -33,11 +40,11 @@ def train_by_epoch(
 
     It learns ``mood_class`` from ``sequence``. Without rows there is no epoch.
     """
-    dealt = dealt_rows(training.select("seq", "sequence", "mood_class"))
+    learner = MultilayerPerceptronClassifier(layers=list(LAYERS), maxIter=steps, seed=seed)
+    dealt = dealt_rows(training.select("seq", "sequence", "mood_class"), learner.getBlockSize())
     if dealt is None:
         return []
     examples = materialize(dealt.select(_features(), F.col("mood_class").alias("label")))
-    learner = MultilayerPerceptronClassifier(layers=list(LAYERS), maxIter=steps, seed=seed)
     networks = []
     for _ in range(epochs):
         networks.append(learner.fit(examples))
@@ -50,28 +57,49 @@ def train_network(training: DataFrame, steps: int = 20, seed: int = 42) -> Netwo
     return next(iter(train_by_epoch(training, 1, steps, seed)), None)
 
 
-def _with_scores(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
-    """Every row once per network, numbered by ``epoch``, with predictions for its ``sequence``."""
-    scored, outputs = rows.select("*", _features()), [f"_p{at}" for at in range(len(networks))]
-    for network, output in zip(networks, outputs):
-        unwanted = {network.rawPredictionCol: "", network.predictionCol: ""}
-        scored = network.transform(scored, {network.probabilityCol: output, **unwanted})
-    by_epoch = F.array(*map(vector_to_array, outputs)).cast("array<array<double>>")
-    scored = scored.select(*rows.columns, F.posexplode(by_epoch).alias("epoch", "scores"))
-    return with_prediction(scored.withColumn("epoch", F.col("epoch") + 1).drop("sequence"))
-
-
 def score_with_network(network: Network | None, rows: DataFrame) -> DataFrame:
     """Turn ``sequence`` into ``scores``, a probability column per class and ``predicted``.
 
     No model scores no row.
     """
-    return _with_scores([] if network is None else [network], rows).drop("epoch")
+    if network is None:
+        scored = rows.limit(0).withColumn("scores", F.expr("array(0D)"))
+    else:
+        unwanted = {network.rawPredictionCol: "", network.predictionCol: ""}
+        scored = network.transform(rows.select("*", _features()), unwanted)
+        scored = scored.select(*rows.columns, vector_to_array("probability").alias("scores"))
+    return with_prediction(scored.drop("sequence"))
+
+
+def _probabilities(weights: np.ndarray, signal: np.ndarray) -> np.ndarray:
+    """A network's output for some rows. ``weights`` holds each layer's matrix, then its biases."""
+    for layer, (inputs, units) in enumerate(pairwise(LAYERS)):
+        if layer:
+            signal = 1 / (1 + np.exp(-signal))
+        own, weights = weights[: (inputs + 1) * units], weights[(inputs + 1) * units :]
+        signal = signal @ own[:-units].reshape(inputs, units) + own[-units:]
+    odds = np.exp(signal - signal.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _by_epoch(epochs: Sequence[np.ndarray], batch: np.ndarray) -> np.ndarray:
+    scores = np.empty((len(batch), len(epochs), LAYERS[-1]))
+    for start in range(0, len(batch), _ROWS_PER_SLAB):
+        slab = slice(start, start + _ROWS_PER_SLAB)
+        for epoch, weights in enumerate(epochs):
+            scores[slab, epoch] = _probabilities(weights, batch[slab])
+    return scores
 
 
 def learning_curve(networks: Sequence[Network], rows: DataFrame) -> DataFrame:
-    """Rows, loss and accuracy on both sides of ``is_test`` after each epoch, from a single pass."""
-    judged = _with_scores(networks, rows.selectExpr("is_test", "mood_class AS actual", "sequence"))
+    """Rows, loss and accuracy on both sides of ``is_test`` after each epoch, from a single pass.
+
+    MLlib would score one row and one network at a time, so tasks apply the weights to batches.
+    """
+    score = partial(_by_epoch, [network.weights.toArray() for network in networks])
+    each = F.posexplode(scores_by_model(F.flatten("sequence"), score)).alias("epoch", "scores")
+    scored = rows.select("is_test", *named(actual="mood_class"), each)
+    judged = with_prediction(scored.withColumn("epoch", F.col("epoch") + 1))
     train, test = "FILTER (WHERE NOT is_test)", "FILTER (WHERE is_test)"
     return (
         holdout_loss(judged, ["epoch", "is_test"])
