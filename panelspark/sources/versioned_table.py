@@ -69,12 +69,12 @@ class VersionedTable:
             return base
         updates = self._scan(parts[1:])
         updated = Lookup(updates.groupBy(self._keys).agg(*named(_last="max(_version)")), self._keys)
+        earlier, untouched = updated.split(base)
         if self._settle is None:
             current = updated.join(updates, "inner").where("_version = _last AND NOT _cleared")
         else:
-            earlier = updated.join(base, "left_semi")
             current = self._settle(earlier.unionByName(updates.select(self._columns)))
-        return current.select(self._columns).unionByName(updated.join(base, "left_anti"))
+        return current.select(self._columns).unionByName(untouched)
 
     def updates_since(self, number: int) -> DataFrame | None:
         """The rows and cleared keys appended after version ``number``; None after a rewrite."""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark.operators.neighbours import nearest_readings
+from panelspark.operators.skew import Lookup
 from tests.builders import daily, lopsided, readings
 from tests.comparison import assert_same_rows
 
@@ -39,3 +40,13 @@ def test_a_long_series_does_not_send_everyones_neighbours_around(spark, limits,
     found = nearest_readings(table, F.lit(True), 5)
     assert_same_rows(*(t.selectExpr("seq", "to_json(neighbours) AS n") for t in (found, expected)))
     assert len(rows) <= rows_shuffled(found, "seq") < 1.5 * len(rows)
+
+
+def test_rows_outside_a_large_lookup_stay_where_they_are(spark, limits, rows_shuffled):
+    limits(broadcast_bytes=0)
+    rows = spark.range(20_000).selectExpr("int(nullif(id div 2, 7)) AS key", "id AS note")
+    keys = spark.range(-40, 10_000, 20).selectExpr("nullif(id, 20) AS key")
+    inside, outside = Lookup(keys, ["key"]).split(rows)
+    assert_same_rows(inside, rows.join(keys, "key", "left_semi"))
+    assert_same_rows(outside, rows.join(keys, "key", "left_anti"))
+    assert 0 < rows_shuffled(outside, "note") < 1500
