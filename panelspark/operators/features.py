@@ -33,9 +33,9 @@ def mood_history(ratings: DataFrame, span: timedelta = FIVE_DAYS) -> DataFrame:
     order = ("datetime", "seq")
     shifts = {**LAG_FEATURES, "target_mood": -1}
     narrow, measured = materialize_and_measure(ratings.select("seq", "id", "datetime", "value"))
-    limit = settings.group_rows(ratings.sparkSession)
-    longest = measured.rows if measured.rows <= limit else longest_group(narrow, ["id"])
-    framed = with_trailing_stats(narrow, span, ["id"], order, longest=longest)
+    rows, limit = measured.rows, settings.group_rows(ratings.sparkSession)
+    longest = rows if rows <= limit else longest_group(narrow, ["id"])
+    framed = with_trailing_stats(narrow, span, ["id"], order, longest=longest, expected=rows)
     if longest > limit:
         # Setting long series apart reads the input more than once.
         framed = materialize(framed)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelspark import settings
 from panelspark.functions.columns import named, quoted
 from panelspark.operators.ordering import with_piece
-from panelspark.operators.skew import attach, split_by_size
+from panelspark.operators.skew import attach, deal, split_and_count, split_by_size
 from panelspark.study import SERIES, TIME_ORDER
 
 FIVE_DAYS = timedelta(days=5)
@@ -61,11 +61,13 @@ def with_trailing_stats(
     order: Sequence[str] = TIME_ORDER,
     value: str = "value",
     longest: int | None = None,
+    expected: int = 0,
 ) -> DataFrame:
     """Add ``n``, ``mean`` and the sample ``std`` of the values in each row's trailing frame.
 
     ``order`` is the time column and its tie-breaks. The frame holds the row and those before it
-    that are less than ``span`` older.
+    that are less than ``span`` older. ``longest`` and ``expected`` are those of
+    :func:`split_and_count`.
 
     Spark adds up a sliding frame afresh for every row, which is quadratic in a dense series. Here
     time is cut into blocks of length ``span``, and each value appears twice: when it enters the
@@ -89,11 +91,11 @@ def with_trailing_stats(
         )
 
     # Short series are shuffled before their rows are doubled, and stay partitioned by series.
-    short, long = split_by_size(rows, keys, longest)
-    parts = [_stats_of_whole_blocks(events(short.repartition(*keys)), block, event_order)]
+    short, short_rows, long, _ = split_and_count(rows, keys, longest, expected)
+    parts = [_stats_of_whole_blocks(events(deal(short, keys, short_rows)), block, event_order)]
     if long is not None:
-        sparse, dense = split_by_size(events(long), block)
-        parts.append(_stats_of_whole_blocks(sparse, block, event_order))
+        sparse, sparse_rows, dense, _ = split_and_count(events(long), block)
+        parts.append(_stats_of_whole_blocks(deal(sparse, block, sparse_rows), block, event_order))
         if dense is not None:
             parts.append(_stats_across_pieces(dense, block, event_order))
     columns = [*map(quoted, rows.columns), "n", "mean", "std"]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panelspark import settings
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
-from panelspark.queries import cleaning
+from panelspark.queries import cleaning, features
 from tests.builders import daily, readings, write_observations
 from tests.comparison import assert_same_rows
 
@@ -59,3 +59,7 @@ def test_rolling_quartiles_of_a_long_series(spark, limits, in_small_tasks):
         return with_rolling_quartiles(table)
 
     assert in_small_tasks(whole_and_then_split).rdd.getNumPartitions() >= 12
+
+
+def test_five_day_stats(spark, data_dir, in_small_tasks):
+    assert_small_tasks(in_small_tasks(lambda: features.rolling_five_day_stats(spark, data_dir)))
