@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelspark import settings
 from panelspark.functions.columns import as_column
 from panelspark.functions.values import finite
 from panelspark.sources.files import claim
@@ -21,17 +22,22 @@ _NO_SUCH_TEXT = "\uffff\x00"
 # A file whose text may hold line breaks cannot be split by a reader, so files are kept modest.
 _ROWS_PER_FILE = 2_000_000
 
+# Flags and calendar fields repeat so much that the fastest level already saves most of the space.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
-def write_csv(table: DataFrame, folder: str, header: bool = True) -> None:
+
+def write_csv(table: DataFrame, folder: str, header: bool = True, expected: int = 0) -> None:
     """Write ``table`` as the CSV files of ``folder``, replacing an earlier run's.
 
-    The part files of a sorted table are in order by name. Arrays are written as JSON.
+    The part files of a sorted table are in order by name. Arrays are written as JSON. If the
+    ``expected`` number of rows is large, the files are gzipped, which readers undo by themselves.
     """
     arrays = [field.name for field in table.schema if isinstance(field.dataType, T.ArrayType)]
     if arrays:
         table = table.withColumns({name: F.to_json(as_column(name)) for name in arrays})
     table.write.options(
         **_DIALECT,
+        **(_GZIP if expected > settings.plain_csv_rows(table.sparkSession) else {}),
         header=header,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

@@ -26,9 +26,9 @@ class Stage:
         """Where the stage lies in ``folder``."""
         return f"{folder}/{self.name}"
 
-    def write(self, table: DataFrame, folder: str) -> None:
-        """Write the stage, replacing an earlier run's."""
-        write_csv(table.selectExpr(*map(quoted, self.types)), self.path(folder))
+    def write(self, table: DataFrame, folder: str, expected: int = 0) -> None:
+        """Write the stage, replacing an earlier run's; gzipped if many rows are ``expected``."""
+        write_csv(table.selectExpr(*map(quoted, self.types)), self.path(folder), expected=expected)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """Open the stage under its schema."""

@@ -1,11 +1,17 @@
 """Jobs shuffle and write no more than they have to."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelspark import settings
 from panelspark.operators.neighbours import nearest_readings
 from panelspark.operators.skew import Lookup
+from panelspark.plans.cleaning import run_cleaning
+from panelspark.sources.stages import CALENDAR_STAGE, INDICATOR_STAGE
 from tests.builders import daily, lopsided, readings
 from tests.comparison import assert_same_rows
 
@@ -50,3 +56,27 @@ def test_rows_outside_a_large_lookup_stay_where_they_are(spark, limits, rows_shu
     assert_same_rows(inside, rows.join(keys, "key", "left_semi"))
     assert_same_rows(outside, rows.join(keys, "key", "left_anti"))
     assert 0 < rows_shuffled(outside, "note") < 1500
+
+
+@pytest.fixture
+def many_readings(spark):
+    """More readings than are written as plain text."""
+    spark.conf.set(settings.PLAIN_CSV_ROWS, 499)
+    yield readings(spark, daily([5, 6, None, 7] * 125))
+    spark.conf.unset(settings.PLAIN_CSV_ROWS)
+
+
+def assert_gzipped(folder: Path) -> None:
+    parts = [part.read_bytes() for part in folder.glob("part-*")]
+    texts = list(map(gzip.decompress, parts))
+    assert all(text.startswith(b"seq,") for text in texts)
+    assert 0 < sum(map(len, parts)) < sum(map(len, texts)) / 2
+
+
+def test_large_cleaning_stages_are_compressed(spark, many_readings, tmp_path):
+    cleaned = run_cleaning(many_readings, str(tmp_path))
+    assert_gzipped(tmp_path / "calendar")
+    assert_gzipped(tmp_path / "indicators")
+    assert_same_rows(INDICATOR_STAGE.read(spark, str(tmp_path)), cleaned)
+    calendar = CALENDAR_STAGE.read(spark, str(tmp_path))
+    assert_same_rows(calendar.select("seq", "value"), many_readings.select("seq", "value"))
