@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from panelspark.functions.columns import named
 from panelspark.operators.grids import with_each_of
 from panelspark.operators.selection import complete_rows, of_variables, placed_readings
-from panelspark.operators.skew import Lookup
+from panelspark.operators.skew import Lookup, deal
 from panelspark.study import APP_CATEGORIES, APP_FAMILY, CELL, MOOD
 from panelspark.workspace import materialize
 
+# The rows of one instant are first tallied by up to so many tasks, in case a clock was stuck.
+_SALTS = 64
+
 
 class Pivot(NamedTuple):
     """A wide table, and the readings left out of it because their cell has several rows."""
@@ -26,14 +29,25 @@ def pivot_readings(observations: DataFrame, variables: Sequence[str]) -> Pivot:
 
     A cell with several rows is ambiguous, so its rows are refused rather than averaged or picked
     from. One aggregation yields both the values and the row counts that reveal such cells.
+
+    Rows are shuffled while they are narrow, and widened in tasks of a known size.
     """
     readings = of_variables(placed_readings(observations), *variables)
     names = F.lit(list(variables))
     slots = range(1, len(variables) + 1)
-    counts = ", ".join(f"count_if(slot = {slot})" for slot in slots)
+    counts = ", ".join(f"sum(if(slot = {slot}, n, 0))" for slot in slots)
     values = ", ".join(f"max(value) FILTER (WHERE slot = {slot})" for slot in slots)
+    slot = F.array_position(names, F.col("variable")).alias("slot")
+    salt = F.pmod(F.xxhash64("seq" if "seq" in readings.columns else "value"), F.lit(_SALTS))
+    slotted = readings.select("id", "time", slot, "value", salt.alias("salt"))
+    rows = readings.count()
+    tallies = (
+        deal(slotted, ["id", "time", "salt"], rows)
+        .groupBy("id", "time", "salt", "slot")
+        .agg(*named(n="count(*)", value="max(value)"))
+    )
     instants = materialize(
-        readings.withColumn("slot", F.array_position(names, F.col("variable")))
+        deal(tallies.drop("salt"), ["id", "time"], rows)
         .groupBy("id", "time")
         .agg(*named(counts=f"array({counts})", cells=f"array({values})"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panelspark import settings
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
-from panelspark.queries import cleaning, features
+from panelspark.queries import cleaning, exploration, features
 from tests.builders import daily, readings, write_observations
 from tests.comparison import assert_same_rows
 
@@ -63,3 +63,7 @@ def test_rolling_quartiles_of_a_long_series(spark, limits, in_small_tasks):
 
 def test_five_day_stats(spark, data_dir, in_small_tasks):
     assert_small_tasks(in_small_tasks(lambda: features.rolling_five_day_stats(spark, data_dir)))
+
+
+def test_wide_readings(spark, data_dir, in_small_tasks):
+    assert_small_tasks(in_small_tasks(lambda: exploration.wide_readings(spark, data_dir)))
