@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelspark import settings
+from panelspark.operators.neighbours import nearest_readings
 from panelspark.operators.rolling_quartiles import with_rolling_quartiles
 from panelspark.queries import cleaning, exploration, features
+from panelspark.sources.tables import read_observations
 from tests.builders import daily, readings, write_observations
 from tests.comparison import assert_same_rows
 
@@ -67,3 +69,15 @@ def test_five_day_stats(spark, data_dir, in_small_tasks):
 
 def test_wide_readings(spark, data_dir, in_small_tasks):
     assert_small_tasks(in_small_tasks(lambda: exploration.wide_readings(spark, data_dir)))
+
+
+def test_neighbour_search(spark, data_dir, in_small_tasks):
+    def search() -> DataFrame:
+        found = nearest_readings(read_observations(spark, data_dir), F.lit(True), 3)
+        return found.selectExpr("seq", "to_json(neighbours) AS neighbours")
+
+    assert_small_tasks(in_small_tasks(search))
+
+
+def test_repair_of_outliers(spark, data_dir, in_small_tasks):
+    assert_small_tasks(in_small_tasks(lambda: cleaning.repair_outliers(spark, data_dir)))
