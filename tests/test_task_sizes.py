@@ -81,3 +81,7 @@ def test_neighbour_search(spark, data_dir, in_small_tasks):
 
 def test_repair_of_outliers(spark, data_dir, in_small_tasks):
     assert_small_tasks(in_small_tasks(lambda: cleaning.repair_outliers(spark, data_dir)))
+
+
+def test_repair_of_durations(spark, data_dir, in_small_tasks):
+    assert_small_tasks(in_small_tasks(lambda: cleaning.repair_duration_outliers(spark, data_dir)))
