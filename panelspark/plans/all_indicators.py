@@ -38,8 +38,9 @@ def run_all_indicators(observations: DataFrame, folder: str) -> DataFrame:
         for place, name in enumerate(_flag_names(levels.table), start=1)
     ]
     own = ["flag_place", "flag_name"]
-    written = with_calendar_columns(in_stage_order(stored), own).select(*_FIXED_TYPES, *flags)
-    write_csv(written, f"{folder}/{_TABLE}")
+    ordered = in_stage_order(stored, cleaned.rows)
+    written = with_calendar_columns(ordered, own).select(*_FIXED_TYPES, *flags)
+    write_csv(written, f"{folder}/{_TABLE}", expected=cleaned.rows)
     LEVEL_STAGE.write(levels.table.orderBy("flag_place"), folder)
     as_array = F.array(*flags).cast("array<boolean>").alias("flags")
     return with_calendar_columns(stored, own).select(*_FIXED_TYPES, *own, as_array)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelspark import settings
 from panelspark.operators.neighbours import nearest_readings
 from panelspark.operators.skew import Lookup
+from panelspark.plans.all_indicators import read_all_indicators, run_all_indicators
 from panelspark.plans.cleaning import run_cleaning
 from panelspark.sources.stages import CALENDAR_STAGE, INDICATOR_STAGE
 from tests.builders import daily, lopsided, readings
@@ -80,3 +81,11 @@ def test_large_cleaning_stages_are_compressed(spark, many_readings, tmp_path):
     assert_same_rows(INDICATOR_STAGE.read(spark, str(tmp_path)), cleaned)
     calendar = CALENDAR_STAGE.read(spark, str(tmp_path))
     assert_same_rows(calendar.select("seq", "value"), many_readings.select("seq", "value"))
+
+
+def test_a_large_table_of_all_indicators_is_compressed(spark, many_readings, tmp_path):
+    returned = run_all_indicators(many_readings, str(tmp_path))
+    assert_gzipped(tmp_path / "all_indicators")
+    written = read_all_indicators(spark, str(tmp_path))
+    flagged = returned.withColumn("variable_mood", F.col("flags")[0])
+    assert_same_rows(written, flagged.select(written.columns))
