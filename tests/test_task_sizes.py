@@ -1,5 +1,7 @@
 """More rows make more tasks rather than larger ones, and change no result."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +87,10 @@ def test_repair_of_outliers(spark, data_dir, in_small_tasks):
 
 def test_repair_of_durations(spark, data_dir, in_small_tasks):
     assert_small_tasks(in_small_tasks(lambda: cleaning.repair_duration_outliers(spark, data_dir)))
+
+
+def test_impact_report(spark, data_dir, in_small_tasks):
+    report = in_small_tasks(lambda: cleaning.cleaning_impact_report(spark, data_dir))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"hashpartitioning\(id#\d+, variable#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks and min(map(int, tasks)) >= 1600 / TASK_ROWS
