@@ -12,8 +12,9 @@ from panelspark.operators.neighbours import nearest_readings
 from panelspark.operators.skew import Lookup
 from panelspark.plans.all_indicators import read_all_indicators, run_all_indicators
 from panelspark.plans.cleaning import run_cleaning
+from panelspark.plans.uploads import merge_into, store_readings
 from panelspark.sources.stages import CALENDAR_STAGE, INDICATOR_STAGE
-from tests.builders import daily, lopsided, readings
+from tests.builders import START, daily, lopsided, readings, uploads
 from tests.comparison import assert_same_rows
 
 
@@ -89,3 +90,14 @@ def test_a_large_table_of_all_indicators_is_compressed(spark, many_readings, tmp
     written = read_all_indicators(spark, str(tmp_path))
     flagged = returned.withColumn("variable_mood", F.col("flags")[0])
     assert_same_rows(written, flagged.select(written.columns))
+
+
+def test_a_large_delivery_shuffles_only_what_it_restates(spark, limits, rows_shuffled, tmp_path):
+    limits(broadcast_bytes=0)
+    stored = store_readings(readings(spark, daily([5] * 10_000)), str(tmp_path))
+    restated = [(seq, START, seq, "p", START, "mood", 9) for seq in range(1, 11_000, 50)]
+    merge_into(stored, uploads(spark, restated), str(tmp_path))
+    merged = stored.read()
+    origins = dict(merged.groupBy("origin").count().collect())
+    assert origins == {"kept": 9800, "updated": 200, "inserted": 20}
+    assert 0 < rows_shuffled(merged, "value") < 1000
