@@ -89,6 +89,18 @@ def test_repair_of_durations(spark, data_dir, in_small_tasks):
     assert_small_tasks(in_small_tasks(lambda: cleaning.repair_duration_outliers(spark, data_dir)))
 
 
+def test_repair_of_one_long_series_of_durations(spark, limits, in_small_tasks, tmp_path):
+    rising = [day + day * 37 % 101 for day in range(1200)]
+    folder = write_observations(tmp_path, daily(rising, "shared", "screen"))
+    expected = cleaning.repair_duration_outliers(spark, folder).toArrow()
+    limits(group_rows=100)
+    spark.conf.set(settings.TASK_ROWS, 4 * TASK_ROWS)
+    found = cleaning.repair_duration_outliers(spark, folder).localCheckpoint()
+    assert_same_rows(found, expected)
+    # A chunk has 60 rows and its frames reach back over 120 more, so two chunks fill a task.
+    assert largest_task(found) == 2 * 60
+
+
 def test_impact_report(spark, data_dir, in_small_tasks):
     report = in_small_tasks(lambda: cleaning.cleaning_impact_report(spark, data_dir))
     plan = report._jdf.queryExecution().executedPlan().toString()
