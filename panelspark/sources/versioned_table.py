@@ -21,6 +21,8 @@ from panelspark.operators.skew import Lookup
 from panelspark.sources import files
 
 _FEWEST_PARTS_TO_COMPACT = 16
+# Row numbers and times, which are most of a reading, shrink little under Spark's default codec.
+_COMPRESSION = "zstd"
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,11 @@ class VersionedTable:
         if len(parts) < 2:
             return base
         updates = self._scan(parts[1:])
-        updated = Lookup(updates.groupBy(self._keys).agg(*named(_last="max(_version)")), self._keys)
+        if self._settle is None:
+            keys = updates.groupBy(self._keys).agg(*named(_last="max(_version)"))
+        else:
+            keys = updates.select(self._keys)
+        updated = Lookup(keys, self._keys)
         earlier, untouched = updated.split(base)
         if self._settle is None:
             current = updated.join(updates, "inner").where("_version = _last AND NOT _cleared")
@@ -119,7 +125,8 @@ class VersionedTable:
         number = self.version.number + 1
         part = f"{number:010d}-{uuid.uuid4().hex}"
         path = f"{self.folder}/data/{part}"
-        rows.select(*self._columns, *named(_version=f"{number}L"), "_cleared").write.parquet(path)
+        stored = rows.select(*self._columns, *named(_version=f"{number}L"), "_cleared")
+        stored.write.parquet(path, compression=_COMPRESSION)
         version = Version(
             number,
             self.version.base if kept else number,

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,3 +102,21 @@ def test_a_large_delivery_shuffles_only_what_it_restates(spark, limits, rows_shu
     origins = dict(merged.groupBy("origin").count().collect())
     assert origins == {"kept": 9800, "updated": 200, "inserted": 20}
     assert 0 < rows_shuffled(merged, "value") < 1000
+
+
+def test_only_keys_are_shuffled_to_split_rows_by_a_large_lookup(spark, limits, rows_shuffled):
+    limits(broadcast_bytes=4000)
+    rows = spark.range(20_000).selectExpr("int(nullif(id div 2, 7)) AS key", "id AS note")
+    keys = spark.range(-40, 10_000, 5).selectExpr("nullif(id - id % 10, 20) AS key")
+    inside, outside = Lookup(keys, ["key"]).split(rows)
+    assert_same_rows(inside, rows.join(keys, "key", "left_semi"))
+    assert_same_rows(outside, rows.join(keys, "key", "left_anti"))
+    assert rows_shuffled(inside, "note") == rows_shuffled(outside, "note") == 0
+
+
+def test_stored_readings_and_their_updates_are_compressed(spark, tmp_path):
+    stored = store_readings(readings(spark, daily([5, 6])), str(tmp_path))
+    merge_into(stored, uploads(spark, [(1, START, 1, "p", START, "mood", 9)]), str(tmp_path))
+    written = [pq.read_metadata(file) for file in (tmp_path / "readings").rglob("*.parquet")]
+    codecs = [file.row_group(0).column(0).compression for file in written if file.num_rows]
+    assert len(codecs) >= 2 and set(codecs) == {"ZSTD"}
